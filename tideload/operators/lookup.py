@@ -1,0 +1,45 @@
+"""Attaching per-group facts to the rows of groups that may be very uneven in size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_MAX_ROWS = 200_000
+SALT_VALUES = 1024
+
+
+def salt(*columns: Column | str) -> Column:
+    """A repeatable slice number, so that a recomputed task sends each row where the lost one did."""
+    return F.pmod(F.xxhash64(*columns), F.lit(SALT_VALUES))
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame | None:
+    """`frame` ready to broadcast if its measured rows and bytes are within bounds, else None.
+
+    The bound on bytes is the session's `spark.sql.autoBroadcastJoinThreshold`.
+    """
+    spark = frame.sparkSession
+    max_bytes = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if max_bytes < 0:
+        return None
+    table = frame.limit(BROADCAST_MAX_ROWS + 1).toArrow()
+    if table.num_rows > BROADCAST_MAX_ROWS or table.nbytes > max_bytes:
+        return None
+    return F.broadcast(spark.createDataFrame(table, frame.schema))
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], slice_by: Column) -> DataFrame:
+    """Left-join `lookup`, which has one row per key, without ever sending a whole key to one task.
+
+    A small lookup is broadcast and `rows` stay where they are. A large one is copied to each value of
+    `slice_by` that occurs with its key, and the join runs on key and slice.
+    """
+    small = broadcast_if_small(lookup)
+    if small is not None:
+        return rows.join(small, list(keys), "left")
+    sliced = rows.withColumn("_slice", slice_by)
+    copies = sliced.select(*keys, "_slice").distinct().join(lookup, list(keys))
+    return sliced.join(copies, [*keys, "_slice"], "left").drop("_slice")
