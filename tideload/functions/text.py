@@ -27,6 +27,7 @@ SPELLINGS = {"boolean": BOOLEAN, "bigint": INTEGER, "double": FLOAT, "date": DAT
 _TYPE_BITS = {name: 1 << place for place, name in enumerate(SPELLINGS)}
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def spelled(text: Column, pattern: str) -> Column:
@@ -77,7 +78,7 @@ def narrowest_type(bits: Column) -> Column:
 def as_text(value: Column, data_type: DataType) -> Column:
     """The value as text. Times get six fraction digits, and instants are given in UTC."""
     if isinstance(data_type, TimestampType):
-        value = F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(value)
+        value = time_at(F.unix_micros(value))
     if isinstance(data_type, (TimestampType, TimestampNTZType)):
         # date_format would go through the session's zone and move times that lie in a daylight-saving gap.
         text = value.cast("string")
@@ -90,6 +91,11 @@ def from_text(text: Column, data_type: DataType) -> Column:
     return (F.concat(text, F.lit("Z")) if isinstance(data_type, TimestampType) else text).cast(data_type)
 
 
+def time_at(microseconds: Column) -> Column:
+    """The time without a zone that lies so many microseconds after 1970 began."""
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * microseconds
+
+
 def epoch_seconds(value: Column, data_type: DataType) -> Column:
     """A date or time as seconds since 1970, whatever the session's zone."""
     if isinstance(data_type, TimestampType):
@@ -99,4 +105,4 @@ def epoch_seconds(value: Column, data_type: DataType) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """The time from `start` to `end` in seconds, down to the microsecond."""
-    return F.call_function("div", end - start, F.expr("INTERVAL '0.000001' SECOND")) / 1e6
+    return F.call_function("div", end - start, F.expr(_MICROSECOND)) / 1e6

@@ -36,21 +36,26 @@ def running_total(rows: DataFrame, groups: Sequence[str], order_by: str, weight:
     return ranged.join(offsets, [*groups, "_range"]).select(*rows.columns, total.alias(name))
 
 
-def with_section_start(rows: DataFrame, group: str, position: str, opens: Column, name: str) -> DataFrame:
-    """Add the position of the nearest row at or before each row that `opens` a section; null if none.
+def with_running(
+    rows: DataFrame, group: str, position: str, aggregate: Callable[[str], Column], value: Column, name: str
+) -> DataFrame:
+    """Add the `aggregate` (`F.max` or `F.sum`) of `value` over each group's rows up to and including this one.
 
-    Windows run over blocks of positions, never over a whole group. Each block gets one extra row in
-    front, which carries the last opening of the blocks before it.
+    `position` numbers a group's rows, as line numbers do. Windows run over blocks of positions, never
+    over a whole group: each block gets one extra row in front, which stands for the blocks before it.
     """
-    marked = rows.withColumns({"_block": block_of(position), name: F.when(opens, F.col(position))})
+    marked = rows.withColumns({"_block": block_of(position), name: value})
     earlier = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        marked.groupBy(group, "_block").agg(F.max(name).alias(name)).withColumn(name, F.max(name).over(earlier))
-    )
+    per_block = marked.groupBy(group, "_block").agg(aggregate(name).alias(name))
     so_far = Window.partitionBy(group, "_block").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        marked.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, F.max(name).over(so_far))
+        marked.unionByName(per_block.withColumn(name, aggregate(name).over(earlier)), allowMissingColumns=True)
+        .withColumn(name, aggregate(name).over(so_far))
         .where(F.col(position).isNotNull())
         .drop("_block")
     )
+
+
+def with_section_start(rows: DataFrame, group: str, position: str, opens: Column, name: str) -> DataFrame:
+    """Add the position of the nearest row at or before each row that `opens` a section; null if none."""
+    return with_running(rows, group, position, F.max, F.when(opens, F.col(position)), name)

@@ -14,7 +14,7 @@ from tideload.functions.columns import quoted
 from tideload.operators.upsert import latest_by_key
 from tideload.plans.job import CALENDAR_FOLDERS, Job, Target
 from tideload.plans.runner import RunResult, run_job
-from tideload.targets import open_target
+from tideload.targets import TargetStore, open_target
 
 log = logging.getLogger(__name__)
 
@@ -37,11 +37,21 @@ def backfill_days(spark: SparkSession, job: Job, first: date, last: date, state_
 
 def remove_repeats(spark: SparkSession, target: Target, keys: Sequence[str], keep_greatest: Sequence[str | Column] = ()) -> int:
     """Load a target onto itself with one row per key, and return the number of rows removed."""
-    store = open_target(spark, replace(target, mode="overwrite", replace_where=None))
-    store.repair()
-    stored = store.read().drop(*CALENDAR_FOLDERS) if target.calendar_column else store.read()
+    store, stored = _onto_itself(spark, target)
     rows_before = stored.count()
     store.load(latest_by_key(stored, keys, keep_greatest))
     removed = rows_before - store.read().count()
     log.info("Removed %s repeated rows from %s", f"{removed:,}", target.label)
     return removed
+
+
+def compact(spark: SparkSession, target: Target) -> None:
+    """Rewrite a target that many small loads have left in many small files. Its rows stay as they are."""
+    store, stored = _onto_itself(spark, target)
+    store.load(stored if target.folder_columns else stored.hint("rebalance"))
+
+
+def _onto_itself(spark: SparkSession, target: Target) -> tuple[TargetStore, DataFrame]:
+    store = open_target(spark, replace(target, mode="overwrite", replace_where=None))
+    store.repair()
+    return store, store.read().drop(*CALENDAR_FOLDERS) if target.calendar_column else store.read()

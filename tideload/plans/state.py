@@ -7,13 +7,16 @@ run at the same time.
 from __future__ import annotations
 
 import hashlib
+import io
 import logging
 import time
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,11 +53,10 @@ def _next_save_no(last: int | None) -> int:
     return max(time.time_ns() // 1000, (last or 0) + 1)
 
 
-def _read(spark: SparkSession, schema: T.StructType, *places: Location) -> DataFrame:
-    paths = [escape_glob(place.uri) for place in places if place.exists()]
-    if not paths:
+def _read(spark: SparkSession, schema: T.StructType, folder: Location) -> DataFrame:
+    if not folder.exists():
         return local_frame(spark, [], schema)
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(escape_glob(folder.uri))
 
 
 @dataclass(frozen=True)
@@ -82,18 +84,14 @@ class WatermarkStore:
         return current_watermarks(self.saves())
 
     def last_save(self, job_name: str) -> LastSave:
-        own = self._folder_of(job_name).last("*.parquet")
-        if own is None and not self._bulk.exists():
-            return LastSave(job_name)
-        saves = _read(self._spark, SAVES, self._bulk, *filter(None, [own])).where(F.col("job_name") == job_name)
-        value = readable_watermark(F.col("key_type"), F.col("watermark")).alias("value")
-        last = saves.orderBy(F.desc("save_no")).select("save_no", "key_type", value).first()
+        saves = filter(None, [self._last_own_save(job_name), self._last_bulk_save(job_name)])
+        last = max(saves, key=lambda save: save["save_no"], default=None)
         if last is None:
             return LastSave(job_name)
-        if last.value is None:
+        if last["watermark"] is None:
             log.warning("The saved watermark of %s is unreadable and counts as none", job_name)
-            return LastSave(job_name, last.save_no)
-        return LastSave(job_name, last.save_no, Watermark(last.key_type, last.value))
+            return LastSave(job_name, last["save_no"])
+        return LastSave(job_name, last["save_no"], Watermark(last["key_type"], last["watermark"]))
 
     def save(self, last: LastSave, watermark: Watermark) -> None:
         """Save the watermark that follows `last`."""
@@ -115,6 +113,16 @@ class WatermarkStore:
             saves.select(*SAVES.names).sortWithinPartitions("job_name").write.parquet(staged.uri)
             staged.move_to(self._bulk / staged.name)
 
+    def _last_own_save(self, job_name: str) -> dict[str, Any] | None:
+        file = self._folder_of(job_name).last("*.parquet")
+        return None if file is None else pq.ParquetFile(io.BytesIO(file.read_bytes())).read().to_pylist()[0]
+
+    def _last_bulk_save(self, job_name: str) -> Row | None:
+        if not self._bulk.exists():
+            return None
+        saves = _read(self._spark, SAVES, self._bulk).where(F.col("job_name") == job_name).orderBy(F.desc("save_no"))
+        return saves.withColumn("watermark", readable_watermark(F.col("key_type"), F.col("watermark"))).first()
+
     def _folder_of(self, job_name: str) -> Location:
         return self._root / "jobs" / hashlib.sha256(job_name.encode()).hexdigest()[:32]
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tideload import Job, Source, Target, job_from_settings, open_target
 from tideload.frames import local_frame, union_all
 from tideload.plans.job import CODECS
+from tideload.plans.parallel import side_by_side
 from tideload.queries.service import UNATTENDED, Workspace, table_source
 
 ALL_SUBSCRIBERS_SQL = "SELECT * FROM subscribers"
@@ -136,4 +137,4 @@ def parquet_codec_writes(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(open_target(spark, target).data_bytes()).cast("bigint").alias("total_bytes"),
         )
 
-    return union_all(map(written_with, CODECS))
+    return union_all(side_by_side(spark, written_with, CODECS))

@@ -13,6 +13,7 @@ from tideload.frames import local_frame
 from tideload.operators.watermarks import Watermark
 from tideload.plans.catch_up import catch_up
 from tideload.plans.fan_out import run_per_owner
+from tideload.plans.parallel import side_by_side
 from tideload.plans.runner import preview_batch
 from tideload.queries.service import (
     THREE_RUNS,
@@ -220,7 +221,7 @@ def watermark_key_types(spark: SparkSession, data_dir: str) -> DataFrame:
         second = work.run(job)
         return key, second.watermark_before, second.rows, second.watermark_after
 
-    report = map(two_runs, ("change_no", "amount", "val", "updated_at", "update_day"))
+    report = side_by_side(spark, two_runs, ("change_no", "amount", "val", "updated_at", "update_day"))
     return local_frame(spark, report, "key_name string, first_watermark string, second_rows bigint, second_watermark string")
 
 

@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tideload.commits import FolderCommits
 from tideload.errors import SourceMissing
+from tideload.functions.columns import column
+from tideload.functions.text import time_at
 from tideload.operators.schema import merge_layouts
 from tideload.plans.job import Source
 from tideload.storage import Location, escape_glob, spark_uri
 
+NANOSECONDS_SETTING = "spark.sql.legacy.parquet.nanosAsLong"
+
+# So few footers are read sooner than Python workers are started.
+FOOTERS_WITHOUT_TASKS = 32
+
 
 def read_parquet(spark: SparkSession, source: Source) -> DataFrame:
     """Columns match by name across the files, so one that only some files have is not lost."""
@@ -30,7 +40,7 @@ def read_parquet(spark: SparkSession, source: Source) -> DataFrame:
         reader, paths = reader.option("basePath", root.uri), [escape_glob(folder.uri) for folder in folders]
     if source.schema or source.mixed_layouts:
         reader = reader.schema(source.schema or common_layout(spark, paths))
-    return reader.parquet(*paths)
+    return _with_microsecond_times(reader.parquet(*paths))
 
 
 def day_folders(root: Location, first: date, last: date) -> list[Location]:
@@ -51,27 +61,60 @@ def day_folders(root: Location, first: date, last: date) -> list[Location]:
 def common_layout(spark: SparkSession, paths: Sequence[str]) -> StructType:
     """A layout in which all the files can be read, each column with the widest type that it has.
 
-    Spark's `mergeSchema` gives up when a column is 32-bit here and 64-bit there. Instead, tasks read
-    the footers and group the files by layout, and one file per layout is then described by Spark.
-    Narrower layouts come first, so the order of the columns does not depend on the files' names.
+    Spark's `mergeSchema` gives up when a column is 32-bit here and 64-bit there. Instead the files are
+    grouped by what their footers say, and Spark describes one file of each group. Narrower layouts come
+    first, so the order of the columns does not depend on the files' names.
     """
+    files = spark.read.format("binaryFile").load(list(paths))
+    uris = files.select(F.col("_metadata.file_path").alias("uri"))
+    few = [row.uri for row in uris.take(FOOTERS_WITHOUT_TASKS + 1)]
+    if not few:
+        raise SourceMissing(f"No parquet files at {', '.join(paths)}")
+    if len(few) <= FOOTERS_WITHOUT_TASKS:
+        examples = {repr(list(_footer_schema(spark, uri))): uri for uri in few}.values()
+    else:
+        examples = _one_file_per_layout(uris)
+    layouts = [spark.read.parquet(escape_glob(Location.decoded(uri))).schema for uri in examples]
+    layouts.sort(key=lambda layout: (len(layout), layout.names))
+    return reduce(lambda merged, layout: merge_layouts(merged, layout).layout, layouts)
 
-    def footer_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import pyarrow.fs
-        import pyarrow.parquet
 
+def _one_file_per_layout(uris: DataFrame) -> list[str]:
+    # Defined in here, the function travels to the executors by value; they need not have this package.
+    def with_layout(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def layout(uri: str) -> str:
-            file_system, path = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-            schema = pyarrow.parquet.read_schema(path, filesystem=file_system)
-            return repr([(field.name, str(field.type)) for field in schema])
+            file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+            return repr(list(pq.read_schema(path, filesystem=file_system)))
 
         for batch in batches:
             yield batch.append_column("layout", pa.array(map(layout, batch["uri"].to_pylist()), pa.string()))
 
-    files = spark.read.format("binaryFile").load(list(paths)).select(F.col("_metadata.file_path").alias("uri"))
-    examples = files.mapInArrow(footer_layouts, "uri string, layout string").groupBy("layout").agg(F.min("uri"))
-    layouts = [spark.read.parquet(escape_glob(Location.decoded(uri))).schema for _, uri in examples.collect()]
-    if not layouts:
-        raise SourceMissing(f"No parquet files at {', '.join(paths)}")
-    layouts.sort(key=lambda layout: (len(layout), layout.names))
-    return reduce(lambda merged, layout: merge_layouts(merged, layout).layout, layouts)
+    examples = uris.mapInArrow(with_layout, "uri string, layout string").groupBy("layout").agg(F.min("uri"))
+    return [uri for _, uri in examples.collect()]
+
+
+def _footer_schema(spark: SparkSession, encoded_uri: str) -> pa.Schema:
+    file = Location.of(spark, Location.decoded(encoded_uri))
+    footer_end = file.size() - 8
+    footer_length = int.from_bytes(file.read_bytes(footer_end)[:4], "little")
+    return pq.read_schema(io.BytesIO(file.read_bytes(max(0, footer_end - footer_length))))
+
+
+def _with_microsecond_times(rows: DataFrame) -> DataFrame:
+    """Turn times in nanoseconds, as pandas writes them, into Spark's microseconds.
+
+    Spark can read them only as plain integers, and only if the session allows it.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(NANOSECONDS_SETTING).lower() != "true":
+        return rows
+    example = rows.select("_metadata.file_path").first()
+    fields = _footer_schema(spark, example.file_path) if example else []
+    in_nanoseconds = [field for field in fields if pa.types.is_timestamp(field.type) and (field.name, "bigint") in rows.dtypes]
+
+    def converted(field: pa.Field) -> Column:
+        nanoseconds = column(field.name)
+        microseconds = F.call_function("div", nanoseconds - F.pmod(nanoseconds, 1000), F.lit(1000))
+        return F.timestamp_micros(microseconds) if field.type.tz else time_at(microseconds)
+
+    return rows.withColumns({field.name: converted(field) for field in in_nanoseconds})

@@ -98,9 +98,10 @@ class Location:
             else:
                 yield name
 
-    def read_bytes(self) -> bytes:
+    def read_bytes(self, start: int = 0) -> bytes:
         stream = self._file_system.open(self._path)
         try:
+            stream.seek(start)
             return bytes(stream.readAllBytes())
         finally:
             stream.close()
