@@ -15,7 +15,6 @@ from tideload.operators.schema import field_named, is_orderable
 def _newest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], *figures: Column) -> DataFrame:
     """The greatest row of each key. As an aggregate it shrinks a hot key in every task before the shuffle."""
     schema = rows.schema
-    keys = [field_named(schema, key, "key column").name for key in keys]
     order = [field_named(schema, each, "order column").name if isinstance(each, str) else each for each in order_by]
     named = [*keys, *(each for each in order if isinstance(each, str))]
     rest = [field for field in schema if field.name not in named]
@@ -43,6 +42,7 @@ def latest_by_key(
     a null in its key is no version of any other: `null_keys` says whether all such rows are added to
     the result, are dropped, or match as if null were a value.
     """
+    keys = [field_named(rows.schema, key, "key column").name for key in keys]
     if null_keys == "match":
         return _newest(rows, keys, order_by)
     complete = is_complete(keys)
@@ -79,16 +79,21 @@ def merge(
 ) -> DataFrame:
     """The stored rows after an upsert of `batch`, which has the same columns.
 
-    The batch's newest row of a key replaces all stored rows of that key. With `keep_newest` the stored
-    rows compete too, so that the order of batches does not matter. `batch_keys` are the batch's
-    `distinct_keys`, if the caller has them at hand.
+    The batch's newest row of a key replaces all stored rows of that key. With `keep_newest` it is
+    discarded instead if a stored row is newer, so that the order of batches does not matter.
+    `batch_keys` are the batch's `distinct_keys`, if the caller has them at hand.
     """
     if batch_keys is None:
         batch_keys = distinct_keys(batch, keys, null_keys)
     if keep_newest:
-        batch = batch.unionByName(match_keys(stored, batch_keys, "semi", null_keys))
-    untouched = match_keys(stored, batch_keys, "anti", null_keys)
-    return untouched.unionByName(latest_by_key(batch, keys, order_by, null_keys))
+        versions = stored.select(*map(column, dict.fromkeys([*keys, *order_by])), F.lit(False).alias("_is_new"))
+        rivals = match_keys(versions, batch_keys, "semi", null_keys)
+        contest = batch.withColumn("_is_new", F.lit(True)).unionByName(rivals, allowMissingColumns=True)
+        winners = latest_by_key(contest, keys, [*order_by, "_is_new"], null_keys).where("_is_new").drop("_is_new")
+        batch_keys = distinct_keys(winners, keys, null_keys)
+    else:
+        winners = latest_by_key(batch, keys, order_by, null_keys)
+    return match_keys(stored, batch_keys, "anti", null_keys).unionByName(winners)
 
 
 def dry_run(

@@ -160,7 +160,7 @@ class Target:
             target; `fail` and `ignore` both abort, so that no column is ever lost in silence.
         unique_key: The columns by which an upsert matches rows, with commas between.
         order_by: The columns that tell which version of a key is the newest; by default the incremental key.
-        keep_newest: Let a stored row stay if it is newer than the batch's.
+        keep_newest: Discard a row of the batch if a stored row of its key is newer.
         null_keys: Whether rows with a null in the key are all added, dropped, or matched like any other.
         partition_by: Columns that become folders.
         calendar_column: A date or time after which rows go into `year=YYYY/month=MM/day=DD` folders.

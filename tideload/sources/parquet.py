@@ -19,7 +19,7 @@ from tideload.errors import SourceMissing
 from tideload.functions.columns import column
 from tideload.functions.text import time_at
 from tideload.operators.schema import merge_layouts
-from tideload.plans.job import Source
+from tideload.plans.job import CALENDAR_FOLDERS, Source
 from tideload.storage import Location, escape_glob, spark_uri
 
 NANOSECONDS_SETTING = "spark.sql.legacy.parquet.nanosAsLong"
@@ -32,12 +32,17 @@ def read_parquet(spark: SparkSession, source: Source) -> DataFrame:
     """Columns match by name across the files, so one that only some files have is not lost."""
     root = Location.of(spark, source.path)
     FolderCommits(root).require_settled()
-    reader, paths = spark.read.option("mergeSchema", True), [spark_uri(source.path)]
-    if source.days:
-        folders = day_folders(root, *source.day_range)
-        if not folders:
-            return (spark.read.schema(source.schema) if source.schema else spark.read).parquet(*paths).limit(0)
-        reader, paths = reader.option("basePath", root.uri), [escape_glob(folder.uri) for folder in folders]
+    reader = spark.read.option("mergeSchema", True)
+    if not source.days:
+        return _read_files(spark, reader, source, [spark_uri(source.path)])
+    folders = [escape_glob(folder.uri) for folder in day_folders(root, *source.day_range)]
+    if folders:
+        return _read_files(spark, reader.option("basePath", root.uri), source, folders)
+    no_rows = _read_files(spark, spark.read, source, [escape_glob(root.uri)]).limit(0)
+    return no_rows.withColumns(dict.fromkeys(CALENDAR_FOLDERS, F.lit(None).cast("int")))
+
+
+def _read_files(spark: SparkSession, reader: DataFrameReader, source: Source, paths: Sequence[str]) -> DataFrame:
     if source.schema or source.mixed_layouts:
         reader = reader.schema(source.schema or common_layout(spark, paths))
     return _with_microsecond_times(reader.parquet(*paths))

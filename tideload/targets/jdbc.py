@@ -6,8 +6,7 @@ import logging
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from tideload.databases import JdbcDatabase
@@ -42,6 +41,11 @@ class JdbcTable(TargetStore):
         query = f"SELECT 1 FROM {self._commits} WHERE commit_id = {self._commit_literal(commit_id)}"
         return self._database.has_table(self._commits) and bool(self._database.fetch(query))
 
+    @property
+    def writes_in_one_pass(self) -> bool:
+        # The staged rows are counted beforehand, and Spark's connector reports no observed metrics.
+        return False
+
     def write(self, batch: DataFrame, plan: LayoutPlan, commit_id: str | None = None) -> None:
         # Columns that the batch lacks are left to the table's defaults.
         present = fields_by_name(batch.schema)
@@ -73,13 +77,13 @@ class JdbcTable(TargetStore):
 
     def _fill(self, stage: str, rows: DataFrame) -> None:
         """Each task commits by itself, so one that is run again after its commit stages its rows twice."""
+        sent = rows.count()
         for _ in range(STAGING_ATTEMPTS):
-            sent = Observation()
-            self._database.create_table(stage, rows.observe(sent, F.count("*").alias("rows")), self.target.connections)
+            self._database.create_table(stage, rows, self.target.connections)
             arrived = int(self._database.fetch(f"SELECT COUNT(*) FROM {stage}")[0][0])
-            if arrived == sent.get["rows"]:
+            if arrived == sent:
                 return
-            log.warning("Staged %d rows instead of %d; staging again", arrived, sent.get["rows"])
+            log.warning("Staged %d rows instead of %d; staging again", arrived, sent)
             self._drop(stage)
         raise RunFailed(f"Repeated tasks kept doubling the rows staged for {self.target.table}")
 
