@@ -145,7 +145,8 @@ def _job(job_name, source, target, **settings):
             return {f"{side}_type": "postgres", f"{side}_conn": place[0], table_setting: place[1]}
         return {f"{side}_type": "parquet", f"{side}_path": place}
 
-    return {"job_name": job_name} | end("source", source, "source_object") | end("target", target, "target_table") | settings
+    ends = end("source", source, "source_object") | end("target", target, "target_table")
+    return {"job_name": job_name} | ends | settings
 
 
 LOAD_JOBS = [
@@ -165,6 +166,8 @@ LOAD_JOBS = [
     _job("no target", ("db", "s.two"), ("DB", "s.two")),
     _job("no source", ("", "s.one"), ("db", "s.gone")),
     _job("queries", ("db", "s.one"), ("db", ""), source_query=""),
+    _job("keyed", ("db", "s.one"), "/keyed", write_mode="upsert", unique_key="id,ID,gone,gone", incremental_key="a"),
+    _job("keyed otherwise", ("db", "s.one"), "/keyed", write_mode="upsert", unique_key="id", incremental_key="at"),
 ]
 
 CATALOG_COLUMNS = [
@@ -197,6 +200,11 @@ _SAVES = [
     ("open", "decimal", "1."),
     ("empty", "string", ""),
     ("other", "double", "1"),
+    ("set back", "bigint", "9007199254740993"),
+    ("set back", "bigint", "damaged"),
+    ("set back", "bigint", "9007199254740992"),
+    ("set back", "bigint", "99"),
+    ("set back", "string", "1"),
 ]
 
 RUN_HISTORY = [
@@ -214,6 +222,7 @@ RUN_HISTORY = [
     (at("2024-01-04"), "not defined", 1, 1.0, "FAILED"),
     *((at("2023-12-01"), "one size", 7, 1.0 + run, "SUCCESS") for run in range(5)),
     *((at("2023-12-01"), "fitted", 2**33 * run, 100.0 - run**2, "SUCCESS") for run in range(5)),
+    *((at("2023-12-01"), "one slow run", run, 90.0 if run == 4 else 1.0, "SUCCESS") for run in range(10)),
 ]
 
 
@@ -283,7 +292,11 @@ ROWS = {
     "lineitem": [
         {"l_orderkey": key, "l_quantity": quantity, "l_extendedprice": price, "l_discount": discount}
         for key, quantity, price, discount in [
-            (0, 1.0, 10.0, 0.1), (0, 1.0, 10.0, 0.1), (1, NAN, None, 0.0), (3, -INFINITY, -1e300, -0.0), (9, 2.0, 1e-300, 1.0)
+            (0, 1.0, 10.0, 0.1),
+            (0, 1.0, 10.0, 0.1),
+            (1, NAN, None, 0.0),
+            (3, -INFINITY, -1e300, -0.0),
+            (9, 2.0, 1e-300, 1.0),
         ]
     ],
 }

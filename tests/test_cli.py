@@ -1,3 +1,5 @@
+"""The command line."""
+
 import json
 
 import pytest
@@ -19,7 +21,11 @@ def command(spark, tmp_path, derby, capsys):
         "options": {"sample_rows": 3},
     }
     extract = copy | {"source": {"type": "database", "conn": derby, "object": "t"}}
-    (tmp_path / "jobs.json").write_text(json.dumps({"pipelines": {"copy": copy, "extract": extract}}))
+    by_day = {
+        "source": copy["source"] | {"columns": ["id", "date_add(DATE '2024-01-01', int(id DIV 5)) AS day"]},
+        "target": {"type": "parquet", "path": str(tmp_path / "days"), "partition_by": "day", "unique_key": "id"},
+    }
+    (tmp_path / "jobs.json").write_text(json.dumps({"pipelines": {"copy": copy, "extract": extract, "by_day": by_day}}))
     paths = {"JOBS": tmp_path / "jobs.json", "STATE": tmp_path / "state", "LOG": tmp_path / "run.log"}
 
     def run(line):
@@ -43,7 +49,8 @@ def test_looking_at_the_next_batch_changes_nothing(command):
     command("run JOBS copy --state STATE --set up_to=7")
     assert sorted(row["id"] for row in command("preview JOBS copy --state STATE")[1]) == [8, 9]
     assert [column["row_count"] for column in command("profile JOBS copy --state STATE")[1]] == [2]
-    assert command("check JOBS copy")[1] == [{"job": "copy", "keeps_stored_rows": True, "added_columns": [], "widened_columns": []}]
+    unchanged = {"job": "copy", "keeps_stored_rows": True, "added_columns": [], "widened_columns": []}
+    assert command("check JOBS copy")[1] == [unchanged]
     assert [report["rows"] for report in command("catch-up JOBS copy --state STATE --rows-per-run 1")[1]] == [1, 1]
 
 
@@ -63,7 +70,8 @@ def test_failures_set_the_exit_code(command, line, code, message):
 
 def test_tables_of_a_jobs_database(spark, command, derby):
     connect(spark, "database", derby).execute(["CREATE TABLE s.b (x INT, y INT)", "CREATE TABLE s.a (x INT)"])
-    assert [(row["qualified_name"], row["column_count"]) for row in command("tables JOBS extract")[1]] == [("S.A", 1), ("S.B", 2)]
+    _, tables = command("tables JOBS extract")
+    assert [(row["qualified_name"], row["column_count"]) for row in tables] == [("S.A", 1), ("S.B", 2)]
 
 
 def test_log_reports_understand_the_log_of_real_runs(spark, command, tmp_path):
@@ -71,5 +79,22 @@ def test_log_reports_understand_the_log_of_real_runs(spark, command, tmp_path):
         command(f"--log-file LOG run JOBS {job} --state STATE")
     runs = run_timings(read_log_lines(spark, str(tmp_path / "run.log")))
     found = rows_of(runs.selectExpr("start_line", "job_name", "outcome", "row_count", "write_s > 0"))
-    assert [run[1:] for run in found] == [("copy", "finished", 10, True), ("extract", "aborted", None, False), ("copy", "finished", None, True)]
+    assert [run[1:] for run in found] == [
+        ("copy", "finished", 10, True),
+        ("extract", "aborted", None, False),
+        ("copy", "finished", None, True),
+    ]
     assert [hit["match_count"] for hit in command("logs LOG --level ERROR --term ABORTED")[1]] == [1]
+
+
+def test_backfill_mends_what_reconcile_finds(command):
+    command("run JOBS by_day --state STATE --set up_to=6")
+    assert command("reconcile JOBS by_day") == (0, [{"problem": "missing", "count": 3}])
+    assert command("backfill JOBS by_day --first 2024-01-02 --last 2024-01-02")[1][0]["rows"] == 5
+    assert command("compact JOBS by_day") == (0, [{"job": "by_day", "rows": 10}])
+    assert command("reconcile JOBS by_day") == (0, [])
+
+
+def test_following_twice_loads_each_file_once(command):
+    assert [command("follow JOBS by_day --checkpoint STATE")[0] for _ in range(2)] == [0, 0]
+    assert command("reconcile JOBS by_day") == (0, [])

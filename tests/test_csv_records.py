@@ -48,9 +48,11 @@ def test_splitting_equals_a_state_machine_on_random_records(spark):
 
 
 def test_each_bad_record_gets_the_first_reason_that_applies(spark):
-    checked = csv_records.check_records(records_of(spark, {"plain": CSV_FILES["plain"]}), StructType.fromDDL(INBOUND_LAYOUT))
+    records = records_of(spark, {"plain": CSV_FILES["plain"]})
+    checked = csv_records.check_records(records, StructType.fromDDL(INBOUND_LAYOUT))
     reasons = {"quoting": 4, "field_count": 1, "id": 4, "int_col": 2, "float_col": 2, "bool_col": 1, "timestamp_col": 3}
-    expected = [None] * 6 + ["field_count", *(name for name, times in reasons.items() for _ in range(times)), "date_col", "id"]
+    in_turn = [name for name, times in reasons.items() for _ in range(times)]
+    expected = [None] * 6 + ["field_count", *in_turn, "date_col", "id"]
     assert [reason for _, reason in rows_of(checked.select("record_no", "reason"))] == expected
 
 
@@ -99,7 +101,8 @@ def test_guessing_recovers_the_rows_of_files_written_in_random_dialects(spark):
 
     records = records_of(spark, files)
     layouts = csv_guessing.guess_layouts(records)
-    assert {row.file_name: (row.delimiter, row.quoting, row.has_header, row.first_no) for row in layouts.collect()} == dialects
+    found = {row.file_name: (row.delimiter, row.quoting, row.has_header, row.first_no) for row in layouts.collect()}
+    assert found == dialects
     loaded = csv_records.accepted(csv_guessing.check_guessed(records, layouts)).orderBy("record_no").collect()
     assert {name: [each.row.toPython() for each in loaded if each.file_name == name] for name in files} == expected
 
@@ -119,7 +122,8 @@ def test_a_few_bad_records_do_not_mislead_the_guess(spark):
         ("one column", "double", ("name",), ("string",)),
     ]
     rejected = csv_records.rejected(csv_guessing.check_guessed(records, layouts))
-    assert [row[2] for row in rows_of(rejected)] == ["n", "quoting", "field_count", "blank", "blank", "blank", "field_count"]
+    reasons = [row[2] for row in rows_of(rejected)]
+    assert reasons == ["n", "quoting", "field_count", "blank", "blank", "blank", "field_count"]
 
 
 def test_automatic_load_accounts_for_every_record(spark, data_dir):

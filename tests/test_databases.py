@@ -1,6 +1,7 @@
 """Reading from and writing to databases. Derby, embedded in the JVM, stands for those behind JDBC."""
 
 import uuid
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tests.support import plan_of, rows_of
 from tideload import ConnectionFailed, Job, Source, SourceMissing, Target, open_target, read_source, run_job
-from tideload.databases import SESSION_CATALOG, JdbcDatabase, connect
+from tideload.databases import SESSION_CATALOG, CatalogDatabase, JdbcDatabase, connect
 from tideload.frames import local_frame
 from tideload.operators.catalogs import list_tables
 from tideload.operators.schema import merge_layouts
@@ -41,7 +42,8 @@ def test_connections_share_the_rows_evenly_however_the_ids_are_spread(spark, der
     assert max(sizes) <= 1.25 * len(ids) / 4
 
 
-def test_changes_during_a_split_read_are_left_whole_to_the_next_run(spark, derby, database, split_small_tables, tmp_path, state):
+@pytest.mark.usefixtures("split_small_tables")
+def test_changes_during_a_split_read_are_left_whole_to_the_next_run(spark, derby, database, tmp_path, state):
     database.create_table("t", spark.range(40).selectExpr("id", "id AS version"), 1)
     source = Source("database", conn=derby, object="t", incremental_key="version")
     job = Job("j", source, Target("parquet", str(tmp_path / "out")))
@@ -57,7 +59,8 @@ def test_changes_during_a_split_read_are_left_whole_to_the_next_run(spark, derby
 
 def test_watermark_is_pushed_to_the_database(spark, derby, database):
     database.create_table("t", spark.range(5), 1)
-    batch = next_batch(spark, Source("database", conn=derby, object="t", incremental_key="id"), Watermark("bigint", "2"))
+    source = Source("database", conn=derby, object="t", incremental_key="id")
+    batch = next_batch(spark, source, Watermark("bigint", "2"))
     assert "*GreaterThan(id,2)" in plan_of(batch)
     assert rows_of(batch) == [(3,), (4,)]
 
@@ -72,7 +75,8 @@ def test_incremental_extract_by_any_key_type(spark, derby, database, split_small
         "CAST(id / 100 AS DECIMAL(9, 2)) AS amount",
     )
     table = Target("database", conn=derby, table="t")
-    job = Job("j", Source("database", conn=derby, object="t", incremental_key=key), Target("parquet", str(tmp_path / "out")))
+    source = Source("database", conn=derby, object="t", incremental_key=key)
+    job = Job("j", source, Target("parquet", str(tmp_path / "out")))
     database.create_table("t", rows.where("id < 25"), 1)
     assert run_job(spark, job, state).rows == 25
     open_target(spark, table).load(rows.where("id >= 25"))
@@ -140,10 +144,56 @@ def test_statements_for_postgres(spark):
 def test_partitioned_catalog_table_keeps_its_partitions(spark):
     schema = f"s_{uuid.uuid4().hex}"
     spark.sql(f"CREATE SCHEMA {schema}")
-    spark.sql("SELECT * FROM VALUES (1, 'a'), (2, 'b') AS t(id, day)").write.partitionBy("day").saveAsTable(f"{schema}.t")
+    rows = spark.sql("SELECT * FROM VALUES (1, 'a'), (2, 'b') AS t(id, day)")
+    rows.write.partitionBy("day").saveAsTable(f"{schema}.t")
     target = Target("database", conn=SESSION_CATALOG, table=f"spark_catalog.{schema}.t", mode="upsert", unique_key="id")
     open_target(spark, target).load(spark.sql("SELECT 1 AS id, 'c' AS day"))
     assert rows_of(spark.table(f"{schema}.t")) == [(1, "c"), (2, "b")]
 
     catalog = connect(spark, "database", SESSION_CATALOG).catalog_columns().where(F.col("table_schema") == schema)
     assert rows_of(list_tables(catalog)) == [("spark_catalog", f"{schema}.t", 1, 2)]
+
+
+@pytest.fixture
+def catalog_table(spark):
+    """A table of the session's catalog that holds the id 1."""
+    target = Target("database", conn=SESSION_CATALOG, table=f"t_{uuid.uuid4().hex}", mode="overwrite")
+    open_target(spark, target).load(spark.sql("SELECT 1 AS id"))
+    return target
+
+
+def test_overwrite_in_the_same_layout_keeps_the_catalog_table_itself(spark, catalog_table):
+    spark.sql(f"ALTER TABLE {catalog_table.table} SET TBLPROPERTIES (steward = 'billing')")
+    open_target(spark, catalog_table).load(spark.sql("SELECT 2 AS id"))
+    assert rows_of(spark.table(catalog_table.table)) == [(2,)]
+    assert ("steward", "billing") in rows_of(spark.sql(f"SHOW TBLPROPERTIES {catalog_table.table}"))
+
+
+def test_catalog_table_gains_no_column_from_a_failed_write(spark, catalog_table):
+    store = open_target(spark, replace(catalog_table, mode="append", schema_evolution="evolve"))
+    with pytest.raises(Exception, match="deliberate fault"):
+        store.load(spark.sql("SELECT 2 AS id, CAST(raise_error('deliberate fault') AS STRING) AS note"))
+    assert store.read().columns == ["id"]
+
+
+def test_catalog_table_comes_back_after_an_interrupted_exchange(spark, catalog_table, monkeypatch):
+    real_rename = CatalogDatabase.rename
+
+    def rename(self, table, new_name):
+        if new_name == catalog_table.table:
+            raise KeyboardInterrupt
+        real_rename(self, table, new_name)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(CatalogDatabase, "rename", rename)
+        open_target(spark, catalog_table).load(spark.sql("SELECT 'retyped' AS id"))
+    open_target(spark, replace(catalog_table, mode="append")).load(spark.sql("SELECT 2 AS id"))
+    assert rows_of(spark.table(catalog_table.table)) == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("mode, ids", [("append", [1, 1, 2**40]), ("upsert", [1, 2**40])])
+def test_batch_that_widens_a_catalog_table_is_applied_once(spark, catalog_table, mode, ids):
+    store = open_target(spark, replace(catalog_table, mode=mode, unique_key="id", schema_evolution="evolve"))
+    for _ in range(2):
+        store.load(local_frame(spark, [(1,), (2**40,)], "id bigint"), commit_id="widening")
+    assert rows_of(store.read()) == [(each,) for each in ids]

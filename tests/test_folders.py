@@ -65,7 +65,8 @@ def test_added_columns_need_no_rewrite_and_show_to_a_plain_reader(spark, load, p
     load([(2, 0.5)], "id int, share double", schema_evolution="evolve")
     load([(3, True)], "id int, flag boolean", schema_evolution="evolve")
     assert before < data_files(place)
-    assert rows_of(spark.read.parquet(str(place))) == [(1, "a", None, None), (2, None, 0.5, None), (3, None, None, True)]
+    plainly_read = spark.read.parquet(str(place))
+    assert rows_of(plainly_read) == [(1, "a", None, None), (2, None, 0.5, None), (3, None, None, True)]
 
 
 def test_replaced_data_is_kept(spark, load, place):
@@ -76,7 +77,9 @@ def test_replaced_data_is_kept(spark, load, place):
     assert not list((place.parent / "_target.loads" / "_staging").iterdir())
 
 
-@pytest.mark.parametrize("codec, stored_as", [(None, "ZSTD"), ("snappy", "SNAPPY"), ("gzip", "GZIP"), ("none", "UNCOMPRESSED")])
+@pytest.mark.parametrize(
+    "codec, stored_as", [(None, "ZSTD"), ("snappy", "SNAPPY"), ("gzip", "GZIP"), ("none", "UNCOMPRESSED")]
+)
 def test_codec(load, place, codec, stored_as):
     load([(1, "a")], **({"compression": codec} if codec else {}))
     [name] = data_files(place)

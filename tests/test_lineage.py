@@ -7,11 +7,11 @@ import pytest
 
 from tests.support import in_order, rows_of
 from tideload.frames import local_frame
-from tideload.operators import lineage
+from tideload.operators import chains, lineage
 
-JOBS = ", ".join(
-    f"{name} string"
-    for name in ("job_name", "source_path", "source_conn", "source_object", "target_path", "target_conn", "target_table")
+JOBS = (
+    "job_name string, source_path string, source_conn string, source_object string, "
+    "target_path string, target_conn string, target_table string"
 )
 
 
@@ -25,8 +25,12 @@ def random_jobs(seed, count, places):
     return [(f"job {number}", *end(number // 3), *end(number // 3 + places // 2)) for number in range(count)]
 
 
-def chain(length, name="link"):
-    return [(f"{name} {number}", f"{name} {number}", None, None, f"{name} {number + 1}", None, None) for number in range(length)]
+def copy_job(name, source, target):
+    return name, source, None, None, target, None, None
+
+
+def chain(length):
+    return [copy_job(f"link {number}", f"link {number}", f"link {number + 1}") for number in range(length)]
 
 
 GRAPHS = {
@@ -36,6 +40,9 @@ GRAPHS = {
     "long chain": chain(300),
     "ring with a tail": [*chain(40), ("back", "link 25", None, None, "link 5", None, None)],
     "chain with a shortcut": [*chain(40), ("shortcut", "link 3", None, None, "link 30", None, None)],
+    "one job rewrites a shared set": [*chain(6), copy_job("rewrite", "link 3", "link 3")],
+    "two jobs rewrite one set": [*chain(6), *(copy_job(name, "link 3", "link 3") for name in "ab")],
+    "names that run together": [("a", None, None, None, None, "db", "1:t"), ("b", None, "db1", ":t", "a", None, None)],
 }
 
 
@@ -50,7 +57,8 @@ def upstream_of(jobs):
 def test_run_order(spark, graph):
     upstream, waves = upstream_of(GRAPHS[graph]), {}
     for _ in upstream:
-        waves = {name: 1 + max(map(waves.get, before), default=0) for name, before in upstream.items() if set(before) <= set(waves)}
+        ready = {name: before for name, before in upstream.items() if set(before) <= set(waves)}
+        waves = {name: 1 + max(map(waves.get, before), default=0) for name, before in ready.items()}
     expected = [(name, len(before), waves.get(name)) for name, before in upstream.items()]
     assert rows_of(lineage.run_order(local_frame(spark, GRAPHS[graph], JOBS))) == in_order(expected)
 
@@ -69,3 +77,16 @@ def test_failure_impact(spark, graph):
     history = local_frame(spark, runs, "finished_at timestamp_ntz, job_name string, status string")
     found = lineage.failure_impact(local_frame(spark, GRAPHS[graph], JOBS), history)
     assert rows_of(found) == in_order((name, *nearest) for name, nearest in reached.items())
+
+
+def test_long_chain_takes_few_steps(spark, monkeypatch):
+    real_jump, steps = chains._jump, []
+
+    def jump(graph, best):
+        steps.append(graph)
+        return real_jump(graph, best)
+
+    monkeypatch.setattr(chains, "_jump", jump)
+    waves = lineage.run_order(local_frame(spark, chain(1_000), JOBS))
+    assert sorted(job.wave for job in waves.collect()) == list(range(1, 1_001))
+    assert len(steps) <= 11

@@ -22,16 +22,18 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
     lines = [f"line {number}" * (number % 4) for number in range(900)]
     (tmp_path / "a.log").write_text("\n".join(lines) + "\n")
     (tmp_path / "b.log.gz").write_bytes(gzip.compress(b"first\r\n\r\nlast"))
-    found = [(name.rpartition("/")[2], number, text) for name, number, text in rows_of(read_log_lines(spark, str(tmp_path)))]
+    numbered = rows_of(read_log_lines(spark, str(tmp_path)))
+    found = [(name.rpartition("/")[2], number, text) for name, number, text in numbered]
     expected = {"a.log": lines, "b.log.gz": ["first", "", "last"]}
-    assert found == [(name, number, text) for name, texts in expected.items() for number, text in enumerate(texts, start=1)]
+    assert found == [(name, *line) for name, texts in expected.items() for line in enumerate(texts, start=1)]
 
 
 def test_records_with_line_breaks_come_back_as_written(spark, tmp_path):
     dice, records = random.Random(3), []
     for _ in range(600):
         buffer = io.StringIO()
-        csv.writer(buffer).writerow("".join(dice.choices(['"', ",", "\n", "\r\n", "a"], k=dice.randrange(4))) for _ in range(3))
+        fields = ["".join(dice.choices(['"', ",", "\n", "\r\n", "a"], k=dice.randrange(4))) for _ in range(3)]
+        csv.writer(buffer).writerow(fields)
         records.append(buffer.getvalue())
     (tmp_path / "a.csv").write_bytes("".join(records).encode())
     found = [text for _, _, text in rows_of(read_csv_records(spark, str(tmp_path)))]
@@ -41,4 +43,5 @@ def test_records_with_line_breaks_come_back_as_written(spark, tmp_path):
 def test_stray_quote_spoils_only_its_own_line(spark, tmp_path):
     records = ['1,"never closed', "2,plain", '3,"two\nlines"', '4,5" bolt', "5,plain", '6,"open at the end']
     (tmp_path / "a.csv").write_text("\n".join(records))
-    assert [row[1:] for row in rows_of(read_csv_records(spark, str(tmp_path)))] == list(zip((1, 2, 3, 5, 6, 7), records))
+    found = [row[1:] for row in rows_of(read_csv_records(spark, str(tmp_path)))]
+    assert found == list(zip((1, 2, 3, 5, 6, 7), records))

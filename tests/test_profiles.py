@@ -70,7 +70,8 @@ def test_column_profile(spark, data_dir):
         values = values_of(cells)
         assert_describes(row, cells)
         assert [row.min_value, row.max_value] == [as_text(end(values)) if values else None for end in (min, max)]
-        nulls = (Decimal(100 * cells.count(None)) / len(cells)).quantize(Decimal("0.01"), ROUND_HALF_UP) if cells else None
+        share = Decimal(100 * cells.count(None)) / len(cells) if cells else None
+        nulls = None if share is None else share.quantize(Decimal("0.01"), ROUND_HALF_UP)
         assert row.null_percentage == nulls
 
 
@@ -86,12 +87,14 @@ def test_wide_table_profile(spark, data_dir):
 
 
 def test_cumulative_profile(spark, data_dir):
-    feed, found = pq.read_table(f"{data_dir}/change_feed.parquet").to_pylist(), profiles.cumulative_profile(spark, data_dir).collect()
+    feed = pq.read_table(f"{data_dir}/change_feed.parquet").to_pylist()
+    found = profiles.cumulative_profile(spark, data_dir).collect()
     assert sorted(row.delivery for row in found) == sorted({change["delivery"] for change in feed})
     for row in found:
         so_far = [change for change in feed if change["delivery"] <= row.delivery]
         amounts = values_of(change["amount"] for change in so_far)
-        assert (row.row_count, row.amount_min, row.amount_max) == (len(so_far), min(amounts, default=None), max(amounts, default=None))
+        assert row.row_count == len(so_far)
+        assert (row.amount_min, row.amount_max) == (min(amounts, default=None), max(amounts, default=None))
         assert_near_distinct(row.approx_ids, values_of(change["id"] for change in so_far))
         assert_quartiles(row, amounts)
 
@@ -132,7 +135,8 @@ def test_frequent_values_among_far_more_values_than_the_sketch_holds(spark):
 def test_any_type_can_be_summarized(spark):
     rows = spark.sql(
         "SELECT true AS `a.b`, DATE '1970-01-02' AS day, TIMESTAMP '1970-01-01 00:00:01Z' AS at, X'0A' AS raw, "
-        "array(1) AS list, map('k', 1) AS pairs, named_struct('x', 1) AS point, NULL AS nothing, CAST(1.5 AS FLOAT) AS f"
+        "array(1) AS list, map('k', 1) AS pairs, named_struct('x', 1) AS point, NULL AS nothing, "
+        "CAST(1.5 AS FLOAT) AS f"
     )
     assert rows_of(summarize(rows).select("column_no", "max_value", "mean", "approx_unique")) == [
         (1, "true", None, 1),
@@ -149,7 +153,8 @@ def test_any_type_can_be_summarized(spark):
 
 def test_hundreds_of_columns_of_one_type(spark):
     rows = spark.range(3).selectExpr(*[f"id + {number} AS c{number}" for number in range(300)])
-    assert dict(summarize(rows).select("column_name", "mean").collect()) == {f"c{number}": number + 1 for number in range(300)}
+    means = dict(summarize(rows).select("column_name", "mean").collect())
+    assert means == {f"c{number}": number + 1 for number in range(300)}
 
 
 def test_percentage_takes_halves_up(spark):

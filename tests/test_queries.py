@@ -29,6 +29,7 @@ EXACT = {
     incremental.scheduled_incremental_loads: incremental.LOADS_BY_DELIVERY_SQL,
     incremental.full_refresh_overwrite: incremental.REFRESHED_TARGET_SQL,
     incremental.full_refresh_append: incremental.COPIES_AFTER_RELOAD_SQL,
+    incremental.append_without_future_rows: incremental.LOADED_UP_TO_NOW_SQL,
     incremental.incremental_query_upsert: incremental.UPSERTED_TOTALS_SQL,
     incremental.watermark_key_types: incremental.WATERMARKS_BY_KEY_SQL,
     incremental.catch_up_in_chunks: incremental.CHUNKS_SQL,
@@ -36,6 +37,7 @@ EXACT = {
     watermarks.current_watermarks: watermarks.CURRENT_WATERMARKS_SQL,
     watermarks.missed_rows_audit: watermarks.MISSED_ROWS_SQL,
     watermarks.lookback_sizing: watermarks.LOOKBACK_COSTS_SQL,
+    watermarks.watermark_setbacks: watermarks.SETBACKS_SQL,
     upserts.latest_by_key: upserts.NEWEST_VERSIONS_SQL,
     upserts.upsert_composite_key: upserts.UPSERTED_BY_TENANT_AND_ID_SQL,
     upserts.upsert_partitioned_target: upserts.UPSERTED_INTO_DAYS_SQL,
@@ -52,6 +54,8 @@ EXACT = {
     reconciliation.reconcile_rows: reconciliation.ROW_PROBLEMS_SQL,
     reconciliation.reconcile_columns: reconciliation.COLUMN_DIFFERENCES_SQL,
     definitions.job_definition_check: definitions.DEFINITION_PROBLEMS_SQL,
+    definitions.target_write_conflicts: definitions.SHARED_TARGETS_SQL,
+    definitions.job_key_check: definitions.MISSING_KEY_COLUMNS_SQL,
     definitions.job_run_order: definitions.JOB_WAVES_SQL,
     definitions.failed_job_impact: definitions.STALE_JOBS_SQL,
     definitions.list_database_tables: definitions.OFFERED_TABLES_SQL,
@@ -72,6 +76,8 @@ WITH_FLOAT_ARITHMETIC = {
     history.job_throughput: history.THROUGHPUT_SQL,
     history.job_freshness: history.FRESHNESS_SQL,
     history.run_duration_model: history.DURATION_FITS_SQL,
+    history.slow_runs: history.SLOW_RUNS_SQL,
+    logs.stage_time_shares: logs.STAGE_SHARES_SQL,
 }
 
 WITH_LOOKUPS = [
@@ -80,6 +86,10 @@ WITH_LOOKUPS = [
     inbound_csv.csv_dialect_detection,
     inbound_csv.csv_reject_report,
     history.job_freshness,
+    history.slow_runs,
+    definitions.job_run_order,
+    definitions.failed_job_impact,
+    upserts.upsert_composite_key,
 ]
 
 BY_TIME = [
@@ -134,7 +144,8 @@ def test_named_job_reports_only_the_stages_that_are_on(spark, data_dir):
 
 
 def test_codec_changes_nothing_but_the_size(spark, data_dir):
-    [content] = connect_to_tables(data_dir).sql("SELECT count(*), sum(amount), sum(length(val)) FROM change_feed").fetchall()
+    totals = "SELECT count(*), sum(amount), sum(length(val)) FROM change_feed"
+    [content] = connect_to_tables(data_dir).sql(totals).fetchall()
     report = rows_of(copies.parquet_codec_writes(spark, data_dir))
     assert [line[:4] for line in report] == [(codec, *content) for codec in ("gzip", "none", "snappy", "zstd")]
     assert all(line[4] > 0 for line in report)

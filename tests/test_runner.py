@@ -1,7 +1,9 @@
 """Runs, their watermarks and their history."""
 
+import uuid
 from dataclasses import replace
 from itertools import islice
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from tideload import (
     open_target,
     run_job,
 )
+from tideload.commits import FolderCommits
+from tideload.databases import SESSION_CATALOG
 from tideload.frames import local_frame
 from tideload.plans.catch_up import catch_up
 from tideload.plans.fan_out import run_per_owner
@@ -28,7 +32,8 @@ from tideload.plans.parallel import side_by_side
 
 @pytest.fixture
 def job(tmp_path):
-    return Job("j", Source("parquet", str(tmp_path / "source"), incremental_key="at"), Target("parquet", str(tmp_path / "target")))
+    source = Source("parquet", str(tmp_path / "source"), incremental_key="at")
+    return Job("j", source, Target("parquet", str(tmp_path / "target")))
 
 
 @pytest.fixture
@@ -157,12 +162,14 @@ def test_failed_write_saves_no_watermark_and_is_recorded(spark, job, arrive, sta
         run_job(spark, failing, state, sample_data=False)
     assert stored(spark, job) == [(1, 1)]
     assert run_job(spark, job, state).rows == 2
-    assert rows_of(RunHistory(spark, state).runs().select("status", "row_count")) == [("FAILED", None), ("SUCCESS", 1), ("SUCCESS", 2)]
+    runs = RunHistory(spark, state).runs().select("status", "row_count")
+    assert rows_of(runs) == [("FAILED", None), ("SUCCESS", 1), ("SUCCESS", 2)]
 
 
 def test_source_may_be_the_target(spark, job, arrive):
     arrive((1, 1), (2, 2))
-    onto_itself = with_target(with_source(job, incremental_key=None, where="id > 1"), path=job.source.path, mode="overwrite")
+    filtering = with_source(job, incremental_key=None, where="id > 1")
+    onto_itself = with_target(filtering, path=job.source.path, mode="overwrite")
     assert run_job(spark, onto_itself).rows == 1
     assert stored(spark, onto_itself) == [(2, 2)]
 
@@ -170,7 +177,7 @@ def test_source_may_be_the_target(spark, job, arrive):
 def test_jobs_that_share_a_state_folder_can_run_at_once(spark, job, arrive, state):
     arrive(*[(number, number) for number in range(6)])
     jobs = [
-        with_target(with_source(replace(job, name=f"../job {limit}"), where=f"at <= {limit}"), path=f"{job.target.path}{limit}")
+        Job(f"../job {limit}", replace(job.source, where=f"at <= {limit}"), Target("parquet", f"{state}-{limit}"))
         for limit in range(6)
     ]
     side_by_side(spark, lambda each: run_job(spark, each, state), jobs)
@@ -178,7 +185,9 @@ def test_jobs_that_share_a_state_folder_can_run_at_once(spark, job, arrive, stat
     assert rows_of(saved) == [(f"../job {limit}", str(limit)) for limit in range(6)]
 
 
-@pytest.mark.parametrize("key_type, watermark, rows", [("bigint", "1", 1), ("bigint", "1?", 2), ("date", "2024-01-01", 2)])
+@pytest.mark.parametrize(
+    "key_type, watermark, rows", [("bigint", "1", 1), ("bigint", "1?", 2), ("date", "2024-01-01", 2)]
+)
 def test_only_a_readable_last_save_counts_even_from_a_clock_ahead(spark, job, arrive, state, key_type, watermark, rows):
     add_saves(spark, state, (1, "j", "bigint", "5"), (2**62, "j", key_type, watermark))
     arrive((1, 1), (2, 2))
@@ -190,7 +199,8 @@ def test_stopped_catch_up_resumes_and_loads_each_row_once(spark, job, arrive, st
     arrive(*rows)
     before_stop = list(islice(catch_up(spark, job, state, rows_per_run=2), 2))
     after_stop = list(catch_up(spark, job, state, rows_per_run=2))
-    assert [(run.rows, run.watermark_after) for run in before_stop + after_stop] == [(5, "2"), (2, "4"), (2, "6"), (1, "7")]
+    ledger = [(run.rows, run.watermark_after) for run in before_stop + after_stop]
+    assert ledger == [(5, "2"), (2, "4"), (2, "6"), (1, "7")]
     assert stored(spark, job) == rows
 
 
@@ -202,3 +212,64 @@ def test_each_owner_resumes_from_its_own_watermark(spark, job, arrive, state):
     assert stored(spark, job) == [("a", 6), ("c", None), ("c", 1)]
     saved = WatermarkStore(spark, state).current().select("job_name", "watermark", "save_count")
     assert rows_of(saved) == [("a", "6", 2), ("b", "99", 1), ("c", "1", 1), ("elsewhere", "7", 1)]
+
+
+class Killed(BaseException):
+    pass
+
+
+def die_before_state(stage):
+    if stage == "state":
+        raise Killed
+
+
+@pytest.mark.parametrize("kind", ["parquet", "catalog", "jdbc"])
+def test_append_that_dies_after_its_commit_is_not_repeated(spark, job, arrive, state, derby, kind):
+    if kind != "parquet":
+        conn = derby if kind == "jdbc" else SESSION_CATALOG
+        job = replace(job, target=Target("database", conn=conn, table=f"t_{uuid.uuid4().hex}"))
+    arrive((1, 1))
+    run_job(spark, with_target(job, mode="overwrite"), state)
+    arrive((2, 2))
+    with pytest.raises(Killed):
+        run_job(spark, job, state, progress=die_before_state)
+    assert WatermarkStore(spark, state).last_save(job.name).watermark.value == "1"
+    arrive((3, 3))
+    after = run_job(spark, job, state)
+    assert (after.watermark_before, after.rows) == ("2", 1)
+    assert stored(spark, job) == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_append_that_dies_just_before_its_commit_is_repeated(spark, job, arrive, state, monkeypatch):
+    def die(*arguments):
+        raise Killed
+
+    arrive((1, 1))
+    with monkeypatch.context() as patch, pytest.raises(Killed):
+        patch.setattr(FolderCommits, "replace_folder", die)
+        run_job(spark, job, state)
+    assert WatermarkStore(spark, state).saves().count() == 0
+    assert [run_job(spark, job, state).rows for _ in range(2)] == [1, 0]
+
+
+def test_upsert_that_dies_after_its_commit_starts_again_from_the_old_watermark(spark, job, arrive, state):
+    job = with_target(job, mode="upsert", unique_key="id")
+    arrive((1, 1))
+    with pytest.raises(Killed):
+        run_job(spark, job, state, progress=die_before_state)
+    after = run_job(spark, job, state)
+    assert (after.watermark_before, after.rows, stored(spark, job)) == (None, 1, [(1, 1)])
+
+
+def test_damaged_state_file_counts_as_no_watermark(spark, job, arrive, state):
+    arrive((1, 1))
+    run_job(spark, job, state)
+    [save] = Path(state).glob("watermarks/jobs/*/*.parquet")
+    save.with_name(f"{2**62:019d}.parquet").write_text("damaged on purpose")
+    assert [run_job(spark, job, state).rows for _ in range(2)] == [1, 0]
+
+
+def test_catch_up_stops_at_its_upper_bound(spark, job, arrive, state):
+    arrive(*[(number, number) for number in range(1, 10)])
+    runs = catch_up(spark, job, state, rows_per_run=2, up_to="5")
+    assert [run.watermark_after for run in runs] == ["2", "4", "5"]

@@ -36,6 +36,7 @@ def test_defaults():
         dict(type="Parquet", path="p"),
         dict(type="parquet"),
         dict(type="csv", path=""),
+        dict(type="parquet", path="s3://key:made-up@bucket/in"),
         dict(type="parquet", path="p", query="SELECT 1"),
         dict(type="postgres", object="t"),
         dict(type="snowflake", conn="c"),
@@ -59,6 +60,7 @@ def test_bad_source_is_refused(settings):
         dict(type="parquet"),
         dict(type="postgres", conn="c"),
         dict(type="postgres", table="t"),
+        dict(type="parquet", path="s3://key:made-up@bucket/out"),
         dict(type="postgres", conn="c", table="t", partition_by="day"),
         dict(type="parquet", path="p", mode="merge"),
         dict(type="parquet", path="p", mode="upsert"),
@@ -88,7 +90,8 @@ def test_table_name_of_up_to_three_pieces_is_accepted(name):
 
 
 @pytest.mark.parametrize(
-    "override", [{"sample_rows": 0}, {"sample_rows": 100_001}, {"schema_evolution": ""}, {"full_refresh": "no"}, {"x": 1}]
+    "override",
+    [{"sample_rows": 0}, {"sample_rows": 100_001}, {"schema_evolution": ""}, {"full_refresh": "no"}, {"x": 1}],
 )
 def test_bad_override_is_refused(override):
     with pytest.raises(InvalidJob):
@@ -159,7 +162,10 @@ def test_example_definitions_are_valid(monkeypatch):
 
 @pytest.mark.parametrize(
     "conn",
-    [r"host=db.invalid port = 6543 dbname=shop user=u password='made \'up'", "postgresql://u:made%20'up@db.invalid:6543/shop"],
+    [
+        r"host=db.invalid port = 6543 dbname=shop user=u password='made \'up'",
+        "postgresql://u:made%20'up@db.invalid:6543/shop",
+    ],
 )
 def test_postgres_connection_strings(conn):
     url, properties = jdbc_settings("postgres", conn)
@@ -173,7 +179,9 @@ def test_snowflake_connection_string():
     assert properties == {"user": "u", "warehouse": "w", "db": "d", "schema": "s"}
 
 
-@pytest.mark.parametrize("database_type, conn", [("postgres", "just words"), ("snowflake", "user=u"), ("database", "a=b")])
+@pytest.mark.parametrize(
+    "database_type, conn", [("postgres", "just words"), ("snowflake", "user=u"), ("database", "a=b")]
+)
 def test_unusable_connection_string_is_refused(database_type, conn):
     with pytest.raises(InvalidJob):
         jdbc_settings(database_type, conn)

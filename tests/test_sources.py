@@ -26,7 +26,9 @@ def test_column_that_only_one_file_has_is_not_lost(spark, tmp_path):
 
 @pytest.mark.parametrize("footers_without_tasks", [0, 32])
 @pytest.mark.parametrize("names", [("a 1%", "b"), ("b", "a 1%")])
-def test_mixed_layouts_are_widened_whatever_the_order_of_the_files(spark, tmp_path, monkeypatch, names, footers_without_tasks):
+def test_mixed_layouts_are_widened_whatever_the_order_of_the_files(
+    spark, tmp_path, monkeypatch, names, footers_without_tasks
+):
     monkeypatch.setattr(parquet, "FOOTERS_WITHOUT_TASKS", footers_without_tasks)
     pq.write_table(pa.table({"n": [2**40]}), tmp_path / f"{names[0]}.parquet")
     pq.write_table(pa.table({"note": ["x"], "n": pa.array([1], pa.int32())}), tmp_path / f"{names[1]}.parquet")
@@ -75,7 +77,8 @@ def test_csv_dialect_and_types_are_found(spark, tmp_path, delimiter, has_header)
 
 def test_one_odd_value_anywhere_keeps_a_csv_column_as_text(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,n\n" + "1,2\n" * 50_000 + "1,n/a\n")
-    assert read_source(spark, Source("csv", str(tmp_path), multiline=False)).dtypes == [("id", "bigint"), ("n", "string")]
+    rows = read_source(spark, Source("csv", str(tmp_path), multiline=False))
+    assert rows.dtypes == [("id", "bigint"), ("n", "string")]
 
 
 @pytest.mark.parametrize("other_file", ["b,a\n1,2\n", "a,b\n1,2,3\n"])
@@ -98,3 +101,23 @@ def test_query_sees_its_inputs_and_leaves_the_session_alone(spark, tmp_path):
 def test_query_source_cannot_run_a_command(spark):
     with pytest.raises(Exception, match="PARSE_SYNTAX_ERROR"):
         read_source(spark, Source("query", query="DROP TABLE IF EXISTS t"))
+
+
+def test_files_that_disagree_on_a_type_are_widened_unasked(spark, tmp_path):
+    pq.write_table(pa.table({"n": [2**40]}), tmp_path / "a.parquet")
+    pq.write_table(pa.table({"n": pa.array([1], pa.int32())}), tmp_path / "b.parquet")
+    assert rows_of(read_source(spark, Source("parquet", str(tmp_path)))) == [(1,), (2**40,)]
+
+
+def test_csv_types_lose_nothing_and_dates_may_come_in_any_order(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(
+        "code,price,european,american,at\n"
+        "007,12.0,01.02.2024,02/01/2024,2024-03-31T02:30:00\n"
+        "120,3.0,31.01.2024,01/31/2024,2024/04/01 00:00:00.5\n"
+    )
+    rows = read_source(spark, Source("csv", str(tmp_path)))
+    assert [type_name for _, type_name in rows.dtypes] == ["string", "double", "date", "date", "timestamp_ntz"]
+    assert rows_of(rows) == [
+        ("007", 12.0, date(2024, 2, 1), date(2024, 2, 1), datetime(2024, 3, 31, 2, 30)),
+        ("120", 3.0, date(2024, 1, 31), date(2024, 1, 31), datetime(2024, 4, 1, 0, 0, 0, 500_000)),
+    ]

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tests.support import data_files, in_order, rows_of
-from tideload import SchemaMismatch, Target, TargetMissing, open_target
+from tideload import Job, SchemaMismatch, Source, Target, TargetMissing, open_target
 from tideload.frames import arrow_table, parquet_bytes
-from tideload.streaming.batches import Progress, parquet_stream
+from tideload.operators.logs import hourly_levels
+from tideload.streaming.batches import Progress, log_stream, parquet_stream
 from tideload.streaming.dedup import Redelivery, load_deduplicated
-from tideload.streaming.loads import load_changing_files, load_csv_records, load_stream
+from tideload.streaming.loads import follow_job, load_changing_files, load_csv_files, load_csv_records, load_stream
 from tideload.streaming.monitors import figures_table, load_figures, publish_figures
 
 
@@ -154,3 +155,31 @@ def test_figures_are_published_after_each_batch_and_survive_a_replay(drop):
     drop.forget_last_batch()
     drop.arrive((None, 1, 1), ("a", 1, 2))
     assert published() == [(None, 2, 1, 1, 1, 1), ("a", 2, 0, 0, 5, 1)]
+
+
+@pytest.mark.parametrize("schema", [None, "id int, version int"])
+def test_job_can_be_followed_as_a_stream(spark, drop, schema):
+    source = Source("parquet", str(drop.folder), schema=schema, where="id > 0", incremental_key="version")
+    job = Job("j", source, drop.target(mode="upsert", unique_key="id", keep_newest=True))
+    for rows in ([(0, 1), (1, 5)], [(1, 4), (2, 1)]):
+        drop.arrive(*rows)
+        follow_job(spark, job, drop.progress)
+    assert drop.stored(job.target) == [(1, 5), (2, 1)]
+
+
+def test_real_csv_files_are_loaded_each_in_its_own_dialect(spark, drop):
+    target, quarantine, layout = drop.target(), drop.target("quarantine"), StructType.fromDDL("n int, note string")
+    for name, content in (("a 1.csv", 'n;note\n1;"two\nlines"\none;x\n'), ("b.csv", "2|y\r\n")):
+        (drop.folder / name).write_bytes(content.encode())
+        load_csv_files(spark, str(drop.folder), layout, target, quarantine, drop.progress)
+    assert [row[1:] for row in drop.stored(target)] == [(2, 1, "two\nlines"), (1, 2, "y")]
+    assert [row[1:] for row in drop.stored(quarantine)] == [(4, "n", "one;x")]
+
+
+def test_real_log_files_are_counted_however_late_they_come(spark, drop):
+    counts = figures_table(drop.target().path, ["hour_start", "log_level"])
+    # The entries are made up.
+    for name, times in (("a.log", ["2024-03-31 02:30:00", "2025-01-01 00:00:00"]), ("b.log", ["2024-03-31 02:59:59"])):
+        (drop.folder / name).write_text("".join(f"{time} | INFO     | loader | text\n  detail\n" for time in times))
+        publish_figures(hourly_levels(log_stream(spark, str(drop.folder))), counts, drop.progress)
+    assert drop.stored(counts) == [(datetime(2024, 3, 31, 2), "INFO", 2), (datetime(2025, 1, 1), "INFO", 1)]

@@ -105,7 +105,8 @@ def test_failed_write_changes_nothing_and_can_be_retried(spark, target, mode):
     target.load([(1, "a")], mode="overwrite")
     name = F.when(F.col("id") == 999, F.raise_error("deliberate fault")).otherwise("b")
     with pytest.raises(Exception, match="deliberate fault"):
-        target.load(spark.range(0, 1000, 1, 20).select(F.col("id").cast("int"), name.alias("name")), mode=mode, unique_key="id")
+        rows = spark.range(0, 1000, 1, 20).select(F.col("id").cast("int"), name.alias("name"))
+        target.load(rows, mode=mode, unique_key="id")
     assert target.rows() == [(1, "a")]
     target.load([(2, "b")], mode=mode, unique_key="id")
     assert target.rows() == ([] if mode == "overwrite" else [(1, "a")]) + [(2, "b")]

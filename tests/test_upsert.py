@@ -12,7 +12,8 @@ LAYOUT = "a string, b int, version int, payload string"
 
 def random_rows(seed, count):
     pick = random.Random(seed).choice
-    return [(pick([None, "x", "x ", "X"]), pick([None, *range(12)]), pick([None, 1, 2]), pick([None, "p", "q"])) for _ in range(count)]
+    choices = [None, "x", "x ", "X"], [None, *range(12)], [None, 1, 2], [None, "p", "q"]
+    return [tuple(map(pick, choices)) for _ in range(count)]
 
 
 def merged_row_by_row(stored, batch, keep_newest, null_keys):
@@ -41,7 +42,8 @@ def test_merge_equals_merging_row_by_row(spark, keep_newest, null_keys):
 
 def test_latest_ignores_input_order_and_is_stable_when_repeated(spark):
     rows = random_rows(3, 200)
-    forward, backward = (latest_by_key(local_frame(spark, each, LAYOUT), ["a"], ["version"]) for each in (rows, rows[::-1]))
+    frames = [local_frame(spark, each, LAYOUT) for each in (rows, rows[::-1])]
+    forward, backward = (latest_by_key(frame, ["a"], ["version"]) for frame in frames)
     assert rows_of(forward) == rows_of(backward) == rows_of(latest_by_key(forward, ["a"], ["version"]))
 
 

@@ -9,6 +9,7 @@ import sys
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,13 @@ from tideload.operators.profile import summarize
 from tideload.plans.catch_up import catch_up
 from tideload.plans.definitions import load_job
 from tideload.plans.job import DATABASE_TYPES, Job
-from tideload.plans.runner import RunResult, next_batch, run_job
+from tideload.plans.repairs import backfill_days, compact, unreconciled_keys
+from tideload.plans.runner import RunResult, next_batch, pending_batch, run_job
 from tideload.plans.state import RunHistory, WatermarkStore
 from tideload.session import build_session
 from tideload.sources.lines import read_log_lines
+from tideload.streaming.batches import Progress
+from tideload.streaming.loads import follow_job
 from tideload.targets import open_target
 
 
@@ -53,6 +57,29 @@ def _catch_up(spark: SparkSession, job: Job, options: argparse.Namespace) -> Ite
     yield from map(_report, catch_up(spark, job, options.state, options.rows_per_run, **dict(options.set)))
 
 
+def _follow(spark: SparkSession, job: Job, options: argparse.Namespace) -> Iterator[dict]:
+    """Load the Parquet files that arrive at a job's source, each exactly once."""
+    query = follow_job(spark, job, Progress(options.checkpoint, options.every))
+    query.awaitTermination()
+    yield {"job": job.name, "stream_id": query.id}
+
+
+def _backfill(spark: SparkSession, job: Job, options: argparse.Namespace) -> Iterator[dict]:
+    """Reload a range of days of a target in day folders, leaving all other days alone."""
+    yield _report(backfill_days(spark, job, options.first, options.last, options.state))
+
+
+def _compact(spark: SparkSession, job: Job, options: argparse.Namespace) -> Iterator[dict]:
+    """Rewrite a job's target in fewer, larger files."""
+    compact(spark, job.target)
+    yield {"job": job.name, "rows": open_target(spark, job.target).read().count()}
+
+
+def _reconcile(spark: SparkSession, job: Job, options: argparse.Namespace) -> Iterator[dict]:
+    """Count the keys that are missing, extra, repeated or changed in a job's target."""
+    yield from _records(unreconciled_keys(spark, job).groupBy("problem").count().orderBy("problem"))
+
+
 def _check(spark: SparkSession, job: Job, options: argparse.Namespace) -> Iterator[dict]:
     """Connect to both ends and compare their columns, without writing."""
     schema = next_batch(spark, job.source, None).schema
@@ -67,13 +94,15 @@ def _check(spark: SparkSession, job: Job, options: argparse.Namespace) -> Iterat
 
 def _preview(spark: SparkSession, job: Job, options: argparse.Namespace) -> Iterator[dict]:
     """Show a few rows of the batch that the next run would load."""
-    for row in _pending(spark, job, options.state).take(job.options.overridden(dict(options.set)).sample_rows):
+    overrides = dict(options.set)
+    batch = pending_batch(spark, job, options.state, **overrides)
+    for row in batch.take(job.options.overridden(overrides).sample_rows):
         yield row.asDict(recursive=True)
 
 
 def _profile(spark: SparkSession, job: Job, options: argparse.Namespace) -> Iterator[dict]:
     """Profile each column of the batch that the next run would load."""
-    yield from _records(summarize(_pending(spark, job, options.state)).orderBy("column_no"))
+    yield from _records(summarize(pending_batch(spark, job, options.state)).orderBy("column_no"))
 
 
 def _tables(spark: SparkSession, job: Job, options: argparse.Namespace) -> Iterator[dict]:
@@ -106,7 +135,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Any, *, job: bool = False, overrides: bool = False, state: str | None = None) -> Any:
-        sub = commands.add_parser(command.__name__[1:].replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        name = command.__name__.strip("_").replace("_", "-")
+        sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
         if job:
             sub.add_argument("definitions", help="YAML or JSON file of job definitions")
@@ -119,6 +149,14 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_run, job=True, overrides=True, state="required")
     add(_catch_up, job=True, overrides=True, state="required").add_argument("--rows-per-run", type=int, required=True)
+    follow = add(_follow, job=True)
+    follow.add_argument("--checkpoint", required=True, help="folder in which the stream keeps its progress")
+    follow.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    backfill = add(_backfill, job=True, state="optional")
+    for end in ("--first", "--last"):
+        backfill.add_argument(end, type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
+    add(_compact, job=True)
+    add(_reconcile, job=True)
     add(_check, job=True)
     add(_preview, job=True, overrides=True, state="optional")
     add(_profile, job=True, state="optional")
@@ -156,11 +194,6 @@ def _logging_to(log_file: str | None) -> Iterator[None]:
             handler.close()
 
 
-def _pending(spark: SparkSession, job: Job, state_dir: str | None) -> DataFrame:
-    watermark = WatermarkStore(spark, state_dir).last_save(job.name).watermark if state_dir else None
-    return next_batch(spark, job.source, watermark)
-
-
 def _records(frame: DataFrame) -> Iterator[dict]:
     return (row.asDict(recursive=True) for row in frame.toLocalIterator())
 

@@ -28,6 +28,8 @@ _PARALLEL_MOVES = 16
 
 
 class FolderCommits:
+    """The commits of one folder."""
+
     def __init__(self, folder: Location):
         self.folder = folder
         self._home = folder.sibling(f"_{folder.name}.loads")
@@ -38,13 +40,11 @@ class FolderCommits:
         return (self._home / "_staging").temporary_folder()
 
     def has(self, commit_id: str) -> bool:
+        """Whether a commit with this id has finished."""
         return (self._home / "_commits" / commit_id).exists()
 
-    def note(self, commit_id: str) -> None:
-        """Record a commit that was made by other means."""
-        self._commit(commit_id, {}, {})
-
     def require_settled(self) -> None:
+        """Raise `CommitUnderway` if a reader could see half a commit."""
         if self._pending.exists():
             raise CommitUnderway(f"{self.folder} is being changed; if that job has died, its next run repairs it")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,18 +18,15 @@ CATALOG_COLUMNS = (
 
 
 class CatalogDatabase:
+    """The tables of one catalog. A table's name of three pieces names a catalog of its own."""
+
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.name = name
 
     def qualified(self, table: str) -> str:
-        """The table's full, quoted name. One of three pieces names its own catalog."""
-        pieces = table.split(".")
-        if len(pieces) == 1:
-            pieces.insert(0, self.spark.catalog.currentDatabase())
-        if len(pieces) == 2:
-            pieces.insert(0, self.name)
-        return ".".join(map(quoted, pieces))
+        """The table's full, quoted name."""
+        return _dotted(self._pieces(table))
 
     def check_connection(self) -> None:
         self._schemas()
@@ -41,7 +39,17 @@ class CatalogDatabase:
         self.spark.catalog.refreshTable(self.qualified(table))
         return self.spark.table(self.qualified(table))
 
+    def rename(self, table: str, new_name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} RENAME TO {_dotted(self._pieces(new_name)[1:])}")
+
+    def name_endings(self, beginning: str) -> list[str]:
+        """What follows `beginning` in the names of the tables that start with it."""
+        *schema, start = self._pieces(beginning)
+        found = self.spark.sql(f"SHOW TABLES IN {_dotted(schema)} LIKE '{start}*'").collect()
+        return [table.tableName[len(start) :] for table in found]
+
     def details(self, table: str) -> dict[str, Any]:
+        """What the catalog knows of a table, such as its `provider`, `location` and `partition_columns`."""
         return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)} AS JSON").first()[0])
 
     def catalog_columns(self) -> DataFrame:
@@ -57,3 +65,14 @@ class CatalogDatabase:
 
     def _schemas(self) -> list[str]:
         return [row[0] for row in self.spark.sql(f"SHOW NAMESPACES IN {quoted(self.name)}").collect()]
+
+    def _pieces(self, table: str) -> list[str]:
+        """The names of a table's catalog, its schema and itself."""
+        pieces = table.split(".")
+        if len(pieces) == 1:
+            pieces.insert(0, self.spark.catalog.currentDatabase())
+        return [self.name, *pieces][-3:]
+
+
+def _dotted(pieces: Iterable[str]) -> str:
+    return ".".join(map(quoted, pieces))

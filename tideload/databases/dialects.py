@@ -31,6 +31,9 @@ class Dialect:
         """Statements that put `stage` in the place of `table` when run in one transaction."""
         return [f"DROP TABLE {table}", self.rename(stage, table)]
 
+    def add_column(self, table: str, column_name: str, sql_type: str) -> str:
+        return f"ALTER TABLE {table} ADD COLUMN {self.quote(column_name)} {sql_type}"
+
     def widen(self, table: str, column_name: str, sql_type: str) -> str:
         return f"ALTER TABLE {table} ALTER COLUMN {self.quote(column_name)} SET DATA TYPE {sql_type}"
 

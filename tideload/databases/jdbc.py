@@ -58,8 +58,11 @@ class JdbcDatabase:
         return self.spark.read.jdbc(self._url, relation, predicates=list(predicates) or None, properties=settings)
 
     def create_table(self, table: str, rows: DataFrame, connections: int) -> None:
+        """Create a table and fill it in parallel. All its columns allow null, even if these rows cannot hold one."""
+        columns = [f"{self.dialect.quote(field.name)} {self.sql_type(field.dataType)}" for field in rows.schema]
+        self.execute([f"CREATE TABLE {table} ({', '.join(columns)})"])
         settings = self._options(batchsize=str(ROWS_PER_TRANSFER), numPartitions=str(connections))
-        rows.write.jdbc(self._url, table, mode="errorifexists", properties=settings)
+        rows.write.jdbc(self._url, table, mode="append", properties=settings)
 
     def catalog_columns(self) -> DataFrame:
         """One row for each column of each table."""

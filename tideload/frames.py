@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tideload.storage import escape_glob, new_workspace
+from tideload.storage import checkpoint_dir, escape_glob, new_workspace
 
 
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
+    """A few rows of Python values as an Arrow table."""
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
 
 
 def parquet_bytes(table: pa.Table) -> bytes:
+    """The content of a Parquet file that holds `table`."""
     sink = pa.BufferOutputStream()
     pq.write_table(table, sink)
     return sink.getvalue().to_pybytes()
@@ -43,6 +45,15 @@ def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(escape_glob(path))
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute `frame` once into the shared folder. For a small result this is quicker than `materialize`."""
+    context = frame.sparkSession.sparkContext
+    folder = checkpoint_dir(frame.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return frame.checkpoint()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` for several actions. Lost blocks are recomputed from the lineage."""
@@ -64,4 +75,5 @@ def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of frames that have the same columns."""
     return reduce(lambda left, right: left.unionByName(right), frames)

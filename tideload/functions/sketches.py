@@ -13,16 +13,28 @@ _HLL_BITS = 14
 _KLL_SIZE = 1024
 
 
+def value_hash(value: Column) -> Column:
+    """What `hash_sketch` counts. Hashing admits values of any type, and empty text too."""
+    return F.when(value.isNotNull(), F.xxhash64(value))
+
+
+def hash_sketch(hashed: Column) -> Column:
+    """An aggregate from which the number of distinct hashes can be estimated."""
+    return F.hll_sketch_agg(hashed, _HLL_BITS)
+
+
 def distinct_sketch(value: Column) -> Column:
-    """An aggregate over the non-null values. Hashing them first admits any type, and empty text too."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _HLL_BITS)
+    """An aggregate from which the number of distinct non-null values can be estimated."""
+    return hash_sketch(value_hash(value))
 
 
 def quantile_sketch(number: Column) -> Column:
+    """An aggregate from which `quartiles` can be estimated."""
     return F.kll_sketch_agg_double(number.cast("double"), _KLL_SIZE)
 
 
 def merged_quantile_sketch(sketch: Column) -> Column:
+    """An aggregate that joins quantile sketches into one."""
     return F.kll_merge_agg_double(sketch, _KLL_SIZE)
 
 

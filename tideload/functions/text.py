@@ -12,15 +12,17 @@ from pyspark.sql.types import BinaryType, DataType, TimestampNTZType, TimestampT
 
 from tideload.functions.columns import first_that_applies
 
-# How values of each type are spelled.
+# How values of each type are spelled. In Spark's patterns \d is an ASCII digit, and is matched faster written out.
 BOOLEAN = r"(?i:true|false)"
-INTEGER = r"-?[0-9]+"
-DECIMAL = INTEGER + r"(?:\.[0-9]+)?"
-FLOAT = DECIMAL + r"(?:[eE][+-]?[0-9]+)?"
-DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-TIMESTAMP = rf"{DATE}(?: {TIME}(?:\.[0-9]{{1,6}})?)?"
-EXACT_TIMESTAMP = rf"{DATE} {TIME}\.[0-9]{{6}}"
+INTEGER = r"-?\d++"
+DECIMAL = INTEGER + r"(?:\.\d++)?"
+FLOAT = DECIMAL + r"(?:[eE][+-]?\d++)?"
+DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+FRACTION = r"(?:\.\d{1,6})?"
+TIMESTAMP = rf"{DATE}(?: {TIME}{FRACTION})?"
+EXACT_TIMESTAMP = rf"{DATE} {TIME}\.\d{{6}}"
+DATE_LENGTH = len("yyyy-MM-dd")
 
 # The types that text can be read as, narrowest first.
 SPELLINGS = {"boolean": BOOLEAN, "bigint": INTEGER, "double": FLOAT, "date": DATE, "timestamp_ntz": TIMESTAMP}
@@ -52,20 +54,34 @@ def _spelling_of(type_name: str) -> str:
         raise ValueError(f"Text cannot be read as {type_name}") from None
 
 
+def is_wordy(text: Column) -> Column:
+    """True where the first character already rules out a number, a date and a time. Far cheaper than a pattern."""
+    return (text < "-") | (text >= ":")
+
+
+def is_boolean(text: Column) -> Column:
+    """True where the text is `true` or `false` in any case."""
+    return F.octet_length(text).between(4, 5) & spelled(text, BOOLEAN)
+
+
 def fitting_types(text: Column) -> Column:
-    """One bit for each type that the text fits; null for null. `bit_and` combines a column's values."""
+    """One bit for each type that the text fits; null for null. `bit_and` combines a column's values.
+
+    A look at a few characters chooses the one pattern that a value can match.
+    """
+    boolean, bigint, double, date, timestamp = _TYPE_BITS.values()
 
-    def fits(type_name: str) -> Column:
-        return parse(text, type_name).isNotNull()
+    def bits_if(fits: Column, bits: Column | int) -> Column:
+        return F.when(fits, bits).otherwise(0)
 
+    is_dated = (text.substr(5, 1) == "-") & (text.substr(8, 1) == "-")
+    time_bits = bits_if(F.octet_length(text) == DATE_LENGTH, date) + timestamp
     return first_that_applies(
         [
-            (fits("bigint"), _TYPE_BITS["bigint"] | _TYPE_BITS["double"]),
-            (spelled(text, FLOAT), _TYPE_BITS["double"]),
-            (spelled(text, BOOLEAN), _TYPE_BITS["boolean"]),
-            (fits("date"), _TYPE_BITS["date"] | _TYPE_BITS["timestamp_ntz"]),
-            (fits("timestamp_ntz"), _TYPE_BITS["timestamp_ntz"]),
-            (text.isNotNull(), 0),
+            (is_wordy(text), bits_if(is_boolean(text), boolean)),
+            (is_dated, bits_if(parse(text, "timestamp_ntz").isNotNull(), time_bits)),
+            (~text.contains(".") & parse(text, "bigint").isNotNull(), bigint | double),
+            (text.isNotNull(), bits_if(spelled(text, FLOAT), double)),
         ]
     )
 

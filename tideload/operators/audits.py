@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideload.functions.columns import first_that_applies
-from tideload.operators.lookup import join_lookup, salt
+from tideload.operators.joins import join_lookup
 
 
 def watermarks_by_delivery(rows: DataFrame, time: str, delivery: str) -> DataFrame:
@@ -24,7 +24,7 @@ def watermarks_by_delivery(rows: DataFrame, time: str, delivery: str) -> DataFra
 
 def missed_rows(rows: DataFrame, time: str, delivery: str) -> DataFrame:
     """Each distinct row that no run loads, with the `watermark` it met, the `reason` and its `copies`."""
-    met = join_lookup(rows, watermarks_by_delivery(rows, time, delivery), [delivery], salt(*rows.columns))
+    met = join_lookup(rows, watermarks_by_delivery(rows, time, delivery), [delivery], [time])
     moment, watermark = F.col(time), F.col("watermark")
     reason = first_that_applies([(moment.isNull(), "null_time"), (moment == watermark, "tie")]).otherwise("late")
     return (
@@ -44,7 +44,9 @@ def lookback_costs(rows: DataFrame, time: str, delivery: str, lookback_hours: Se
     runs = sorted(watermarks_by_delivery(rows, "time", "delivery").collect())
     marks = [run.watermark for run in runs if run.watermark is not None]
     unbounded_runs = len(runs) - len(marks)
-    searches = {f"passed_{hours}": ("time", [mark - timedelta(hours=hours) for mark in marks]) for hours in lookback_hours}
+    searches = {
+        f"passed_{hours}": ("time", [mark - timedelta(hours=hours) for mark in marks]) for hours in lookback_hours
+    }
     ranked = _with_counts_below(rows, {"earlier_runs": ("delivery", [run.delivery for run in runs]), **searches})
 
     def costs(hours: int) -> Column:

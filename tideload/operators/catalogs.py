@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tideload.frames import materialize
 from tideload.functions.columns import first_that_applies, is_complete
-from tideload.operators.sequence import running_total
+from tideload.operators.joins import salted_join
+from tideload.operators.sequence import with_running_in_order
 from tideload.plans.job import DEFAULT_SCHEMA_POLICY, DEFAULT_WRITE_MODE
 
 # The schemas in which databases describe themselves.
@@ -30,7 +32,7 @@ def list_tables(catalog: DataFrame) -> DataFrame:
         .groupBy("db_name", _qualified_name())
         .agg(F.count("*").alias("column_count"))
     )
-    numbered = running_total(tables, ["db_name"], "qualified_name", F.lit(1), "list_no")
+    numbered = with_running_in_order(tables, ["db_name"], "qualified_name", F.sum, F.lit(1), "list_no")
     return numbered.select("db_name", "qualified_name", "list_no", "column_count")
 
 
@@ -81,6 +83,25 @@ def preflight(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def missing_key_columns(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For the jobs that read an existing table: each `column_name` that a key `setting` names but the table lacks."""
+    table = ["db_name", "qualified_name"]
+    settings = F.create_map(
+        F.lit("incremental_key"), F.array("incremental_key"), F.lit("unique_key"), F.split("unique_key", ",")
+    )
+    wanted = (
+        jobs.where(F.col("source_query").isNull())
+        .withColumnsRenamed(dict(zip(_ENDS["source"], table)))
+        .select("job_name", *table, F.explode(settings).alias("setting", "names"))
+        .select("job_name", *table, "setting", F.explode(F.array_distinct("names")).alias("column_name"))
+        .where(is_complete(table) & (F.col("column_name") != ""))
+    )
+    columns = catalog.select("db_name", _qualified_name(), "column_name", "data_type")
+    lacking = salted_join(wanted, columns, [*table, "column_name"], ["job_name"], "left").where("data_type IS NULL")
+    of_existing_tables = salted_join(materialize(lacking), columns.select(*table).distinct(), table, ["job_name"])
+    return of_existing_tables.select("job_name", "setting", "column_name")
+
+
 def _columns_side_by_side(jobs: DataFrame, catalog: DataFrame, *carried: str) -> DataFrame:
     """One row per job and column name, with each side's type. A table that is not found gives a null name.
 
@@ -97,9 +118,9 @@ def _columns_side_by_side(jobs: DataFrame, catalog: DataFrame, *carried: str) ->
     def on(side: str, name: str) -> Column:
         return F.min(F.when(F.col("side") == side, F.col(name)))
 
+    tables = between_tables.select("job_name", *carried, F.inline(F.array(*ends)))
     return (
-        between_tables.select("job_name", *carried, F.inline(F.array(*ends)))
-        .join(columns, ["db_name", "qualified_name"], "left")
+        salted_join(tables, columns, ["db_name", "qualified_name"], ["job_name"], "left")
         .repartition("job_name")
         .groupBy("job_name", *carried, "column_name")
         .agg(

@@ -12,20 +12,12 @@ from pyspark.sql import functions as F
 from tideload.frames import materialize, with_computed
 from tideload.functions import csv, text
 from tideload.functions.columns import any_of, first_that_applies
-from tideload.operators.lookup import join_lookup
-from tideload.operators.sequence import block_of
+from tideload.functions.readings import READINGS, fitting_readings, read_as
+from tideload.operators.joins import join_lookup
 
 # The ways of quoting that are tried, in the order that settles ties.
 QUOTINGS = {"double": csv.RFC_4180, "backslash": csv.Quoting('"', "\\"), "none": None, "single": csv.Quoting("'", "'")}
 
-# The orders in which dates are written, each as a pattern and the way to make yyyy-MM-dd of it.
-_YEAR_FIRST = r"\A([0-9]{4})[-/.]([0-9]{2})[-/.]([0-9]{2})"
-_YEAR_LAST = r"\A([0-9]{2})[-/.]([0-9]{2})[-/.]([0-9]{4})"
-DATE_ORDERS = {"ymd": (_YEAR_FIRST, "$1-$2-$3"), "dmy": (_YEAR_LAST, "$3-$2-$1"), "mdy": (_YEAR_LAST, "$3-$1-$2")}
-
-# The ways of reading a column that are tried, narrowest first. Any other column is read as `string`.
-READINGS = ("boolean", "bigint", "double", *(f"{kind} {order}" for kind in ("date", "timestamp") for order in DATE_ORDERS))
-
 # Any text splits into one column, so such a vote counts for less.
 _ONE_COLUMN_WEIGHT = 1 / 3
 
@@ -41,7 +33,7 @@ def guess_layouts(records: DataFrame, min_share: float = 0.9) -> DataFrame:
     is_first, value = F.col("record_no") == F.col("first_no"), F.col("value")
     cells = regular.select("file_name", is_first.alias("is_first"), F.posexplode("values").alias("column_no", "value"))
     tallies = cells.groupBy(
-        "file_name", "column_no", F.when(F.col("is_first"), value).alias("top"), _fitting_readings(value).alias("fits")
+        "file_name", "column_no", F.when(F.col("is_first"), value).alias("top"), fitting_readings(value).alias("fits")
     ).count()
 
     fits, top = F.col("fits"), F.col("top")
@@ -59,7 +51,9 @@ def guess_layouts(records: DataFrame, min_share: float = 0.9) -> DataFrame:
 
     ordered = F.sort_array(F.collect_list(F.struct("column_no", "top", "reading")))
     files = columns.groupBy("file_name").agg(
-        (~F.bool_or("top_is_value")).alias("has_header"), ordered["top"].alias("tops"), ordered["reading"].alias("readings")
+        (~F.bool_or("top_is_value")).alias("has_header"),
+        ordered["top"].alias("tops"),
+        ordered["reading"].alias("readings"),
     )
     named = files.withColumn("column_names", F.transform("tops", _column_name)).drop("tops")
     return materialize(dialects.join(named, "file_name"))
@@ -91,18 +85,24 @@ def check_guessed(records: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def _guess_dialects(records: DataFrame) -> DataFrame:
     """Per file, the delimiter and quoting under which most records have the same number of fields."""
-    raw_text = F.col("raw_text")
+    raw_text, quoting, every_quoting = F.col("raw_text"), F.col("quoting"), F.lit(list(QUOTINGS))
     default, *others = csv.DELIMITERS
     present = [F.lit(default), *(F.when(raw_text.contains(csv.DELIMITERS[name]), name) for name in others)]
+    # Most records split alike under every quoting. Those are split once, and their tally counts for all.
     candidates = (
         records.where(raw_text != "")
+        .withColumn("is_plain", ~any_of(raw_text.contains(character) for character in "\"'\r\n"))
         .withColumn("delimiter", F.explode(F.array(*present)))
         .where(F.col("delimiter").isNotNull())
-        .withColumn("quoting", F.explode(F.lit(list(QUOTINGS))))
-        .where(~_leaves_quotes_in_place())
+        .withColumn("quoting", F.explode(F.when(F.col("is_plain"), F.lit(["none"])).otherwise(every_quoting)))
+        .where(F.col("is_plain") | ~_leaves_quotes_in_place())
     )
-    tallies = candidates.groupBy("file_name", "delimiter", "quoting", F.array_size(_fields()).alias("column_count")).agg(
-        F.count("*").alias("votes"), F.min("record_no").alias("first_no")
+    tallies = (
+        candidates.groupBy("file_name", "delimiter", quoting, "is_plain", F.array_size(_fields()).alias("column_count"))
+        .agg(F.count("*").alias("votes"), F.min("record_no").alias("first_no"))
+        .withColumn("quoting", F.explode(F.when(F.col("is_plain"), every_quoting).otherwise(F.array(quoting))))
+        .groupBy("file_name", "delimiter", quoting, "column_count")
+        .agg(F.sum("votes").alias("votes"), F.min("first_no").alias("first_no"))
     )
     width = F.col("column_count")
     merit = F.struct(
@@ -141,31 +141,12 @@ def _with_values(records: DataFrame, files: DataFrame) -> DataFrame:
             (F.col("quoting") == name, csv.field_value(field, quoting)) for name, quoting in QUOTINGS.items()
         )
 
-    described = join_lookup(records, files, ["file_name"], block_of("record_no"))
+    described = join_lookup(records, files, ["file_name"], ["record_no"])
     return with_computed(described, values=F.transform(_fields(), value_of))
 
 
-def _read(value: Column, reading: str) -> Column:
-    """The value read in one of the `READINGS`, or null if it does not fit."""
-    type_name, _, order = reading.partition(" ")
-    if type_name == "bigint":
-        # Whole numbers that went through a float on their way, as `12.0`, are still whole.
-        return F.when(text.spelled(value, text.INTEGER + r"(?:\.0+)?"), F.substring_index(value, ".", 1).try_cast("bigint"))
-    if not order:
-        return text.parse(value, type_name)
-    pattern, iso_order = DATE_ORDERS[order]
-    iso = F.replace(F.regexp_replace(value, pattern, iso_order), F.lit("T"), F.lit(" "))
-    return F.when(value.rlike(pattern), text.parse(iso, "date" if type_name == "date" else "timestamp_ntz"))
-
-
-def _fitting_readings(value: Column) -> Column:
-    """One bit for each of the `READINGS` that fits; null for null."""
-    bits = [_read(value, reading).isNotNull().cast("int") * (1 << place) for place, reading in enumerate(READINGS)]
-    return F.when(value.isNotNull(), sum(bits))
-
-
 def _read_as_variant(value: Column, reading: Column) -> Column:
-    cases = [(reading == name, _read(value, name).cast("variant")) for name in READINGS]
+    cases = [(reading == name, read_as(value, name).cast("variant")) for name in READINGS]
     return first_that_applies(cases).otherwise(value.cast("variant"))
 
 

@@ -14,8 +14,7 @@ from pyspark.sql.types import StructType
 from tideload.frames import with_computed
 from tideload.functions import csv, text
 from tideload.functions.columns import first_that_applies
-from tideload.operators.lookup import join_lookup
-from tideload.operators.sequence import block_of
+from tideload.operators.joins import join_lookup
 
 
 def split_records(records: DataFrame) -> DataFrame:
@@ -29,7 +28,7 @@ def split_records(records: DataFrame) -> DataFrame:
         .withColumns({"has_header": ~raw_text.rlike("[0-9]"), "column_count": F.array_size(fields)})
         .drop("raw_text")
     )
-    described = join_lookup(records, dialects, ["file_name"], block_of("record_no"))
+    described = join_lookup(records, dialects, ["file_name"], ["record_no"])
     is_header = F.col("has_header") & (F.col("record_no") == F.col("first_no"))
     return with_computed(described.withColumn("is_header", is_header), fields=fields)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tideload.functions.columns import finite
 from tideload.functions.text import seconds_between
-from tideload.operators.lookup import join_lookup, salt
+from tideload.operators.joins import join_lookup
 
 SUCCESS, FAILED = "SUCCESS", "FAILED"
 
@@ -54,7 +54,7 @@ def freshness(jobs: DataFrame, history: DataFrame) -> DataFrame:
     successes = history.where(_succeeded()).groupBy("job_name").agg(F.max(finished_at).alias("last_success_at"))
     failures = history.where(~_succeeded()).select("job_name", finished_at)
     failures_since = (
-        join_lookup(failures, successes, ["job_name"], salt(finished_at))
+        join_lookup(failures, successes, ["job_name"], ["finished_at"])
         .where(last_success_at.isNull() | (finished_at > last_success_at))
         .select("job_name", finished_at.alias("failed_at"))
     )
@@ -96,6 +96,17 @@ def duration_model(history: DataFrame, min_runs: int = 5) -> DataFrame:
     )
 
 
+def slow_runs(history: DataFrame, factor: float = 3.0) -> DataFrame:
+    """The measured runs that took over `factor` times the `expected_s` of their job's `duration_model`."""
+    fits = duration_model(history).select("job_name", "overhead_s", "seconds_per_row")
+    expected_s = F.col("overhead_s") + F.col("seconds_per_row") * F.col("row_count")
+    return (
+        join_lookup(history.where(_is_measured()), fits, ["job_name"], ["finished_at"])
+        .where((expected_s > 0) & (F.col("duration_s") > expected_s * factor))
+        .select("job_name", "finished_at", "row_count", "duration_s", expected_s.alias("expected_s"))
+    )
+
+
 def last_run_failed(history: DataFrame) -> DataFrame:
     """The names of the jobs with a failure among their newest runs."""
     newest = F.max("finished_at")

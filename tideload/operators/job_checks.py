@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideload.functions.columns import any_of, first_that_applies
 from tideload.plans import job as allowed
 
 
@@ -38,8 +39,35 @@ def definition_problems(jobs: DataFrame, database_types: Sequence[str] = allowed
         "identifier": illegal("source_object") | illegal("target_table") | illegal("unique_key", also=","),
         "write_mode": unknown("write_mode", allowed.WRITE_MODES),
         "unique_key": (F.col("write_mode") == "upsert") & unset("unique_key"),
-        "policy": unknown("schema_evolution", allowed.SCHEMA_POLICIES) | unknown("run_evolution", allowed.SCHEMA_POLICIES),
+        "policy": any_of(unknown(name, allowed.SCHEMA_POLICIES) for name in ("schema_evolution", "run_evolution")),
         "sample_rows": ~F.col("sample_rows").between(allowed.MIN_PREVIEW_ROWS, allowed.MAX_PREVIEW_ROWS),
     }
     found = F.array(*[F.when(applies, problem) for problem, applies in problems.items()])
     return jobs.select("job_name", F.explode(found).alias("problem")).where(F.col("problem").isNotNull())
+
+
+def write_conflicts(jobs: DataFrame, database_types: Sequence[str] = allowed.SERVER_TYPES) -> DataFrame:
+    """The targets that several jobs write, and the first `conflict` that applies to each; null if there is none.
+
+    `overwritten`: one job discards what the others load. `different_keys`: upserts match by different
+    keys. `appended_and_upserted`: appends can double the keys that upserts keep unique.
+    """
+    kind = F.col("target_type")
+    is_file = kind.isin(*allowed.FILE_TYPES)
+    is_table = kind.isin(*database_types) & (F.col("target_conn") != "")
+    name = F.when(is_file, F.col("target_path")).when(is_table, F.col("target_table"))
+    mode = F.coalesce(F.nullif("write_mode", F.lit("")), F.lit(allowed.DEFAULT_WRITE_MODE))
+    upsert_key = F.when(mode == "upsert", F.sort_array(F.split(F.nullif("unique_key", F.lit("")), ",")))
+    conflict = first_that_applies(
+        [
+            (F.bool_or(mode == "overwrite"), "overwritten"),
+            (F.min(upsert_key) != F.max(upsert_key), "different_keys"),
+            (F.bool_or(mode == "append") & F.bool_or(mode == "upsert"), "appended_and_upserted"),
+        ]
+    )
+    return (
+        jobs.where(name != "")
+        .groupBy(F.when(is_table, F.col("target_conn")).alias("target_conn"), name.alias("target_name"))
+        .agg(F.count("*").alias("writers"), conflict.alias("conflict"))
+        .where(F.col("writers") > 1)
+    )

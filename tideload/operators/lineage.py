@@ -1,119 +1,122 @@
 """How load jobs depend on one another: a job follows every other job that writes what it reads.
 
-Jobs are linked through their data sets and never pairwise, so one data set with many writers and many
-readers costs their sum, not their product. Each step along the chains is written to the shared folder.
+A data set with several writers becomes a node between them and its readers, so it costs the sum of
+their numbers, not the product. Nodes are named by a letter for their kind and then their own name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideload.functions.columns import all_of
+from tideload.operators.chains import longest_paths, shortest_paths
 from tideload.operators.history import last_run_failed
-from tideload.storage import escape_glob, new_workspace
+from tideload.operators.joins import join_lookup
 
-_SOURCES = (("source_path",), ("source_conn", "source_object"))
-_TARGETS = (("target_path",), ("target_conn", "target_table"))
+_JOB, _FILE, _TABLE, _FILE_AND_TABLE = "j", "f", "t", "b"
 
 
-def _data_sets(ends: tuple[tuple[str, ...], ...]) -> list[Column]:
-    """A job's file as [path] and its table as [connection, name]; null where a part is null or empty."""
-    return [F.when(all_of(F.col(name) != "" for name in names), F.array(*names)) for names in ends]
-
+def run_order(jobs: DataFrame) -> DataFrame:
+    """Per job, its `upstream_jobs` and the first `wave` in which it can run; null on or behind a cycle."""
+    uses = _uses(jobs)
+    # A job follows the other writers of its file and those of its table, less the ones that write both.
+    others = F.col("writers") - F.col("writes").cast("int")
+    signed = F.when(F.col("data_set").startswith(_FILE_AND_TABLE), -others).otherwise(others)
+    followed = uses.where("reads").select(_job_name("job"), signed.alias("upstream_jobs"))
+    depths = longest_paths(_links(uses)).where(F.col("node").startswith(_JOB)).select(_job_name("node"), "distance")
+
+    upstream_jobs = F.zeroifnull(F.sum("upstream_jobs"))
+    wave = F.when(upstream_jobs == 0, 1).otherwise(F.max("distance") + 1).cast("int")
+    return (
+        jobs.select("job_name")
+        .unionByName(followed, allowMissingColumns=True)
+        .unionByName(depths, allowMissingColumns=True)
+        .groupBy("job_name")
+        .agg(upstream_jobs.alias("upstream_jobs"), wave.alias("wave"))
+    )
 
-def _links(jobs: DataFrame) -> DataFrame:
-    reads, writes = (F.array_compact(F.array(*_data_sets(ends))) for ends in (_SOURCES, _TARGETS))
-    return jobs.select("job_name", reads.alias("reads"), writes.alias("writes"))
 
+def failure_impact(jobs: DataFrame, history: DataFrame) -> DataFrame:
+    """The jobs that failed last time or follow one that did: the fewest `hops`, and the nearest `failed_job`.
 
-class _Steps:
-    """The results of an iteration's steps, as the folders of one table."""
+    Among equally near failed jobs the first name wins.
+    """
+    failing = jobs.join(last_run_failed(history), "job_name", "semi")
+    starts = failing.select(_job_node().alias("node"), F.lit(0).alias("distance"), F.col("job_name").alias("origin"))
+    return (
+        shortest_paths(_links(_uses(jobs)).unionByName(starts, allowMissingColumns=True))
+        .where(F.col("node").startswith(_JOB))
+        .select(_job_name("node"), F.col("distance").cast("int").alias("hops"), F.col("origin").alias("failed_job"))
+    )
 
-    def __init__(self, like: DataFrame):
-        self._reader = like.sparkSession.read.schema(like.schema)
-        self._folder = new_workspace(like.sparkSession, "steps")
-        self.count = 0
 
-    def add(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """Store the next step; returns its rows as stored, and their number."""
-        path, size = f"{self._folder}/step={self.count}", Observation()
-        rows.observe(size, F.count("*").alias("rows")).write.parquet(path)
-        self.count += 1
-        return self._reader.parquet(escape_glob(path)), size.get["rows"]
+def _job_node() -> Column:
+    return F.concat(F.lit(_JOB), "job_name")
 
-    def all(self) -> DataFrame:
-        """The rows of every step so far, with their `step` from 0."""
-        return self._reader.parquet(escape_glob(self._folder)).withColumn("step", F.col("step").cast("int"))
 
+def _job_name(node: str) -> Column:
+    return F.substr(node, F.lit(2)).alias("job_name")
 
-def upstream_counts(jobs: DataFrame) -> DataFrame:
-    """For the jobs that read something written by a job: the number of distinct other jobs that write it.
 
-    That is the writers of its file, plus the writers of its table, less the jobs that write both.
-    """
+def _data_sets(*settings: str) -> dict[str, Column]:
+    """The nodes of one end's file, its table, and the two together; null where a setting is null or empty."""
 
-    def alone_and_together(ends: tuple[tuple[str, ...], ...]) -> Column:
-        file, table = _data_sets(ends)
-        return F.array(file, table, F.concat(file, table))
+    def pair(kind: str, first: Column, second: Column) -> Column:
+        return F.concat(F.lit(kind), F.length(first).cast("string"), F.lit(":"), first, second)
 
-    data_set, written = F.col("data_set"), alone_and_together(_TARGETS)
-    writers = jobs.select(F.explode(written).alias("data_set")).where(data_set.isNotNull()).groupBy(data_set).count()
-    read = jobs.select("job_name", written.alias("own"), F.posexplode(alone_and_together(_SOURCES)).alias("pos", "data_set"))
-    others = F.col("count") - F.col("own")[F.col("pos")].eqNullSafe(data_set).cast("int")
-    signed = F.when(F.col("pos") == 2, -others).otherwise(others)
-    return read.join(writers, "data_set").groupBy("job_name").agg(F.sum(signed).alias("upstream_jobs"))
+    path, conn, table_name = (F.nullif(name, F.lit("")) for name in settings)
+    table = pair(_TABLE, conn, table_name)
+    return {_FILE: F.concat(F.lit(_FILE), path), _TABLE: table, _FILE_AND_TABLE: pair(_FILE_AND_TABLE, path, table)}
 
 
-def run_order(jobs: DataFrame) -> DataFrame:
-    """Per job, its `upstream_jobs` and the first `wave` in which it can run; null on or behind a cycle.
+def _uses(jobs: DataFrame) -> DataFrame:
+    """One row for each `job` and `data_set` that it `reads`, `writes` or both, if the set is both read and written.
 
-    Each step keeps the jobs that still wait for another waiting job, until a step frees none.
+    Each tells the number of the set's `writers` and names one `writer`, and likewise for its
+    `rewriters`, the writers that also read it.
     """
-    links = _links(jobs)
-    steps = _Steps(links)
-    waiting, size, size_before = links, None, -1
-    while size not in (0, size_before):
-        size_before = size
-        waiting, size = steps.add(_still_waiting(waiting))
-
-    last_wait = steps.all().groupBy("job_name").agg(F.max("step").alias("step"))
-    step = F.col("step")
-    wave = F.when(step.isNull(), 1).when(step < steps.count - 1, step + 2)
-    return (
-        jobs.select("job_name")
-        .join(upstream_counts(jobs), "job_name", "left")
-        .join(last_wait, "job_name", "left")
-        .select("job_name", F.zeroifnull("upstream_jobs").alias("upstream_jobs"), wave.alias("wave"))
-    )
 
-
-def _still_waiting(waiting: DataFrame) -> DataFrame:
-    unwritten = waiting.select(F.explode("writes").alias("data_set")).groupBy("data_set").count()
+    def use(data_set: Column, reads: bool, writes: Column) -> Column:
+        return F.struct(data_set.alias("data_set"), F.lit(reads).alias("reads"), writes.alias("writes"))
+
+    sources = _data_sets("source_path", "source_conn", "source_object")
+    targets = _data_sets("target_path", "target_conn", "target_table")
+    named, ends = {"job": _job_node()}, []
+    for kind in sources:
+        named |= {f"source_{kind}": sources[kind], f"target_{kind}": targets[kind]}
+        source, target = F.col(f"source_{kind}"), F.col(f"target_{kind}")
+        same = source.eqNullSafe(target)
+        ends += [use(source, True, same), use(F.when(~same, target), False, F.lit(True))]
+    uses = jobs.withColumns(named).select("job", F.inline(F.array(*ends))).where(F.col("data_set").isNotNull())
+
+    job, reads, writes = F.col("job"), F.col("reads"), F.col("writes")
+    data_sets = uses.groupBy("data_set").agg(
+        F.count_if(writes).alias("writers"),
+        F.min(F.when(writes, job)).alias("writer"),
+        F.count_if(reads & writes).alias("rewriters"),
+        F.min(F.when(reads & writes, job)).alias("rewriter"),
+        F.bool_or(reads).alias("is_read"),
+    )
+    linking = data_sets.where(F.col("is_read") & (F.col("writers") > 0))
+    return join_lookup(uses, linking, ["data_set"], ["job"]).where("is_read")
+
+
+def _links(uses: DataFrame) -> DataFrame:
+    def link(applies: Column, node: str, via: str, distance: int) -> Column:
+        fields = F.col(node).alias("node"), F.col(via).alias("via"), F.lit(distance).alias("distance")
+        return F.when(applies, F.struct(*fields))
+
+    reads, writes = F.col("reads"), F.col("writes")
+    is_shared, one_rewriter = F.col("writers") > 1, F.col("rewriters") == 1
+    links = F.array(
+        link(reads & ~writes & ~is_shared, "job", "writer", 1),
+        link(writes & is_shared, "data_set", "job", 0),
+        # Through the set's node a sole rewriter would follow itself, so the other writers link to it directly.
+        link(reads & is_shared & ~(writes & one_rewriter), "job", "data_set", 1),
+        link(writes & ~reads & one_rewriter, "rewriter", "job", 1),
+    )
     return (
-        waiting.withColumn("data_set", F.explode("reads"))
-        .join(unwritten, "data_set")
-        .where(F.col("count") > F.array_contains("writes", F.col("data_set")).cast("int"))
-        .select(*waiting.columns)
-        .distinct()
+        uses.where(~F.col("data_set").startswith(_FILE_AND_TABLE))
+        .select(F.inline(links))
+        .where(F.col("node").isNotNull())
     )
-
-
-def failure_impact(jobs: DataFrame, history: DataFrame) -> DataFrame:
-    """The jobs that failed last time or follow one that did: the fewest `hops`, and the nearest `failed_job`.
-
-    A breadth-first search from all failing jobs at once. Among equally near ones the first name wins.
-    """
-    links = _links(jobs)
-    failing = links.join(last_run_failed(history), "job_name", "semi")
-    start = failing.select("job_name", "writes", F.col("job_name").alias("failed_job"))
-    readers = links.select("job_name", "writes", F.explode("reads").alias("data_set"))
-    nearest = F.min("failed_job").alias("failed_job")
-
-    steps = _Steps(start)
-    frontier, size = steps.add(start)
-    while size:
-        stale = frontier.select(F.explode("writes").alias("data_set"), "failed_job").groupBy("data_set").agg(nearest)
-        unseen = readers.join(stale, "data_set").join(steps.all(), "job_name", "anti")
-        frontier, size = steps.add(unseen.groupBy("job_name", "writes").agg(nearest))
-    return steps.all().select("job_name", F.col("step").alias("hops"), "failed_job")

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tideload.frames import with_computed
 from tideload.functions import text
+from tideload.functions.columns import first_that_applies
 from tideload.functions.faults import fault_class
-from tideload.operators.sequence import with_section_start
+from tideload.operators.sequence import with_running
 
 # The format of an entry, for Python's logging.
 LOG_FORMAT = "%(asctime)s | %(levelname)-8s | %(name)s | %(message)s"
@@ -25,11 +26,16 @@ COUNTED_LEVELS = ("ERROR", "WARNING", "INFO")
 ALL_LEVELS = "ALL"
 TIMED_STAGES = ("count", "sample", "summary", "write")
 
-# The messages that mark the course of a run.
+# An entry's parts and the messages that mark the course of a run.
+_SEPARATOR = " | "
+_TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss")
+_OPENS_WITH_TIME = rf"\A{text.DATE} {text.TIME} \| "
 _RUN_STARTED = "Run started: "
-_RUN_FINISHED = r"\ARun finished: (N/A|,*+(?:[0-9],*+){1,18}) rows\z"
+_RUN_FINISHED = "Run finished: "
+_ROWS = r"(?:N/A|,*+(?:\d,*+){1,18}) rows"
 _RUN_ABORTED = "Run aborted:"
-_STAGE_TOOK = rf"\AStage ({'|'.join(TIMED_STAGES)}) took ([0-9]+\.[0-9]+)s\z"
+_STAGE_TOOK = "Stage {} took "
+_SECONDS = r"\d+\.\d+s"
 _CONNECT_FAILED = "Connect failed:"
 
 
@@ -40,25 +46,38 @@ class Search(NamedTuple):
     term: str = ""
 
 
-def _parts() -> Column:
-    return F.split("line_text", r" \| ", 4)
+def entries_only(lines: DataFrame) -> DataFrame:
+    """The lines that are entries, with their `logged_at`, `log_level`, `logger` and `message`."""
+    level, after_level = _cut(_after_time())
+    logger, message = _cut(after_level)
+    entries = with_computed(lines, logged_at=_logged_at()).where(F.col("logged_at").isNotNull())
+    return entries.withColumns({"log_level": F.trim(level), "logger": logger, "message": message})
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add `logged_at`, `log_level`, `logger` and `message`. A line is an entry if `logged_at` is not null."""
-    time, level, logger, message = (F.get("parts", place) for place in range(4))
-    logged_at = F.when(message.isNotNull(), text.parse(time, "timestamp_ntz", f"{text.DATE} {text.TIME}"))
-    parsed = with_computed(with_computed(lines, parts=_parts()), logged_at=logged_at)
-    return parsed.withColumns({"log_level": F.trim(level), "logger": logger, "message": message}).drop("parts")
+def _cut(parts: Column) -> tuple[Column, Column]:
+    """The text before and after the first separator; without one, nothing is after it.
 
+    `split` would compile its pattern anew for every line.
+    """
+    first = F.substring_index(parts, _SEPARATOR, 1)
+    return first, F.substr(parts, F.length(first) + len(_SEPARATOR) + 1)
+
+
+def _after_time() -> Column:
+    return F.substr("line_text", F.lit(_TIME_LENGTH + len(_SEPARATOR) + 1))
 
-def entries_only(lines: DataFrame) -> DataFrame:
-    return parse_lines(lines).where(F.col("logged_at").isNotNull())
+
+def _logged_at() -> Column:
+    """The time of an entry; null for any other line."""
+    line, (_, after_level) = F.col("line_text"), _cut(_after_time())
+    has_all_parts = line.rlike(_OPENS_WITH_TIME) & after_level.contains(_SEPARATOR)
+    return F.when(has_all_parts, line.substr(1, _TIME_LENGTH).try_cast("timestamp_ntz"))
 
 
 def level_counts(lines: DataFrame) -> DataFrame:
     """Per file, all its lines and those that mention each level anywhere."""
-    mentions = [F.count_if(F.col("line_text").contains(level)).alias(f"{level.lower()}_lines") for level in COUNTED_LEVELS]
+    line = F.col("line_text")
+    mentions = [F.count_if(line.contains(level)).alias(f"{level.lower()}_lines") for level in COUNTED_LEVELS]
     return lines.groupBy("log_file").agg(F.count("*").alias("total_lines"), *mentions)
 
 
@@ -87,53 +106,83 @@ def search(lines: DataFrame, searches: Sequence[Search], newest: int = 100) -> D
 
 def entries_with_detail(lines: DataFrame) -> DataFrame:
     """One row per entry. `detail` is the text of the other lines under it, such as a call stack."""
-    parsed, is_entry = parse_lines(lines), F.col("logged_at").isNotNull()
-    outline = parsed.select("log_file", "line_no", F.when(~is_entry, F.col("line_text")).alias("loose_text"))
+    outline = lines.select("log_file", "line_no", F.when(_logged_at().isNull(), F.col("line_text")).alias("loose_text"))
     is_loose = F.col("loose_text").isNotNull()
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "loose_text")))
     details = (
-        with_section_start(outline, "log_file", "line_no", ~is_loose, "entry_no")
+        with_running(outline, "log_file", "line_no", F.max, F.when(~is_loose, F.col("line_no")), "entry_no")
         .where(is_loose & F.col("entry_no").isNotNull())
         .groupBy("log_file", "entry_no")
         .agg(F.array_join(in_order["loose_text"], "\n").alias("detail"))
         .withColumnRenamed("entry_no", "line_no")
     )
-    entries = parsed.where(is_entry).select("log_file", "line_no", "logged_at", "log_level", "logger", "message")
+    entries = entries_only(lines).select("log_file", "line_no", "logged_at", "log_level", "logger", "message")
     return entries.join(details, ["log_file", "line_no"], "left")
 
 
 def run_timings(lines: DataFrame) -> DataFrame:
     """One row per run: its job, `outcome`, `row_count` and seconds per stage. Of each, the first message counts."""
-    message = F.col("message")
-    messages = with_computed(lines, message=F.get(_parts(), 3))
-    finished = F.regexp_extract(message, _RUN_FINISHED, 1)
-    events = messages.where(message.startswith("Run ") | message.startswith("Stage ")).select(
-        "log_file",
-        "line_no",
-        F.when(message.startswith(_RUN_STARTED), F.substr(message, F.lit(len(_RUN_STARTED) + 1))).alias("job_name"),
-        F.when(finished != "", "finished").when(message.startswith(_RUN_ABORTED), "aborted").alias("outcome"),
-        text.parse(F.replace(finished, F.lit(",")), "bigint").alias("row_count"),
-        F.regexp_extract(message, _STAGE_TOOK, 1).alias("stage"),
-        F.nullif(F.regexp_extract(message, _STAGE_TOOK, 2), F.lit("")).cast("double").alias("seconds"),
-    )
+    event = F.col("event")
+    start = F.when(F.col("job_name").isNotNull(), F.struct(F.col("line_no").alias("start_line"), "job_name"))
+    events = with_running(_run_events(lines), "log_file", "line_no", F.max, start, "run")
 
-    def first(name: str, where: Column) -> Column:
-        return F.min_by(name, F.when(where, F.col("line_no")))
+    def first(value: Column, *kinds: str) -> Column:
+        return F.min_by(value, F.when(event.isin(*kinds), F.col("line_no")))
 
-    has_ended = F.col("outcome").isNotNull()
+    has_finished = first(event == "finished", "finished", "aborted")
     return (
-        with_section_start(events, "log_file", "line_no", F.col("job_name").isNotNull(), "start_line")
-        .where(F.col("start_line").isNotNull())
-        .groupBy("log_file", "start_line")
+        events.where(F.col("run").isNotNull())
+        .groupBy("log_file", "run.start_line", "run.job_name")
         .agg(
-            F.max("job_name").alias("job_name"),
-            F.coalesce(first("outcome", has_ended), F.lit("unfinished")).alias("outcome"),
-            first("row_count", has_ended).alias("row_count"),
-            *[F.zeroifnull(first("seconds", F.col("stage") == stage)).alias(f"{stage}_s") for stage in TIMED_STAGES],
+            F.when(has_finished, "finished").when(~has_finished, "aborted").otherwise("unfinished").alias("outcome"),
+            first(F.col("row_count"), "finished", "aborted").alias("row_count"),
+            *[F.zeroifnull(first(F.col("seconds"), stage)).alias(f"{stage}_s") for stage in TIMED_STAGES],
         )
     )
 
 
+def _run_events(lines: DataFrame) -> DataFrame:
+    """The lines that may be about a run. A start has a `job_name`; `event` is `finished`, `aborted` or a stage."""
+    line, message, event = F.col("line_text"), F.col("message"), F.col("event")
+
+    def says(opening: str, rest: str) -> Column:
+        return message.startswith(opening) & text.spelled(after(opening), rest)
+
+    def after(opening: str) -> Column:
+        return F.substr(message, F.lit(len(opening) + 1))
+
+    messages = lines.where(line.contains("| Run ") | line.contains("| Stage ")).withColumn("message", line)
+    for _ in ("time", "level", "logger"):
+        messages = messages.withColumn("message", _cut(message)[1])
+    kinds = [
+        (message.startswith(_RUN_ABORTED), "aborted"),
+        (says(_RUN_FINISHED, _ROWS), "finished"),
+        *((says(_STAGE_TOOK.format(stage), _SECONDS), stage) for stage in TIMED_STAGES),
+    ]
+    digits = F.replace(F.substring_index(after(_RUN_FINISHED), " ", 1), F.lit(","))
+    seconds = F.substring_index(F.substring_index(message, " ", -1), "s", 1)
+    return messages.withColumn("event", first_that_applies(kinds)).select(
+        "log_file",
+        "line_no",
+        event,
+        F.when(message.startswith(_RUN_STARTED), after(_RUN_STARTED)).alias("job_name"),
+        F.when((event == "finished") & ~message.contains("N/A"), digits.cast("bigint")).alias("row_count"),
+        F.when(event.isin(*TIMED_STAGES), seconds.cast("double")).alias("seconds"),
+    )
+
+
+def stage_shares(runs: DataFrame) -> DataFrame:
+    """Per job, over its finished `run_timings`: the seconds per stage, the `slowest_stage` and its share of all."""
+    totals = [F.col(f"{stage}_s") for stage in TIMED_STAGES]
+    most, all_stages = F.greatest(*totals), sum(totals)
+    slowest = first_that_applies(((total == most) & (most > 0), stage) for stage, total in zip(TIMED_STAGES, totals))
+    # Decimals make the totals, and so the slowest stage, independent of the order of the rows.
+    sums = [F.sum(F.col(f"{stage}_s").try_cast("decimal(24,6)")).alias(f"{stage}_s") for stage in TIMED_STAGES]
+    per_job = runs.where(F.col("outcome") == "finished").groupBy("job_name").agg(F.count("*").alias("runs"), *sums)
+    in_seconds = per_job.withColumns({f"{stage}_s": total.cast("double") for stage, total in zip(TIMED_STAGES, totals)})
+    return in_seconds.withColumns({"slowest_stage": slowest, "slowest_share": F.try_divide(most, all_stages)})
+
+
 def connection_faults(lines: DataFrame) -> DataFrame:
     """Failed database connections per day and class of fault."""
     candidates = entries_only(lines.where(F.col("line_text").contains(_CONNECT_FAILED)))
@@ -146,6 +195,8 @@ def connection_faults(lines: DataFrame) -> DataFrame:
 
 def hourly_levels(lines: DataFrame) -> DataFrame:
     """Entries per hour and level, for a table or a stream of lines."""
+    hour = F.substring("line_text", 1, len("yyyy-MM-dd HH"))
+    counts = entries_only(lines).groupBy(hour.alias("hour"), "log_level").agg(F.count("*").alias("entries"))
     # date_trunc would turn the time into an instant of the session's zone.
-    hour_start = F.concat(F.substring("line_text", 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
-    return entries_only(lines).groupBy(hour_start.alias("hour_start"), "log_level").agg(F.count("*").alias("entries"))
+    hour_start = F.concat("hour", F.lit(":00:00")).cast("timestamp_ntz")
+    return counts.select(hour_start.alias("hour_start"), "log_level", "entries")

@@ -64,36 +64,47 @@ def _comparable(field: T.StructField) -> tuple[Column, T.DataType]:
 
 
 def _figures(rows: DataFrame, data_type: T.DataType, columns: Sequence[tuple[int, Column]]) -> DataFrame:
+    """The figures of some columns of one type, by `column_no`."""
     column_numbers, values = zip(*columns)
-    cells = rows.select(*values).toDF(*[f"_{no}" for no in column_numbers]).coalesce(sketches.MAX_TASKS)
-    cells = cells.select(F.posexplode(F.array("*")).alias("place", "cell"))
-    cell, nothing = F.col("cell"), F.lit(None).cast("double")
-    value = finite(cell) if isinstance(data_type, (T.FloatType, T.DoubleType)) else cell
-
-    measures = dict.fromkeys(("min_number", "max_number", "mean", "std", *sketches.QUARTILES), nothing)
+    cell, value, number = F.col("cell"), F.col("value"), F.col("number")
+    least, greatest = F.min(value), F.max(value)
+    figures = {
+        "column_no": F.lit(list(column_numbers))[F.col("place")],
+        "row_count": F.count("*"),
+        "null_count": F.count("*") - F.count(cell),
+        "value_count": F.count(value),
+        "min_value": as_text(least, data_type),
+        "max_value": as_text(greatest, data_type),
+        "approx_unique": F.hll_sketch_estimate(sketches.hash_sketch(F.col("hash"))),
+        **dict.fromkeys(("min_number", "max_number", "mean", "std", *sketches.QUARTILES), F.lit(None).cast("double")),
+    }
     if isinstance(data_type, (T.NumericType, *_TIMES)):
-        number = epoch_seconds(value, data_type) if isinstance(data_type, _TIMES) else value.cast("double")
-        measures.update(min_number=F.min(number), max_number=F.max(number), mean=F.avg(number))
-        measures.update(sketches.quartiles(sketches.quantile_sketch(number)))
-        if isinstance(data_type, T.NumericType):
-            measures["std"] = F.stddev_samp(number)
-        if isinstance(data_type, T.LongType):
-            measures["mean"] = _exact_mean(value)
-    return cells.groupBy("place").agg(
-        F.lit(list(column_numbers))[F.col("place")].alias("column_no"),
-        F.count("*").alias("row_count"),
-        F.count_if(cell.isNull()).alias("null_count"),
-        F.count(value).alias("value_count"),
-        as_text(F.min(value), data_type).alias("min_value"),
-        as_text(F.max(value), data_type).alias("max_value"),
-        F.hll_sketch_estimate(sketches.distinct_sketch(value)).alias("approx_unique"),
-        *[measure.alias(name) for name, measure in measures.items()],
-    ).drop("place")
-
-
-def _exact_mean(value: Column) -> Column:
-    """Doubles would lose the small values among ones near the 64-bit limit that cancel out."""
-    return F.try_divide(F.sum(value.cast("decimal(28,0)")).cast("double"), F.count(value))
+        figures.update(min_number=_number(least, data_type), max_number=_number(greatest, data_type))
+        figures.update(sketches.quartiles(sketches.quantile_sketch(number)))
+        figures["mean"] = _mean_of_longs(value) if isinstance(data_type, T.LongType) else F.avg(number)
+    if isinstance(data_type, T.NumericType):
+        figures["std"] = F.stddev_samp(number)
+
+    # Sketches evaluate their argument without generated code, so it is worked out below the coalesce.
+    cells = (
+        rows.select(F.posexplode(F.array(*values)).alias("place", "cell"))
+        .withColumn("value", finite(cell) if isinstance(data_type, (T.FloatType, T.DoubleType)) else cell)
+        .withColumns({"number": _number(value, data_type), "hash": sketches.value_hash(value)})
+        .coalesce(sketches.MAX_TASKS)
+    )
+    return cells.groupBy("place").agg(*[figure.alias(name) for name, figure in figures.items()]).drop("place")
+
+
+def _number(value: Column, data_type: T.DataType) -> Column:
+    if isinstance(data_type, _TIMES):
+        return epoch_seconds(value, data_type)
+    return (value if isinstance(data_type, T.NumericType) else F.lit(None)).cast("double")
+
+
+def _mean_of_longs(value: Column) -> Column:
+    """The low bits are summed apart, since one sum of doubles would lose them among huge values that cancel out."""
+    low = value % (1 << 32)
+    return F.try_divide(F.sum((value - low).cast("double")) + F.sum(low.cast("double")), F.count(value))
 
 
 def null_counts(rows: DataFrame) -> DataFrame:

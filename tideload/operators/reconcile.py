@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideload.functions.columns import column, first_that_applies
+from tideload.functions.columns import column, first_that_applies, is_complete
+from tideload.operators.joins import salted_join
 from tideload.operators.schema import conform, merge_layouts
 
 
@@ -53,20 +54,16 @@ def row_problems(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> D
 def column_differences(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per column, how the target's values differ from those of the source row with the same key."""
     expected, found = _sides(source, target, keys)
-    # Replayed loads leave many equal rows; each is joined once and weighted.
-    pairs = expected.join(found.groupBy(*map(column, keys), "found").agg(F.count("*").alias("copies")), list(keys))
-
-    def pairs_where(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col("copies"))))
+    pairs = salted_join(found.where(is_complete(keys)), expected, keys, ["found"])
 
     def differences(name: str) -> Column:
         before, after = F.col("expected")[name], F.col("found")[name]
         return F.struct(
             F.lit(name).alias("column_name"),
-            pairs_where(F.lit(True)).alias("compared"),
-            pairs_where(before.isNotNull() & after.isNull()).alias("became_null"),
-            pairs_where(before.isNull() & after.isNotNull()).alias("became_filled"),
-            pairs_where(before != after).alias("changed"),
+            F.count("*").alias("compared"),
+            F.count_if(before.isNotNull() & after.isNull()).alias("became_null"),
+            F.count_if(before.isNull() & after.isNotNull()).alias("became_filled"),
+            F.count_if(before != after).alias("changed"),
         )
 
     compared = expected.schema["expected"].dataType.names

@@ -1,61 +1,53 @@
-"""Ordered calculations within groups that are too large for one window partition."""
+"""Running totals and maxima within groups that are too large for one window partition.
+
+A group is cut into blocks of consecutive rows, and windows run over blocks, never over a whole group.
+Each block gets one extra row in front, which stands for all blocks before it. The column that gives
+the order must be unique within a group and never null.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideload.frames import materialize
 
-BLOCK_BITS = 12
-
+# `F.sum`, `F.min` or `F.max`: an aggregate that can be applied to its own partial results.
+Aggregate = Callable[[str], Column]
 
-def block_of(position: str) -> Column:
-    """The stretch of consecutive line or record numbers to which a row belongs."""
-    return F.shiftright(position, BLOCK_BITS)
+# A block is a stretch of 2^14 line numbers, or of as many sorted rows.
+BLOCK_BITS = 14
 
 
-def running_total(rows: DataFrame, groups: Sequence[str], order_by: str, weight: Column, name: str) -> DataFrame:
-    """Add the sum of `weight` up to and including each row, by `order_by` within `groups` (never null).
+def with_running(
+    rows: DataFrame, group: str, position: str, aggregate: Aggregate, value: Column, name: str
+) -> DataFrame:
+    """Add the `aggregate` of `value` over each group's rows up to and including this one.
 
-    The rows are cut into sorted ranges of even size. Each range is summed on its own and then offset
-    by the totals of the ranges before it. The cut is written down, as both steps must see the same one.
+    `position` numbers a group's rows with few gaps, as line numbers do, so blocks need no sort.
     """
-    cut = rows.repartitionByRange(*groups, order_by).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(cut.withColumn("_weight", weight))
-    earlier = Window.partitionBy(*groups or [F.lit(0)]).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy(*groups, "_range")
-        .agg(F.sum("_weight").alias("_total"))
-        .select(*groups, "_range", F.zeroifnull(F.sum("_total").over(earlier)).alias("_offset"))
-    )
-    so_far = Window.partitionBy(*groups, "_range").orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.col("_offset") + F.sum("_weight").over(so_far)
-    return ranged.join(offsets, [*groups, "_range"]).select(*rows.columns, total.alias(name))
+    marked = rows.withColumns({"_block": F.shiftright(position, BLOCK_BITS), name: value})
+    return _accumulate(marked, [group], position, aggregate, name)
 
 
-def with_running(
-    rows: DataFrame, group: str, position: str, aggregate: Callable[[str], Column], value: Column, name: str
+def with_running_in_order(
+    rows: DataFrame, groups: Sequence[str], order_by: str, aggregate: Aggregate, value: Column, name: str
 ) -> DataFrame:
-    """Add the `aggregate` (`F.max` or `F.sum`) of `value` over each group's rows up to and including this one.
+    """`with_running` by a column of any type and spread. The rows are sorted and written down to find the blocks."""
+    block = F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS)
+    blocked = materialize(rows.orderBy(*groups, order_by).withColumn("_block", block))
+    return _accumulate(blocked.withColumn(name, value), groups, order_by, aggregate, name)
 
-    `position` numbers a group's rows, as line numbers do. Windows run over blocks of positions, never
-    over a whole group: each block gets one extra row in front, which stands for the blocks before it.
-    """
-    marked = rows.withColumns({"_block": block_of(position), name: value})
-    earlier = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    per_block = marked.groupBy(group, "_block").agg(aggregate(name).alias(name))
-    so_far = Window.partitionBy(group, "_block").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+
+def _accumulate(marked: DataFrame, groups: Sequence[str], order_by: str, aggregate: Aggregate, name: str) -> DataFrame:
+    earlier = Window.partitionBy(*groups).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    per_block = marked.groupBy(*groups, "_block").agg(aggregate(name).alias(name))
+    so_far = Window.partitionBy("_block", *groups).orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
     return (
         marked.unionByName(per_block.withColumn(name, aggregate(name).over(earlier)), allowMissingColumns=True)
         .withColumn(name, aggregate(name).over(so_far))
-        .where(F.col(position).isNotNull())
+        .where(F.col(order_by).isNotNull())
         .drop("_block")
     )
-
-
-def with_section_start(rows: DataFrame, group: str, position: str, opens: Column, name: str) -> DataFrame:
-    """Add the position of the nearest row at or before each row that `opens` a section; null if none."""
-    return with_running(rows, group, position, F.max, F.when(opens, F.col(position)), name)

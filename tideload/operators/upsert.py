@@ -6,33 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tideload.frames import union_all
 from tideload.functions.columns import all_of, column, is_complete, quoted
 from tideload.operators.schema import field_named, is_orderable
 
 
-def _newest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], *figures: Column) -> DataFrame:
-    """The greatest row of each key. As an aggregate it shrinks a hot key in every task before the shuffle."""
-    schema = rows.schema
-    order = [field_named(schema, each, "order column").name if isinstance(each, str) else each for each in order_by]
-    named = [*keys, *(each for each in order if isinstance(each, str))]
-    rest = [field for field in schema if field.name not in named]
-
-    parts = [*order, *(field.name for field in rest)]
-    values = [column(part) if isinstance(part, str) else part for part in parts]
-    version = F.struct(*[value.alias(f"_{place}") for place, value in enumerate(values)])
-    if all(is_orderable(field.dataType) for field in rest):
-        newest = F.max(version)
-    else:
-        newest = F.max_by(version, F.struct(*values[: len(order)], F.to_json(version)))
-
-    grouped = rows.groupBy(*map(column, keys)).agg(newest.alias("_newest"), *figures)
-    unpacked = {part: F.col(f"_newest._{place}") for place, part in enumerate(parts) if isinstance(part, str)}
-    restored = [unpacked[name].alias(name) if name in unpacked else column(name) for name in schema.names]
-    return grouped.select(*restored, *grouped.columns[len(keys) + 1 :])
-
-
 def latest_by_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column] = (), null_keys: str = "add"
 ) -> DataFrame:
@@ -50,18 +30,21 @@ def latest_by_key(
     return winners if null_keys == "drop" else winners.unionByName(rows.where(~complete))
 
 
-def distinct_keys(rows: DataFrame, keys: Sequence[str], null_keys: str = "add") -> DataFrame:
-    """The keys of `rows` that can match a stored row."""
-    matching = rows if null_keys == "match" else rows.where(is_complete(keys))
-    return matching.select(*map(column, keys)).distinct()
+def winning_rows(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str], null_keys: str = "add"
+) -> DataFrame:
+    """The `latest_by_key` of the batch, less those for which a stored row is newer.
+
+    Of the stored rows only keys and versions are read, and only those that the batch challenges are sorted.
+    """
+    versions = stored.select(*map(column, dict.fromkeys([*keys, *order_by])), F.lit(False).alias("_is_new"))
+    rivals = match_keys(versions, _distinct_keys(batch, keys), "semi", null_keys)
+    contest = batch.withColumn("_is_new", F.lit(True)).unionByName(rivals, allowMissingColumns=True)
+    return latest_by_key(contest, keys, [*order_by, "_is_new"], null_keys).where("_is_new").drop("_is_new")
 
 
 def match_keys(rows: DataFrame, key_values: DataFrame, how: str, null_keys: str = "add") -> DataFrame:
-    """The rows whose key is (`semi`) or is not (`anti`) among `key_values`.
-
-    Adaptive execution broadcasts the keys once it has measured them as small, and otherwise splits
-    the partitions of `rows` that a hot key has swollen.
-    """
+    """The rows whose key is (`semi`) or is not (`anti`) among `key_values`."""
     pairs = [(F.col(f"rows.{quoted(key)}"), F.col(f"wanted.{quoted(key)}")) for key in key_values.columns]
     same = all_of(mine.eqNullSafe(theirs) if null_keys == "match" else mine == theirs for mine, theirs in pairs)
     return rows.alias("rows").join(key_values.alias("wanted"), same, how)
@@ -75,25 +58,17 @@ def merge(
     *,
     keep_newest: bool = False,
     null_keys: str = "add",
-    batch_keys: DataFrame | None = None,
 ) -> DataFrame:
     """The stored rows after an upsert of `batch`, which has the same columns.
 
     The batch's newest row of a key replaces all stored rows of that key. With `keep_newest` it is
     discarded instead if a stored row is newer, so that the order of batches does not matter.
-    `batch_keys` are the batch's `distinct_keys`, if the caller has them at hand.
     """
-    if batch_keys is None:
-        batch_keys = distinct_keys(batch, keys, null_keys)
     if keep_newest:
-        versions = stored.select(*map(column, dict.fromkeys([*keys, *order_by])), F.lit(False).alias("_is_new"))
-        rivals = match_keys(versions, batch_keys, "semi", null_keys)
-        contest = batch.withColumn("_is_new", F.lit(True)).unionByName(rivals, allowMissingColumns=True)
-        winners = latest_by_key(contest, keys, [*order_by, "_is_new"], null_keys).where("_is_new").drop("_is_new")
-        batch_keys = distinct_keys(winners, keys, null_keys)
+        winners = winning_rows(stored, batch, keys, order_by, null_keys)
     else:
         winners = latest_by_key(batch, keys, order_by, null_keys)
-    return match_keys(stored, batch_keys, "anti", null_keys).unionByName(winners)
+    return match_keys(stored, _distinct_keys(winners, keys), "anti", null_keys).unionByName(winners)
 
 
 def dry_run(
@@ -115,7 +90,7 @@ def dry_run(
     winners = _newest(batch.select(*needed), keys, order_by, F.count("*").alias("_versions"))
     current = latest_by_key(stored.select(*needed), keys, order_by, null_keys="drop")
     paired = winners.select(*key_columns, "_versions", payload.alias("_new")).join(
-        current.select(*key_columns, payload.alias("_old")), list(keys), "left"
+        current.select(*key_columns, payload.alias("_old")), _numbers_first(batch, keys), "left"
     )
     complete, versions, same = is_complete(keys), F.col("_versions"), F.col("_new") == F.col("_old")
     return paired.groupBy(*map(column, report_by)).agg(
@@ -143,3 +118,33 @@ def check_unique_keys(rows: DataFrame, candidates: Sequence[Sequence[str]]) -> D
 
     is_unique = (F.col("null_rows") == 0) & (F.col("repeated_keys") == 0)
     return union_all(map(check, candidates)).withColumn("is_unique", is_unique)
+
+
+def _newest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], *figures: Column) -> DataFrame:
+    """The greatest row of each key. As an aggregate it shrinks a hot key in every task before the shuffle."""
+    schema = rows.schema
+    order = [field_named(schema, each, "order column").name if isinstance(each, str) else each for each in order_by]
+    named = [*keys, *(each for each in order if isinstance(each, str))]
+    rest = [field for field in schema if field.name not in named]
+
+    parts = [*order, *(field.name for field in rest)]
+    values = [column(part) if isinstance(part, str) else part for part in parts]
+    version = F.struct(*[value.alias(f"_{place}") for place, value in enumerate(values)])
+    if all(is_orderable(field.dataType) for field in rest):
+        newest = F.max(version)
+    else:
+        newest = F.max_by(version, F.struct(*values[: len(order)], F.to_json(version)))
+
+    grouped = rows.groupBy(*map(column, _numbers_first(rows, keys))).agg(newest.alias("_newest"), *figures)
+    unpacked = {part: F.col(f"_newest._{place}") for place, part in enumerate(parts) if isinstance(part, str)}
+    restored = [unpacked[name].alias(name) if name in unpacked else column(name) for name in schema.names]
+    return grouped.select(*restored, *grouped.columns[len(keys) + 1 :])
+
+
+def _numbers_first(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The keys in the order that sorts fastest: Spark sorts by eight bytes of the first, in which texts often agree."""
+    return sorted(keys, key=lambda key: isinstance(field_named(rows.schema, key).dataType, StringType))
+
+
+def _distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(*map(column, keys)).distinct()

@@ -13,6 +13,7 @@ from tideload.errors import InvalidJob
 from tideload.functions import text
 from tideload.functions.columns import column, first_that_applies
 from tideload.operators.schema import field_named
+from tideload.operators.sequence import with_running_in_order
 
 _KEY_TYPES = (
     (T.IntegralType, "bigint"),
@@ -45,6 +46,7 @@ class Watermark:
         return cls(key_type, format(Decimal(value), "f") if key_type == "decimal" else value)
 
     def fits(self, data_type: T.DataType) -> bool:
+        """Whether it can be compared with a key of this type."""
         return self.key_type == key_type_of(data_type)
 
 
@@ -109,3 +111,25 @@ def current_watermarks(saves: DataFrame) -> DataFrame:
             "save_count",
         )
     )
+
+
+def setbacks(saves: DataFrame) -> DataFrame:
+    """The saves that lie below the `highest_before` of their job and key type. An append after one repeats rows.
+
+    Watermarks compare in their own type. Unreadable saves are passed over.
+    """
+    key_type, watermark = F.col("key_type"), F.col("watermark")
+    number = F.when(key_type.isin("bigint", "decimal"), watermark)
+    # The double orders numbers of any size, and the decimal tells those apart that are close together.
+    rank = F.struct(
+        number.try_cast("double").alias("rough"),
+        number.try_cast("decimal(38,18)").alias("fine"),
+        F.when(number.isNull(), watermark).alias("text"),
+    )
+    readable = saves.where(readable_watermark(key_type, watermark).isNotNull())
+    ranked = F.struct(rank.alias("rank"), watermark)
+    return (
+        with_running_in_order(readable, ["job_name", "key_type"], "save_no", F.max, ranked, "highest")
+        .where(rank < F.col("highest.rank"))
+        .select("job_name", "save_no", key_type, watermark, F.col("highest.watermark").alias("highest_before"))
+    )

@@ -5,17 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideload.errors import InvalidJob
 from tideload.frames import materialize
 from tideload.functions.columns import column
 from tideload.functions.text import as_text
-from tideload.operators.sequence import running_total
+from tideload.operators.sequence import with_running_in_order
 from tideload.plans.job import Job
-from tideload.plans.runner import RunResult, next_batch, run_job
-from tideload.plans.state import WatermarkStore
+from tideload.plans.runner import RunResult, pending_batch, run_job
 
 
 def catch_up(spark: SparkSession, job: Job, state_dir: str, rows_per_run: int, **overrides: Any) -> Iterator[RunResult]:
@@ -33,13 +32,19 @@ def catch_up(spark: SparkSession, job: Job, state_dir: str, rows_per_run: int, *
     if rows_per_run < 1:
         raise InvalidJob("rows_per_run must be at least 1")
 
-    backlog = next_batch(spark, source, WatermarkStore(spark, state_dir).last_save(job.name).watermark)
-    per_key = backlog.select(column(source.incremental_key).alias("key")).where("key IS NOT NULL").groupBy("key").count()
-    ranked = materialize(running_total(per_key, [], "key", F.col("count"), "rows_up_to").drop("count"))
-    run_end = [as_text(F.min("key"), ranked.schema["key"].dataType), F.min("rows_up_to")]
+    backlog = pending_batch(spark, job, state_dir, **overrides)
+    for up_to in _chunk_ends(backlog.select(column(source.incremental_key).alias("key")), rows_per_run):
+        yield run_job(spark, job, state_dir, **{**overrides, "up_to": up_to})
+    yield run_job(spark, job, state_dir, **overrides)
+
+
+def _chunk_ends(keys: DataFrame, rows_per_run: int) -> Iterator[str]:
+    """The greatest `key` of each chunk but the last, as text."""
+    per_key = keys.where(F.col("key").isNotNull()).groupBy("key").count()
+    ranked = materialize(with_running_in_order(per_key, [], "key", F.sum, F.col("count"), "rows_up_to").drop("count"))
+    chunk_end = [as_text(F.min("key"), ranked.schema["key"].dataType), F.min("rows_up_to")]
     backlog_rows, taken = ranked.agg(F.max("rows_up_to")).first()[0] or 0, 0
     while taken + rows_per_run < backlog_rows:
-        up_to, taken = ranked.where(F.col("rows_up_to") >= taken + rows_per_run).agg(*run_end).first()
+        up_to, taken = ranked.where(F.col("rows_up_to") >= taken + rows_per_run).agg(*chunk_end).first()
         if taken < backlog_rows:
-            yield run_job(spark, job, state_dir, up_to=up_to, **overrides)
-    yield run_job(spark, job, state_dir, **overrides)
+            yield up_to

@@ -49,15 +49,20 @@ def read_definitions(path: str | Path) -> dict[str, Any]:
     return dict(definitions)
 
 
-def load_job(path: str | Path, name: str) -> Job:
-    """One job of a file. Only its own environment variables have to be set."""
-    definitions = read_definitions(path)
+def job_named(definitions: Mapping[str, Any], name: str) -> Job:
+    """One of several defined jobs. Only its own environment variables have to be set."""
     if name not in definitions:
-        raise InvalidJob(f"Unknown job {name!r}; {path} defines {', '.join(definitions) or 'none'}")
+        raise InvalidJob(f"Unknown job {name!r}; the defined jobs are {', '.join(definitions) or 'none'}")
     return job_from_settings(name, definitions[name])
 
 
+def load_job(path: str | Path, name: str) -> Job:
+    """One job of a file."""
+    return job_named(read_definitions(path), name)
+
+
 def load_jobs(path: str | Path) -> dict[str, Job]:
+    """All jobs of a file, by name."""
     return {name: job_from_settings(name, settings) for name, settings in read_definitions(path).items()}
 
 

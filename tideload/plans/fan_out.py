@@ -10,7 +10,7 @@ from tideload.errors import InvalidJob
 from tideload.frames import materialize
 from tideload.functions.columns import column
 from tideload.functions.text import as_text, from_text
-from tideload.operators.lookup import join_lookup, salt
+from tideload.operators.joins import join_lookup
 from tideload.operators.schema import field_named
 from tideload.operators.watermarks import key_type_of, minus_lookback
 from tideload.plans.job import Job
@@ -25,29 +25,35 @@ def run_per_owner(spark: SparkSession, job: Job, state_dir: str, owner_column: s
     The watermarks are joined to the rows, so ten thousand tenants cost one scan and one commit rather
     than ten thousand. Returns per `job_name` its `watermark_before`, `rows_loaded` and `watermark_after`.
     """
-    if not job.source.incremental_key:
+    key_name = job.source.incremental_key
+    if not key_name:
         raise InvalidJob("Running per owner needs an incremental_key")
-    rows, key = read_source(spark, job.source), column(job.source.incremental_key)
-    data_type = field_named(rows.schema, job.source.incremental_key, "incremental key").dataType
+    rows, key = read_source(spark, job.source), column(key_name)
+    data_type = field_named(rows.schema, key_name, "incremental key").dataType
     if isinstance(data_type, (FloatType, DoubleType)):
         raise InvalidJob("Running per owner needs an exact key type, not a float")
     key_type, state = key_type_of(data_type), WatermarkStore(spark, state_dir)
     owner = column(field_named(rows.schema, owner_column, "owner column").name).cast("string")
 
-    saved = state.current().where(F.col("key_type") == key_type)
-    saved = saved.select(F.col("job_name").alias("_job"), from_text(F.col("watermark"), data_type).alias("_saved"))
-    owned = join_lookup(rows.withColumn("_job", owner).where(F.col("_job").isNotNull()), saved, ["_job"], salt(key))
+    owned = rows.withColumn("_job", owner).where(F.col("_job").isNotNull())
     if job.source.type != "parquet":
         owned = materialize(owned)
-    before = F.col("_saved")
+    # The store may hold far more jobs than there are owners; without those the watermarks can be broadcast.
+    saved = (
+        state.current()
+        .where(F.col("key_type") == key_type)
+        .select(F.col("job_name").alias("_job"), from_text(F.col("watermark"), data_type).alias("_saved"))
+        .join(owned.select("_job").distinct(), "_job", "semi")
+    )
+    marked, before = join_lookup(owned, saved, ["_job"], [key_name]), F.col("_saved")
     is_new = before.isNull() | (key > minus_lookback(before, data_type, job.source.lookback_window))
 
     ledger = materialize(
-        owned.groupBy(F.col("_job").alias("job_name"), before.alias("watermark_before")).agg(
+        marked.groupBy(F.col("_job").alias("job_name"), before.alias("watermark_before")).agg(
             F.count_if(is_new).alias("rows_loaded"), F.max(F.when(is_new, key)).alias("greatest")
         )
     )
-    open_target(spark, job.ordered_target).load(owned.where(is_new).select(*map(column, rows.columns)))
-    advanced = ledger.where(F.col("greatest").isNotNull())
-    state.save_many(advanced.withColumns({"key_type": F.lit(key_type), "watermark": as_text(F.col("greatest"), data_type)}))
+    open_target(spark, job.ordered_target).load(marked.where(is_new).select(*map(column, rows.columns)))
+    saves = {"key_type": F.lit(key_type), "watermark": as_text(F.col("greatest"), data_type)}
+    state.save_many(ledger.where(F.col("greatest").isNotNull()).withColumns(saves))
     return ledger.withColumn("watermark_after", F.coalesce("greatest", "watermark_before")).drop("greatest")

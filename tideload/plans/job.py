@@ -29,6 +29,7 @@ _NAME = f"[{NAME_CHARACTERS}]+"
 _TABLE_NAME = rf"{_NAME}(\.{_NAME}){{0,2}}"
 _KEY_LIST = f"[{NAME_CHARACTERS}.]+(,[{NAME_CHARACTERS}.]+)*"
 _LOOKBACK = r"[0-9]+(\.[0-9]+)?|[0-9]+ (second|minute|hour|day|week)s?"
+_URI_WITH_SECRET = r"\w+://[^/:@]+:[^/@]+@"
 
 
 def _require(condition: object, message: str) -> None:
@@ -40,6 +41,11 @@ def _require_choice(setting: str, value: object, choices: Collection[str]) -> No
     _require(value in choices, f"Unknown {setting} {value!r}; choose from {', '.join(choices)}")
 
 
+def _require_path(path: str | None, end: str) -> None:
+    _require(path, f"A {end} needs a path")
+    _require(not re.match(_URI_WITH_SECRET, str(path)), f"Credentials belong to the session, not in a {end}'s path")
+
+
 def _names(value: str | Sequence[str] | None) -> tuple[str, ...]:
     """Column names given as a list, or as text with commas between."""
     if not value:
@@ -85,7 +91,7 @@ class Source:
         incremental_key: The column whose greatest loaded value is kept as the watermark.
         lookback_window: How far behind the watermark to start: `3 days`, or a number for numeric keys.
         schema: The layout of the files as DDL, which spares finding it.
-        mixed_layouts: The Parquet files may disagree on a column's type; the wider type is taken.
+        mixed_layouts: The Parquet files are known to disagree on a column's type, which spares finding that out.
         days: The first and last day to read from `year=/month=/day=` folders.
         delimiter, header: The CSV dialect, where it should not be guessed.
         multiline: Whether CSV fields may hold line breaks. Without them, large files are split over tasks.
@@ -115,7 +121,7 @@ class Source:
     def __post_init__(self) -> None:
         _require_choice("source type", self.type, (*FILE_TYPES, *DATABASE_TYPES, "query"))
         if self.type in FILE_TYPES:
-            _require(self.path, f"A {self.type} source needs a path")
+            _require_path(self.path, f"{self.type} source")
             _require(not self.query, "To query files, name them as inputs of a source of type query")
         elif self.type in DATABASE_TYPES:
             _require(self.conn, f"A {self.type} source needs a conn")
@@ -139,6 +145,7 @@ class Source:
 
     @property
     def day_range(self) -> tuple[date, date]:
+        """`days` as dates."""
         try:
             first, last = (date.fromisoformat(str(day)) for day in self.days)
         except ValueError:
@@ -191,7 +198,7 @@ class Target:
         _require_choice("schema_evolution", self.schema_evolution, SCHEMA_POLICIES)
         _require_choice("null_keys", self.null_keys, NULL_KEY_RULES)
         if self.type in FILE_TYPES:
-            _require(self.path, f"A {self.type} target needs a path")
+            _require_path(self.path, f"{self.type} target")
         else:
             _require(self.conn and self.table, f"A {self.type} target needs a conn and a table")
             _require(not (self.folder_columns or self.replace_where), "Folders and replace_where need a file target")
@@ -204,14 +211,17 @@ class Target:
 
     @property
     def keys(self) -> tuple[str, ...]:
+        """The columns of `unique_key`."""
         return _names(self.unique_key)
 
     @property
     def version_columns(self) -> tuple[str, ...]:
+        """The columns of `order_by`."""
         return _names(self.order_by)
 
     @property
     def folder_columns(self) -> tuple[str, ...]:
+        """The columns that become folders, outermost first."""
         return (CALENDAR_FOLDERS if self.calendar_column else ()) + _names(self.partition_by)
 
     @property

@@ -1,4 +1,4 @@
-"""Repairs to a target that has already been loaded."""
+"""Finding and repairing faults in a target that has already been loaded."""
 
 from __future__ import annotations
 
@@ -7,18 +7,29 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tideload.errors import InvalidJob
-from tideload.functions.columns import quoted
+from tideload.functions.columns import is_complete, quoted
+from tideload.operators.reconcile import row_problems
 from tideload.operators.upsert import latest_by_key
 from tideload.plans.job import CALENDAR_FOLDERS, Job, Target
 from tideload.plans.runner import RunResult, run_job
+from tideload.sources import read_source
 from tideload.targets import TargetStore, open_target
 
 log = logging.getLogger(__name__)
 
 
+def unreconciled_keys(spark: SparkSession, job: Job) -> DataFrame:
+    """The keys at which a job's target differs from the newest versions in its source; see `row_problems`."""
+    target = job.ordered_target
+    if not target.keys:
+        raise InvalidJob("Reconciling needs a unique_key")
+    newest = latest_by_key(read_source(spark, job.source), target.keys, target.version_columns, null_keys="drop")
+    return row_problems(newest, open_target(spark, target).read().where(is_complete(target.keys)), target.keys)
+
+
 def backfill_days(spark: SparkSession, job: Job, first: date, last: date, state_dir: str | None = None) -> RunResult:
     """Reload the days from `first` to `last` of a target in day folders. Other days and the watermark stay."""
     target = job.target
@@ -35,7 +46,9 @@ def backfill_days(spark: SparkSession, job: Job, first: date, last: date, state_
     return run_job(spark, replace(job, source=source, target=target), state_dir)
 
 
-def remove_repeats(spark: SparkSession, target: Target, keys: Sequence[str], keep_greatest: Sequence[str | Column] = ()) -> int:
+def remove_repeats(
+    spark: SparkSession, target: Target, keys: Sequence[str], keep_greatest: Sequence[str | Column] = ()
+) -> int:
     """Load a target onto itself with one row per key, and return the number of rows removed."""
     store, stored = _onto_itself(spark, target)
     rows_before = stored.count()

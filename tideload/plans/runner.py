@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -17,17 +18,17 @@ from tideload.frames import local_frame, materialize
 from tideload.operators import watermarks
 from tideload.operators.history import FAILED, SUCCESS
 from tideload.operators.profile import summarize
-from tideload.operators.schema import field_named
+from tideload.operators.schema import LayoutPlan, field_named
 from tideload.operators.watermarks import Watermark
 from tideload.plans.job import Job, RunOptions, Source, require_preview_size
-from tideload.plans.state import RunHistory, WatermarkStore
+from tideload.plans.state import LastSave, PendingSave, RunHistory, WatermarkStore
 from tideload.sources import read_source
 from tideload.storage import shared_folder
-from tideload.targets import open_target
+from tideload.targets import Commit, open_target
 
 log = logging.getLogger(__name__)
 
-Progress = Callable[[str], None]
+StageListener = Callable[[str], None]
 
 
 @dataclass
@@ -62,17 +63,25 @@ class RunResult:
 
 
 def run_job(
-    spark: SparkSession, job: Job, state_dir: str | None = None, *, progress: Progress | None = None, **overrides: Any
+    spark: SparkSession,
+    job: Job,
+    state_dir: str | None = None,
+    *,
+    progress: StageListener | None = None,
+    **overrides: Any,
 ) -> RunResult:
     """Run a job once. Runs share nothing but the target and `state_dir`, so a scheduler can just call this.
 
-    The data is committed first and the watermark second. A run that dies between the two is repeated
-    by the next: an upsert absorbs that, an append holds the batch twice.
+    The data is committed first and the watermark second. If a run dies between the two, no row is lost
+    or doubled: the next run repeats an upsert or an overwrite, and takes up the watermark of an append.
 
     Args:
         state_dir: The folder for watermarks and run history; required for incremental jobs.
         progress: Called with the name of each stage (see `Timings`) as it begins.
         overrides: `RunOptions` for this run, which win over the job's.
+
+    Raises:
+        LoadError: The run did not finish. The target holds either all of the batch or none of it.
     """
     options = job.options.overridden(overrides)
     if job.source.incremental_key and state_dir is None:
@@ -80,11 +89,10 @@ def run_job(
     if options.up_to is not None and not job.source.incremental_key:
         raise InvalidJob("up_to needs an incremental_key")
 
-    run, status, started = _Run(spark, job, options, state_dir, progress), FAILED, time.perf_counter()
-    result = run.result
+    result, status, started = RunResult(job.name), FAILED, time.perf_counter()
     log.info("Run started: %s", job.name)
     try:
-        run.execute()
+        _Run(spark, job, options, state_dir, progress, result).execute()
         status = SUCCESS
     except Exception as error:
         reason = str(error).strip().partition("\n")[0]
@@ -110,10 +118,18 @@ def next_batch(spark: SparkSession, source: Source, watermark: Watermark | None,
     if watermark and watermark.key_type != key_type:
         log.warning("The saved %s watermark does not suit the %s key and counts as none", watermark.key_type, key_type)
         watermark = None
-    rows = watermarks.above(rows, key, watermark and watermark.value, source.lookback_window)
+    rows = watermarks.above(rows, key, watermark.value if watermark else None, source.lookback_window)
     return rows if up_to is None else watermarks.not_above(rows, key, up_to)
 
 
+def pending_batch(spark: SparkSession, job: Job, state_dir: str | None, **overrides: Any) -> DataFrame:
+    """The rows that `run_job` would load if it were called now with the same arguments. Nothing is written."""
+    options = job.options.overridden(overrides)
+    resumes = state_dir is not None and not options.loads_everything
+    watermark = WatermarkStore(spark, state_dir).last_save(job.name).watermark if resumes else None
+    return next_batch(spark, job.source, watermark, options.up_to)
+
+
 def preview_batch(spark: SparkSession, source: Source, watermark: Watermark | None, rows: int = 50) -> DataFrame:
     """Whichever `rows` rows of the next batch are quickest to reach. Nothing is written."""
     require_preview_size(rows)
@@ -121,44 +137,58 @@ def preview_batch(spark: SparkSession, source: Source, watermark: Watermark | No
 
 
 class _Run:
+    """The stages of a run, which fill in `result` as they go."""
+
     def __init__(
-        self, spark: SparkSession, job: Job, options: RunOptions, state_dir: str | None, progress: Progress | None
+        self,
+        spark: SparkSession,
+        job: Job,
+        options: RunOptions,
+        state_dir: str | None,
+        progress: StageListener | None,
+        result: RunResult,
     ):
-        self.result = RunResult(job.name)
         self._spark = spark
         self._job = job
-        self._key = job.source.incremental_key
         self._options = options
-        self._state = WatermarkStore(spark, state_dir) if self._key else None
         self._progress = progress
+        self._result = result
+        self._key = job.source.incremental_key
+        self._store = open_target(spark, job.ordered_target)
+        self._state = WatermarkStore(spark, state_dir) if self._key else None
+        self._last_save = LastSave(job.name)
+        self._next_save: PendingSave | None = None
 
     def execute(self) -> None:
+        with self._stage("check"):
+            batch, plan = self._check()
+            one_pass = self._store.writes_in_one_pass
         with ExitStack() as cleanup:
-            with self._stage("check"):
-                store = open_target(self._spark, self._job.ordered_target)
-                store.repair()
-                last = self._state.last_save(self._job.name) if self._key else None
-                saved = last and last.watermark
-                resume_from = None if self._options.loads_everything else saved
-                batch = next_batch(self._spark, self._job.source, resume_from, self._options.up_to)
-                plan = store.plan(batch.schema, self._options.schema_evolution)
-                batch = store.accepted(batch)
-                one_pass = store.writes_in_one_pass
             if self._must_pin(one_pass):
                 with self._stage("extract"):
-                    batch = materialize(batch, cleanup.enter_context(shared_folder(self._spark).temporary_folder()).uri)
+                    copy = cleanup.enter_context(shared_folder(self._spark).temporary_folder())
+                    batch = materialize(batch, copy.uri)
             self._describe(batch)
-            measured, figures = self._measured(batch, one_pass)
-            with self._stage("write"):
-                store.write(measured, plan)
-
-        self.result.rows, greatest = figures().get("rows"), figures().get("greatest")
-        self.result.watermark_before = self.result.watermark_after = saved and saved.value
-        if greatest is not None:
+            self._write(batch, plan, one_pass)
+        if self._next_save:
             with self._stage("state"):
-                watermark = Watermark.of(greatest, field_named(batch.schema, self._key).dataType)
-                self._state.save(last, watermark)
-                self.result.watermark_after = watermark.value
+                self._next_save.confirm()
+
+    def _check(self) -> tuple[DataFrame, LayoutPlan]:
+        """Settle what the last run left open, choose the batch, and see that the target can take it."""
+        self._store.repair()
+        if self._key:
+            self._state.recover(self._job.name, self._store.has_commit)
+            self._last_save = self._state.last_save(self._job.name)
+        saved = self._last_save.watermark
+        self._result.watermark_before = self._result.watermark_after = saved.value if saved else None
+        if saved and self._options.loads_everything:
+            saved = None
+            if self._job.target.mode == "append":
+                log.warning("The watermark is ignored in append mode, so rows that were loaded before are doubled")
+        batch = next_batch(self._spark, self._job.source, saved, self._options.up_to)
+        plan = self._store.plan(batch.schema, self._options.schema_evolution)
+        return self._store.accepted(batch), plan
 
     def _must_pin(self, one_pass: bool) -> bool:
         """Whether to copy the batch first, as it is needed twice and may change or be costly to get again."""
@@ -169,14 +199,30 @@ class _Run:
     def _describe(self, batch: DataFrame) -> None:
         if self._options.sample_data:
             with self._stage("sample"):
-                self.result.preview = batch.take(self._options.sample_rows)
+                self._result.preview = batch.take(self._options.sample_rows)
         if self._options.compute_summary:
             with self._stage("summary"):
                 profile = summarize(batch)
-                self.result.profile = local_frame(self._spark, sorted(profile.collect()), profile.schema)
+                self._result.profile = local_frame(self._spark, sorted(profile.collect()), profile.schema)
+
+    def _write(self, batch: DataFrame, plan: LayoutPlan, one_pass: bool) -> None:
+        measured, read_figures = self._measured(batch, one_pass)
+        # Only an append does harm when it is repeated, so only its commit has to be found again.
+        commit_id = uuid.uuid4().hex if self._key and self._job.target.mode == "append" else None
+
+        def take_figures() -> None:
+            figures = read_figures()
+            self._result.rows = figures.get("rows")
+            if figures.get("greatest") is not None:
+                watermark = Watermark.of(figures["greatest"], field_named(batch.schema, self._key).dataType)
+                self._next_save = self._state.prepare(self._last_save, watermark, commit_id)
+                self._result.watermark_after = watermark.value
+
+        with self._stage("write"):
+            self._store.write(measured, plan, Commit(commit_id, when_staged=take_figures))
 
-    def _measured(self, batch: DataFrame, one_pass: bool) -> tuple[DataFrame, Callable[[], dict[str, Any]]]:
-        """The batch to write, and a way to get its row count and greatest key after the write.
+    def _measured(self, batch: DataFrame, one_pass: bool) -> tuple[DataFrame, Callable[[], Mapping[str, Any]]]:
+        """The batch to write, and a way to get its row count and greatest key once it is staged.
 
         A plain write counts as it goes. Before a shuffle that would count a recomputed task twice, so
         there the figures come from a pass of their own that reads the key column alone.
@@ -185,7 +231,7 @@ class _Run:
         if self._key:
             figures.append(watermarks.greatest_as_text(batch.schema, self._key).alias("greatest"))
         if not figures:
-            return batch, dict
+            return batch, lambda: {}
         if one_pass:
             observation = Observation()
             return batch.observe(observation, *figures), lambda: observation.get
@@ -199,5 +245,5 @@ class _Run:
         started = time.perf_counter()
         yield
         seconds = time.perf_counter() - started
-        setattr(self.result.timings, f"{name}_s", seconds)
+        setattr(self._result.timings, f"{name}_s", seconds)
         log.info("Stage %s took %.2fs", name, seconds)

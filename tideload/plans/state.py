@@ -11,10 +11,12 @@ import io
 import logging
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import Any
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -68,8 +70,28 @@ class LastSave:
     watermark: Watermark | None = None
 
 
+@dataclass(frozen=True)
+class PendingSave:
+    """A save that is written but does not count yet. Its file, `_SAVE_NO.COMMIT_ID.pending`, is hidden from readers."""
+
+    file: Location
+
+    @property
+    def commit_id(self) -> str | None:
+        """The target's commit with which the save stands or falls, if any."""
+        return self.file.name.split(".")[1] or None
+
+    def confirm(self) -> None:
+        """Make it count."""
+        save_no = self.file.name[1:].partition(".")[0]
+        self.file.move_to(self.file.sibling(f"{save_no}.parquet"))
+
+
 class WatermarkStore:
-    """A single run saves into a folder of its job's own, so that it never has to list the other jobs' files."""
+    """Every watermark that jobs have saved.
+
+    A single run saves into a folder of its job's own, so that it never has to list the other jobs' files.
+    """
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self._spark = spark
@@ -77,6 +99,7 @@ class WatermarkStore:
         self._bulk = self._root / "bulk"
 
     def saves(self) -> DataFrame:
+        """All saves of all jobs."""
         return _read(self._spark, SAVES, self._root)
 
     def current(self) -> DataFrame:
@@ -84,6 +107,7 @@ class WatermarkStore:
         return current_watermarks(self.saves())
 
     def last_save(self, job_name: str) -> LastSave:
+        """The save from which one job resumes."""
         saves = filter(None, [self._last_own_save(job_name), self._last_bulk_save(job_name)])
         last = max(saves, key=lambda save: save["save_no"], default=None)
         if last is None:
@@ -93,12 +117,21 @@ class WatermarkStore:
             return LastSave(job_name, last["save_no"])
         return LastSave(job_name, last["save_no"], Watermark(last["key_type"], last["watermark"]))
 
-    def save(self, last: LastSave, watermark: Watermark) -> None:
-        """Save the watermark that follows `last`."""
+    def prepare(self, last: LastSave, watermark: Watermark, commit_id: str | None = None) -> PendingSave:
+        """Write the save that follows `last`, to be confirmed once the batch has been committed."""
         save_no = _next_save_no(last.save_no)
         row = (save_no, last.job_name, watermark.key_type, watermark.value, _utc_now())
-        file = self._folder_of(last.job_name) / f"{save_no:019d}.parquet"
+        file = self._folder_of(last.job_name) / f"_{save_no:019d}.{commit_id or ''}.pending"
         file.write_bytes(parquet_bytes(arrow_table([row], SAVES)))
+        return PendingSave(file)
+
+    def recover(self, job_name: str, is_committed: Callable[[str], bool]) -> None:
+        """Confirm the save of a run that died after its commit."""
+        file = self._folder_of(job_name).last("_*.pending")
+        pending = PendingSave(file) if file else None
+        if pending and pending.commit_id and is_committed(pending.commit_id):
+            log.warning("The last run of %s stopped after its commit; its watermark is saved now", job_name)
+            pending.confirm()
 
     def save_many(self, watermarks: DataFrame) -> None:
         """Save one `job_name`, `key_type` and `watermark` for each of many jobs, all or nothing."""
@@ -115,7 +148,12 @@ class WatermarkStore:
 
     def _last_own_save(self, job_name: str) -> dict[str, Any] | None:
         file = self._folder_of(job_name).last("*.parquet")
-        return None if file is None else pq.ParquetFile(io.BytesIO(file.read_bytes())).read().to_pylist()[0]
+        if file is None:
+            return None
+        try:
+            return pq.ParquetFile(io.BytesIO(file.read_bytes())).read().to_pylist()[0]
+        except pa.ArrowInvalid:
+            return {"save_no": int(file.name.removesuffix(".parquet")), "watermark": None}
 
     def _last_bulk_save(self, job_name: str) -> Row | None:
         if not self._bulk.exists():
@@ -135,9 +173,11 @@ class RunHistory:
         self._root = Location.of(spark, state_dir) / "history"
 
     def runs(self) -> DataFrame:
+        """All runs of all jobs."""
         return _read(self._spark, RUNS, self._root)
 
     def record(self, job_name: str, row_count: int | None, duration_s: float, status: str) -> None:
+        """Add a run that ends now."""
         now = _utc_now()
         file = self._root / f"{now:%Y-%m-%d}" / f"{uuid.uuid4().hex}.parquet"
         file.write_bytes(parquet_bytes(arrow_table([(now, job_name, row_count, duration_s, status)], RUNS)))

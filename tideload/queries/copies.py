@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideload import Job, Source, Target, job_from_settings, open_target
+from tideload import Job, Source, Target, open_target
 from tideload.frames import local_frame, union_all
+from tideload.plans.definitions import job_named
 from tideload.plans.job import CODECS
 from tideload.plans.parallel import side_by_side
 from tideload.queries.service import UNATTENDED, Workspace, table_source
@@ -44,16 +45,38 @@ REVENUE_BY_REGION_SQL = """
     GROUP BY r_name, order_year
 """
 
+# The same, totalled before each join, so that no join meets a large order or customer row by row.
+REVENUE_BY_REGION_IN_STEPS = """
+    WITH per_order AS (
+        SELECT l_orderkey, count(*) AS line_count, sum(l_extendedprice * (1 - l_discount)) AS revenue
+        FROM lineitem
+        GROUP BY l_orderkey
+    ),
+    per_customer AS (
+        SELECT o_custkey, year(o_orderdate) AS order_year, sum(line_count) AS line_count, sum(revenue) AS revenue
+        FROM per_order JOIN orders ON l_orderkey = o_orderkey
+        GROUP BY o_custkey, order_year
+    )
+    SELECT r_name, order_year, sum(line_count) AS line_count, sum(revenue) AS revenue
+    FROM per_customer
+    JOIN customer ON o_custkey = c_custkey
+    JOIN nation ON c_nationkey = n_nationkey
+    JOIN region ON n_regionkey = r_regionkey
+    GROUP BY r_name, order_year
+"""
+
 
 def query_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order lines and revenue per region and year, given as query text over five tables."""
-    return _load_query(spark, data_dir, REVENUE_BY_REGION_SQL, "lineitem", "orders", "customer", "nation", "region")
+    tables = ("lineitem", "orders", "customer", "nation", "region")
+    return _load_query(spark, data_dir, REVENUE_BY_REGION_IN_STEPS, *tables)
 
 
 TOP_ORDER_PER_CUSTOMER_SQL = """
     SELECT o_custkey, o_orderkey, o_totalprice, o_orderdate
     FROM (
-        SELECT *, row_number() OVER (PARTITION BY o_custkey ORDER BY o_totalprice DESC NULLS LAST, o_orderkey) AS place
+        SELECT *,
+               row_number() OVER (PARTITION BY o_custkey ORDER BY o_totalprice DESC NULLS LAST, o_orderkey) AS place
         FROM orders
         WHERE o_custkey IS NOT NULL
     )
@@ -72,8 +95,8 @@ def _load_query(spark: SparkSession, data_dir: str, query: str, *tables: str) ->
     return work.load(Job("load_query", source, work.parquet(mode="overwrite"), UNATTENDED))
 
 
-def named_job_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start one configured job with three sets of overrides, and report each run's figures and speed.
+def named_job_report(spark: SparkSession, data_dir: str, job_name: str = "copy_subscribers") -> DataFrame:
+    """Start a configured job by name with three sets of overrides, and report each run's figures and speed.
 
     `python -m tideload run DEFINITIONS JOB` does the same for a job that is defined in a file.
     """
@@ -82,7 +105,7 @@ def named_job_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "source": {"type": "parquet", "path": f"{data_dir}/subscribers.parquet"},
         "target": {"type": "parquet", "path": work.path("target"), "mode": "overwrite"},
     }
-    job = job_from_settings("copy_subscribers", settings)
+    job = job_named({"copy_subscribers": settings}, job_name)
     variants = {
         "defaults": {},
         "all_on": {"sample_rows": 200, "compute_summary": True},
@@ -129,12 +152,14 @@ def parquet_codec_writes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def written_with(codec: str) -> DataFrame:
         target = work.parquet(codec, mode="overwrite", compression=codec)
-        return work.load(Job(f"write_{codec}", table_source(data_dir, "change_feed"), target, UNATTENDED)).agg(
+        stored = work.load(Job(f"write_{codec}", table_source(data_dir, "change_feed"), target, UNATTENDED))
+        total_bytes = open_target(spark, target).data_files().agg(F.sum("length")).first()[0]
+        return stored.agg(
             F.lit(codec).alias("codec"),
             F.count("*").alias("row_count"),
             F.sum("amount").alias("amount_sum"),
             F.sum(F.length("val")).alias("val_chars"),
-            F.lit(open_target(spark, target).data_bytes()).cast("bigint").alias("total_bytes"),
+            F.lit(total_bytes).cast("bigint").alias("total_bytes"),
         )
 
     return union_all(side_by_side(spark, written_with, CODECS))

@@ -37,6 +37,53 @@ def job_definition_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return job_checks.definition_problems(table(spark, data_dir, "load_jobs"))
 
 
+SHARED_TARGETS_SQL = """
+    WITH writes AS (
+        SELECT if(target_type IN ('parquet', 'csv'), NULL, target_conn) AS target_conn,
+               if(target_type IN ('parquet', 'csv'), target_path, target_table) AS target_name,
+               coalesce(nullif(write_mode, ''), 'append') AS mode,
+               list_sort(string_split(nullif(unique_key, ''), ',')) AS key_columns
+        FROM load_jobs j
+        WHERE target_type IN ('parquet', 'csv') OR target_type IN ('postgres', 'snowflake') AND j.target_conn <> ''
+    )
+    SELECT target_conn, target_name, count(*) AS writers, CASE
+        WHEN 'overwrite' IN list(mode) THEN 'overwritten'
+        WHEN count(DISTINCT key_columns) FILTER (mode = 'upsert') > 1 THEN 'different_keys'
+        WHEN list_has_all(list(mode), ['append', 'upsert']) THEN 'appended_and_upserted'
+    END AS conflict
+    FROM writes
+    WHERE target_name <> ''
+    GROUP BY target_conn, target_name
+    HAVING writers > 1
+"""
+
+
+def target_write_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The targets that several jobs write, and whether those jobs undo one another's work."""
+    return job_checks.write_conflicts(table(spark, data_dir, "load_jobs"))
+
+
+MISSING_KEY_COLUMNS_SQL = """
+    WITH wanted AS (
+        SELECT job_name, 'incremental_key' AS setting, incremental_key AS column_name FROM load_jobs
+        UNION SELECT job_name, 'unique_key', unnest(string_split(unique_key, ',')) FROM load_jobs
+    ),
+    offered AS (
+        SELECT job_name, column_name
+        FROM load_jobs JOIN catalog_columns
+             ON db_name = source_conn AND table_schema || '.' || table_name = source_object
+        WHERE source_query IS NULL
+    )
+    FROM wanted SEMI JOIN offered USING (job_name) ANTI JOIN offered found USING (job_name, column_name)
+    WHERE column_name <> ''
+"""
+
+
+def job_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incremental and unique keys that name a column which the job's source table does not have."""
+    return catalogs.missing_key_columns(table(spark, data_dir, "load_jobs"), table(spark, data_dir, "catalog_columns"))
+
+
 JOB_LINKS_SQL = """
     SELECT a.job_name AS earlier, b.job_name AS later
     FROM load_jobs a JOIN load_jobs b ON b.source_path = nullif(a.target_path, '') AND a.job_name <> b.job_name
@@ -142,7 +189,8 @@ PREDICTED_OUTCOMES_SQL = f"""
         WHERE job_name IN (SELECT job_name FROM t)
         GROUP BY job_name
     )
-    SELECT job_name, coalesce(run_evolution, schema_evolution, 'ignore') AS policy, coalesce(names, []) AS missing_columns,
+    SELECT job_name, coalesce(run_evolution, schema_evolution, 'ignore') AS policy,
+           coalesce(names, []) AS missing_columns,
            CASE
                WHEN job_name NOT IN (SELECT job_name FROM s) THEN 'no_source'
                WHEN job_name NOT IN (SELECT job_name FROM t)

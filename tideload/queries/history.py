@@ -70,3 +70,15 @@ DURATION_FITS_SQL = f"""
 def run_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's fixed overhead and cost per row, and what a million rows would take."""
     return history.duration_model(table(spark, data_dir, "run_history"))
+
+
+SLOW_RUNS_SQL = f"""
+    SELECT job_name, finished_at, row_count, duration_s, overhead_s + seconds_per_row * row_count AS expected_s
+    FROM run_history JOIN ({DURATION_FITS_SQL}) USING (job_name)
+    WHERE {IS_MEASURED_SQL} AND expected_s > 0 AND duration_s > 3 * expected_s
+"""
+
+
+def slow_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that took over three times as long as their job usually needs for so many rows."""
+    return history.slow_runs(table(spark, data_dir, "run_history"), factor=3)

@@ -162,6 +162,22 @@ def full_refresh_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.read(job.target).groupBy("change_no", "delivery").agg(F.count("*").alias("copies"))
 
 
+LOADED_UP_TO_NOW_SQL = f"""
+    WITH changes AS (FROM change_feed WHERE updated_at IS NULL OR updated_at <= TIMESTAMP '2024-03-01')
+    FROM (WITH change_feed AS (FROM changes) FROM ({APPENDED_BATCHES_SQL}))
+"""
+
+
+def append_without_future_rows(spark: SparkSession, data_dir: str, now: str = "2024-03-01 00:00:00") -> DataFrame:
+    """Append in three runs that leave rows dated after `now` for later, and return the target.
+
+    One mistyped year would otherwise become the watermark, and nothing would load until that year.
+    """
+    work = Workspace(spark, "up-to-now")
+    job = Job("append_changes", feed_by_time(data_dir), work.parquet(), replace(UNATTENDED, up_to=now))
+    return work.load(job, THREE_RUNS)
+
+
 TOTALS_BY_RECORD_SQL = """
     SELECT id, count(*) AS change_count, CAST(sum(amount) AS DECIMAL(24, 2)) AS amount_sum,
            max(updated_at) AS last_updated
@@ -222,7 +238,8 @@ def watermark_key_types(spark: SparkSession, data_dir: str) -> DataFrame:
         return key, second.watermark_before, second.rows, second.watermark_after
 
     report = side_by_side(spark, two_runs, ("change_no", "amount", "val", "updated_at", "update_day"))
-    return local_frame(spark, report, "key_name string, first_watermark string, second_rows bigint, second_watermark string")
+    layout = "key_name string, first_watermark string, second_rows bigint, second_watermark string"
+    return local_frame(spark, report, layout)
 
 
 CHUNKS_SQL = """

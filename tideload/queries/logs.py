@@ -75,7 +75,8 @@ def log_entries_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 LOGGED_RUNS_SQL = rf"""
     {PARSED_LINES_SQL},
     events AS (
-        SELECT *, max(line_no) FILTER (message ^@ 'Run started: ') OVER (PARTITION BY log_file ORDER BY line_no) AS start_line,
+        SELECT *, max(line_no) FILTER (message ^@ 'Run started: ')
+                      OVER (PARTITION BY log_file ORDER BY line_no) AS start_line,
                regexp_extract(message, '^Run finished: (N/A|,*(?:[0-9],*){{1,18}}) rows$', 1) AS finished,
                CASE WHEN finished <> '' THEN 'finished' WHEN message ^@ 'Run aborted:' THEN 'aborted' END AS ending,
                regexp_extract(message, '^Stage (\w+) took ([0-9]+\.[0-9]+)s$', ['name', 'seconds']) AS stage
@@ -83,7 +84,8 @@ LOGGED_RUNS_SQL = rf"""
     )
     SELECT log_file, start_line, first(message[14:] ORDER BY line_no) AS job_name,
            coalesce(first(ending ORDER BY line_no) FILTER (ending IS NOT NULL), 'unfinished') AS outcome,
-           first(TRY_CAST(replace(finished, ',', '') AS BIGINT) ORDER BY line_no) FILTER (ending IS NOT NULL) AS row_count,
+           first(TRY_CAST(replace(finished, ',', '') AS BIGINT) ORDER BY line_no)
+               FILTER (ending IS NOT NULL) AS row_count,
            coalesce(first(stage.seconds ORDER BY line_no) FILTER (stage.name = 'count'), '0')::DOUBLE AS count_s,
            coalesce(first(stage.seconds ORDER BY line_no) FILTER (stage.name = 'sample'), '0')::DOUBLE AS sample_s,
            coalesce(first(stage.seconds ORDER BY line_no) FILTER (stage.name = 'summary'), '0')::DOUBLE AS summary_s,
@@ -99,10 +101,32 @@ def log_run_timings(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.run_timings(table(spark, data_dir, "log_lines"))
 
 
+STAGE_SHARES_SQL = f"""
+    WITH totals AS (
+        SELECT job_name, count(*) AS runs, sum(COLUMNS('.*_s$')::DECIMAL(24, 6))::DOUBLE AS '\\0'
+        FROM ({LOGGED_RUNS_SQL})
+        WHERE outcome = 'finished'
+        GROUP BY job_name
+    ),
+    slowest AS (SELECT *, nullif(greatest(count_s, sample_s, summary_s, write_s), 0) AS most FROM totals)
+    SELECT * EXCLUDE (most),
+           CASE most WHEN count_s THEN 'count' WHEN sample_s THEN 'sample' WHEN summary_s THEN 'summary'
+                     WHEN write_s THEN 'write' END AS slowest_stage,
+           most / (count_s + sample_s + summary_s + write_s) AS slowest_share
+    FROM slowest
+"""
+
+
+def stage_time_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each job's finished runs spend their time, to see which stage is worth switching off or tuning."""
+    return logs.stage_shares(logs.run_timings(table(spark, data_dir, "log_lines")))
+
+
 CONNECTION_FAULTS_SQL = f"""
     {PARSED_LINES_SQL}
     SELECT logged_at::DATE AS log_day, CASE
-        WHEN regexp_matches(lower(message), 'authentication failed|password|role|permission denied') THEN 'authentication'
+        WHEN regexp_matches(lower(message), 'authentication failed|password|role|permission denied')
+            THEN 'authentication'
         WHEN regexp_matches(lower(message), 'could not connect|timeout|host|connection refused|no route') THEN 'network'
         ELSE 'other'
     END AS error_class, count(*) AS failures

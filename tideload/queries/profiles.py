@@ -94,7 +94,8 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 COUNTS_BY_DELIVERY_SQL = "UNION ALL".join(
     f"""
     SELECT delivery, '{name}' AS column_name, count(*) AS row_count, count(DISTINCT {name}) AS distinct_count,
-           CAST((20000 * (count(*) - count({name})) + count(*)) // (2 * count(*)) * 0.01 AS DECIMAL(9, 2)) AS null_percentage
+           CAST((20000 * (count(*) - count({name})) + count(*)) // (2 * count(*)) * 0.01 AS DECIMAL(9, 2))
+               AS null_percentage
     FROM change_feed GROUP BY delivery
     """
     for name in WATCHED_COLUMNS

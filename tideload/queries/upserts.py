@@ -120,7 +120,8 @@ def upsert_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 KEY_UNIQUENESS_SQL = "UNION ALL".join(
     f"""
-    SELECT '{candidate}' AS candidate, CAST((SELECT count(*) FROM change_feed) - coalesce(sum(n), 0) AS BIGINT) AS null_rows,
+    SELECT '{candidate}' AS candidate,
+           CAST((SELECT count(*) FROM change_feed) - coalesce(sum(n), 0) AS BIGINT) AS null_rows,
            count(*) AS distinct_keys, count(*) FILTER (n > 1) AS repeated_keys, coalesce(max(n), 0) AS max_rows_per_key,
            count(*) = (SELECT count(*) FROM change_feed) AS is_unique
     FROM (

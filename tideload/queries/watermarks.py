@@ -9,15 +9,18 @@ from tideload.queries.service import table
 
 LOOKBACK_HOURS = (0, 1, 6, 24, 72, 168)
 
-CURRENT_WATERMARKS_SQL = r"""
-    SELECT job_name, key_type,
-           CASE WHEN CASE key_type
-               WHEN 'timestamp' THEN strftime(TRY_CAST(watermark AS TIMESTAMP), '%Y-%m-%d %H:%M:%S.%f') = watermark
-               WHEN 'date' THEN strftime(TRY_CAST(watermark AS DATE), '%Y-%m-%d') = watermark
-               WHEN 'bigint' THEN regexp_full_match(watermark, '-?[0-9]+') AND TRY_CAST(watermark AS BIGINT) IS NOT NULL
-               WHEN 'decimal' THEN regexp_full_match(watermark, '-?[0-9]+(\.[0-9]+)?')
-               WHEN 'string' THEN true
-           END THEN watermark END AS watermark,
+IS_READABLE_SQL = r"""
+    CASE key_type
+        WHEN 'timestamp' THEN strftime(TRY_CAST(watermark AS TIMESTAMP), '%Y-%m-%d %H:%M:%S.%f') = watermark
+        WHEN 'date' THEN strftime(TRY_CAST(watermark AS DATE), '%Y-%m-%d') = watermark
+        WHEN 'bigint' THEN regexp_full_match(watermark, '-?[0-9]+') AND TRY_CAST(watermark AS BIGINT) IS NOT NULL
+        WHEN 'decimal' THEN regexp_full_match(watermark, '-?[0-9]+(\.[0-9]+)?')
+        WHEN 'string' THEN true
+    END
+"""
+
+CURRENT_WATERMARKS_SQL = f"""
+    SELECT job_name, key_type, CASE WHEN {IS_READABLE_SQL} THEN watermark END AS watermark,
            saved_at, count(*) OVER (PARTITION BY job_name) AS save_count
     FROM watermark_saves
     QUALIFY save_no = max(save_no) OVER (PARTITION BY job_name)
@@ -36,7 +39,8 @@ WATERMARK_BY_DELIVERY_SQL = """
 
 MISSED_ROWS_SQL = f"""
     SELECT change_no, delivery, id, updated_at, watermark,
-           CASE WHEN updated_at IS NULL THEN 'null_time' WHEN updated_at = watermark THEN 'tie' ELSE 'late' END AS reason,
+           CASE WHEN updated_at IS NULL THEN 'null_time' WHEN updated_at = watermark THEN 'tie' ELSE 'late' END
+               AS reason,
            count(*) AS copies
     FROM change_feed JOIN ({WATERMARK_BY_DELIVERY_SQL}) USING (delivery)
     WHERE watermark IS NOT NULL AND (updated_at IS NULL OR updated_at <= watermark)
@@ -69,3 +73,25 @@ LOOKBACK_COSTS_SQL = f"""
 def lookback_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """For several lookbacks, the rows that would still be missed and those that would be read again."""
     return audits.lookback_costs(table(spark, data_dir, "change_feed"), "updated_at", "delivery", LOOKBACK_HOURS)
+
+
+SETBACKS_SQL = f"""
+    WITH readable AS (
+        SELECT *, {{
+            'rough': CASE WHEN key_type IN ('bigint', 'decimal') THEN TRY_CAST(watermark AS DOUBLE) ELSE 0 END,
+            'fine': CASE WHEN key_type IN ('bigint', 'decimal') THEN TRY_CAST(watermark AS DECIMAL(38, 18)) ELSE 0 END,
+            'text': CASE WHEN key_type IN ('bigint', 'decimal') THEN '' ELSE watermark END
+        }} AS place
+        FROM watermark_saves
+        WHERE {IS_READABLE_SQL}
+    )
+    SELECT job_name, save_no, key_type, watermark, arg_max(watermark, place) OVER so_far AS highest_before
+    FROM readable
+    WINDOW so_far AS (PARTITION BY job_name, key_type ORDER BY save_no)
+    QUALIFY place < max(place) OVER so_far
+"""
+
+
+def watermark_setbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saves that set a job's watermark back, after which an appending job loads rows a second time."""
+    return watermarks.setbacks(table(spark, data_dir, "watermark_saves"))

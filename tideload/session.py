@@ -6,17 +6,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from tideload.sources.parquet import NANOSECONDS_SETTING
-
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # INT96, the default for instants, has no statistics, so a watermark could not skip any row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    NANOSECONDS_SETTING: "true",
+    # Each start of a stream clones the session, and an isolated clone compiles all generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Noting the Python call site of each expression doubles the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -26,6 +26,11 @@ def read_source(spark: SparkSession, source: Source, since: Watermark | None = N
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise SourceMissing(f"No {source.type} files at {source.path}") from None
         raise
+    return shaped(rows, source)
+
+
+def shaped(rows: DataFrame, source: Source) -> DataFrame:
+    """The rows, of a batch or a stream, after the source's `columns` and `where` settings."""
     if source.columns:
         rows = rows.selectExpr(*source.columns)
     return rows.where(source.where) if source.where else rows

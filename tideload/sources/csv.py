@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tideload.commits import FolderCommits
 from tideload.errors import SourceMissing
-from tideload.functions import csv, text
+from tideload.functions import csv
 from tideload.functions.columns import column
+from tideload.functions.readings import READING_BITS, fitting_readings, read_as
 from tideload.plans.job import Source
 from tideload.storage import Location, spark_uri
 
 
-def rfc_reader(spark: SparkSession, delimiter: str = ",", header: bool = True, multiline: bool = True) -> DataFrameReader:
+def rfc_reader(
+    spark: SparkSession, delimiter: str = ",", header: bool = True, multiline: bool = True
+) -> DataFrameReader:
     """A reader for RFC 4180 that fails on a bad record or on a header that differs from the layout."""
     return spark.read.format("csv").options(
         sep=delimiter,
@@ -47,8 +50,20 @@ def infer_types(rows: DataFrame) -> DataFrame:
     """Give each text column the narrowest type that every one of its values fits, in one pass over all rows."""
     names = [name for name, type_name in rows.dtypes if type_name == "string"]
     cells = rows.select(F.posexplode(F.array(*map(column, names))).alias("place", "value"))
-    found = cells.groupBy("place").agg(text.narrowest_type(F.bit_and(text.fitting_types(F.col("value")))))
-    return rows.withColumns({names[place]: column(names[place]).cast(type_name) for place, type_name in found.collect()})
+    typed = {}
+    for place, bits in cells.groupBy("place").agg(F.bit_and(_lossless_readings(F.col("value")))).collect():
+        if bits:
+            narrowest = next(reading for reading, bit in READING_BITS.items() if bits & bit)
+            typed[names[place]] = read_as(column(names[place]), narrowest)
+    return rows.withColumns(typed)
+
+
+def _lossless_readings(value: Column) -> Column:
+    """A code with leading zeros stays text, and `12.0` a float."""
+    bigint, double = READING_BITS["bigint"], READING_BITS["double"]
+    has_leading_zero = value.startswith("0") & value.substr(2, 1).between("0", "9")
+    ruled_out = F.when(has_leading_zero, bigint | double).when(value.contains("."), bigint).otherwise(0)
+    return fitting_readings(value).bitwiseAND(F.bitwise_not(ruled_out))
 
 
 def _guess_dialect(spark: SparkSession, path: str, delimiter: str | None, header: bool | None) -> tuple[str, bool]:
@@ -57,7 +72,7 @@ def _guess_dialect(spark: SparkSession, path: str, delimiter: str | None, header
     first_lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value != ''")
     name = csv.commonest_delimiter(F.regexp_replace(line, '"[^"]*"', ""))
     fields = csv.split_fields(line, delimiter) if delimiter else csv.split_record(line, F.col("name"))
-    has_values = F.exists(fields, lambda field: F.zeroifnull(text.fitting_types(csv.field_value(field))) > 0)
+    has_values = F.exists(fields, lambda field: F.zeroifnull(fitting_readings(F.btrim(field, F.lit('"')))) > 0)
     found = first_lines.withColumn("name", name).select("name", has_values.alias("has_values")).first()
     if found is None:
         raise SourceMissing(f"No csv records at {path}")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideload.frames import materialize
 from tideload.functions.csv import DELIMITERS, occurrences
-from tideload.operators.lookup import join_lookup
-from tideload.operators.sequence import block_of, with_running
+from tideload.operators.joins import join_lookup
+from tideload.operators.sequence import with_running
 from tideload.storage import spark_uri
 
 _DELIMITER = "[" + "".join(DELIMITERS.values()) + "]"
@@ -17,20 +19,20 @@ _ENDS_INSIDE_FIELD = rf'(?:\A|{_DELIMITER})"{_QUOTED_TEXT}\z'
 _STARTS_INSIDE_FIELD = rf'\A{_QUOTED_TEXT}"(?:{_DELIMITER}|\r?\z)'
 
 
-def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
-    """`log_file`, `line_no` (from 1) and `line_text` of every line of the files at `path`."""
-    return _numbered_lines(spark, path).select(
+def read_log_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """`log_file`, `line_no` (from 1) and `line_text` of every line of the files at `paths`."""
+    return _numbered_lines(spark, paths).select(
         F.col("file").alias("log_file"), "line_no", F.regexp_replace("text", r"\r\z", "").alias("line_text")
     )
 
 
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """`file_name`, `record_no` (that of its first line) and `raw_text` of every record of the files at `path`.
+def read_csv_records(spark: SparkSession, *paths: str) -> DataFrame:
+    """`file_name`, `record_no` (that of its first line) and `raw_text` of every record of the files at `paths`.
 
     Lines are joined where a quoted field holds line breaks. A quote that is never properly closed
     spoils only its own line, not the rest of the file.
     """
-    lines = _numbered_lines(spark, path)
+    lines = _numbered_lines(spark, paths)
     members = _spans(lines).select("file", "record_no", F.explode(F.sequence("record_no", "line_no")).alias("line_no"))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
     joined = lines.join(members, ["file", "line_no"]).groupBy("file", "record_no")
@@ -40,10 +42,10 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """A large file is read in many splits; each split's lines are offset by the lines of those before it."""
     placed = materialize(
-        spark.read.text(spark_uri(path), lineSep="\n").select(
+        spark.read.text(list(map(spark_uri, paths)), lineSep="\n").select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("row_id"),
@@ -53,7 +55,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     shift = F.zeroifnull(F.sum("lines").over(earlier)) + 1 - F.col("first_id")
     splits = placed.groupBy("file", "split").agg(F.count("*").alias("lines"), F.min("row_id").alias("first_id"))
-    shifted = join_lookup(placed, splits.select("file", "split", shift.alias("shift")), ["file", "split"], block_of("row_id"))
+    shifted = join_lookup(placed, splits.select("file", "split", shift.alias("shift")), ["file", "split"], ["row_id"])
     return shifted.select("file", (F.col("row_id") + F.col("shift")).alias("line_no"), "text")
 
 
@@ -66,7 +68,10 @@ def _spans(lines: DataFrame) -> DataFrame:
     """
     text, line_no, opens, closes = map(F.col, ("text", "line_no", "opens", "closes"))
     odd = lines.where(occurrences(text, '"') % 2 == 1).select(
-        "file", "line_no", text.rlike(_ENDS_INSIDE_FIELD).alias("opens"), text.rlike(_STARTS_INSIDE_FIELD).alias("closes")
+        "file",
+        "line_no",
+        text.rlike(_ENDS_INSIDE_FIELD).alias("opens"),
+        text.rlike(_STARTS_INSIDE_FIELD).alias("closes"),
     )
     counted = materialize(with_running(odd, "file", "line_no", F.sum, (opens & closes).cast("bigint"), "unclear"))
     last_clear = F.when(~(opens & closes), F.struct(line_no, (opens.cast("int") + F.col("unclear")).alias("parity")))
@@ -74,5 +79,6 @@ def _spans(lines: DataFrame) -> DataFrame:
     judged = anchored.withColumn("is_open", (F.zeroifnull("last_clear.parity") + F.col("unclear")) % 2 == 1)
     numbered = materialize(with_running(judged, "file", "line_no", F.sum, F.lit(1), "odd_no"))
 
-    first_lines = numbered.where("is_open").select("file", (F.col("odd_no") + 1).alias("odd_no"), line_no.alias("record_no"))
+    next_odd_no = (F.col("odd_no") + 1).alias("odd_no")
+    first_lines = numbered.where("is_open").select("file", next_odd_no, line_no.alias("record_no"))
     return first_lines.join(numbered.where(closes), ["file", "odd_no"]).select("file", "record_no", "line_no")

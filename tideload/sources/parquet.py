@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date, timedelta
 from functools import reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,8 +24,6 @@ from tideload.operators.schema import merge_layouts
 from tideload.plans.job import CALENDAR_FOLDERS, Source
 from tideload.storage import Location, escape_glob, spark_uri
 
-NANOSECONDS_SETTING = "spark.sql.legacy.parquet.nanosAsLong"
-
 # So few footers are read sooner than Python workers are started.
 FOOTERS_WITHOUT_TASKS = 32
 
@@ -32,20 +32,27 @@ def read_parquet(spark: SparkSession, source: Source) -> DataFrame:
     """Columns match by name across the files, so one that only some files have is not lost."""
     root = Location.of(spark, source.path)
     FolderCommits(root).require_settled()
-    reader = spark.read.option("mergeSchema", True)
     if not source.days:
-        return _read_files(spark, reader, source, [spark_uri(source.path)])
+        return _read_files(spark, source, [spark_uri(source.path)], mergeSchema="true")
     folders = [escape_glob(folder.uri) for folder in day_folders(root, *source.day_range)]
     if folders:
-        return _read_files(spark, reader.option("basePath", root.uri), source, folders)
-    no_rows = _read_files(spark, spark.read, source, [escape_glob(root.uri)]).limit(0)
+        return _read_files(spark, source, folders, mergeSchema="true", basePath=root.uri)
+    no_rows = _read_files(spark, source, [escape_glob(root.uri)]).limit(0)
     return no_rows.withColumns(dict.fromkeys(CALENDAR_FOLDERS, F.lit(None).cast("int")))
 
 
-def _read_files(spark: SparkSession, reader: DataFrameReader, source: Source, paths: Sequence[str]) -> DataFrame:
+def _read_files(spark: SparkSession, source: Source, paths: Sequence[str], **options: str) -> DataFrame:
+    reader = spark.read.options(**options)
     if source.schema or source.mixed_layouts:
-        reader = reader.schema(source.schema or common_layout(spark, paths))
-    return _with_microsecond_times(reader.parquet(*paths))
+        return reader.schema(source.schema or common_layout(spark, paths)).parquet(*paths)
+    try:
+        return reader.parquet(*paths)
+    except (Py4JJavaError, PySparkException) as error:
+        if "TIMESTAMP(NANOS" in str(error):
+            return _read_nanosecond_times(spark, paths, options)
+        if "CANNOT_MERGE_SCHEMAS" in str(error):
+            return reader.schema(common_layout(spark, paths)).parquet(*paths)
+        raise
 
 
 def day_folders(root: Location, first: date, last: date) -> list[Location]:
@@ -105,21 +112,24 @@ def _footer_schema(spark: SparkSession, encoded_uri: str) -> pa.Schema:
     return pq.read_schema(io.BytesIO(file.read_bytes(max(0, footer_end - footer_length))))
 
 
-def _with_microsecond_times(rows: DataFrame) -> DataFrame:
-    """Turn times in nanoseconds, as pandas writes them, into Spark's microseconds.
+def _read_nanosecond_times(spark: SparkSession, paths: Sequence[str], options: Mapping[str, str]) -> DataFrame:
+    """Read files with times in nanoseconds, as pandas writes them, cutting those to Spark's microseconds.
 
-    Spark can read them only as plain integers, and only if the session allows it.
+    Spark reads such times only as plain integers. The setting that lets it find that layout is made in
+    a session of its own, so the caller's stays as it is.
     """
-    spark = rows.sparkSession
-    if spark.conf.get(NANOSECONDS_SETTING).lower() != "true":
-        return rows
-    example = rows.select("_metadata.file_path").first()
-    fields = _footer_schema(spark, example.file_path) if example else []
-    in_nanoseconds = [field for field in fields if pa.types.is_timestamp(field.type) and (field.name, "bigint") in rows.dtypes]
+    lenient = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if name.startswith(("fs.", "spark.sql.parquet.")):
+            lenient.conf.set(name, value)
+    lenient.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    found = lenient.read.options(**options).parquet(*paths)
+    rows = spark.read.options(**options).schema(found.schema).parquet(*paths)
+    times = [field for field in _footer_schema(spark, found.inputFiles()[0]) if pa.types.is_timestamp(field.type)]
 
     def converted(field: pa.Field) -> Column:
         nanoseconds = column(field.name)
         microseconds = F.call_function("div", nanoseconds - F.pmod(nanoseconds, 1000), F.lit(1000))
         return F.timestamp_micros(microseconds) if field.type.tz else time_at(microseconds)
 
-    return rows.withColumns({field.name: converted(field) for field in in_nanoseconds})
+    return rows.withColumns({field.name: converted(field) for field in times if field.type.unit == "ns"})

@@ -134,16 +134,21 @@ class Location:
             self._file_system.delete(folder._path, True)
 
 
-def shared_folder(spark: SparkSession) -> Location:
-    """The library's place in the folder that the cluster names in `spark.checkpoint.dir`."""
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder that the cluster names in `spark.checkpoint.dir`. A local session without one is given one."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tideload-"))
-        root = context.getCheckpointDir()
-    return Location.of(spark, root) / "tideload"
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tideload-"))
+    return context.getCheckpointDir()
+
+
+def shared_folder(spark: SparkSession) -> Location:
+    """The library's place for intermediate tables, which every executor can reach."""
+    return Location.of(spark, checkpoint_dir(spark)) / "tideload"
 
 
 def new_workspace(spark: SparkSession, label: str) -> str:

@@ -39,6 +39,11 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType | str, max
     return _arrivals(spark, max_files).schema(schema).parquet(spark_uri(path))
 
 
+def log_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """The `line_text` of the finished log files that arrive at a folder or pattern."""
+    return _arrivals(spark, max_files).text(spark_uri(path)).select(F.col("value").alias("line_text"))
+
+
 def file_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """The `uri` of each file that arrives. The files are not opened."""
     layout = "path string, modificationTime timestamp, length bigint, content binary"
@@ -61,7 +66,8 @@ def write_batches(
             refusals.append(error)
             raise
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint.uri).foreachBatch(write_batch)
+    writer = stream.writeStream.foreachBatch(write_batch).outputMode(output_mode)
+    writer = writer.option("checkpointLocation", checkpoint.uri)
     if progress.every:
         return writer.trigger(processingTime=progress.every).start()
     query = writer.trigger(availableNow=True).start()

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tideload.frames import cached
+from tideload.functions.columns import column
 from tideload.functions.text import as_text, from_text
 from tideload.operators.audits import watermarks_by_delivery
-from tideload.operators.lookup import join_lookup, salt
+from tideload.operators.joins import join_lookup
 from tideload.operators.upsert import latest_by_key, match_keys
 from tideload.operators.watermarks import minus_lookback
 from tideload.plans.job import Target
@@ -46,27 +46,26 @@ def load_deduplicated(
     result would depend on where batches end. Here the watermark moves per delivery and is kept beside
     the checkpoint. Repeats are looked up in the target, of which only the lookback window is read.
     """
-    spark, time = stream.sparkSession, F.col(rule.time)
+    spark, time, columns = stream.sparkSession, F.col(rule.time), list(map(column, stream.columns))
     time_type, identity = stream.schema[rule.time].dataType, [*rule.keys, rule.time]
     changes, late_rows = open_target(spark, target), open_target(spark, set_aside)
     newest_times = open_target(spark, Target("parquet", f"{progress.checkpoint}/newest_times"))
 
-    def unseen(rows: DataFrame) -> DataFrame:
+    def new_changes(rows: DataFrame) -> DataFrame:
+        firsts = latest_by_key(rows, identity, [-F.col(rule.delivery)], null_keys="match")
         changes.repair()
         if changes.layout() is None:
-            return rows
+            return firsts
         oldest = from_text(F.lit(rows.agg(as_text(F.min(time), time_type)).first()[0]), time_type)
-        return match_keys(rows, changes.read().where(time >= oldest).select(*identity), "anti")
+        return match_keys(firsts, changes.read().where(time >= oldest).select(*identity), "anti", null_keys="match")
 
     def write(batch: DataFrame, commit_id: str) -> None:
         newest_times.load(batch.groupBy(rule.delivery).agg(F.max(time).alias(rule.time)), commit_id)
         watermarks = watermarks_by_delivery(newest_times.read(), rule.time, rule.delivery)
-        limit = minus_lookback(F.col("watermark"), time_type, rule.lookback)
+        met = join_lookup(batch, watermarks.withColumnRenamed("watermark", "_watermark"), [rule.delivery], identity)
+        limit = minus_lookback(F.col("_watermark"), time_type, rule.lookback)
         in_time = time.isNotNull() & (limit.isNull() | (time > limit))
-        met = join_lookup(batch, watermarks, [rule.delivery], salt(*identity))
-        with cached(met.select(*batch.columns, in_time.alias("_in_time"))) as judged:
-            late_rows.load(judged.where("NOT _in_time").drop("_in_time"), commit_id)
-            fresh = unseen(judged.where("_in_time").drop("_in_time"))
-            changes.load(latest_by_key(fresh, identity, [-F.col(rule.delivery)]), commit_id)
+        late_rows.load(met.where(~in_time).select(*columns), commit_id)
+        changes.load(new_changes(met.where(in_time).select(*columns)), commit_id)
 
     return write_batches(stream, progress, write)

@@ -2,22 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tideload.frames import cached
+from tideload.errors import InvalidJob
 from tideload.operators.csv_records import check_records
 from tideload.plans.csv_intake import load_checked
-from tideload.plans.job import Target
+from tideload.plans.job import Job, Target
+from tideload.sources import shaped
+from tideload.sources.lines import read_csv_records
 from tideload.sources.parquet import common_layout
 from tideload.storage import escape_glob
-from tideload.streaming.batches import Progress, file_stream, write_batches
+from tideload.streaming.batches import Progress, file_stream, parquet_stream, write_batches
 from tideload.targets import open_target
 
+# Further files wait for the next batch, which bounds the list of names that a batch collects.
 MAX_FILES_PER_BATCH = 10_000
 
 
+def follow_job(spark: SparkSession, job: Job, progress: Progress) -> StreamingQuery:
+    """Run a job as a stream of the Parquet files that arrive at its source.
+
+    Progress follows the files and not a watermark, so late rows and null keys are loaded too. Unless
+    the source declares a `schema`, each batch is read in the layout that its files have.
+    """
+    source, target = job.source, job.ordered_target
+    if source.type != "parquet" or source.days or target.mode == "overwrite":
+        raise InvalidJob("A stream needs a parquet source without days, and mode append or upsert")
+    if source.schema:
+        return load_stream(shaped(parquet_stream(spark, source.path, source.schema), source), target, progress)
+    return load_changing_files(spark, source.path, target, progress, prepare=lambda rows: shaped(rows, source))
+
+
 def load_stream(stream: DataFrame, target: Target, progress: Progress) -> StreamingQuery:
     """Append or upsert each batch of a stream, all or nothing and exactly once.
 
@@ -26,19 +45,16 @@ def load_stream(stream: DataFrame, target: Target, progress: Progress) -> Stream
     store = open_target(stream.sparkSession, target)
     store.repair()
     store.plan(stream.schema)
-
-    def write(batch: DataFrame, commit_id: str) -> None:
-        if store.writes_in_one_pass:
-            store.load(batch, commit_id)
-        else:
-            with cached(batch):
-                store.load(batch, commit_id)
-
-    return write_batches(stream, progress, write)
+    return write_batches(stream, progress, store.load)
 
 
 def load_changing_files(
-    spark: SparkSession, path: str, target: Target, progress: Progress, max_files: int = MAX_FILES_PER_BATCH
+    spark: SparkSession,
+    path: str,
+    target: Target,
+    progress: Progress,
+    max_files: int = MAX_FILES_PER_BATCH,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
     """Load arriving Parquet files whose layout may change; the target's schema policy decides what then happens.
 
@@ -47,12 +63,10 @@ def load_changing_files(
     """
     store = open_target(spark, target)
 
-    def write(files: DataFrame, commit_id: str) -> None:
-        paths = [escape_glob(file.uri) for file in files.collect()]
-        if paths:
-            store.load(spark.read.schema(common_layout(spark, paths)).parquet(*paths), commit_id)
+    def write(paths: list[str], commit_id: str) -> None:
+        store.load(prepare(spark.read.schema(common_layout(spark, paths)).parquet(*paths)), commit_id)
 
-    return write_batches(file_stream(spark, path, max_files), progress, write)
+    return _for_arriving_files(spark, path, progress, max_files, write)
 
 
 def load_csv_records(
@@ -64,3 +78,25 @@ def load_csv_records(
         load_checked(check_records(batch, layout), target, quarantine, commit_id)
 
     return write_batches(records, progress, write)
+
+
+def load_csv_files(
+    spark: SparkSession, path: str, layout: StructType, target: Target, quarantine: Target, progress: Progress
+) -> StreamingQuery:
+    """Check and load the CSV files that arrive at a folder or pattern, each in its own dialect and exactly once."""
+
+    def write(paths: list[str], commit_id: str) -> None:
+        load_checked(check_records(read_csv_records(spark, *paths), layout), target, quarantine, commit_id)
+
+    return _for_arriving_files(spark, path, progress, MAX_FILES_PER_BATCH, write)
+
+
+def _for_arriving_files(
+    spark: SparkSession, path: str, progress: Progress, max_files: int, write: Callable[[list[str], str], None]
+) -> StreamingQuery:
+    def write_files(files: DataFrame, commit_id: str) -> None:
+        paths = [escape_glob(file.uri) for file in files.collect()]
+        if paths:
+            write(paths, commit_id)
+
+    return write_batches(file_stream(spark, path, max_files), progress, write_files)

@@ -4,12 +4,14 @@ from pyspark.sql import SparkSession
 
 from tideload.databases import CatalogDatabase, connect
 from tideload.plans.job import Target
-from tideload.targets.base import TargetStore
+from tideload.targets.base import Commit, TargetStore
 from tideload.targets.catalog import CatalogTable
 from tideload.targets.csv import CsvFolder
 from tideload.targets.jdbc import JdbcTable
 from tideload.targets.parquet import ParquetFolder
 
+__all__ = ["Commit", "TargetStore", "open_target"]
+
 
 def open_target(spark: SparkSession, target: Target) -> TargetStore:
     """The folder or table that the settings describe. It need not exist yet."""

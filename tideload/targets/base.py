@@ -3,18 +3,32 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tideload.errors import SchemaMismatch, TargetMissing
 from tideload.operators import schema as layouts
 from tideload.operators.schema import LayoutPlan
-from tideload.operators.upsert import latest_by_key, merge
+from tideload.operators.upsert import latest_by_key
 from tideload.plans.job import Target
 
 
+@dataclass(frozen=True)
+class Commit:
+    """How a caller ties its own records to a write.
+
+    Attributes:
+        id: Recorded together with the rows, so that `has_commit` can tell later whether they arrived.
+        when_staged: Called once all rows have been read and staged, before any becomes visible.
+    """
+
+    id: str | None = None
+    when_staged: Callable[[], None] = lambda: None
+
+
 class TargetStore(ABC):
     """A folder or table that takes batches."""
 
@@ -34,20 +48,21 @@ class TargetStore(ABC):
         """The stored rows."""
 
     @abstractmethod
-    def write(self, batch: DataFrame, plan: LayoutPlan, commit_id: str | None = None) -> None:
+    def write(self, batch: DataFrame, plan: LayoutPlan, commit: Commit) -> None:
         """Apply an `accepted` batch, all or nothing. Unless `writes_in_one_pass`, it must read alike each time."""
 
     @abstractmethod
     def has_commit(self, commit_id: str) -> bool:
         """Whether a write with this id has been applied."""
 
+    @abstractmethod
     def repair(self) -> None:
         """Undo what a writer left half done when it died."""
 
     @property
     def writes_in_one_pass(self) -> bool:
         """Whether each row of a batch is read once, by the task that writes it."""
-        return self.target.mode != "upsert" and not (self.target.folder_columns or self.target.replace_where)
+        return self.target.mode != "upsert" and not self.target.folder_columns
 
     def plan(self, schema: StructType, policy: str | None = None) -> LayoutPlan:
         """Check a batch's columns against the target without changing it. `policy` wins over the target's."""
@@ -75,7 +90,7 @@ class TargetStore(ABC):
         self.repair()
         if commit_id is None or not self.has_commit(commit_id):
             plan = self.plan(batch.schema)
-            self.write(self.accepted(batch), plan, commit_id)
+            self.write(self.accepted(batch), plan, Commit(commit_id))
 
     def _require_usable_columns(self, schema: StructType) -> None:
         target = self.target
@@ -90,16 +105,9 @@ class TargetStore(ABC):
         if nested and not self.holds_nested_columns:
             raise SchemaMismatch(f"A {target.type} target cannot hold the nested columns {nested}")
 
-    def _combine(self, stored: DataFrame | None, rows: DataFrame, batch_keys: DataFrame | None = None) -> DataFrame:
-        """What takes the place of `stored` once `rows` are applied in the target's mode."""
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        """The rows of a batch that are meant for the target: all, or for an upsert the newest of each key."""
         target = self.target
-        if target.mode == "upsert":
-            if stored is None:
-                return latest_by_key(rows, target.keys, target.version_columns, target.null_keys)
-            rules = dict(keep_newest=target.keep_newest, null_keys=target.null_keys, batch_keys=batch_keys)
-            return merge(stored, rows, target.keys, target.version_columns, **rules)
-        if stored is None:
+        if target.mode != "upsert":
             return rows
-        if target.replace_where:
-            stored = stored.where(~F.expr(target.replace_where).eqNullSafe(True))
-        return stored.unionByName(rows)
+        return latest_by_key(rows, target.keys, target.version_columns, target.null_keys)

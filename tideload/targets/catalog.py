@@ -4,27 +4,33 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Mapping
 from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tideload.commits import FolderCommits
 from tideload.databases import CatalogDatabase
 from tideload.errors import InvalidJob
-from tideload.operators.schema import LayoutPlan, conform
+from tideload.operators.schema import LayoutPlan, conform, plain_layout
+from tideload.operators.upsert import merge
 from tideload.plans.job import Target
-from tideload.targets.base import TargetStore
+from tideload.storage import Location
+from tideload.targets.base import Commit, TargetStore
 from tideload.targets.parquet import ParquetFolder
 
 log = logging.getLogger(__name__)
 
+# What follows a table's name in that of its successor while it is built, and in that of its predecessor.
+_NEW, _REPLACED = "__new_", "__replaced_"
+
 
 class CatalogTable(TargetStore):
-    """Appends and upserts change the table's folder as they would a Parquet target.
+    """Writes change the table's folder as they would a Parquet target.
 
-    The catalog cannot retype a column, so an overwrite or a widening builds a new table and exchanges
-    the names. The old table is kept under a name that ends in `__replaced_ID`.
+    The catalog cannot retype or drop a column, so such a change builds a new table and exchanges the
+    names. The old table is kept under a name that ends in `__replaced_ID`.
     """
 
     is_table = True
@@ -41,26 +47,39 @@ class CatalogTable(TargetStore):
         return self._database.read(self.target.table)
 
     def has_commit(self, commit_id: str) -> bool:
-        return self._exists() and self._files().has_commit(commit_id)
+        if not self._exists():
+            return False
+        files = self._files(self._details())
+        return files.has_commit(commit_id) or _built_by(files.folder, commit_id).exists()
 
     def repair(self) -> None:
         if self._exists():
-            self._files().repair()
+            self._files(self._details()).repair()
+            return
+        table = self.target.table
+        for suffix in self._database.name_endings(table + _NEW):
+            if self._database.has_table(table + _REPLACED + suffix):
+                log.warning("An exchange of %s was interrupted; the former table is put back", table)
+                self._database.rename(table + _REPLACED + suffix, table)
 
     @property
     def writes_in_one_pass(self) -> bool:
-        return self.target.replaces_everything or self._files().writes_in_one_pass
+        return self.target.replaces_everything or self._files(self._details()).writes_in_one_pass
 
-    def write(self, batch: DataFrame, plan: LayoutPlan, commit_id: str | None = None) -> None:
-        if plan.stored is None or plan.widened:
-            self._rebuild(batch, plan)
-            if commit_id:
-                FolderCommits(self._files().folder).note(commit_id)
+    def write(self, batch: DataFrame, plan: LayoutPlan, commit: Commit) -> None:
+        files = self._files(self._details()) if self._exists() else None
+        if files is None or self._needs_new_table(files, plan):
+            self._rebuild(files, batch, plan, commit)
             return
-        if plan.added:
-            self.spark.sql(f"ALTER TABLE {self._name} ADD COLUMNS ({StructType(list(plan.added)).toDDL()})")
-        files = self._files()
-        files.write(batch, LayoutPlan(plan.layout, plan.layout), commit_id)
+
+        def add_columns() -> None:
+            if plan.added:
+                self.spark.sql(f"ALTER TABLE {self._name} ADD COLUMNS ({StructType(list(plan.added)).toDDL()})")
+            commit.when_staged()
+
+        # The catalog holds the layout, and a stored file reads as null in any column that it lacks.
+        files_plan = plan if plan.stored is None else LayoutPlan(plan.layout, plan.layout)
+        files.write(batch, files_plan, Commit(commit.id, add_columns))
         if files.target.folder_columns:
             self.spark.catalog.recoverPartitions(self._name)
         self.spark.catalog.refreshTable(self._name)
@@ -68,33 +87,51 @@ class CatalogTable(TargetStore):
     def _exists(self) -> bool:
         return self._database.has_table(self.target.table)
 
-    def _files(self) -> ParquetFolder:
-        details = self._database.details(self.target.table)
+    def _details(self) -> dict[str, Any]:
+        return self._database.details(self.target.table)
+
+    def _files(self, details: Mapping[str, Any]) -> ParquetFolder:
         if details.get("provider", "").lower() != "parquet" or "num_buckets" in details:
             raise InvalidJob(f"Table {self.target.table} must be a Parquet table without buckets")
-        settings = dict(path=details["location"], partition_by=details.get("partition_columns"), conn=None, table=None)
-        return ParquetFolder(self.spark, replace(self.target, type="parquet", **settings))
-
-    def _rebuild(self, batch: DataFrame, plan: LayoutPlan) -> None:
-        suffix = uuid.uuid4().hex[:12]
-        staged, kept = (self._database.qualified(f"{self.target.table}__{role}_{suffix}") for role in ("new", "replaced"))
-        stored = None if plan.stored is None else conform(self.read(), plan.layout)
-        writer = self._combine(stored, conform(batch, plan.layout)).write.format("parquet")
-        if stored is not None:
-            writer = writer.partitionBy(*self._files().target.folder_columns)
-        writer.option("compression", self.target.compression).saveAsTable(staged)
-
-        existed = self._exists()
-        if existed:
-            self._rename(self._name, kept)
+        place = {"path": details["location"], "partition_by": details.get("partition_columns")}
+        return ParquetFolder(self.spark, replace(self.target, type="parquet", conn=None, table=None, **place))
+
+    def _needs_new_table(self, files: ParquetFolder, plan: LayoutPlan) -> bool:
+        if plan.stored is not None:
+            return bool(plan.widened)
+        return bool(files.target.folder_columns) or plain_layout(self.layout()) != plan.layout
+
+    def _rebuild(self, old: ParquetFolder | None, batch: DataFrame, plan: LayoutPlan, commit: Commit) -> None:
+        table, database, suffix = self.target.table, self._database, uuid.uuid4().hex[:12]
+        successor, predecessor = table + _NEW + suffix, table + _REPLACED + suffix
+        writer = self._all_rows(conform(batch, plan.layout), plan).write.format("parquet")
+        if plan.stored is not None:
+            writer = writer.partitionBy(*old.target.folder_columns)
+        writer.option("compression", self.target.compression).saveAsTable(database.qualified(successor))
+        if commit.id:
+            _built_by(self._files(database.details(successor)).folder, commit.id).write_bytes(b"")
+        commit.when_staged()
+
+        if old is not None:
+            database.rename(table, predecessor)
+            log.info("The former %s is kept as %s", table, predecessor)
         try:
-            self._rename(staged, self._name)
+            database.rename(successor, table)
         except Exception:
-            if existed:
-                self._rename(kept, self._name)
+            self.repair()
             raise
-        if existed:
-            log.info("The former %s is kept as %s", self._name, kept)
 
-    def _rename(self, name: str, new_name: str) -> None:
-        self.spark.sql(f"ALTER TABLE {name} RENAME TO {new_name.partition('`.')[2]}")
+    def _all_rows(self, rows: DataFrame, plan: LayoutPlan) -> DataFrame:
+        """What the table holds after the write."""
+        if plan.stored is None:
+            return rows
+        target, stored = self.target, conform(self.read(), plan.layout)
+        if target.mode == "append":
+            return stored.unionByName(rows)
+        rules = {"keep_newest": target.keep_newest, "null_keys": target.null_keys}
+        return merge(stored, rows, target.keys, target.version_columns, **rules)
+
+
+def _built_by(folder: Location, commit_id: str) -> Location:
+    """The mark in a rebuilt table's folder, which becomes visible in the same step as its rows."""
+    return folder / f"_built_by_{commit_id}"

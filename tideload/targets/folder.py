@@ -5,29 +5,39 @@ from __future__ import annotations
 import json
 from abc import abstractmethod
 from collections.abc import Sequence
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tideload.commits import FolderCommits
 from tideload.errors import InvalidJob, TargetMissing
-from tideload.frames import materialize
 from tideload.functions.columns import column
 from tideload.operators.schema import LayoutPlan, conform, field_named
-from tideload.operators.upsert import distinct_keys, match_keys
+from tideload.operators.upsert import winning_rows
 from tideload.plans.job import CALENDAR_FOLDERS, Target
 from tideload.storage import Location, escape_glob
-from tideload.targets.base import TargetStore
+from tideload.targets.base import Commit, TargetStore
+from tideload.targets.displacement import ByCondition, ByKey, Displacement
 
 LAYOUT_FILE = "_layout.json"
 
 # Up to this size, rewriting a whole target costs less than finding the files that an upsert touches.
-SMALL_TARGET_BYTES = 32 << 20
+SMALL_TARGET_BYTES = 128 << 20
+
+
+class _Description(NamedTuple):
+    layout: StructType
+    folder_columns: list[str]
 
 
 class FolderTarget(TargetStore):
-    """An append adds files. An upsert or a partial overwrite rewrites only the files that lose a row."""
+    """An append adds files. An upsert or a partial overwrite also rewrites the files that lose a row.
+
+    The batch is written first. An upsert then takes the keys from those new files, so the source is
+    reduced only once, and the size of the keys is known before they are joined to the stored rows.
+    """
 
     def __init__(self, spark: SparkSession, target: Target):
         super().__init__(spark, target)
@@ -39,7 +49,8 @@ class FolderTarget(TargetStore):
         """Reads the files that `_writer` writes."""
 
     @abstractmethod
-    def _writer(self, rows: DataFrame) -> DataFrameWriter: ...
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Writes `rows` in the target's format."""
 
     @abstractmethod
     def _read_foreign(self) -> DataFrame:
@@ -51,7 +62,7 @@ class FolderTarget(TargetStore):
 
     def layout(self) -> StructType | None:
         stored = self._stored_description()
-        return None if stored is None else stored[0]
+        return None if stored is None else stored.layout
 
     def read(self) -> DataFrame:
         self._commits.require_settled()
@@ -60,9 +71,9 @@ class FolderTarget(TargetStore):
             raise TargetMissing(f"Target {self.target.label} does not exist")
         return conform(self._scan(layout), layout)
 
-    def data_bytes(self) -> int:
-        files = self.spark.read.format("binaryFile").load(escape_glob(self.folder.uri))
-        return files.agg(F.sum("length")).first()[0] or 0
+    def data_files(self) -> DataFrame:
+        """The `path` and `length` of each data file. None is opened."""
+        return self.spark.read.format("binaryFile").load(escape_glob(self.folder.uri)).select("path", "length")
 
     def has_commit(self, commit_id: str) -> bool:
         return self._commits.has(commit_id)
@@ -76,9 +87,9 @@ class FolderTarget(TargetStore):
             schema = StructType([*schema, *(StructField(name, IntegerType()) for name in CALENDAR_FOLDERS)])
         plan = super().plan(schema, policy)
         if plan.stored is not None:
-            stored, wanted = self._stored_description()[1], self.target.folder_columns
+            stored, wanted = self._stored_description().folder_columns, list(self.target.folder_columns)
             if [name.lower() for name in stored] != [name.lower() for name in wanted]:
-                raise InvalidJob(f"Target {self.target.label} has folders by {list(stored)}, not by {list(wanted)}")
+                raise InvalidJob(f"Target {self.target.label} has folders by {stored}, not by {wanted}")
         return plan
 
     def accepted(self, batch: DataFrame) -> DataFrame:
@@ -86,58 +97,81 @@ class FolderTarget(TargetStore):
             return batch
         return self._with_calendar(batch).where(self.target.replace_where).select(*map(column, batch.columns))
 
-    def write(self, batch: DataFrame, plan: LayoutPlan, commit_id: str | None = None) -> None:
+    def write(self, batch: DataFrame, plan: LayoutPlan, commit: Commit) -> None:
         rows = conform(self._with_calendar(batch), plan.layout)
         with self._commits.staging() as work:
-            if plan.stored is None or self._is_rewritten_whole(rows, plan):
-                self._write_whole(rows, plan, work, commit_id)
+            staged = work / "rows"
+            written, displacement = self._stage_batch(rows, plan, staged)
+            if self._is_replaced_whole(plan, displacement):
+                self._replace_folder(plan, staged, written, displacement, commit)
             else:
-                self._write_changes(rows, plan, work, commit_id)
-
-    def _is_rewritten_whole(self, rows: DataFrame, plan: LayoutPlan) -> bool:
-        if not self._files_stay_valid(plan) or self.folder.is_file():
+                self._exchange_files(plan, staged, written, displacement, commit)
+
+    def _stage_batch(self, rows: DataFrame, plan: LayoutPlan, staged: Location) -> tuple[int, Displacement | None]:
+        """Stage the rows that the target gains. Returns their number, and what they displace, if anything."""
+        target = self.target
+        if plan.stored is None or target.mode != "upsert":
+            written = self._stage(self._reduced(rows), staged)["rows"]
+            return written, ByCondition(target.replace_where) if target.replace_where else None
+
+        if target.keep_newest:
+            rows = winning_rows(self._stored_rows(plan), rows, target.keys, target.version_columns, target.null_keys)
+        else:
+            rows = self._reduced(rows)
+        measured = self._stage(rows, staged, ByKey.figures([field_named(plan.layout, key) for key in target.keys]))
+        if not measured["rows"]:
+            return 0, None
+        keys = self._reader().schema(plan.layout).load(escape_glob(staged.uri)).select(*map(column, target.keys))
+        return measured["rows"], ByKey(keys, measured, target.null_keys)
+
+    def _is_replaced_whole(self, plan: LayoutPlan, displacement: Displacement | None) -> bool:
+        if plan.stored is None or not self._files_stay_valid(plan) or self.folder.is_file():
             return True
-        is_flat_upsert = self.target.mode == "upsert" and not self.target.folder_columns
-        return is_flat_upsert and self.folder.size() <= SMALL_TARGET_BYTES and not rows.isEmpty()
+        is_flat_upsert = isinstance(displacement, ByKey) and not self.target.folder_columns
+        return is_flat_upsert and self.folder.size() <= SMALL_TARGET_BYTES
 
-    def _write_whole(self, rows: DataFrame, plan: LayoutPlan, work: Location, commit_id: str | None) -> None:
-        stored = None if plan.stored is None else conform(self._scan(plan.stored), plan.layout)
-        staged = work / "rows"
-        written = self._stage(self._combine(stored, rows), staged)
+    def _replace_folder(
+        self, plan: LayoutPlan, staged: Location, written: int, displacement: Displacement | None, commit: Commit
+    ) -> None:
+        if plan.stored is not None:
+            stored = self._stored_rows(plan)
+            written += self._stage(displacement.staying(stored) if displacement else stored, staged)["rows"]
         self._describe(staged, plan.layout, files_tell=written > 0)
-        self._commits.replace_folder(staged, commit_id)
-
-    def _write_changes(self, rows: DataFrame, plan: LayoutPlan, work: Location, commit_id: str | None) -> None:
-        target, keys, touched = self.target, None, []
-        if target.mode == "upsert":
-            keys = materialize(distinct_keys(rows, target.keys, target.null_keys), (work / "keys").uri)
-            touched = self._files_of(match_keys(self._located(plan.layout), keys, "semi", target.null_keys))
-        elif target.replace_where:
-            touched = self._files_of(self._located(plan.layout).where(target.replace_where))
-        stored = conform(self._scan(plan.layout, touched), plan.layout) if touched else None
-
-        staged = work / "rows"
-        written = self._stage(self._combine(stored, rows, keys), staged)
-        added = list(staged.data_files()) if written else []
-        if plan.added or (touched and not written):
+        commit.when_staged()
+        self._commits.replace_folder(staged, commit.id)
+
+    def _exchange_files(
+        self, plan: LayoutPlan, staged: Location, written: int, displacement: Displacement | None, commit: Commit
+    ) -> None:
+        outgoing = self._files_that_lose_rows(plan.layout, displacement) if displacement else []
+        if outgoing:
+            stored = conform(self._scan(plan.layout, outgoing), plan.layout)
+            written += self._stage(displacement.staying(stored), staged)["rows"]
+        incoming = list(staged.data_files()) if written else []
+        if plan.added or (outgoing and not written):
             descriptions = self._describe(staged, plan.layout, files_tell=False)
-            added += descriptions
-            touched += [name for name in descriptions if (self.folder / name).exists()]
-        if added or touched or commit_id:
-            self._commits.exchange_files(staged, added, touched, commit_id)
-
-    def _stage(self, rows: DataFrame, staged: Location) -> int:
-        """Write the rows where no reader looks, and return their number."""
+            incoming += descriptions
+            outgoing += [name for name in descriptions if (self.folder / name).exists()]
+        commit.when_staged()
+        if incoming or outgoing:
+            self._commits.exchange_files(staged, incoming, outgoing, commit.id)
+
+    def _stage(self, rows: DataFrame, staged: Location, figures: Sequence[Column] = ()) -> dict[str, Any]:
+        """Write the rows where no reader looks. Returns their number as `rows`, and the other `figures`."""
         folders = [field_named(rows.schema, name).name for name in self.target.folder_columns]
-        if self.target.calendar_column:
-            widths = zip(CALENDAR_FOLDERS, (4, 2, 2))
-            rows = rows.withColumns({name: F.lpad(F.col(name).cast("string"), width, "0") for name, width in widths})
         if folders:
             # Unlike a repartition, a rebalance splits a huge folder over tasks and packs small ones together.
             rows = rows.hint("rebalance", *map(column, folders))
-        written = Observation()
-        self._writer(rows.observe(written, F.count("*").alias("rows"))).partitionBy(*folders).save(staged.uri)
-        return written.get["rows"]
+        measured = Observation()
+        rows = rows.observe(measured, F.count("*").alias("rows"), *figures)
+        if self.target.calendar_column:
+            widths = zip(CALENDAR_FOLDERS, (4, 2, 2))
+            rows = rows.withColumns({name: F.lpad(F.col(name).cast("string"), width, "0") for name, width in widths})
+        self._writer(rows).mode("append").partitionBy(*folders).save(staged.uri)
+        return measured.get
+
+    def _stored_rows(self, plan: LayoutPlan) -> DataFrame:
+        return conform(self._scan(plan.stored), plan.layout)
 
     def _scan(self, layout: StructType, files: Sequence[str] = ()) -> DataFrame:
         reader = self._reader().schema(layout)
@@ -146,13 +180,11 @@ class FolderTarget(TargetStore):
         paths = [escape_glob((self.folder / name).uri) for name in files]
         return reader.option("basePath", self.folder.uri).load(paths)
 
-    def _located(self, layout: StructType) -> DataFrame:
-        return self._scan(layout).select("*", F.col("_metadata.file_path").alias("_file"))
-
-    def _files_of(self, located: DataFrame) -> list[str]:
-        """The files that hold these rows; no more names than the scan has listed already."""
+    def _files_that_lose_rows(self, layout: StructType, displacement: Displacement) -> list[str]:
+        """Their paths within the folder; no more names than the scan has had to list anyway."""
+        located = self._scan(layout).select("*", F.col("_metadata.file_path").alias("_file"))
+        found = displacement.leaving(located).select("_file").distinct().collect()
         depth = len(self.target.folder_columns) + 1
-        found = located.select("_file").distinct().collect()
         return ["/".join(Location.decoded(path).split("/")[-depth:]) for (path,) in found]
 
     def _with_calendar(self, batch: DataFrame) -> DataFrame:
@@ -170,12 +202,12 @@ class FolderTarget(TargetStore):
     def _is_described(self) -> bool:
         return (self.folder / LAYOUT_FILE).exists()
 
-    def _stored_description(self) -> tuple[StructType, list[str]] | None:
-        """The stored layout and folder columns."""
+    def _stored_description(self) -> _Description | None:
         if self._is_described():
             description = json.loads((self.folder / LAYOUT_FILE).read_bytes())
-            return StructType.fromJson(description["layout"]), description["folders"]
+            return _Description(StructType.fromJson(description["layout"]), description["folders"])
         example = next(self.folder.data_files(), None) if self.folder.exists() else None
         if example is None:
             return None
-        return self._read_foreign().schema, [folder.partition("=")[0] for folder in example.split("/")[:-1]]
+        folder_columns = [folder.partition("=")[0] for folder in example.split("/")[:-1]]
+        return _Description(self._read_foreign().schema, folder_columns)

@@ -13,7 +13,7 @@ from tideload.databases import JdbcDatabase
 from tideload.errors import RunFailed
 from tideload.operators.schema import LayoutPlan, conform, field_named, fields_by_name
 from tideload.plans.job import Target
-from tideload.targets.base import TargetStore
+from tideload.targets.base import Commit, TargetStore
 
 log = logging.getLogger(__name__)
 
@@ -41,23 +41,27 @@ class JdbcTable(TargetStore):
         query = f"SELECT 1 FROM {self._commits} WHERE commit_id = {self._commit_literal(commit_id)}"
         return self._database.has_table(self._commits) and bool(self._database.fetch(query))
 
+    def repair(self) -> None:
+        """The database itself rolls back the transaction of a writer that died."""
+
     @property
     def writes_in_one_pass(self) -> bool:
         # The staged rows are counted beforehand, and Spark's connector reports no observed metrics.
         return False
 
-    def write(self, batch: DataFrame, plan: LayoutPlan, commit_id: str | None = None) -> None:
+    def write(self, batch: DataFrame, plan: LayoutPlan, commit: Commit) -> None:
         # Columns that the batch lacks are left to the table's defaults.
         present = fields_by_name(batch.schema)
         rows = conform(batch, StructType([field for field in plan.layout if field.name.lower() in present]))
         stage = self._beside(f"tideload_stage_{uuid.uuid4().hex[:12]}")
         statements = self.statements(stage, rows.schema, plan)
-        if commit_id:
+        if commit.id:
             if not self._database.has_table(self._commits):
                 self._database.execute([f"CREATE TABLE {self._commits} (commit_id VARCHAR(500) NOT NULL PRIMARY KEY)"])
-            statements.append(f"INSERT INTO {self._commits} VALUES ({self._commit_literal(commit_id)})")
+            statements.append(f"INSERT INTO {self._commits} VALUES ({self._commit_literal(commit.id)})")
         try:
-            self._fill(stage, self._combine(None, rows))
+            self._fill(stage, self._reduced(rows))
+            commit.when_staged()
             self._database.execute(statements)
         finally:
             self._drop(stage)
@@ -69,7 +73,7 @@ class JdbcTable(TargetStore):
             return dialect.replace(table, stage) if self._database.has_table(table) else [dialect.rename(stage, table)]
         names = ", ".join(map(dialect.quote, staged.names))
         return [
-            *(f"ALTER TABLE {table} ADD COLUMN {dialect.quote(new.name)} {sql_type(new.dataType)}" for new in plan.added),
+            *(dialect.add_column(table, field.name, sql_type(field.dataType)) for field in plan.added),
             *(dialect.widen(table, field.name, sql_type(field.dataType)) for field in plan.widened),
             *(self._deletes(stage, staged) if self.target.mode == "upsert" else ()),
             f"INSERT INTO {table} ({names}) SELECT {names} FROM {stage}",
@@ -115,7 +119,9 @@ class JdbcTable(TargetStore):
     def _stored_is_newer(self, order: list[StructField]) -> str:
         stored, staged = self._both(order[0])
         greater = f"{stored} > {staged} OR {stored} IS NOT NULL AND {staged} IS NULL"
-        return f"{greater} OR {self._alike(order[0])} AND ({self._stored_is_newer(order[1:])})" if order[1:] else greater
+        if len(order) == 1:
+            return greater
+        return f"{greater} OR {self._alike(order[0])} AND ({self._stored_is_newer(order[1:])})"
 
     def _beside(self, name: str) -> str:
         """A table name in the target's schema."""
