@@ -42,6 +42,16 @@ def test_connections_share_the_rows_evenly_however_the_ids_are_spread(spark, der
     assert max(sizes) <= 1.25 * len(ids) / 4
 
 
+@pytest.mark.usefixtures("split_small_tables")
+def test_columns_with_one_dominant_value_or_many_nulls_are_not_used_for_the_split(spark, derby, database):
+    columns = "if(id % 2 = 0, 7, id) AS dominated", "if(id > 300, id, NULL) AS sparse", "id"
+    table = spark.range(400).selectExpr(*columns)
+    database.create_table("t", table, 1)
+    rows = read_source(spark, Source("database", conn=derby, object="t", connections=4))
+    assert rows_of(rows) == rows_of(table)
+    assert [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()] == [100] * 4
+
+
 @pytest.mark.usefixtures("split_small_tables")
 def test_changes_during_a_split_read_are_left_whole_to_the_next_run(spark, derby, database, tmp_path, state):
     database.create_table("t", spark.range(40).selectExpr("id", "id AS version"), 1)

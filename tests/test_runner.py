@@ -218,6 +218,10 @@ class Killed(BaseException):
     pass
 
 
+def die(*arguments):
+    raise Killed
+
+
 def die_before_state(stage):
     if stage == "state":
         raise Killed
@@ -241,9 +245,6 @@ def test_append_that_dies_after_its_commit_is_not_repeated(spark, job, arrive, s
 
 
 def test_append_that_dies_just_before_its_commit_is_repeated(spark, job, arrive, state, monkeypatch):
-    def die(*arguments):
-        raise Killed
-
     arrive((1, 1))
     with monkeypatch.context() as patch, pytest.raises(Killed):
         patch.setattr(FolderCommits, "replace_folder", die)
@@ -273,3 +274,12 @@ def test_catch_up_stops_at_its_upper_bound(spark, job, arrive, state):
     arrive(*[(number, number) for number in range(1, 10)])
     runs = catch_up(spark, job, state, rows_per_run=2, up_to="5")
     assert [run.watermark_after for run in runs] == ["2", "4", "5"]
+
+
+def test_owners_are_not_loaded_twice_after_a_run_that_died_after_its_commit(spark, job, arrive, state, monkeypatch):
+    arrive(("a", 1), ("b", 2), layout="owner string, at int")
+    with monkeypatch.context() as patch, pytest.raises(Killed):
+        patch.setattr(WatermarkStore, "confirm", die)
+        run_per_owner(spark, job, state, "owner")
+    assert rows_of(run_per_owner(spark, job, state, "owner")) == [("a", 1, 0, 1), ("b", 2, 0, 2)]
+    assert stored(spark, job) == [("a", 1), ("b", 2)]

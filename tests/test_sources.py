@@ -5,10 +5,13 @@ from datetime import date, datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from tests.odd_tables import AWKWARD_TEXTS
 from tests.support import rows_of
-from tideload import Source, SourceMissing, read_source
-from tideload.sources import parquet
+from tideload import SchemaMismatch, Source, SourceMissing, Target, open_target, read_source
+from tideload.frames import local_frame
+from tideload.sources import csv, parquet
 
 
 @pytest.mark.parametrize("kind", ["parquet", "csv"])
@@ -121,3 +124,28 @@ def test_csv_types_lose_nothing_and_dates_may_come_in_any_order(spark, tmp_path)
         ("007", 12.0, date(2024, 2, 1), date(2024, 2, 1), datetime(2024, 3, 31, 2, 30)),
         ("120", 3.0, date(2024, 1, 31), date(2024, 1, 31), datetime(2024, 4, 1, 0, 0, 0, 500_000)),
     ]
+
+
+@pytest.fixture
+def every_file_is_large(settings, monkeypatch):
+    monkeypatch.setattr(csv, "MAX_UNSPLIT_BYTES", 0)
+    settings("spark.sql.files.maxPartitionBytes", "4000")
+
+
+@pytest.mark.usefixtures("every_file_is_large")
+@pytest.mark.parametrize("has_line_breaks", [False, True])
+def test_large_csv_file_is_read_by_many_tasks_without_loss(spark, tmp_path, has_line_breaks):
+    texts = [text for text in AWKWARD_TEXTS[:-1] if has_line_breaks or not {"\r", "\n"} & set(text or "")]
+    written = list(enumerate(texts * 60))
+    target = Target("csv", str(tmp_path / "inbound"))
+    open_target(spark, target).load(local_frame(spark, written, "id int, note string").coalesce(1))
+    rows = read_source(spark, Source("csv", target.path))
+    assert rows_of(rows) == written
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
+
+
+@pytest.mark.usefixtures("every_file_is_large")
+def test_large_csv_file_with_another_header_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('note,id\n"two\nlines",1\n')
+    with pytest.raises(SchemaMismatch, match="a.csv"):
+        read_source(spark, Source("csv", str(tmp_path), schema="id int, note string"))

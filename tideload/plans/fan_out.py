@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from tideload.errors import InvalidJob
 from tideload.frames import materialize
@@ -22,38 +24,47 @@ from tideload.targets import open_target
 def run_per_owner(spark: SparkSession, job: Job, state_dir: str, owner_column: str) -> DataFrame:
     """Treat each non-null value of `owner_column` as a job of that name, with a watermark of its own.
 
-    The watermarks are joined to the rows, so ten thousand tenants cost one scan and one commit rather
-    than ten thousand. Returns per `job_name` its `watermark_before`, `rows_loaded` and `watermark_after`.
+    The watermarks are joined to the rows, so ten thousand tenants cost one write and one commit rather
+    than ten thousand. They are saved after the commit, or by the next run if this one dies in between.
+    Returns per `job_name` its `watermark_before`, `rows_loaded` and `watermark_after`.
     """
-    key_name = job.source.incremental_key
-    if not key_name:
+    if not job.source.incremental_key:
         raise InvalidJob("Running per owner needs an incremental_key")
-    rows, key = read_source(spark, job.source), column(key_name)
-    data_type = field_named(rows.schema, key_name, "incremental key").dataType
-    if isinstance(data_type, (FloatType, DoubleType)):
+    rows = read_source(spark, job.source)
+    key = field_named(rows.schema, job.source.incremental_key, "incremental key")
+    if isinstance(key.dataType, (FloatType, DoubleType)):
         raise InvalidJob("Running per owner needs an exact key type, not a float")
-    key_type, state = key_type_of(data_type), WatermarkStore(spark, state_dir)
     owner = column(field_named(rows.schema, owner_column, "owner column").name).cast("string")
 
+    store, state = open_target(spark, job.ordered_target), WatermarkStore(spark, state_dir)
+    store.repair()
+    state.recover(job.name, store.has_commit)
+
     owned = rows.withColumn("_job", owner).where(F.col("_job").isNotNull())
-    if job.source.type != "parquet":
-        owned = materialize(owned)
+    marked = _with_saved_watermarks(owned if job.source.type == "parquet" else materialize(owned), state, key)
+    before = F.col("_saved")
+    is_new = before.isNull() | (column(key.name) > minus_lookback(before, key.dataType, job.source.lookback_window))
+    ledger = materialize(
+        marked.groupBy(F.col("_job").alias("job_name"), before.alias("watermark_before")).agg(
+            F.count_if(is_new).alias("rows_loaded"), F.max(F.when(is_new, column(key.name))).alias("greatest")
+        )
+    )
+
+    greatest, commit_id = F.col("greatest"), uuid.uuid4().hex
+    as_saves = {"key_type": F.lit(key_type_of(key.dataType)), "watermark": as_text(greatest, key.dataType)}
+    pending = state.prepare_many(job.name, ledger.where(greatest.isNotNull()).withColumns(as_saves), commit_id)
+    store.load(marked.where(is_new).select(*map(column, rows.columns)), commit_id)
+    state.confirm(pending)
+    return ledger.withColumn("watermark_after", F.coalesce(greatest, "watermark_before")).drop("greatest")
+
+
+def _with_saved_watermarks(owned: DataFrame, state: WatermarkStore, key: StructField) -> DataFrame:
+    """Add `_saved`, the watermark of each row's `_job` in the type of the key."""
     # The store may hold far more jobs than there are owners; without those the watermarks can be broadcast.
     saved = (
         state.current()
-        .where(F.col("key_type") == key_type)
-        .select(F.col("job_name").alias("_job"), from_text(F.col("watermark"), data_type).alias("_saved"))
+        .where(F.col("key_type") == key_type_of(key.dataType))
+        .select(F.col("job_name").alias("_job"), from_text(F.col("watermark"), key.dataType).alias("_saved"))
         .join(owned.select("_job").distinct(), "_job", "semi")
     )
-    marked, before = join_lookup(owned, saved, ["_job"], [key_name]), F.col("_saved")
-    is_new = before.isNull() | (key > minus_lookback(before, data_type, job.source.lookback_window))
-
-    ledger = materialize(
-        marked.groupBy(F.col("_job").alias("job_name"), before.alias("watermark_before")).agg(
-            F.count_if(is_new).alias("rows_loaded"), F.max(F.when(is_new, key)).alias("greatest")
-        )
-    )
-    open_target(spark, job.ordered_target).load(marked.where(is_new).select(*map(column, rows.columns)))
-    saves = {"key_type": F.lit(key_type), "watermark": as_text(F.col("greatest"), data_type)}
-    state.save_many(ledger.where(F.col("greatest").isNotNull()).withColumns(saves))
-    return ledger.withColumn("watermark_after", F.coalesce("greatest", "watermark_before")).drop("greatest")
+    return join_lookup(owned, saved, ["_job"], [key.name])

@@ -94,8 +94,8 @@ class Source:
         mixed_layouts: The Parquet files are known to disagree on a column's type, which spares finding that out.
         days: The first and last day to read from `year=/month=/day=` folders.
         delimiter, header: The CSV dialect, where it should not be guessed.
-        multiline: Whether CSV fields may hold line breaks. Without them, large files are split over tasks.
-        split_by: The integer column by which a database read is divided; by default a table's first.
+        multiline: Whether CSV fields hold line breaks, where that should not be found out from large files.
+        split_by: The integer column by which a database read is divided; for a table it is found.
         connections: The most connections that the read opens at a time.
     """
 
@@ -114,7 +114,7 @@ class Source:
     days: Sequence[date | str] = ()
     delimiter: str | None = None
     header: bool | None = None
-    multiline: bool = True
+    multiline: bool | None = None
     split_by: str | None = None
     connections: int = 16
 

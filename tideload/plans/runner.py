@@ -172,7 +172,7 @@ class _Run:
             self._write(batch, plan, one_pass)
         if self._next_save:
             with self._stage("state"):
-                self._next_save.confirm()
+                self._state.confirm(self._next_save)
 
     def _check(self) -> tuple[DataFrame, LayoutPlan]:
         """Settle what the last run left open, choose the batch, and see that the target can take it."""

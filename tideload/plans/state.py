@@ -61,6 +61,10 @@ def _read(spark: SparkSession, schema: T.StructType, folder: Location) -> DataFr
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(escape_glob(folder.uri))
 
 
+def _write_saves(saves: DataFrame, folder: Location) -> None:
+    saves.select(*SAVES.names).sortWithinPartitions("job_name").write.parquet(folder.uri)
+
+
 @dataclass(frozen=True)
 class LastSave:
     """A job's newest save. `watermark` is None if there is none or if it is unreadable."""
@@ -72,19 +76,18 @@ class LastSave:
 
 @dataclass(frozen=True)
 class PendingSave:
-    """A save that is written but does not count yet. Its file, `_SAVE_NO.COMMIT_ID.pending`, is hidden from readers."""
+    """Watermarks that are written but do not count yet; readers skip the name `_SAVE_NO.COMMIT_ID.pending`."""
 
-    file: Location
+    place: Location
+
+    @property
+    def save_no(self) -> str:
+        return self.place.name.split(".")[0].removeprefix("_")
 
     @property
     def commit_id(self) -> str | None:
         """The target's commit with which the save stands or falls, if any."""
-        return self.file.name.split(".")[1] or None
-
-    def confirm(self) -> None:
-        """Make it count."""
-        save_no = self.file.name[1:].partition(".")[0]
-        self.file.move_to(self.file.sibling(f"{save_no}.parquet"))
+        return self.place.name.split(".")[1] or None
 
 
 class WatermarkStore:
@@ -121,31 +124,41 @@ class WatermarkStore:
         """Write the save that follows `last`, to be confirmed once the batch has been committed."""
         save_no = _next_save_no(last.save_no)
         row = (save_no, last.job_name, watermark.key_type, watermark.value, _utc_now())
-        file = self._folder_of(last.job_name) / f"_{save_no:019d}.{commit_id or ''}.pending"
-        file.write_bytes(parquet_bytes(arrow_table([row], SAVES)))
-        return PendingSave(file)
+        pending = self._pending(last.job_name, save_no, commit_id)
+        pending.place.write_bytes(parquet_bytes(arrow_table([row], SAVES)))
+        return pending
+
+    def prepare_many(self, job_name: str, watermarks: DataFrame, commit_id: str | None = None) -> PendingSave:
+        """`prepare` for a job that runs on behalf of many, each with a `job_name`, `key_type` and `watermark`."""
+        first_save_no = _next_save_no(self.saves().agg(F.max("save_no")).first()[0])
+        save_no = F.lit(first_save_no) + F.monotonically_increasing_id()
+        saved_at = F.lit(_utc_now().isoformat()).cast("timestamp_ntz")
+        pending = self._pending(job_name, first_save_no, commit_id)
+        _write_saves(watermarks.withColumns({"save_no": save_no, "saved_at": saved_at}), pending.place)
+        return pending
+
+    def confirm(self, pending: PendingSave) -> None:
+        """Make a prepared save count, all or nothing."""
+        place = pending.place
+        place.move_to(place.sibling(f"{pending.save_no}.parquet") if place.is_file() else self._bulk / uuid.uuid4().hex)
 
     def recover(self, job_name: str, is_committed: Callable[[str], bool]) -> None:
         """Confirm the save of a run that died after its commit."""
-        file = self._folder_of(job_name).last("_*.pending")
-        pending = PendingSave(file) if file else None
+        place = self._folder_of(job_name).last("_*.pending")
+        pending = PendingSave(place) if place else None
         if pending and pending.commit_id and is_committed(pending.commit_id):
             log.warning("The last run of %s stopped after its commit; its watermark is saved now", job_name)
-            pending.confirm()
-
-    def save_many(self, watermarks: DataFrame) -> None:
-        """Save one `job_name`, `key_type` and `watermark` for each of many jobs, all or nothing."""
-        first_save_no = _next_save_no(self.saves().agg(F.max("save_no")).first()[0])
-        save_no = F.lit(first_save_no) + F.monotonically_increasing_id()
-        saved_at = F.lit(_utc_now().isoformat()).cast("timestamp_ntz")
-        self.add_saves(watermarks.withColumns({"save_no": save_no, "saved_at": saved_at}))
+            self.confirm(pending)
 
     def add_saves(self, saves: DataFrame) -> None:
-        """Take over complete saves, such as those of another store."""
+        """Take over complete saves, such as those of another store, all or nothing."""
         with self._root.sibling("_staging").temporary_folder() as staged:
-            saves.select(*SAVES.names).sortWithinPartitions("job_name").write.parquet(staged.uri)
+            _write_saves(saves, staged)
             staged.move_to(self._bulk / staged.name)
 
+    def _pending(self, job_name: str, save_no: int, commit_id: str | None) -> PendingSave:
+        return PendingSave(self._folder_of(job_name) / f"_{save_no:019d}.{commit_id or ''}.pending")
+
     def _last_own_save(self, job_name: str) -> dict[str, Any] | None:
         file = self._folder_of(job_name).last("*.parquet")
         if file is None:

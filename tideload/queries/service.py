@@ -18,14 +18,17 @@ WITH_UPDATE_DAY = ("*", "CAST(updated_at AS DATE) AS update_day")
 # A run sees the rows that have been delivered by then; None stands for all of them.
 THREE_RUNS = (4, 8, None)
 
+# Nobody looks at a preview of these runs.
 UNATTENDED = RunOptions(sample_data=False)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the service's tables."""
     return spark.read.parquet(spark_uri(f"{data_dir}/{name}.parquet"))
 
 
 def table_source(data_dir: str, name: str, **settings: Any) -> Source:
+    """One of the service's tables as the source of a job."""
     return Source("parquet", f"{data_dir}/{name}.parquet", **settings)
 
 
@@ -57,12 +60,15 @@ class Workspace:
         return f"{self.root}/{name}"
 
     def parquet(self, name: str = "target", **settings: Any) -> Target:
+        """A Parquet target in the workspace."""
         return Target("parquet", self.path(name), **settings)
 
     def run(self, job: Job, delivery: int | None = None, **overrides: Any) -> RunResult:
+        """Run the job once, on the rows up to `delivery` or on all."""
         return run_job(self.spark, as_of(job, delivery), self.state, **overrides)
 
     def read(self, target: Target) -> DataFrame:
+        """The rows that a target holds now."""
         return open_target(self.spark, target).read()
 
     def load(self, job: Job, deliveries: Sequence[int | None] = (None,)) -> DataFrame:

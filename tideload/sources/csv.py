@@ -2,34 +2,31 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tideload.commits import FolderCommits
-from tideload.errors import SourceMissing
+from tideload.errors import SchemaMismatch, SourceMissing
 from tideload.functions import csv
 from tideload.functions.columns import column
 from tideload.functions.readings import READING_BITS, fitting_readings, read_as
 from tideload.plans.job import Source
+from tideload.sources.lines import read_csv_records
 from tideload.storage import Location, spark_uri
 
+log = logging.getLogger(__name__)
 
-def rfc_reader(
-    spark: SparkSession, delimiter: str = ",", header: bool = True, multiline: bool = True
-) -> DataFrameReader:
+# A larger file is not left to one task, as Spark would leave it if its fields may hold line breaks.
+MAX_UNSPLIT_BYTES = 256 << 20
+
+
+def rfc_reader(spark: SparkSession, delimiter: str = ",", header: bool = True) -> DataFrameReader:
     """A reader for RFC 4180 that fails on a bad record or on a header that differs from the layout."""
-    return spark.read.format("csv").options(
-        sep=delimiter,
-        header=header,
-        escape='"',
-        multiLine=multiline,
-        mode="FAILFAST",
-        enforceSchema=False,
-        # Unquoted empty fields are null whatever this is; left empty, it would turn "" into null as well.
-        nullValue=uuid.uuid4().hex,
-    )
+    return spark.read.format("csv").options(multiLine=True, **_rfc_options(delimiter, header))
 
 
 def read_csv(spark: SparkSession, source: Source) -> DataFrame:
@@ -39,10 +36,10 @@ def read_csv(spark: SparkSession, source: Source) -> DataFrame:
     delimiter, header = source.delimiter, source.header
     if delimiter is None or header is None:
         delimiter, header = _guess_dialect(spark, path, delimiter, header)
-    reader = rfc_reader(spark, delimiter, header, source.multiline)
+    layout = source.schema or rfc_reader(spark, delimiter, header).load(path).schema
+    rows = _read_rows(spark, path, layout, _rfc_options(delimiter, header), source.multiline)
     if source.schema:
-        return reader.schema(source.schema).load(path)
-    rows = reader.load(path)
+        return rows
     return infer_types(rows if header else rows.toDF(*[name.replace("_c", "column", 1) for name in rows.columns]))
 
 
@@ -58,6 +55,48 @@ def infer_types(rows: DataFrame) -> DataFrame:
     return rows.withColumns(typed)
 
 
+def _rfc_options(delimiter: str, header: bool) -> dict[str, str]:
+    return {
+        "sep": delimiter,
+        "header": str(header).lower(),
+        "escape": '"',
+        "mode": "FAILFAST",
+        "enforceSchema": "false",
+        # Unquoted empty fields are null whatever this is; left empty, it would turn "" into null as well.
+        "nullValue": uuid.uuid4().hex,
+    }
+
+
+def _read_rows(
+    spark: SparkSession, path: str, layout: StructType | str, options: dict[str, str], multiline: bool | None
+) -> DataFrame:
+    """With `multiline` left open, large files are split: by Spark if no field holds a line break, else by records."""
+    reader = spark.read.format("csv").options(**options).schema(layout)
+    if multiline is not None:
+        return reader.load(path, multiLine=multiline)
+    if spark.read.format("binaryFile").load(path).where(F.col("length") > MAX_UNSPLIT_BYTES).isEmpty():
+        return reader.load(path, multiLine=True)
+    lines = spark.read.text(path)
+    if lines.where(csv.occurrences(F.col("value"), '"') % 2 == 1).isEmpty():
+        return reader.load(path, multiLine=False)
+    if lines.columns == ["value"] and options["sep"] in csv.DELIMITERS.values():
+        return _read_by_records(spark, path, reader.load(path).schema, options)
+    log.warning("Each file at %s is read by one task, as it has folder columns or an unusual delimiter", path)
+    return reader.load(path, multiLine=True)
+
+
+def _read_by_records(spark: SparkSession, path: str, layout: StructType, options: dict[str, str]) -> DataFrame:
+    records = read_csv_records(spark, path).where(F.col("raw_text") != "")
+    if options["header"] == "true":
+        is_header = F.col("record_no") == 1
+        names = F.transform(csv.split_fields(F.lower("raw_text"), options["sep"]), lambda name: csv.field_value(name))
+        differing = records.where(is_header & ~names.eqNullSafe(F.lit([name.lower() for name in layout.names]))).first()
+        if differing:
+            raise SchemaMismatch(f"The header of {differing.file_name} differs from {layout.names}")
+        records = records.where(~is_header)
+    return records.select(F.inline(F.array(F.from_csv("raw_text", layout.toDDL(), options))))
+
+
 def _lossless_readings(value: Column) -> Column:
     """A code with leading zeros stays text, and `12.0` a float."""
     bigint, double = READING_BITS["bigint"], READING_BITS["double"]

@@ -46,13 +46,10 @@ def _read_over_jdbc(database: JdbcDatabase, source: Source, since: Watermark | N
         # Watermarks order text by code point, which the database's collation need not do.
         key, options = None, {"pushDownPredicate": "false"}
 
-    split_by = _split_column(source, schema)
-    if split_by is None:
-        return database.read(relation, **options)
-    name = database.dialect.quote(split_by.name)
-    bounds = balanced_bounds(database, relation, name, source.connections, _newer_than(database, key, since))
-    rows = database.read(relation, range_predicates(name, bounds), **options)
-    if not (key and bounds):
+    candidates = [database.dialect.quote(field.name) for field in _split_candidates(source, schema)]
+    predicates = _even_ranges(database, relation, candidates, source.connections, _newer_than(database, key, since))
+    rows = database.read(relation, predicates, **options)
+    if not (key and predicates):
         return rows
     key_name = database.dialect.quote(key.name)
     newest = database.read(f"(SELECT MAX({key_name}) AS {key_name} FROM {relation}) newest")
@@ -60,18 +57,20 @@ def _read_over_jdbc(database: JdbcDatabase, source: Source, since: Watermark | N
     return rows if moment is None else not_above(rows, key.name, moment)
 
 
-def _split_column(source: Source, schema: T.StructType) -> T.StructField | None:
+def _split_candidates(source: Source, schema: T.StructType) -> list[T.StructField]:
+    """The columns by which the read may be divided. A query, which each connection would run anew, has to name one."""
+
     def is_whole(field: T.StructField) -> bool:
         return isinstance(field.dataType, T.IntegralType) or getattr(field.dataType, "scale", None) == 0
 
     if source.connections == 1:
-        return None
+        return []
     if not source.split_by:
-        return None if source.query else next(filter(is_whole, schema), None)
+        return [] if source.query else list(filter(is_whole, schema))
     field = field_named(schema, source.split_by, "split_by column")
     if not is_whole(field):
         raise InvalidJob(f"split_by needs an integer column, and {field.name!r} is none")
-    return field
+    return [field]
 
 
 def _newer_than(database: JdbcDatabase, key: T.StructField | None, since: Watermark | None) -> str:
@@ -82,48 +81,75 @@ def _newer_than(database: JdbcDatabase, key: T.StructField | None, since: Waterm
 
 
 class _Cell(NamedTuple):
+    """So many rows have a value from `low` to `high`."""
+
     low: int
     high: int
     rows: int
 
 
-def balanced_bounds(database: JdbcDatabase, relation: str, name: str, most: int, condition: str = "1 = 1") -> list[int]:
-    """Values that cut the column `name` into at most `most` ranges with about as many rows each.
+class _Split(NamedTuple):
+    """Ranges of a column that meet at `bounds`, and the rows in the largest of them."""
+
+    largest: int
+    name: str
+    bounds: list[int]
+
+
+def _even_ranges(database: JdbcDatabase, relation: str, names: list[str], most: int, condition: str) -> list[str]:
+    """At most `most` conditions of which every row meets exactly one; none if one connection is enough.
+
+    They are ranges of the first column that divides the rows evenly, or else of the one that does it best.
+    """
+    if not names:
+        return []
+    rows = int(database.fetch(f"SELECT COUNT(*) FROM {relation} WHERE {condition}")[0][0])
+    ranges = min(most, math.ceil(rows / MIN_ROWS_PER_CONNECTION))
+    if ranges <= 1:
+        return []
+    share, splits = rows / ranges, []
+    for name in names:
+        splits.append(_split(name, _cells(database, relation, name, condition, share / 4), rows, share))
+        if splits[-1].largest <= 1.5 * share:
+            break
+    _, name, bounds = min(splits)
+    if not bounds:
+        return []
+    between = [f"{name} >= {low} AND {name} < {high}" for low, high in zip(bounds, bounds[1:])]
+    return [f"{name} < {bounds[0]} OR {name} IS NULL", *between, f"{name} >= {bounds[-1]}"]
+
+
+def _cells(database: JdbcDatabase, relation: str, name: str, condition: str, max_rows: float) -> list[_Cell]:
+    """A column's values in ascending cells, each of at most `max_rows` rows or of a single value.
 
     Equal strides between the extremes would leave one task nearly everything when ids have huge gaps.
-    The database counts rows per cell of values instead, and crowded cells are looked at more closely.
+    The database counts the rows instead, and crowded cells are looked at more closely.
     """
 
-    def cells_of(query: str) -> list[_Cell]:
-        return [_Cell(*(int(Decimal(value)) for value in row)) for row in database.fetch(query) if row[0] is not None]
+    def counted(query: str) -> list[_Cell]:
+        found = [row for row in database.fetch(query) if row[0] is not None]
+        cells = sorted(_Cell(*(int(Decimal(value)) for value in row)) for row in found)
+        return [smaller for cell in cells for smaller in refined(cell)]
 
     def refined(cell: _Cell) -> list[_Cell]:
-        if cell.rows <= share / 4 or cell.low == cell.high:
+        if cell.rows <= max_rows or cell.low == cell.high:
             return [cell]
         width = (cell.high - cell.low) // _CELLS_PER_STEP + 1
-        inner = cells_of(
+        return counted(
             f"SELECT MIN(v), MAX(v), COUNT(*) FROM (SELECT {name} AS v, FLOOR({name} / {width} - ({cell.low // width}))"
             f" AS cell FROM {relation} WHERE {condition} AND {name} BETWEEN {cell.low} AND {cell.high}) cells"
             " GROUP BY cell"
         )
-        return [smaller for each in sorted(inner) for smaller in refined(each)]
 
-    whole = cells_of(f"SELECT MIN({name}), MAX({name}), COUNT({name}) FROM {relation} WHERE {condition}")
-    ranges = min(most, math.ceil(whole[0].rows / MIN_ROWS_PER_CONNECTION)) if whole else 1
-    if ranges == 1:
-        return []
-    share = whole[0].rows / ranges
-    bounds, rows_before = [], 0
-    for cell in refined(whole[0]):
-        if rows_before >= share * (len(bounds) + 1):
-            bounds.append(cell.low)
-        rows_before += cell.rows
-    return bounds
+    return counted(f"SELECT MIN({name}), MAX({name}), COUNT({name}) FROM {relation} WHERE {condition}")
 
 
-def range_predicates(name: str, bounds: list[int]) -> list[str]:
-    """Conditions of which every row meets exactly one, whatever its value."""
-    if not bounds:
-        return []
-    between = [f"{name} >= {low} AND {name} < {high}" for low, high in zip(bounds, bounds[1:])]
-    return [f"{name} < {bounds[0]} OR {name} IS NULL", *between, f"{name} >= {bounds[-1]}"]
+def _split(name: str, cells: list[_Cell], rows: int, share: float) -> _Split:
+    """Deal the cells into ranges of about `share` rows. The rows in no cell are null and go with the first."""
+    bounds, sizes = [], [rows - sum(cell.rows for cell in cells)]
+    for cell in cells:
+        if sum(sizes) >= share * len(sizes):
+            bounds.append(cell.low)
+            sizes.append(0)
+        sizes[-1] += cell.rows
+    return _Split(max(sizes), name, bounds)
