@@ -283,3 +283,8 @@ def test_owners_are_not_loaded_twice_after_a_run_that_died_after_its_commit(spar
         run_per_owner(spark, job, state, "owner")
     assert rows_of(run_per_owner(spark, job, state, "owner")) == [("a", 1, 0, 1), ("b", 2, 0, 2)]
     assert stored(spark, job) == [("a", 1), ("b", 2)]
+
+
+def test_error_from_the_jvm_is_reported_in_its_own_words(spark, job, state):
+    with pytest.raises(RunFailed, match='No FileSystem for scheme "nowhere"'):
+        run_job(spark, with_target(job, path="nowhere://bucket/target"), state)

@@ -1,5 +1,7 @@
 """The errors that a load raises."""
 
+from py4j.protocol import Py4JJavaError
+
 
 class LoadError(Exception):
     """Base class of every error in this library."""
@@ -35,3 +37,9 @@ class ConnectionFailed(LoadError):
 
 class RunFailed(LoadError):
     """A run stopped for any other reason, which is chained as the cause."""
+
+
+def reason_of(error: Exception) -> str:
+    """What went wrong, in one line. For an error from the JVM that is its own message, not the call that met it."""
+    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return message.strip().partition("\n")[0]

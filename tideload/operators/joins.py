@@ -35,6 +35,12 @@ def total_bytes(fields: Iterable[T.StructField]) -> Column:
     return F.zeroifnull(F.sum(sum((F.zeroifnull(F.octet_length(value)) for value in varying), fixed_bytes)))
 
 
+def measured(frame: DataFrame) -> tuple[DataFrame, int]:
+    """`frame`, computed once into the shared folder, and its `total_bytes`."""
+    size = Observation()
+    return checkpoint(frame.observe(size, total_bytes(frame.schema).alias("bytes"))), size.get["bytes"]
+
+
 def with_join_strategy(frame: DataFrame, size: int) -> DataFrame:
     """`frame`, which has one row per key and `size` bytes, marked with the fastest join that is safe for it.
 
@@ -53,9 +59,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
     The lookup is computed and measured at once. Within the session's broadcast threshold it is
     broadcast and `rows` stay where they are; beyond it this is a `salted_join`.
     """
-    measured = Observation()
-    lookup = checkpoint(lookup.observe(measured, total_bytes(lookup.schema).alias("bytes")))
-    if measured.get["bytes"] <= _broadcast_limit(rows.sparkSession):
+    lookup, size = measured(lookup)
+    if size <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), "left")
     return salted_join(rows, lookup, keys, spread_by, "left")
 

@@ -12,10 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideload.frames import with_computed
+from tideload.frames import materialize, with_computed
 from tideload.functions import text
 from tideload.functions.columns import first_that_applies
 from tideload.functions.faults import fault_class
+from tideload.operators.joins import measured, with_join_strategy
 from tideload.operators.sequence import with_running
 
 # The format of an entry, for Python's logging.
@@ -60,11 +61,16 @@ def _cut(parts: Column) -> tuple[Column, Column]:
     `split` would compile its pattern anew for every line.
     """
     first = F.substring_index(parts, _SEPARATOR, 1)
-    return first, F.substr(parts, F.length(first) + len(_SEPARATOR) + 1)
+    return first, _after_part(parts, F.octet_length(first))
 
 
 def _after_time() -> Column:
-    return F.substr("line_text", F.lit(_TIME_LENGTH + len(_SEPARATOR) + 1))
+    return _after_part(F.col("line_text"), F.lit(_TIME_LENGTH))
+
+
+def _after_part(parts: Column, part_bytes: Column) -> Column:
+    """What follows a first part and its separator. Cutting bytes spares counting the characters of the rest."""
+    return F.substr(parts.cast("binary"), part_bytes + (len(_SEPARATOR) + 1)).cast("string")
 
 
 def _logged_at() -> Column:
@@ -106,18 +112,43 @@ def search(lines: DataFrame, searches: Sequence[Search], newest: int = 100) -> D
 
 def entries_with_detail(lines: DataFrame) -> DataFrame:
     """One row per entry. `detail` is the text of the other lines under it, such as a call stack."""
-    outline = lines.select("log_file", "line_no", F.when(_logged_at().isNull(), F.col("line_text")).alias("loose_text"))
     is_loose = F.col("loose_text").isNotNull()
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "loose_text")))
     details = (
-        with_running(outline, "log_file", "line_no", F.max, F.when(~is_loose, F.col("line_no")), "entry_no")
+        with_running(_outline(lines), "log_file", "line_no", F.max, F.when(~is_loose, F.col("line_no")), "entry_no")
         .where(is_loose & F.col("entry_no").isNotNull())
         .groupBy("log_file", "entry_no")
         .agg(F.array_join(in_order["loose_text"], "\n").alias("detail"))
         .withColumnRenamed("entry_no", "line_no")
     )
     entries = entries_only(lines).select("log_file", "line_no", "logged_at", "log_level", "logger", "message")
-    return entries.join(details, ["log_file", "line_no"], "left")
+    return entries.join(with_join_strategy(*measured(details)), ["log_file", "line_no"], "left")
+
+
+def _outline(lines: DataFrame) -> DataFrame:
+    """The lines that are no entries, with their `loose_text`, and the entries that may have such lines under them.
+
+    An entry whose next line is an entry too has none, and those are most of a log. To leave them out
+    before any shuffle, the entries of each stretch of 64 lines are gathered as the bits of one number.
+    """
+    line_no, is_entry, entry_bits = F.col("line_no"), F.col("is_entry"), F.col("entry_bits")
+    own_bit = F.expr("shiftleft(1L, int(line_no & 63))")
+    packed = (
+        with_computed(lines, is_entry=_logged_at().isNotNull())
+        .groupBy(
+            "log_file",
+            F.when(is_entry, line_no.bitwiseAND(~63)).otherwise(line_no).alias("first_no"),
+            F.when(~is_entry, F.col("line_text")).alias("loose_text"),
+        )
+        .agg(F.bit_or(F.when(is_entry, own_bit)).alias("entry_bits"))
+    )
+    last_of_a_series = entry_bits.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(entry_bits, 1)))
+    places = F.when(entry_bits.isNull(), F.lit([0])).otherwise(F.sequence(F.lit(0), F.lit(63)))
+    return materialize(
+        packed.withColumn("place", F.explode(places))
+        .where(entry_bits.isNull() | (F.bit_get(last_of_a_series, "place") == 1))
+        .select("log_file", (F.col("first_no") + F.col("place")).alias("line_no"), "loose_text")
+    )
 
 
 def run_timings(lines: DataFrame) -> DataFrame:

@@ -147,22 +147,22 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
 
 def drift(rows: DataFrame, batch: str, columns: Sequence[str]) -> DataFrame:
     """Per batch and column: exact distinct values, the share of nulls, and its change since the batch before."""
-    per_column = [
-        F.struct(
+
+    def counts(name: str) -> DataFrame:
+        value, copies = F.col("_value"), F.col("_copies")
+        per_value = rows.groupBy(batch, column(name).alias("_value")).agg(F.count("*").alias("_copies"))
+        return per_value.groupBy(batch).agg(
             F.lit(name).alias("column_name"),
-            F.count_distinct(column(name)).alias("distinct_count"),
-            F.count_if(column(name).isNull()).alias("nulls"),
+            F.sum(copies).alias("row_count"),
+            F.count(value).alias("distinct_count"),
+            F.zeroifnull(F.sum(F.when(value.isNull(), copies))).alias("null_count"),
         )
-        for name in columns
-    ]
-    per_batch = rows.groupBy(batch).agg(F.count("*").alias("row_count"), F.array(*per_column).alias("columns"))
-    share = percentage(F.col("nulls"), F.col("row_count"))
+
+    share = F.col("null_percentage")
     change = share - F.lag(share).over(Window.partitionBy("column_name").orderBy(batch))
-    return per_batch.select(batch, "row_count", F.inline("columns")).select(
-        batch,
-        "column_name",
-        "row_count",
-        "distinct_count",
-        share.alias("null_percentage"),
-        change.cast("decimal(9,2)").alias("null_change"),
+    return (
+        union_all(map(counts, columns))
+        .withColumn("null_percentage", percentage(F.col("null_count"), F.col("row_count")))
+        .withColumn("null_change", change.cast("decimal(9,2)"))
+        .drop("null_count")
     )

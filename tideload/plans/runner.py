@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tideload.errors import InvalidJob, LoadError, RunFailed
+from tideload.errors import InvalidJob, LoadError, RunFailed, reason_of
 from tideload.frames import local_frame, materialize
 from tideload.operators import watermarks
 from tideload.operators.history import FAILED, SUCCESS
@@ -95,7 +95,7 @@ def run_job(
         _Run(spark, job, options, state_dir, progress, result).execute()
         status = SUCCESS
     except Exception as error:
-        reason = str(error).strip().partition("\n")[0]
+        reason = reason_of(error)
         log.exception("Run aborted: %s", reason)
         if isinstance(error, LoadError):
             raise

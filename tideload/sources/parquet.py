@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import date, timedelta
 from functools import reduce
@@ -24,6 +25,8 @@ from tideload.operators.schema import merge_layouts
 from tideload.plans.job import CALENDAR_FOLDERS, Source
 from tideload.storage import Location, escape_glob, spark_uri
 
+log = logging.getLogger(__name__)
+
 # So few footers are read sooner than Python workers are started.
 FOOTERS_WITHOUT_TASKS = 32
 
@@ -49,8 +52,10 @@ def _read_files(spark: SparkSession, source: Source, paths: Sequence[str], **opt
         return reader.parquet(*paths)
     except (Py4JJavaError, PySparkException) as error:
         if "TIMESTAMP(NANOS" in str(error):
+            log.info("%s holds times in nanoseconds; reading it again with those cut to microseconds", source.path)
             return _read_nanosecond_times(spark, paths, options)
         if "CANNOT_MERGE_SCHEMAS" in str(error):
+            log.info("The files at %s disagree on a type; reading them again with the wider one", source.path)
             return reader.schema(common_layout(spark, paths)).parquet(*paths)
         raise
 
