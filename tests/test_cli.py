@@ -98,3 +98,10 @@ def test_backfill_mends_what_reconcile_finds(command):
 def test_following_twice_loads_each_file_once(command):
     assert [command("follow JOBS by_day --checkpoint STATE")[0] for _ in range(2)] == [0, 0]
     assert command("reconcile JOBS by_day") == (0, [])
+
+
+def test_watermark_can_be_set_by_hand(command):
+    command("run JOBS copy --state STATE")
+    assert command("set-watermark JOBS copy --state STATE --to 07") == (0, [{"job": "copy", "watermark": "7"}])
+    assert command("set-watermark JOBS copy --state STATE --to soon")[0] == 2
+    assert command("run JOBS copy --state STATE")[1][0]["rows"] == 2

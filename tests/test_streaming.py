@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import datetime
 from itertools import count
 
+import pyarrow as pa
 import pytest
 from pyspark.sql.types import StructType
 
@@ -183,3 +184,10 @@ def test_real_log_files_are_counted_however_late_they_come(spark, drop):
         (drop.folder / name).write_text("".join(f"{time} | INFO     | loader | text\n  detail\n" for time in times))
         publish_figures(hourly_levels(log_stream(spark, str(drop.folder))), counts, drop.progress)
     assert drop.stored(counts) == [(datetime(2024, 3, 31, 2), "INFO", 2), (datetime(2025, 1, 1), "INFO", 1)]
+
+
+def test_arriving_files_may_hold_nanosecond_times(spark, drop):
+    table = pa.table({"at": pa.array([1_000_001_999], pa.timestamp("ns"))})
+    (drop.folder / "a.parquet").write_bytes(parquet_bytes(table))
+    load_changing_files(spark, str(drop.folder), drop.target(), drop.progress)
+    assert drop.stored(drop.target()) == [(datetime(1970, 1, 1, 0, 0, 1, 1),)]

@@ -154,3 +154,12 @@ def test_folder_is_created_by_an_append_and_overwritten_with_any_layout(target):
     target.load([(1, "a")])
     target.load([(1.5, True)], "x double, y boolean", mode="overwrite")
     assert target.rows() == [(1.5, True)]
+
+
+@every_kind
+def test_values_can_be_cast_to_the_stored_types_as_long_as_they_fit(target):
+    target.load([(1, "a")], mode="overwrite")
+    target.load([(2, 7)], "id bigint, name bigint", keep_types=True)
+    with pytest.raises(Exception, match="CAST_OVERFLOW"):
+        target.load([(3, 8), (2**40, 9)], "id bigint, name bigint", keep_types=True)
+    assert target.rows() == [(1, "a"), (2, "7")]

@@ -21,7 +21,7 @@ from tideload.operators.profile import summarize
 from tideload.plans.catch_up import catch_up
 from tideload.plans.definitions import load_job
 from tideload.plans.job import DATABASE_TYPES, Job
-from tideload.plans.repairs import backfill_days, compact, unreconciled_keys
+from tideload.plans.repairs import backfill_days, compact, set_watermark, unreconciled_keys
 from tideload.plans.runner import RunResult, next_batch, pending_batch, run_job
 from tideload.plans.state import RunHistory, WatermarkStore
 from tideload.session import build_session
@@ -69,6 +69,11 @@ def _backfill(spark: SparkSession, job: Job, options: argparse.Namespace) -> Ite
     yield _report(backfill_days(spark, job, options.first, options.last, options.state))
 
 
+def _set_watermark(spark: SparkSession, job: Job, options: argparse.Namespace) -> Iterator[dict]:
+    """Make a job resume from a given value of its incremental key."""
+    yield {"job": job.name, "watermark": set_watermark(spark, job, options.state, options.to).value}
+
+
 def _compact(spark: SparkSession, job: Job, options: argparse.Namespace) -> Iterator[dict]:
     """Rewrite a job's target in fewer, larger files."""
     compact(spark, job.target)
@@ -155,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill = add(_backfill, job=True, state="optional")
     for end in ("--first", "--last"):
         backfill.add_argument(end, type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
+    add(_set_watermark, job=True, state="required").add_argument("--to", required=True, metavar="VALUE")
     add(_compact, job=True)
     add(_reconcile, job=True)
     add(_check, job=True)

@@ -29,26 +29,7 @@ def guess_layouts(records: DataFrame, min_share: float = 0.9) -> DataFrame:
     A column is read in the way that fits most of its values, provided that is at least `min_share` of them.
     """
     dialects = materialize(_guess_dialects(records))
-    regular = _with_values(records, dialects).where(F.array_size("values") == F.col("column_count"))
-    is_first, value = F.col("record_no") == F.col("first_no"), F.col("value")
-    cells = regular.select("file_name", is_first.alias("is_first"), F.posexplode("values").alias("column_no", "value"))
-    tallies = cells.groupBy(
-        "file_name", "column_no", F.when(F.col("is_first"), value).alias("top"), fitting_readings(value).alias("fits")
-    ).count()
-
-    fits, top = F.col("fits"), F.col("top")
-    may_be_heading = top.isNotNull() & (fits == 0)
-    voters = F.sum(F.when(fits.isNotNull() & ~may_be_heading, F.col("count")))
-    votes = [F.sum(F.when(F.bit_get(fits, F.lit(place)) == 1, F.col("count"))) for place in range(len(READINGS))]
-    enough = F.greatest(*votes, voters * min_share)
-    columns = tallies.groupBy("file_name", "column_no").agg(
-        first_that_applies((count >= enough, reading) for count, reading in zip(votes, READINGS))
-        .otherwise("string")
-        .alias("reading"),
-        F.max(top).alias("top"),
-        F.bool_or(top.isNotNull() & ~may_be_heading).alias("top_is_value"),
-    )
-
+    columns = _guess_columns(records, dialects, min_share)
     ordered = F.sort_array(F.collect_list(F.struct("column_no", "top", "reading")))
     files = columns.groupBy("file_name").agg(
         (~F.bool_or("top_is_value")).alias("has_header"),
@@ -115,6 +96,29 @@ def _guess_dialects(records: DataFrame) -> DataFrame:
     return tallies.groupBy("file_name").agg(best.alias("best")).select("file_name", "best.*")
 
 
+def _guess_columns(records: DataFrame, dialects: DataFrame, min_share: float) -> DataFrame:
+    """Per file and column: its `reading`, its field in the first record as `top`, and whether that is a typed value."""
+    regular = _with_values(records, dialects).where(F.array_size("values") == F.col("column_count"))
+    is_first, value = F.col("record_no") == F.col("first_no"), F.col("value")
+    cells = regular.select("file_name", is_first.alias("is_first"), F.posexplode("values").alias("column_no", "value"))
+    tallies = cells.groupBy(
+        "file_name", "column_no", F.when(F.col("is_first"), value).alias("top"), fitting_readings(value).alias("fits")
+    ).count()
+
+    fits, top = F.col("fits"), F.col("top")
+    may_be_heading = top.isNotNull() & (fits == 0)
+    voters = F.sum(F.when(fits.isNotNull() & ~may_be_heading, F.col("count")))
+    votes = [F.sum(F.when(F.bit_get(fits, F.lit(place)) == 1, F.col("count"))) for place in range(len(READINGS))]
+    enough = F.greatest(*votes, voters * min_share)
+    return tallies.groupBy("file_name", "column_no").agg(
+        first_that_applies((count >= enough, reading) for count, reading in zip(votes, READINGS))
+        .otherwise("string")
+        .alias("reading"),
+        F.max(top).alias("top"),
+        F.bool_or(top.isNotNull() & ~may_be_heading).alias("top_is_value"),
+    )
+
+
 def _leaves_quotes_in_place() -> Column:
     """True where a field is plainly quoted in a way that the candidate would not undo."""
     edge = "[" + "".join(csv.DELIMITERS.values()) + "]"

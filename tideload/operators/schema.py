@@ -49,6 +49,7 @@ def fields_by_name(schema: T.StructType) -> dict[str, T.StructField]:
 
 
 def field_named(schema: T.StructType, name: str, role: str = "column") -> T.StructField:
+    """The field of that name in any case. `role` tells in the error what it was wanted for."""
     field = fields_by_name(schema).get(name.lower())
     if field is None:
         raise InvalidJob(f"The {role} {name!r} is not among the columns {schema.names}")
@@ -75,6 +76,7 @@ def is_nested(data_type: T.DataType) -> bool:
 
 
 def is_orderable(data_type: T.DataType) -> bool:
+    """Whether Spark can compare values of the type; it cannot compare maps or variants."""
     if isinstance(data_type, T.StructType):
         return all(is_orderable(field.dataType) for field in data_type)
     if isinstance(data_type, T.ArrayType):
@@ -110,18 +112,18 @@ def _wider_decimal(*types: T.DataType) -> T.DecimalType | None:
     return T.DecimalType(precision, scale) if precision <= 38 else None
 
 
-def merge_layouts(stored: T.StructType, incoming: T.StructType) -> LayoutPlan:
-    """The stored layout, widened where it has to be, with the new columns at its end in incoming order."""
+def merge_layouts(stored: T.StructType, incoming: T.StructType, keep_types: bool = False) -> LayoutPlan:
+    """The stored layout with the new columns at its end, and widened where it has to be unless `keep_types`."""
     stored = plain_layout(stored)
     arriving = fields_by_name(plain_layout(incoming))
     kept = []
     for key, field in fields_by_name(stored).items():
         other = arriving.pop(key, field).dataType
-        data_type = wider_type(field.dataType, other)
+        data_type = field.dataType if keep_types else wider_type(field.dataType, other)
         if data_type is None:
             raise SchemaMismatch(
                 f"Column {field.name!r} is stored as {field.dataType.simpleString()} and arrives as "
-                f"{other.simpleString()}; no type holds both without loss"
+                f"{other.simpleString()}; no type holds both without loss. Cast it in the source, or set keep_types"
             )
         kept.append(T.StructField(field.name, data_type))
     added = tuple(arriving.values())
@@ -130,6 +132,7 @@ def merge_layouts(stored: T.StructType, incoming: T.StructType) -> LayoutPlan:
 
 
 def new_columns(stored: T.StructType, incoming: T.StructType) -> tuple[T.StructField, ...]:
+    """The incoming columns that are not stored."""
     known = fields_by_name(stored)
     return tuple(field for key, field in fields_by_name(incoming).items() if key not in known)
 

@@ -165,6 +165,8 @@ class Target:
         compression: The Parquet codec.
         schema_evolution: What happens when the source has new or wider columns. `evolve` changes the
             target; `fail` and `ignore` both abort, so that no column is ever lost in silence.
+        keep_types: Cast the source's values to the stored types instead of comparing types. The cast may
+            lose digits, and in an ANSI session a value that does not fit fails the run.
         unique_key: The columns by which an upsert matches rows, with commas between.
         order_by: The columns that tell which version of a key is the newest; by default the incremental key.
         keep_newest: Discard a row of the batch if a stored row of its key is newer.
@@ -182,6 +184,7 @@ class Target:
     mode: str = DEFAULT_WRITE_MODE
     compression: str = "zstd"
     schema_evolution: str = DEFAULT_SCHEMA_POLICY
+    keep_types: bool = False
     unique_key: str | Sequence[str] | None = None
     order_by: str | Sequence[str] | None = None
     keep_newest: bool = False

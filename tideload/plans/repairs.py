@@ -1,4 +1,4 @@
-"""Finding and repairing faults in a target that has already been loaded."""
+"""Finding and repairing faults in the target or the state of a job that has already run."""
 
 from __future__ import annotations
 
@@ -8,13 +8,19 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from tideload.errors import InvalidJob
 from tideload.functions.columns import is_complete, quoted
+from tideload.functions.text import as_text
 from tideload.operators.reconcile import row_problems
+from tideload.operators.schema import field_named
 from tideload.operators.upsert import latest_by_key
+from tideload.operators.watermarks import Watermark
 from tideload.plans.job import CALENDAR_FOLDERS, Job, Target
 from tideload.plans.runner import RunResult, run_job
+from tideload.plans.state import WatermarkStore
 from tideload.sources import read_source
 from tideload.targets import TargetStore, open_target
 
@@ -30,6 +36,23 @@ def unreconciled_keys(spark: SparkSession, job: Job) -> DataFrame:
     return row_problems(newest, open_target(spark, target).read().where(is_complete(target.keys)), target.keys)
 
 
+def set_watermark(spark: SparkSession, job: Job, state_dir: str, value: str) -> Watermark:
+    """Make a job resume from `value`, as after a wrongly dated row or when it takes over an existing target."""
+    if not job.source.incremental_key:
+        raise InvalidJob("A watermark needs an incremental_key")
+    key = field_named(read_source(spark, job.source).schema, job.source.incremental_key, "incremental key")
+    # Instants are given in UTC, as they are saved.
+    data_type = TimestampNTZType() if isinstance(key.dataType, TimestampType) else key.dataType
+    spelled_out = spark.range(1).select(as_text(F.lit(value).try_cast(data_type), data_type)).first()[0]
+    if spelled_out is None:
+        raise InvalidJob(f"{value!r} is no value of {key.name!r}, which has type {key.dataType.simpleString()}")
+    state, store = WatermarkStore(spark, state_dir), open_target(spark, job.target)
+    state.recover(job.name, store.has_commit)
+    watermark = Watermark.of(spelled_out, key.dataType)
+    state.confirm(state.prepare(state.last_save(job.name), watermark))
+    return watermark
+
+
 def backfill_days(spark: SparkSession, job: Job, first: date, last: date, state_dir: str | None = None) -> RunResult:
     """Reload the days from `first` to `last` of a target in day folders. Other days and the watermark stay."""
     target = job.target

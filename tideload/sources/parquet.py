@@ -6,7 +6,7 @@ import io
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -35,27 +35,32 @@ def read_parquet(spark: SparkSession, source: Source) -> DataFrame:
     """Columns match by name across the files, so one that only some files have is not lost."""
     root = Location.of(spark, source.path)
     FolderCommits(root).require_settled()
+    read = partial(read_files, spark, schema=source.schema, mixed_layouts=source.mixed_layouts)
     if not source.days:
-        return _read_files(spark, source, [spark_uri(source.path)], mergeSchema="true")
+        return read([spark_uri(source.path)])
     folders = [escape_glob(folder.uri) for folder in day_folders(root, *source.day_range)]
     if folders:
-        return _read_files(spark, source, folders, mergeSchema="true", basePath=root.uri)
-    no_rows = _read_files(spark, source, [escape_glob(root.uri)]).limit(0)
+        return read(folders, basePath=root.uri)
+    no_rows = read([escape_glob(root.uri)], mergeSchema="false").limit(0)
     return no_rows.withColumns(dict.fromkeys(CALENDAR_FOLDERS, F.lit(None).cast("int")))
 
 
-def _read_files(spark: SparkSession, source: Source, paths: Sequence[str], **options: str) -> DataFrame:
+def read_files(
+    spark: SparkSession, paths: Sequence[str], schema: str | None = None, mixed_layouts: bool = False, **options: str
+) -> DataFrame:
+    """The files as one table, in the given `schema` or in one that holds them all. `options` go to Spark's reader."""
+    options = {"mergeSchema": "true", **options}
     reader = spark.read.options(**options)
-    if source.schema or source.mixed_layouts:
-        return reader.schema(source.schema or common_layout(spark, paths)).parquet(*paths)
+    if schema:
+        return reader.schema(schema).parquet(*paths)
     try:
-        return reader.parquet(*paths)
+        return (reader.schema(common_layout(spark, paths)) if mixed_layouts else reader).parquet(*paths)
     except (Py4JJavaError, PySparkException) as error:
         if "TIMESTAMP(NANOS" in str(error):
-            log.info("%s holds times in nanoseconds; reading it again with those cut to microseconds", source.path)
+            log.info("The files hold times in nanoseconds; reading them again with those cut to microseconds")
             return _read_nanosecond_times(spark, paths, options)
         if "CANNOT_MERGE_SCHEMAS" in str(error):
-            log.info("The files at %s disagree on a type; reading them again with the wider one", source.path)
+            log.info("The files disagree on a type; reading them again with the wider one")
             return reader.schema(common_layout(spark, paths)).parquet(*paths)
         raise
 

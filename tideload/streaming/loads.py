@@ -14,7 +14,7 @@ from tideload.plans.csv_intake import load_checked
 from tideload.plans.job import Job, Target
 from tideload.sources import shaped
 from tideload.sources.lines import read_csv_records
-from tideload.sources.parquet import common_layout
+from tideload.sources.parquet import read_files
 from tideload.storage import escape_glob
 from tideload.streaming.batches import Progress, file_stream, parquet_stream, write_batches
 from tideload.targets import open_target
@@ -64,7 +64,7 @@ def load_changing_files(
     store = open_target(spark, target)
 
     def write(paths: list[str], commit_id: str) -> None:
-        store.load(prepare(spark.read.schema(common_layout(spark, paths)).parquet(*paths)), commit_id)
+        store.load(prepare(read_files(spark, paths, mixed_layouts=True)), commit_id)
 
     return _for_arriving_files(spark, path, progress, max_files, write)
 

@@ -77,7 +77,7 @@ class TargetStore(ABC):
         if target.replaces_everything:
             plan = LayoutPlan(None, schema, added=layouts.new_columns(stored, schema))
         else:
-            plan = layouts.merge_layouts(stored, schema)
+            plan = layouts.merge_layouts(stored, schema, target.keep_types)
         layouts.enforce_policy(plan, policy or target.schema_evolution, target.label)
         return plan
 
