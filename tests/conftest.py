@@ -1,3 +1,5 @@
+"""The session, tables and folders that the tests share."""
+
 import os
 import uuid
 from pathlib import Path

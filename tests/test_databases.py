@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import plan_of, rows_of
-from tideload import ConnectionFailed, Job, Source, SourceMissing, Target, open_target, read_source, run_job
+from tideload import (
+    ConnectionFailed,
+    Job,
+    Source,
+    SourceMissing,
+    Target,
+    TargetMissing,
+    open_target,
+    read_source,
+    run_job,
+)
 from tideload.databases import SESSION_CATALOG, CatalogDatabase, JdbcDatabase, connect
 from tideload.frames import local_frame
 from tideload.operators.catalogs import list_tables
@@ -106,6 +116,12 @@ def test_missing_source_table(spark, derby):
             read_source(spark, Source("database", conn=conn, object="no_schema.no_table"))
 
 
+def test_missing_target_schema(spark, derby):
+    for conn in (derby, SESSION_CATALOG):
+        with pytest.raises(TargetMissing):
+            open_target(spark, Target("database", conn=conn, table="no_schema.no_table")).load(spark.range(1))
+
+
 def test_failed_connection_is_reported_without_its_password(spark):
     # The password is made up, and no JDBC jar answers to this URL.
     with pytest.raises(ConnectionFailed) as failure:

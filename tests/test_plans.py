@@ -64,6 +64,17 @@ def test_search_for_touched_rows_reads_only_keys_within_the_span_of_the_batch(sp
     assert columns_read(plan) == [["id"]]
 
 
+@pytest.mark.parametrize("key_bytes", [100 << 20, 1 << 40])
+def test_hot_key_among_the_stored_rows_of_an_upsert_is_split(spark, settings, key_bytes):
+    settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    settings("spark.sql.shuffle.partitions", "32")
+    stored = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, -1, id) AS id", "sha1(string(id)) AS payload")
+    staying = ByKey(spark.range(90_000), {"key_bytes": key_bytes}, "add").staying(stored)
+    assert len(staying.collect()) == 30_000
+    assert "skew=true" in plan_of(staying)
+
+
 def test_profile_reads_each_column_once(spark, small_dir):
     scans = columns_read(plan_of(profiles.column_profile(spark, small_dir)))
     assert sorted(name for scan in scans for name in scan) == sorted(table(spark, small_dir, "change_feed").columns)

@@ -1,3 +1,5 @@
+"""Comparing and merging layouts."""
+
 import pytest
 from pyspark.sql.types import DataType
 

@@ -143,9 +143,10 @@ def test_csv_files_are_loaded_and_quarantined_once(drop):
     assert (drop.stored(target), drop.stored(quarantine)) == ([("a", 2, 1, "x")], [("a", 3, "n", "one;x")])
 
 
-def test_figures_are_published_after_each_batch_and_survive_a_replay(drop):
+@pytest.mark.parametrize("upserted_by", [["tenant"], []])
+def test_figures_are_published_after_each_batch_and_survive_a_replay(drop, upserted_by):
     drop.layout = "tenant string, id int, at int"
-    table = figures_table(drop.target().path, ["tenant"])
+    table = figures_table(drop.target().path, upserted_by)
 
     def published():
         publish_figures(load_figures(drop.stream(), "tenant", "id", "at"), table, drop.progress)

@@ -1,3 +1,5 @@
+"""Merging a batch into stored rows, against doing so row by row."""
+
 import random
 
 import pytest

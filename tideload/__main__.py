@@ -1,3 +1,5 @@
+"""Makes `python -m tideload` run the command line."""
+
 import sys
 
 from tideload.cli import main

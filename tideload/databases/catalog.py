@@ -45,6 +45,8 @@ class CatalogDatabase:
     def name_endings(self, beginning: str) -> list[str]:
         """What follows `beginning` in the names of the tables that start with it."""
         *schema, start = self._pieces(beginning)
+        if not self.spark.catalog.databaseExists(_dotted(schema)):
+            return []
         found = self.spark.sql(f"SHOW TABLES IN {_dotted(schema)} LIKE '{start}*'").collect()
         return [table.tableName[len(start) :] for table in found]
 

@@ -115,9 +115,14 @@ def profile_drift_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cumulative_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile of the feed as it stood after each delivery, merged from one stored summary per delivery."""
+    """The profile of the feed as it stood after each delivery, merged from one stored summary per delivery.
+
+    The summaries are brought up to date twice; the second time reads only the deliveries since the first.
+    """
+    feed = table(spark, data_dir, "change_feed")
     running = RunningProfile(spark, Workspace(spark, "summaries").path("summaries"), "delivery", "id", "amount")
-    running.update(table(spark, data_dir, "change_feed"))
+    running.update(feed.where("delivery <= 8"))
+    running.update(feed)
     return running.cumulative().withColumnRenamed("approx_keys", "approx_ids")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tideload.errors import InvalidJob
 from tideload.frames import cached
 from tideload.functions.sketches import distinct_sketch
 from tideload.plans.job import Target
@@ -29,19 +30,30 @@ def load_figures(rows: DataFrame, group: str, key: str, time: str) -> DataFrame:
     )
 
 
-def figures_table(path: str, groups: Sequence[str]) -> Target:
-    """A Parquet table with one row per group, null being a group of its own."""
+def figures_table(path: str, groups: Sequence[str] = ()) -> Target:
+    """A Parquet table for `publish_figures`.
+
+    By default it is replaced after each batch, which is quickest for few groups. Given the `groups`
+    columns, only the changed groups are upserted, null being a group of its own.
+    """
+    if not groups:
+        return Target("parquet", path, mode="overwrite")
     return Target("parquet", path, mode="upsert", unique_key=groups, null_keys="match")
 
 
 def publish_figures(figures: DataFrame, table: Target, progress: Progress) -> StreamingQuery:
-    """After each batch, upsert the groups of a streaming aggregate that have changed. No row is too late."""
+    """After each batch, bring a `figures_table` up to date with a streaming aggregate. No row is too late."""
+    if table.mode == "append":
+        raise InvalidJob("Figures are published by overwrite or upsert")
     store = open_target(figures.sparkSession, table)
 
-    def write(changed: DataFrame, commit_id: str) -> None:
-        with cached(changed):
+    def write(batch: DataFrame, commit_id: str) -> None:
+        if store.writes_in_one_pass and not store.has_commit(commit_id):
+            store.load(batch, commit_id)
+            return
+        with cached(batch):
             # Spark saves a partition's state only when it is read to the end, in a replayed batch too.
-            changed.write.format("noop").mode("append").save()
-            store.load(changed, commit_id)
+            batch.write.format("noop").mode("append").save()
+            store.load(batch, commit_id)
 
-    return write_batches(figures, progress, write, output_mode="update")
+    return write_batches(figures, progress, write, output_mode="update" if table.mode == "upsert" else "complete")
