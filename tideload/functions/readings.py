@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tideload.functions import text
-from tideload.functions.columns import all_of, first_that_applies
+from tideload.functions.columns import first_that_applies
 
 # The orders in which dates are written: the pattern of each, and where its year, month and day begin.
 _YEAR_FIRST = r"(?!0000)\d\d\d\d[-/.]\d\d[-/.]\d\d"
@@ -43,27 +43,25 @@ def read_as(value: Column, reading: str) -> Column:
 
 
 def fitting_readings(value: Column) -> Column:
-    """The `READING_BITS` of all readings that fit; null for null. Cheap tests spare most patterns."""
-    bit = READING_BITS
+    """The `READING_BITS` of all readings that fit; null for null.
 
-    def dated(order: str) -> Column:
-        as_date = F.when(F.octet_length(value) == text.DATE_LENGTH, bit[f"date {order}"]).otherwise(0)
-        fits = read_as(value, f"timestamp {order}").isNotNull()
-        return F.when(fits, as_date + bit[f"timestamp {order}"]).otherwise(0)
+    Keep this short: the JVM does not compile generated methods of more than 8,000 bytes.
+    """
 
-    def as_double(is_known_to_fit: Column) -> Column:
-        return F.when(is_known_to_fit | text.spelled(value, _FLOAT_WITHOUT_LOSS), bit["double"]).otherwise(0)
+    def bit_if(fits: Column, reading: str) -> Column:
+        return F.when(fits, READING_BITS[reading]).otherwise(0)
 
-    def has_separators_at(*places: int) -> Column:
-        return all_of(value.substr(place, 1).isin("-", "/", ".") for place in places)
+    def dated(order: str) -> Column:
+        as_time = f"timestamp {order}"
+        as_date = bit_if(F.octet_length(value) == text.DATE_LENGTH, f"date {order}")
+        return F.when(read_as(value, as_time).isNotNull(), as_date + READING_BITS[as_time]).otherwise(0)
 
-    may_be_dated = ~value.contains("e") & ~value.contains("E")
+    as_bigint = bit_if(read_as(value, "bigint").isNotNull(), "bigint")
+    as_double = bit_if(text.spelled(value, _FLOAT_WITHOUT_LOSS), "double")
     return first_that_applies(
         [
-            (text.is_wordy(value), F.when(text.is_boolean(value), bit["boolean"]).otherwise(0)),
-            (has_separators_at(5, 8) & may_be_dated, dated("ymd")),
-            (has_separators_at(3, 6) & may_be_dated, dated("dmy") + dated("mdy")),
-            (read_as(value, "bigint").isNotNull(), bit["bigint"] + as_double(F.octet_length(value) < 16)),
-            (value.isNotNull(), as_double(F.lit(False))),
+            (text.is_wordy(value), bit_if(text.is_boolean(value), "boolean")),
+            (text.spelled(value, text.FLOAT), as_bigint + as_double),
+            (value.isNotNull(), dated("ymd") + dated("dmy") + dated("mdy")),
         ]
     )

@@ -47,8 +47,9 @@ def infer_types(rows: DataFrame) -> DataFrame:
     """Give each text column the narrowest type that every one of its values fits, in one pass over all rows."""
     names = [name for name, type_name in rows.dtypes if type_name == "string"]
     cells = rows.select(F.posexplode(F.array(*map(column, names))).alias("place", "value"))
-    typed = {}
-    for place, bits in cells.groupBy("place").agg(F.bit_and(_lossless_readings(F.col("value")))).collect():
+    value, typed = F.col("value"), {}
+    usable = F.bit_and(fitting_readings(value)).bitwiseAND(F.bitwise_not(F.bit_or(_lossy_readings(value))))
+    for place, bits in cells.groupBy("place").agg(usable).collect():
         if bits:
             narrowest = next(reading for reading, bit in READING_BITS.items() if bits & bit)
             typed[names[place]] = read_as(column(names[place]), narrowest)
@@ -97,12 +98,11 @@ def _read_by_records(spark: SparkSession, path: str, layout: StructType, options
     return records.select(F.inline(F.array(F.from_csv("raw_text", layout.toDDL(), options))))
 
 
-def _lossless_readings(value: Column) -> Column:
-    """A code with leading zeros stays text, and `12.0` a float."""
+def _lossy_readings(value: Column) -> Column:
+    """The readings that the value rules out: a code with leading zeros stays text, and `12.0` a float."""
     bigint, double = READING_BITS["bigint"], READING_BITS["double"]
     has_leading_zero = value.startswith("0") & value.substr(2, 1).between("0", "9")
-    ruled_out = F.when(has_leading_zero, bigint | double).when(value.contains("."), bigint).otherwise(0)
-    return fitting_readings(value).bitwiseAND(F.bitwise_not(ruled_out))
+    return F.when(has_leading_zero, bigint | double).when(value.contains("."), bigint).otherwise(0)
 
 
 def _guess_dialect(spark: SparkSession, path: str, delimiter: str | None, header: bool | None) -> tuple[str, bool]:
