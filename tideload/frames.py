@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -13,7 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tideload.storage import checkpoint_dir, escape_glob, new_workspace
+from tideload.storage import checkpoint_dir, escape_glob, new_workspace, shared_folder
+
+# Computes a frame once and gives back the stored rows.
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
@@ -45,6 +49,13 @@ def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(escape_glob(path))
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """A `materialize` for intermediate results, whose tables are removed at the end of the block."""
+    with shared_folder(spark).temporary_folder() as folder:
+        yield lambda frame: materialize(frame, (folder / uuid.uuid4().hex).uri)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder. For a small result this is quicker than `materialize`."""
     context = frame.sparkSession.sparkContext
