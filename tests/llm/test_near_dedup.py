@@ -9,6 +9,7 @@ import pytest
 
 from tests.llm.support import by_id, corpus, edited, prose, words
 from tideload.frames import local_frame, materialize
+from tideload.llm import lookups
 from tideload.llm.chosen_paths import Forest
 from tideload.llm.components import connected_components
 from tideload.llm.near_dedup import Similarity, find_near_duplicates
@@ -52,8 +53,10 @@ def test_components_equal_brute_force(spark):
     assert_like_brute_force(spark, chain + at_threshold + below_threshold + short + copies, Similarity(0.85))
 
 
-def test_large_families_and_common_passages_lose_no_link(spark, no_broadcast):
+def test_large_families_and_common_passages_lose_no_link(spark, no_broadcast, monkeypatch):
     """With tiny leaves, these take every way for large nodes: blocks, deeper branching and tiles."""
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookups, "LARGE_GROUP_ROWS", 50)
     base, passage = prose(200, 1), prose(120, 2)
     family = [edited(base, 1 + seed % 6, seed) for seed in range(150)]
     sharing = [f"{passage} {prose(20 + seed % 7, seed // 2)}" for seed in range(150)]
@@ -73,7 +76,9 @@ def test_trees_reach_their_recall_at_the_threshold(threshold, documents):
     assert np.mean(met) >= 0.92
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
+@pytest.mark.parametrize("links_per_task", [10, 1000])
+def test_components_of_a_long_chain_and_a_star(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr("tideload.llm.components.LINKS_PER_TASK", links_per_task)
     order = random.Random(1).sample(range(40), 40)
     links = [*zip(order, order[1:]), *((90, leaf) for leaf in range(50, 90))]
     frame = local_frame(spark, [(max(link), min(link)) for link in links], "doc_id bigint, component_id bigint")

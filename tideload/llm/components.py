@@ -2,27 +2,43 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideload.frames import Keep
 from tideload.operators.joins import salted_join
 
+LINKS_PER_TASK = 1 << 20
+
 
 def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
     """`doc_id` and `component_id`, the smallest id reachable, for each linked document but that smallest one.
 
-    `links` has the same columns, with `component_id < doc_id`. Large-star and small-star steps (Kiveris et al., 2014)
-    alternate until only stars are left, which takes a logarithmic number of them. Each is a minimum, aggregated
-    before its shuffle, and a salted join, so the neighbours of one document never have to meet in a task.
+    `links` has the same columns, with `component_id < doc_id`. Each task first reduces its bounded share of them to
+    stars. Large-star and small-star steps (Kiveris et al., 2014) then unite the stars of different tasks, which takes
+    a logarithmic number of steps. Each is a minimum, aggregated before its shuffle, and a salted join, so the
+    neighbours of one document never have to meet in a task.
     """
-    links = keep(links.select("doc_id", "component_id").distinct())
-    while not _are_stars(links):
+    links = keep(links.select("doc_id", "component_id"))
+    tasks = max(1, math.ceil(links.count() / LINKS_PER_TASK))
+    links = keep(links.repartition(tasks).mapInArrow(_as_stars, "doc_id bigint, component_id bigint"))
+    while tasks > 1 and not _are_stars(links):
         links = keep(_small_star(keep(_large_star(links))))
     return links
 
 
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = np.hstack([np.empty((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)])
+    ids, (ones, others) = np.unique(ends, return_inverse=True)
+    least = ids[least_reachable(ones, others, len(ids))]
+    yield pa.record_batch({"doc_id": ids[least < ids], "component_id": least[least < ids]})
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether every document that points to a smaller one has no other link."""
     ends = links.select(F.posexplode(F.array("doc_id", "component_id")).alias("side", "id"))
@@ -48,11 +64,13 @@ def _small_star(links: DataFrame) -> DataFrame:
     return joined.select(pointing.alias("doc_id"), F.col("least").alias("component_id")).distinct()
 
 
-def least_reachable(linked: np.ndarray) -> np.ndarray:
-    """For each vertex of a small symmetric adjacency matrix, the least vertex of its component."""
-    labels = np.arange(len(linked))
-    while True:
-        least = np.where(linked, labels, labels[:, None]).min(axis=1)
-        if np.array_equal(least, labels):
-            return labels
-        labels = least[least]
+def least_reachable(ones: np.ndarray, others: np.ndarray, vertices: int) -> np.ndarray:
+    """For each vertex of a graph inside one task, the least vertex of its component."""
+    labels = np.arange(vertices)
+    while len(ones):
+        np.minimum.at(labels, np.maximum(ones, others), np.minimum(ones, others))
+        while (labels != (onward := labels[labels])).any():
+            labels = onward
+        apart = labels[ones] != labels[others]
+        ones, others = labels[ones[apart]], labels[others[apart]]
+    return labels

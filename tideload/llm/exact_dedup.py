@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideload.frames import materialize, scratch_tables, with_computed
-from tideload.llm.lookups import attach, comparable_texts, in_company, likely_matches, without_documents
+from tideload.llm.lookups import comparable_texts, in_company, join_to_documents, likely_matches, without_documents
 
 
 def normalized(text: Column) -> Column:
@@ -23,7 +23,7 @@ def find_exact_duplicates(docs: DataFrame, prefix_chars: int = 256) -> DataFrame
     Null and empty texts are equal to each other, but not to white space. Repeated rows count once in
     `group_size`. A row with a null or ambiguous id is a group of its own.
     """
-    marked = attach(docs.drop("kept"), _groups_of_copies(docs, prefix_chars))
+    marked = join_to_documents(docs.drop("kept"), _groups_of_copies(docs, prefix_chars), "left")
     keep_id = F.coalesce("keep_id", "doc_id")
     return marked.withColumns(
         {
@@ -56,9 +56,9 @@ def _groups_of_copies(docs: DataFrame, prefix_chars: int) -> DataFrame:
             )
         )
         for keys in (["length"], ["length", "prefix_hash"]):
-            survivors = keep(in_company(survivors, keys, keep).drop("group_size"))
+            survivors = keep(in_company(survivors, keys).drop("group_size"))
 
         full_hash = F.unhex(F.sha2(normalized(F.col("text")), 256)).alias("full_hash")
-        hashed = likely_matches(texts, survivors, ["doc_id"]).select("doc_id", full_hash)
-        groups = in_company(keep(hashed), ["full_hash"], keep, F.min("doc_id").alias("keep_id"))
+        hashed = likely_matches(texts, survivors).select("doc_id", full_hash)
+        groups = in_company(keep(hashed), ["full_hash"], keep_id=F.min("doc_id"))
         return materialize(groups.select("doc_id", "keep_id", "group_size"))

@@ -1,20 +1,26 @@
-"""Joining results to documents while moving as few texts as possible."""
+"""Joining results to documents while moving as few texts as possible, and without ever gathering a large group.
+
+A `lookup` is a stored table, so it is cheap to measure. Its size chooses the plan, never the result.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideload.frames import Keep
-from tideload.functions.columns import column
-from tideload.operators.joins import salted_join
+from tideload.operators.joins import salted_join, total_bytes
+
+BROADCAST_BYTES = 16 << 20
 
-# A key filter has so many bits, 64 to a row, whatever the data. Beyond half as many keys it would let most rows
-# pass, and is not used.
+# A filter of ids has at most so many bits, 64 to a row. Beyond half as many ids it would let most rows pass.
 FILTER_BITS = 1 << 25
 
+# Groups of more rows are not brought together. Any beyond the largest so many has under a ten-thousandth of all rows.
+LARGE_GROUP_ROWS, MAX_LARGE_GROUPS = 256, 10_000
+
 
 def comparable_texts(docs: DataFrame, keep: Keep) -> DataFrame:
     """`doc_id` and `text` of the documents that an id names without doubt, one row for each."""
@@ -26,50 +32,76 @@ def comparable_texts(docs: DataFrame, keep: Keep) -> DataFrame:
     return keep(extremes.where(F.col("text") == F.col("other")).drop("other"))
 
 
+def joined(rows: DataFrame, lookup: DataFrame, keys: Sequence[str] = ("doc_id",), how: str = "inner") -> DataFrame:
+    """A broadcast join if `lookup` is small. Otherwise a shuffle, in which the rows of a large key spread by id."""
+    if _is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    if "doc_id" in keys:
+        return rows.join(lookup.hint("merge"), list(keys), how)
+    return salted_join(rows, lookup, keys, ["doc_id"], how)
+
+
+def join_to_documents(docs: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+    """An `inner`, `left` or `left_anti` join by `doc_id`, in which documents without a match are mostly not shuffled.
+
+    Columns of `lookup` replace those of the same name.
+    """
+    docs = docs.drop(*(name for name in lookup.columns if name != "doc_id"))
+    if _is_small(lookup):
+        return docs.join(F.broadcast(lookup), "doc_id", how)
+    likely, rest = _split_by_filter(docs, lookup)
+    matched = likely.join(lookup.hint("merge"), "doc_id", how)
+    return matched if how == "inner" else matched.unionByName(rest, allowMissingColumns=True)
+
+
 def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """`docs` less those whose `doc_id` is in the stored table `dropped`. Of repeated rows, one stays."""
-    if not _ids_are_unique(docs):
-        docs = docs.dropDuplicates(["doc_id", "text"])
-    likely, rest = _split_by_filter(docs, dropped, ["doc_id"])
-    cleared = likely.join(dropped.select("doc_id").hint("merge"), "doc_id", "left_anti")
-    return rest.unionByName(cleared)
+    distinct = docs if _ids_are_unique(docs) else docs.dropDuplicates(["doc_id", "text"])
+    rows = distinct.select("doc_id", F.struct("*").alias("row"))
+    return join_to_documents(rows, dropped.select("doc_id"), "left_anti").select("row.*")
 
 
-def likely_matches(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is in the stored table `lookup`, and some others. Nothing of `rows` is shuffled."""
-    return _split_by_filter(rows, lookup, keys)[0]
+def likely_matches(docs: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The documents whose id is in `lookup`, and some others. None is shuffled."""
+    return _split_by_filter(docs, lookup)[0]
 
 
-def attach(docs: DataFrame, lookup: DataFrame) -> DataFrame:
-    """`docs` with the columns of the stored table `lookup`, which has a row for some of the ids; else nulls."""
-    docs = docs.drop(*(name for name in lookup.columns if name != "doc_id"))
-    likely, rest = _split_by_filter(docs, lookup, ["doc_id"])
-    return rest.unionByName(likely.join(lookup.hint("merge"), "doc_id", "left"), allowMissingColumns=True)
+def with_group_size(rows: DataFrame, keys: Sequence[str], **figures: Column) -> DataFrame:
+    """Add to a stored table the `group_size` of each row's keys, which are never null, and further aggregates.
 
+    Small groups are shuffled into windows. Large ones are aggregated where their rows lie, and those stay there.
+    """
+    figures = {"group_size": F.count("*"), **figures}
+    groups = rows.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
+    large = groups.where(F.col("group_size") > LARGE_GROUP_ROWS).orderBy(F.desc("group_size")).limit(MAX_LARGE_GROUPS)
+    large = F.broadcast(rows.sparkSession.createDataFrame(large.toArrow(), large.schema))
+    windows = {name: figure.over(Window.partitionBy(*keys)) for name, figure in figures.items()}
+    return rows.join(large, list(keys), "left_anti").withColumns(windows).unionByName(rows.join(large, list(keys)))
 
-def in_company(rows: DataFrame, keys: Sequence[str], keep: Keep, *figures: Column) -> DataFrame:
-    """The rows whose key comes more than once, with `group_size` and further aggregates of their group.
 
-    `rows` is a stored table with a `doc_id`, by which the rows of a large group are spread over tasks.
-    """
-    groups = rows.groupBy(*keys).agg(F.count("*").alias("group_size"), *figures)
-    groups = keep(groups.where(F.col("group_size") > 1))
-    return salted_join(likely_matches(rows, groups, keys), groups, keys, ["doc_id"])
+def in_company(rows: DataFrame, keys: Sequence[str], **figures: Column) -> DataFrame:
+    """The rows of `with_group_size` whose keys come more than once."""
+    return with_group_size(rows, keys, **figures).where(F.col("group_size") > 1)
+
+
+def _is_small(lookup: DataFrame) -> bool:
+    return lookup.agg(total_bytes(lookup.schema)).first()[0] <= BROADCAST_BYTES
 
 
 def _ids_are_unique(docs: DataFrame) -> bool:
     return docs.groupBy("doc_id").count().where(F.col("count") > 1).count() == 0
 
 
-def _split_by_filter(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows that may have a key of `lookup` and those that surely do not, told apart by a broadcast bit set."""
-    if lookup.count() > FILTER_BITS // 2:
-        return rows, rows.limit(0)
-    integers = {name for name, kind in lookup.dtypes if kind == "bigint"}
-    typed = [column(key).cast("bigint") if key in integers else column(key) for key in keys]
-    slot = F.pmod(F.xxhash64(*typed), F.lit(FILTER_BITS))
+def _split_by_filter(docs: DataFrame, lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have an id of `lookup` and those that surely do not, told apart by a broadcast bit set."""
+    ids = lookup.count()
+    if ids > FILTER_BITS // 2:
+        return docs, docs.limit(0)
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(FILTER_BITS))
     word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-    bit_set = F.broadcast(lookup.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")))
+    bit_set = lookup.select(word.alias("word"), mask.alias("bits"))
+    if ids > FILTER_BITS // 64:
+        bit_set = bit_set.groupBy("word").agg(F.bit_or("bits").alias("bits"))
     is_set = (word == bit_set["word"]) & (F.getbit(bit_set["bits"], bit) == 1)
-    return rows.join(bit_set, is_set, "left_semi"), rows.join(bit_set, is_set, "left_anti")
+    return docs.join(F.broadcast(bit_set), is_set, "left_semi"), docs.join(F.broadcast(bit_set), is_set, "left_anti")

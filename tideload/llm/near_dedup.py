@@ -29,9 +29,15 @@ from tideload.llm.arrays import binary_array, flat_bytes, owners, portions, rang
 from tideload.llm.batches import Columns, annotate, flat_map, flat_map_groups
 from tideload.llm.chosen_paths import FIRST_LEVELS, Forest
 from tideload.llm.components import connected_components, least_reachable
-from tideload.llm.lookups import attach, comparable_texts, in_company, likely_matches, without_documents
+from tideload.llm.lookups import (
+    comparable_texts,
+    in_company,
+    join_to_documents,
+    joined,
+    with_group_size,
+    without_documents,
+)
 from tideload.llm.shingles import SIGNATURE_TOKENS, ShingleSets
-from tideload.operators.joins import salted_join
 
 # A block holds about so many shingles at most, so that long texts come in smaller blocks.
 BLOCK_SHINGLES = 500_000
@@ -63,7 +69,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     A text with fewer words than a shingle is one shingle. A null or wordless text has none and is linked with
     nothing, nor is a row with a null or ambiguous id. Repeated rows get the same result.
     """
-    marked = attach(docs.drop("kept"), _duplicates(docs, similarity))
+    marked = join_to_documents(docs.drop("kept"), _duplicates(docs, similarity), "left")
     counted = annotate(marked, partial(_set_sizes, width=similarity.shingle_words), "n_shingles bigint")
     component = F.coalesce("component_id", "doc_id")
     return counted.withColumns({"component_id": component, "kept": component.eqNullSafe(F.col("doc_id"))})
@@ -82,12 +88,12 @@ def _duplicates(docs: DataFrame, similarity: Similarity) -> DataFrame:
         sketches = annotate(texts, partial(_sketch, width=similarity.shingle_words), schema, portion=1 << 20)
         sketches = keep(sketches.drop("text").where(F.col("n_shingles") > 0))
 
-        twins = in_company(sketches.select("doc_id", "digest"), ["digest"], keep, F.min("doc_id").alias("twin"))
-        twins = keep(twins.where(F.col("doc_id") != F.col("twin")).select("doc_id", "twin"))
-        distinct = keep(sketches.drop("digest").join(twins.hint("merge"), "doc_id", "left_anti"))
-        components = _Join(texts, distinct, similarity, keep).components()
+        sketches = keep(with_group_size(sketches, ["digest"], twin=F.min("doc_id")).drop("digest", "group_size"))
+        is_first = F.col("doc_id") == F.col("twin")
+        components = _Join(texts, sketches.where(is_first).drop("twin"), similarity, keep).components()
 
-        of_twins = salted_join(twins, components.withColumnRenamed("doc_id", "twin"), ["twin"], ["doc_id"], "left")
+        twins = sketches.where(~is_first).select("doc_id", "twin")
+        of_twins = joined(twins, components.withColumnRenamed("doc_id", "twin"), ["twin"], "left")
         of_twins = of_twins.select("doc_id", F.coalesce("component_id", "twin").alias("component_id"))
         return materialize(components.unionByName(of_twins))
 
@@ -104,7 +110,7 @@ class _Join:
         keep = self.keep
         roots = F.sequence(F.lit(1).cast("bigint"), F.lit(self.forest.trees))
         reached = keep(self._descend(self.sketches.withColumn("nodes", roots), FIRST_LEVELS))
-        members = keep(in_company(reached, ["node"], keep, F.min("doc_id").alias("home")))
+        members = keep(in_company(reached, ["node"], home=F.min("doc_id")))
 
         # A document's home is the smallest id that it meets, which near copies mostly agree on.
         in_large_node = (F.max("group_size") > self.leaf_size).alias("in_large_node")
@@ -112,7 +118,7 @@ class _Join:
         candidates = keep(homes.join(self.sketches.hint("merge"), "doc_id"))
         families = self._link_families(candidates.where("in_large_node"))
 
-        candidates = candidates.join(families.hint("merge"), "doc_id", "left").withColumns(
+        candidates = joined(candidates, families, how="left").withColumns(
             {"in_family": F.col("component_id").isNotNull(), "component_id": F.coalesce("component_id", "doc_id")}
         )
         blocked = self._with_block_count(keep(candidates), ["home", "in_family"])
@@ -133,7 +139,7 @@ class _Join:
         """Add `n_blocks`: how many blocks of bounded size the documents with the same keys fill."""
         load = F.greatest(F.count("*") / self.leaf_size, F.sum("n_shingles") / BLOCK_SHINGLES)
         counts = documents.groupBy(*keys).agg(F.ceil(load).alias("n_blocks"))
-        return salted_join(documents, counts, keys, ["doc_id"])
+        return joined(documents, self.keep(counts), keys)
 
     def _link_families(self, documents: DataFrame) -> DataFrame:
         """Components found by putting each document in two random blocks of its home, which chains the blocks."""
@@ -149,9 +155,9 @@ class _Join:
 
         Each row also names its node's largest component, and how many members lie in it and outside it.
         """
-        labels = candidates.select("doc_id", "component_id").hint("merge")
+        labels = candidates.select("doc_id", "component_id")
         for levels in [*self.forest.later_steps(), 0]:
-            members = self.keep(members.join(labels, "doc_id"))
+            members = self.keep(joined(members, labels))
             census = members.groupBy("node", "component_id").count().groupBy("node")
             census = census.agg(
                 F.max_by("component_id", "count").alias("largest"),
@@ -159,15 +165,15 @@ class _Join:
                 (F.sum("count") - F.max("count")).alias("n_outside"),
             )
             census = self.keep(census.where(F.col("n_outside") > 0))
-            members = salted_join(members, census, ["node"], ["doc_id"])
+            members = joined(members, census, ["node"])
             large = F.col("n_outside") > self.leaf_size
             if not levels or census.where(large).isEmpty():
                 yield members
                 return
             members = self.keep(members)
             yield members.where(~large)
-            branching = members.where(large).groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
-            members = self._descend(branching.join(candidates.hint("merge"), "doc_id"), levels)
+            branching = members.where(large).select("doc_id", F.array("node").alias("nodes"))
+            members = self._descend(joined(branching, candidates.select("doc_id", "signature")), levels)
 
     def _likely_partners(self, leaves: DataFrame, candidates: DataFrame) -> DataFrame:
         """`group` and `doc_id`, such that any two members of a leaf with close signatures share a group.
@@ -183,7 +189,7 @@ class _Join:
         tile = F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("tile")
         tiles = leaves.select("node", "doc_id", own.alias("own"), others.alias("other")).select(tile, "doc_id")
         return flat_map_groups(
-            tiles.join(candidates.hint("merge"), "doc_id"),
+            joined(tiles, candidates),
             "tile",
             ["component_id"],
             partial(_compare_signatures, forest=self.forest),
@@ -193,8 +199,7 @@ class _Join:
 
     def _confirm(self, members: DataFrame) -> DataFrame:
         """Links that span the components within each `group`, judged on the full sets."""
-        members = self.keep(members)
-        texts = likely_matches(self.texts, members, ["doc_id"]).join(members.hint("merge"), "doc_id")
+        texts = join_to_documents(self.texts, self.keep(members), "inner")
         threshold = Fraction(self.similarity.threshold).limit_denominator(1_000_000)
         compute = partial(_spanning_links, width=self.similarity.shingle_words, threshold=threshold)
         return flat_map_groups(texts, "group", ["doc_id"], compute, "doc_id bigint, component_id bigint")
@@ -255,5 +260,5 @@ def _spanning_links(batch: pa.RecordBatch, width: int, threshold: Fraction) -> I
         shared = group.intersections()
         united = group.sizes[:, None] + group.sizes - shared
         linked = shared * threshold.denominator >= united * threshold.numerator
-        first[start:stop] = doc_id[start + least_reachable(linked)]
+        first[start:stop] = doc_id[start + least_reachable(*np.nonzero(linked), stop - start)]
     yield doc_id[first != doc_id], first[first != doc_id]

@@ -66,7 +66,7 @@ def fit_quality(
     with scratch_tables(docs.sparkSession) as keep:
         known = keep(one_label_per_document(labels, F.col("quality") == 0))
         chosen = keep(sample_rows(docs.select(F.col("doc_id").cast("bigint")), size, ["doc_id"], seed))
-        wanted = likely_matches(docs, chosen.unionByName(known.select("doc_id")), ["doc_id"])
+        wanted = likely_matches(docs, chosen.unionByName(known.select("doc_id")))
         measured = keep(with_rule_statistics(wanted).select("doc_id", F.array(*STATISTICS).alias("statistics")))
 
         sample = measured.join(F.broadcast(chosen), "doc_id", "left_semi").orderBy("doc_id", "statistics").limit(size)

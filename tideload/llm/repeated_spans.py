@@ -27,9 +27,8 @@ from pyspark.sql import functions as F
 from tideload.frames import Keep, local_frame, materialize, scratch_tables
 from tideload.llm.arrays import GOLDEN, flat_bytes, hash_ranges, index_in, owners, ranges, run_bounds
 from tideload.llm.batches import Columns, annotate, flat_map, flat_map_groups
-from tideload.llm.lookups import attach, comparable_texts, in_company, likely_matches
+from tideload.llm.lookups import comparable_texts, in_company, join_to_documents, joined
 from tideload.llm.suffixes import SuffixArray, longest_previous_factors
-from tideload.operators.joins import salted_join
 
 # A bucket is split if it has more variants than an average task. That limit is held within this range.
 BUCKET_VARIANTS = (256, 16_384)
@@ -49,7 +48,7 @@ def remove_repeated_spans(docs: DataFrame, min_length: int = 400, keep_first: bo
     leaves empty ones. A text shorter than `min_length`, and a row with a null or ambiguous id, loses nothing.
     Repeated rows are one document, and no copies of each other.
     """
-    marked = attach(docs.drop("remaining_text"), find_repeated_spans(docs, min_length, keep_first))
+    marked = join_to_documents(docs.drop("remaining_text"), find_repeated_spans(docs, min_length, keep_first), "left")
     marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
     cut = annotate(marked, _without_spans, "remaining_bytes binary", ["text", "spans"])
     return cut.withColumn("remaining_text", F.make_valid_utf8(F.col("remaining_bytes").cast("string")))
@@ -67,7 +66,7 @@ def find_repeated_spans(docs: DataFrame, min_length: int = 400, keep_first: bool
         texts = comparable_texts(docs, keep)
         pieces, variants = _pieces_with_company(texts, min_length, keep)
         in_first_copies = flat_map_groups(
-            _with_content(variants, texts),
+            _with_content(variants, texts, keep),
             "bucket",
             ["doc_id", "start"],
             partial(_matched_spans, length=min_length, keep_first=keep_first),
@@ -85,7 +84,7 @@ def _pieces_with_company(texts: DataFrame, length: int, keep: Keep) -> tuple[Dat
     def cut(*splits: np.ndarray) -> tuple[DataFrame, DataFrame]:
         schema = "bucket bigint, digest bigint, doc_id bigint, start int, end int, anchor int"
         found = keep(flat_map(texts, partial(_cut, length=length, splits=splits), schema, portion=_PORTION_BYTES))
-        found = keep(in_company(found, ["bucket"], keep).drop("group_size"))
+        found = keep(in_company(found, ["bucket"]).drop("group_size"))
         first = F.min(F.struct("doc_id", "start", "end", "anchor")).alias("first")
         distinct = found.groupBy("bucket", "digest").agg(F.count("*").alias("copies"), first)
         return found, keep(distinct.select("bucket", "digest", "copies", "first.*"))
@@ -172,13 +171,12 @@ def _anchored(text: np.ndarray, bounds: np.ndarray, length: int, choices: int) -
     return _Pieces(first, last, (least[first] & place_bits).astype(np.int64))
 
 
-def _with_content(variants: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_content(variants: DataFrame, texts: DataFrame, keep: Keep) -> DataFrame:
     """The variants with their bytes. A text is joined once, however many variants it holds."""
     fields = F.struct("bucket", "copies", "start", "end", "anchor")
-    by_text = variants.groupBy("doc_id").agg(F.collect_list(fields).alias("variants"))
-    joined = likely_matches(texts, variants, ["doc_id"]).join(by_text.hint("merge"), "doc_id")
+    by_text = keep(variants.groupBy("doc_id").agg(F.collect_list(fields).alias("variants")))
     schema = "doc_id bigint, bucket bigint, copies bigint, start int, anchor int, content binary"
-    return flat_map(joined, _excerpts, schema)
+    return flat_map(join_to_documents(texts, by_text, "inner"), _excerpts, schema)
 
 
 def _excerpts(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -223,7 +221,7 @@ def _later_copies(pieces: DataFrame, variants: DataFrame) -> DataFrame:
     """The pieces that an identical, earlier one stood for in the suffix array. All their windows match that one's."""
     keys = ["bucket", "digest"]
     firsts = variants.where(F.col("copies") > 1).select(*keys, F.struct("doc_id", "start").alias("first"))
-    copies = salted_join(pieces, firsts, keys, ["doc_id", "start"])
+    copies = joined(pieces, firsts, keys)
     return copies.where(F.struct("doc_id", "start") != F.col("first")).select("doc_id", "start", "end")
 
 

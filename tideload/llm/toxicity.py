@@ -46,7 +46,7 @@ def fit_toxicity(
         sample = within_bytes(chosen, sample_bytes).toArrow()
         network = train_text_cnn(sample["text"].combine_chunks(), sample["flagged"].to_numpy(), seed=seed)
 
-        scored = _scored(likely_matches(docs, known, ["doc_id"]), network).join(known.hint("merge"), "doc_id")
+        scored = _scored(likely_matches(docs, known), network).join(known.hint("merge"), "doc_id")
         thresholds = best_thresholds(scored.withColumnRenamed("lang", "group"), DEFAULT_THRESHOLD, _THRESHOLD_PULL)
         return ToxicityModel(network, materialize(thresholds.withColumnRenamed("group", "lang")))
 
