@@ -188,14 +188,16 @@ class _Join:
         others = F.explode(F.array_remove(F.sequence(F.lit(0).cast("bigint"), last), own))
         tile = F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("tile")
         tiles = leaves.select("node", "doc_id", own.alias("own"), others.alias("other")).select(tile, "doc_id")
-        return flat_map_groups(
+        found = flat_map_groups(
             joined(tiles, candidates),
             "tile",
             ["component_id"],
             partial(_compare_signatures, forest=self.forest),
-            "group bigint, doc_id bigint",
+            "group bigint, doc_ids array<bigint>",
             payload="signature",
-        ).distinct()
+        )
+        groups = found.groupBy("group").agg(F.array_distinct(F.flatten(F.collect_list("doc_ids"))).alias("doc_ids"))
+        return groups.select("group", F.explode("doc_ids").alias("doc_id"))
 
     def _confirm(self, members: DataFrame) -> DataFrame:
         """Links that span the components within each `group`, judged on the full sets."""
@@ -248,7 +250,9 @@ def _compare_signatures(batch: pa.RecordBatch, forest: Forest) -> Iterator[Colum
 
     row, other_block = np.divmod(np.unique(np.concatenate(meetings)), len(blocks))
     low, high = blocks[np.minimum(block[row], other_block)], blocks[np.maximum(block[row], other_block)]
-    yield (scrambled(low) ^ high).view(np.int64), batch["doc_id"].take(row)
+    members = pa.table({"group": (scrambled(low) ^ high).view(np.int64), "doc_id": batch["doc_id"].take(row)})
+    groups = members.group_by("group", use_threads=False).aggregate([("doc_id", "distinct")])
+    yield groups["group"].combine_chunks(), groups["doc_id_distinct"].combine_chunks()
 
 
 def _spanning_links(batch: pa.RecordBatch, width: int, threshold: Fraction) -> Iterator[Columns]:
