@@ -36,7 +36,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """As many words as came in, with the sources at their weights. A text comes up to three times, or wordless never."""
+    """As many words as came in, with the sources at their weights. A text with words comes up to three times."""
     return mixed_documents(docs, repeating_weights(docs, SOURCE_WEIGHTS))
 
 
