@@ -33,7 +33,17 @@ def chain(length):
     return [copy_job(f"link {number}", f"link {number}", f"link {number + 1}") for number in range(length)]
 
 
+def braid(levels):
+    """Two jobs per level, one writing a file and one a table, both reading both of the level before."""
+    return [
+        (f"{strand} {level}", f"f{level}", "db", f"t{level}", *target)
+        for level in range(levels)
+        for strand, target in (("file", (f"f{level + 1}", None, None)), ("table", (None, "db", f"t{level + 1}")))
+    ]
+
+
 GRAPHS = {
+    "braid": braid(40),
     "tangled": random_jobs(1, 60, 3),
     "sparse": random_jobs(2, 90, 6),
     "deep": random_jobs(3, 150, 2),
@@ -79,7 +89,8 @@ def test_failure_impact(spark, graph):
     assert rows_of(found) == in_order((name, *nearest) for name, nearest in reached.items())
 
 
-def test_long_chain_takes_few_steps(spark, monkeypatch):
+@pytest.mark.parametrize("jobs, strands", [(chain(1_000), 1), (braid(200), 2)], ids=["plain", "braided"])
+def test_long_chain_takes_few_steps(spark, monkeypatch, jobs, strands):
     real_jump, steps = chains._jump, []
 
     def jump(graph, best):
@@ -87,6 +98,6 @@ def test_long_chain_takes_few_steps(spark, monkeypatch):
         return real_jump(graph, best)
 
     monkeypatch.setattr(chains, "_jump", jump)
-    waves = lineage.run_order(local_frame(spark, chain(1_000), JOBS))
-    assert sorted(job.wave for job in waves.collect()) == list(range(1, 1_001))
+    waves = lineage.run_order(local_frame(spark, jobs, JOBS))
+    assert sorted(job.wave for job in waves.collect()) == [place // strands + 1 for place in range(len(jobs))]
     assert len(steps) <= 11

@@ -2,11 +2,11 @@
 
 A graph is a table of `node`, `via`, `distance` and `origin`. A row with a `via` is a link: the node
 lies so far behind that other node. A row without one is a finished path: the node lies so far behind
-the start called `origin`.
+the start called `origin`. A node has at most one of those.
 
 In each step a node takes over the finished path of every node that it links to. Where that node has
-just one link left, it also jumps over it (pointer jumping; Wyllie, 1979). A chain of n nodes thus takes
-about log2(n) steps, and the number of links never grows. Each step is written to the shared folder.
+only a few links left, it also jumps over it (pointer jumping; Wyllie, 1979). A chain of n nodes thus takes
+about log2(n) steps, even if it is braided from several strands. Each step is written to the shared folder.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tideload.frames import materialize
@@ -23,6 +23,9 @@ from tideload.operators.joins import join_lookup
 # Distances around a cycle double with every step. They stop growing here, beyond any true distance.
 _ENDLESS = 1 << 61
 
+# A node with more links is not jumped over, since all that link to it would have to copy them.
+MAX_JUMPED_LINKS = 4
+
 
 class _Step(NamedTuple):
     graph: DataFrame
@@ -41,13 +44,19 @@ def shortest_paths(graph: DataFrame) -> DataFrame:
 def longest_paths(links: DataFrame) -> DataFrame:
     """Per node with a link, the greatest `distance` over any chain of links; null on or behind a cycle."""
     graph = links.withColumn("via", F.explode(F.array("via", F.lit(None))))
+    graph = graph.groupBy("node", "via").agg(F.max("distance").alias("distance"))
     step = _stored(graph.withColumns({"origin": F.lit(""), "improved": F.lit(False)}))
-    links_before = None
-    while step.links not in (0, links_before):
-        links_before, step = step.links, _stored(_jump(step.graph, F.max))
+    waiting_before = None
+    while step.links and (waiting := _waiting_nodes(step.graph)) != waiting_before:
+        waiting_before, step = waiting, _stored(_jump(step.graph, F.max))
     return step.graph.groupBy("node").agg(F.when(F.count("via") == 0, F.max("distance")).alias("distance"))
 
 
+def _waiting_nodes(graph: DataFrame) -> int:
+    """Every step finishes one more node, unless all that still have links lie on or behind a cycle."""
+    return graph.where(F.col("via").isNotNull()).select("node").distinct().count()
+
+
 def _stored(graph: DataFrame) -> _Step:
     counts = Observation()
     observed = graph.observe(counts, F.count("via").alias("links"), F.count_if("improved").alias("improved_paths"))
@@ -56,21 +65,19 @@ def _stored(graph: DataFrame) -> _Step:
 
 def _jump(graph: DataFrame, best: Callable[[Column], Column]) -> DataFrame:
     is_link, way = F.col("via").isNotNull(), F.struct("via", "distance", "origin")
-    nodes = graph.groupBy("node").agg(
-        best(F.when(~is_link, way)).alias("path"),
-        best(F.when(is_link, way)).alias("link"),
-        F.count_if(is_link).alias("links"),
-    )
+    # Each task passes on only a node's path and its first few links, which is enough to tell that it has too many.
+    place = F.row_number().over(Window.partitionBy("node").orderBy("via"))
+    nodes = graph.withColumn("place", place).where(F.col("place") <= MAX_JUMPED_LINKS + 2).groupBy("node")
+    nodes = nodes.agg(best(F.when(~is_link, way)).alias("path"), F.collect_list(F.when(is_link, way)).alias("links"))
 
-    def extended_by(name: str) -> Column:
-        onward = F.col(name)
-        distance = F.least(F.col("distance") + onward["distance"], F.lit(_ENDLESS))
-        return onward.withField("distance", distance)
+    def extended_by(onward: Column) -> Column:
+        return onward.withField("distance", F.least(F.col("distance") + onward["distance"], F.lit(_ENDLESS)))
 
-    next_link = F.when(F.col("links") > 1, way).otherwise(extended_by("link"))
+    next_links = F.when(F.size("links") > MAX_JUMPED_LINKS, F.array(way)).otherwise(F.transform("links", extended_by))
     offers = (
         join_lookup(graph.where(is_link), nodes.withColumnRenamed("node", "via"), ["via"], ["node"])
-        .select("node", F.inline(F.array(extended_by("path"), next_link)), F.lit(False).alias("is_known"))
+        .select("node", F.inline(F.array_append(next_links, extended_by(F.col("path")))))
+        .withColumn("is_known", F.lit(False))
         .where(F.col("distance").isNotNull())
     )
     merit = F.struct("distance", "origin")
