@@ -119,6 +119,11 @@ def epoch_seconds(value: Column, data_type: DataType) -> Column:
     return seconds_between(F.expr(_EPOCH), value.cast("timestamp_ntz"))
 
 
+def epoch_microseconds(time: Column) -> Column:
+    """The inverse of `time_at`."""
+    return F.call_function("div", time.cast("timestamp_ntz") - F.expr(_EPOCH), F.expr(_MICROSECOND))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """The time from `start` to `end` in seconds, down to the microsecond."""
     return F.call_function("div", end - start, F.expr(_MICROSECOND)) / 1e6

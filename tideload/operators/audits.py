@@ -5,15 +5,18 @@ Both audits suppose one run after each delivery, resuming from the greatest time
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from datetime import timedelta
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tideload.frames import checkpoint
 from tideload.functions.columns import first_that_applies
+from tideload.functions.text import epoch_microseconds
 from tideload.operators.joins import join_lookup
 
+_HOUR = 3_600_000_000
+
 
 def watermarks_by_delivery(rows: DataFrame, time: str, delivery: str) -> DataFrame:
     """Per delivery, the `watermark` that it meets. The window sees one row per delivery, not the data."""
@@ -38,43 +41,48 @@ def lookback_costs(rows: DataFrame, time: str, delivery: str, lookback_hours: Se
     """Per lookback: the rows that all runs read together, those that none reads, and the repeated reads.
 
     Watermarks never fall, so a row is read by every run from its own delivery until the watermark has
-    passed it. Two binary searches in the list of runs give that number, with no join of rows to runs.
+    passed it. That number follows from counts per delivery and per hour, with no join of rows to runs.
     """
-    rows = rows.select(F.col(time).cast("timestamp_ntz").alias("time"), F.col(delivery).alias("delivery"))
-    runs = sorted(watermarks_by_delivery(rows, "time", "delivery").collect())
-    marks = [run.watermark for run in runs if run.watermark is not None]
-    unbounded_runs = len(runs) - len(marks)
-    searches = {
-        f"passed_{hours}": ("time", [mark - timedelta(hours=hours) for mark in marks]) for hours in lookback_hours
-    }
-    ranked = _with_counts_below(rows, {"earlier_runs": ("delivery", [run.delivery for run in runs]), **searches})
+    moment, hour, within_hour = epoch_microseconds(F.col(time)), F.col("hour"), F.col("within_hour")
+    rows = rows.select(F.col(delivery).alias("delivery"), moment.alias("time"))
+    earlier_runs = F.row_number().over(Window.orderBy("delivery")) - 1
+    unbounded_runs = F.count_if(F.col("watermark").isNull()).over(Window.partitionBy())
+    runs = watermarks_by_delivery(rows, "time", "delivery").withColumn("head_start", unbounded_runs - earlier_runs)
+    runs = checkpoint(runs)
+
+    rows = rows.select("delivery", *_by_hour("time"))
+    marks = runs.where(F.col("watermark").isNotNull()).select(*_by_hour("watermark"))
+    marks = marks.withColumn("lookback", F.explode(F.lit(sorted(set(lookback_hours)))))
+    starts = marks.withColumn("hour", hour - F.col("lookback"))
+    by_hour = starts.unionByName(rows.select("hour").dropna().distinct(), allowMissingColumns=True).groupBy("hour")
+    own_starts = {hours: F.when(F.col("lookback") == hours, within_hour) for hours in lookback_hours}
+    by_hour = by_hour.agg(*(F.collect_list(start).alias(f"in_{hours}") for hours, start in own_starts.items()))
+    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    by_hour = by_hour.withColumns(
+        {f"before_{hours}": F.sum(F.size(f"in_{hours}")).over(earlier) for hours in lookback_hours}
+    )
+    placed = join_lookup(rows, runs.drop("watermark"), ["delivery"], ["within_hour"])
+    placed = join_lookup(placed, by_hour, ["hour"], ["within_hour"])
+
+    def reads(hours: int) -> Column:
+        in_hour = F.array_size(F.filter(f"in_{hours}", lambda start: start < within_hour))
+        return F.greatest(F.col("head_start") + F.zeroifnull(f"before_{hours}") + F.zeroifnull(in_hour), F.lit(0))
 
     def costs(hours: int) -> Column:
-        reads = F.greatest(F.col(f"passed_{hours}") + unbounded_runs - F.col("earlier_runs"), F.lit(0))
-        rows_read = F.zeroifnull(F.sum(reads))
+        count = F.col(f"reads_{hours}")
+        rows_read = F.zeroifnull(F.sum(count))
         return F.struct(
             F.lit(hours).alias("lookback_hours"),
             rows_read.alias("rows_read"),
-            F.count_if(reads == 0).alias("rows_missed"),
-            (rows_read - F.count_if(reads > 0)).alias("extra_reads"),
+            F.count_if(count == 0).alias("rows_missed"),
+            (rows_read - F.count_if(count > 0)).alias("extra_reads"),
         )
 
-    return ranked.agg(F.array(*map(costs, lookback_hours)).alias("costs")).select(F.inline("costs"))
-
-
-def _with_counts_below(rows: DataFrame, searches: Mapping[str, tuple[str, Sequence]]) -> DataFrame:
-    """For each name, add how many of its ascending values lie below its column; none lie below a null."""
-    arrays = {}
-    for name, (searched, values) in searches.items():
-        as_texts = F.split(F.lit("\n".join(map(str, values)) or None).cast("string"), "\n")
-        arrays[name] = (F.col(searched), as_texts.cast(f"array<{dict(rows.dtypes)[searched]}>"))
-    rows = rows.withColumns(dict.fromkeys(searches, F.lit(0)))
-    for power in reversed(range(max(len(values) for _, values in searches.values()).bit_length())):
-        step = 1 << power
-        rows = rows.withColumns(
-            {
-                name: F.col(name) + F.when(F.get(values, F.col(name) + (step - 1)) < searched, step).otherwise(0)
-                for name, (searched, values) in arrays.items()
-            }
-        )
-    return rows
+    counted = placed.select(*(reads(hours).alias(f"reads_{hours}") for hours in lookback_hours))
+    return counted.agg(F.array(*map(costs, lookback_hours)).alias("costs")).select(F.inline("costs"))
+
+
+def _by_hour(microseconds: str) -> list[Column]:
+    within_hour = F.pmod(microseconds, F.lit(_HOUR))
+    hour = F.call_function("div", F.col(microseconds) - within_hour, F.lit(_HOUR))
+    return [hour.alias("hour"), within_hour.alias("within_hour")]
