@@ -176,3 +176,19 @@ def test_exact_quartiles_of_awkward_distributions(spark, monkeypatch):
     for name, count, *found in quantiles.exact_quartiles(rows, list(columns)).collect():
         assert count == size
         assert found == pytest.approx(np.quantile(columns[name], [0.25, 0.5, 0.75]), rel=3e-16, abs=0)
+
+
+@pytest.mark.parametrize(
+    "type_name, values, std",
+    [
+        ("bigint", [2**63 - 3, 2**63 - 2, 2**63 - 1], 1.0),
+        ("bigint", [-(10**18) - 1, -(10**18), 1 - 10**18], 1.0),
+        ("bigint", [1 - 2**63, 0, 2**63 - 1], 2.0**63),
+        ("decimal(38,2)", [f"{10**30}.0{digit}" for digit in (1, 2, 3)], 0.01),
+        ("double", [1e200, -1e200, 0], 1e200),
+        ("double", [1e-200, -1e-200, 0], 1e-200),
+    ],
+)
+def test_spread_is_right_at_the_extremes_of_a_type(spark, type_name, values, std):
+    rows = local_frame(spark, [(str(value),) for value in values], "n string").selectExpr(f"CAST(n AS {type_name})")
+    assert summarize(rows).first().std == pytest.approx(std, rel=1e-9, abs=0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tideload.operators.schema import field_named, is_nested
 _COLUMNS_PER_SCAN = 120
 
 _TIMES = (T.DateType, T.TimestampType, T.TimestampNTZType)
+_FLOATS = (T.FloatType, T.DoubleType)
 
 
 def summarize(rows: DataFrame) -> DataFrame:
@@ -83,12 +85,12 @@ def _figures(rows: DataFrame, data_type: T.DataType, columns: Sequence[tuple[int
         figures.update(sketches.quartiles(sketches.quantile_sketch(number)))
         figures["mean"] = _mean_of_longs(value) if isinstance(data_type, T.LongType) else F.avg(number)
     if isinstance(data_type, T.NumericType):
-        figures["std"] = F.stddev_samp(number)
+        figures["std"] = _std_of_floats(number) if isinstance(data_type, _FLOATS) else _exact_std(value, data_type)
 
     # Sketches evaluate their argument without generated code, so it is worked out below the coalesce.
     cells = (
         rows.select(F.posexplode(F.array(*values)).alias("place", "cell"))
-        .withColumn("value", finite(cell) if isinstance(data_type, (T.FloatType, T.DoubleType)) else cell)
+        .withColumn("value", finite(cell) if isinstance(data_type, _FLOATS) else cell)
         .withColumns({"number": _number(value, data_type), "hash": sketches.value_hash(value)})
         .coalesce(sketches.MAX_TASKS)
     )
@@ -107,6 +109,40 @@ def _mean_of_longs(value: Column) -> Column:
     return F.try_divide(F.sum((value - low).cast("double")) + F.sum(low.cast("double")), F.count(value))
 
 
+def _std_of_floats(number: Column) -> Column:
+    """Squares of huge or tiny values leave the range of a double, so those values are scaled first."""
+    largest, scale = F.max(F.abs(number)), 2.0**600
+    return (
+        F.when(largest > 2.0**400, F.stddev_samp(number / scale) * scale)
+        .when(largest < 2.0**-400, F.stddev_samp(number * scale) / scale)
+        .otherwise(F.stddev_samp(number))
+    )
+
+
+def _exact_std(value: Column, data_type: T.DataType) -> Column:
+    """Large values that lie close together differ only in digits that a double drops, so their last digits stand in.
+
+    Those are taken twice, half a period apart, so that in one of the two the values do not wrap around.
+    """
+    plain = F.stddev_samp(value.cast("double"))
+    if getattr(data_type, "precision", 19 if data_type == T.LongType() else 0) <= 10:
+        return plain
+    period = 10**10 if data_type == T.LongType() else Decimal(10) ** (10 - data_type.scale)
+    half = period // 2 if data_type == T.LongType() else period / 2
+
+    def last_digits(number: Column) -> Column:
+        return F.pmod(number, F.lit(period))
+
+    least, greatest = F.min(value), F.max(value)
+    is_far = F.abs(least.cast("double")) > float(period)
+    is_narrow = is_far & (F.try_subtract(greatest, least) < half)
+    return (
+        F.when(is_narrow & (last_digits(least) <= last_digits(greatest)), F.stddev_samp(last_digits(value)))
+        .when(is_narrow, F.stddev_samp(last_digits(last_digits(value) + half)))
+        .otherwise(plain)
+    )
+
+
 def null_counts(rows: DataFrame) -> DataFrame:
     """One row per column with its place, its type and how many of its values are null."""
     filled = F.array(*[F.count(column(name)) for name in rows.columns])
