@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,17 +164,18 @@ def full_refresh_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOADED_UP_TO_NOW_SQL = f"""
-    WITH changes AS (FROM change_feed WHERE updated_at IS NULL OR updated_at <= TIMESTAMP '2024-03-01')
+    WITH changes AS (FROM change_feed WHERE updated_at IS NULL OR updated_at <= make_timestamp(epoch_us(now())))
     FROM (WITH change_feed AS (FROM changes) FROM ({APPENDED_BATCHES_SQL}))
 """
 
 
-def append_without_future_rows(spark: SparkSession, data_dir: str, now: str = "2024-03-01 00:00:00") -> DataFrame:
+def append_without_future_rows(spark: SparkSession, data_dir: str, now: str | None = None) -> DataFrame:
     """Append in three runs that leave rows dated after `now` for later, and return the target.
 
     One mistyped year would otherwise become the watermark, and nothing would load until that year.
+    By default `now` is the clock's time in UTC.
     """
-    work = Workspace(spark, "up-to-now")
+    work, now = Workspace(spark, "up-to-now"), now or f"{datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S}"
     job = Job("append_changes", feed_by_time(data_dir), work.parquet(), replace(UNATTENDED, up_to=now))
     return work.load(job, THREE_RUNS)
 
