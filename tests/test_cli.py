@@ -105,3 +105,22 @@ def test_watermark_can_be_set_by_hand(command):
     assert command("set-watermark JOBS copy --state STATE --to 07") == (0, [{"job": "copy", "watermark": "7"}])
     assert command("set-watermark JOBS copy --state STATE --to soon")[0] == 2
     assert command("run JOBS copy --state STATE")[1][0]["rows"] == 2
+
+
+def test_connection_alone_lists_and_extracts_its_tables(spark, command, derby, tmp_path):
+    connect(spark, "database", derby).execute(["CREATE TABLE s.b (x INT)", "CREATE TABLE s.a (x INT)"])
+    assert command(f"connect database {derby}") == (0, [{"connected": True, "tables": ["S.A", "S.B"]}])
+    assert {run["job"] for run in command(f"extract-all database {derby} {tmp_path}/all")[1]} == {"S.A", "S.B"}
+    assert command("connect database jdbc:nothing:")[0] == 1
+
+
+def test_one_failure_among_all_jobs_sets_the_exit_code(command):
+    assert command("run-all JOBS --state STATE")[0] == 1
+    assert {line["job_name"] for line in command("watermarks --state STATE")[1]} == {"copy", "by_day"}
+
+
+def test_replaced_folders_are_listed_but_for_the_newest(command):
+    command("run JOBS by_day --state STATE")
+    for _ in range(3):
+        command("compact JOBS by_day")
+    assert len(command("replaced JOBS by_day --keep 1")[1]) == 2

@@ -115,7 +115,7 @@ def test_a_few_bad_records_do_not_mislead_the_guess(spark):
         "nothing": ["", ""],
     }
     records = records_of(spark, files)
-    layouts = csv_guessing.guess_layouts(records)
+    layouts = csv_guessing.guess_layouts(records, min_share=0.9)
     assert rows_of(layouts.select("file_name", "quoting", "column_names", "readings")) == [
         ("dirty", "double", ("n", "column1", "column2"), ("bigint", "string", "string")),
         ("inches", "none", ("size", "n"), ("string", "bigint")),
@@ -126,6 +126,11 @@ def test_a_few_bad_records_do_not_mislead_the_guess(spark):
     assert reasons == ["n", "quoting", "field_count", "blank", "blank", "blank", "field_count"]
 
 
+def test_guessed_types_keep_every_value_unless_told_otherwise(spark):
+    records = records_of(spark, {"a": ["zip,code,sum,n", *["12345,1,1.5,1"] * 20, "01001,A1,12345678901234567.89,2"]})
+    assert csv_guessing.guess_layouts(records).first().readings == ["string", "string", "string", "bigint"]
+
+
 def test_automatic_load_accounts_for_every_record(spark, data_dir):
     sizes = dict(connect_to_tables(data_dir).sql("SELECT file_name, count(*) FROM csv_records GROUP BY ALL").fetchall())
     report = csv_auto_load(spark, data_dir).collect()
@@ -136,7 +141,8 @@ def test_automatic_load_accounts_for_every_record(spark, data_dir):
 def test_guesses_agree_with_the_known_layout_of_the_inbound_files(spark, medium_dir):
     records = spark.read.parquet(f"{medium_dir}/csv_records.parquet")
     known = csv_records.accepted(csv_records.check_records(records, StructType.fromDDL(INBOUND_LAYOUT)))
-    guessed = csv_records.accepted(csv_guessing.check_guessed(records, csv_guessing.guess_layouts(records)))
+    layouts = csv_guessing.guess_layouts(records, min_share=0.9)
+    guessed = csv_records.accepted(csv_guessing.check_guessed(records, layouts))
     values = [
         F.coalesce(*[F.variant_get("row", f"$.{key}", type_name) for key in (name, f"column{place}")])
         for place, (name, type_name) in enumerate(known.dtypes[2:])

@@ -11,6 +11,7 @@ from tests.support import plan_of, rows_of
 from tideload import (
     ConnectionFailed,
     Job,
+    SchemaMismatch,
     Source,
     SourceMissing,
     Target,
@@ -20,12 +21,15 @@ from tideload import (
     run_job,
 )
 from tideload.databases import SESSION_CATALOG, CatalogDatabase, JdbcDatabase, connect
+from tideload.databases.dialects import dialect_of
 from tideload.frames import local_frame
 from tideload.operators.catalogs import list_tables
-from tideload.operators.schema import merge_layouts
+from tideload.operators.schema import LayoutPlan, merge_layouts
 from tideload.operators.watermarks import Watermark
+from tideload.plans.connections import extract_all_tables, try_job_connections
 from tideload.plans.runner import next_batch
 from tideload.sources import database as database_source
+from tideload.sources.hints import ReadHints
 
 
 @pytest.fixture
@@ -45,7 +49,7 @@ def table_names(database):
 def test_connections_share_the_rows_evenly_however_the_ids_are_spread(spark, derby, database, split_small_tables):
     ids = [None, -(2**63), *range(-200, 200), *range(10**12, 10**12 + 400), 2**63 - 1]
     database.create_table("app.t", local_frame(spark, [(each,) for each in ids], "id bigint"), 1)
-    rows = read_source(spark, Source("database", conn=derby, object="app.t", connections=4))
+    rows = read_source(spark, Source("database", conn=derby, object="app.t", split_by="id", connections=4))
     assert rows_of(rows) == [(each,) for each in ids]
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 4
@@ -53,11 +57,15 @@ def test_connections_share_the_rows_evenly_however_the_ids_are_spread(spark, der
 
 
 @pytest.mark.usefixtures("split_small_tables")
-def test_columns_with_one_dominant_value_or_many_nulls_are_not_used_for_the_split(spark, derby, database):
-    columns = "if(id % 2 = 0, 7, id) AS dominated", "if(id > 300, id, NULL) AS sparse", "id"
-    table = spark.range(400).selectExpr(*columns)
-    database.create_table("t", table, 1)
-    rows = read_source(spark, Source("database", conn=derby, object="t", connections=4))
+def test_only_the_primary_key_is_used_for_the_split_and_of_it_a_column_that_divides_well(spark, derby, database):
+    table = spark.range(400).selectExpr("id AS mutable", "if(id % 2 = 0, 7, id) AS dominated", "string(id) AS name")
+    database.execute(["CREATE TABLE t (mutable BIGINT, dominated BIGINT NOT NULL, name VARCHAR(9) NOT NULL)"])
+    open_target(spark, Target("database", conn=derby, table="t")).load(table)
+    source = Source("database", conn=derby, object="t", connections=4)
+    assert read_source(spark, source).rdd.getNumPartitions() == 1
+
+    database.execute(["ALTER TABLE t ADD PRIMARY KEY (dominated, name)"])
+    rows = read_source(spark, source)
     assert rows_of(rows) == rows_of(table)
     assert [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()] == [100] * 4
 
@@ -65,7 +73,7 @@ def test_columns_with_one_dominant_value_or_many_nulls_are_not_used_for_the_spli
 @pytest.mark.usefixtures("split_small_tables")
 def test_changes_during_a_split_read_are_left_whole_to_the_next_run(spark, derby, database, tmp_path, state):
     database.create_table("t", spark.range(40).selectExpr("id", "id AS version"), 1)
-    source = Source("database", conn=derby, object="t", incremental_key="version")
+    source = Source("database", conn=derby, object="t", incremental_key="version", split_by="id")
     job = Job("j", source, Target("parquet", str(tmp_path / "out")))
 
     def other_writer(stage):
@@ -95,7 +103,7 @@ def test_incremental_extract_by_any_key_type(spark, derby, database, split_small
         "CAST(id / 100 AS DECIMAL(9, 2)) AS amount",
     )
     table = Target("database", conn=derby, table="t")
-    source = Source("database", conn=derby, object="t", incremental_key=key)
+    source = Source("database", conn=derby, object="t", incremental_key=key, split_by=key)
     job = Job("j", source, Target("parquet", str(tmp_path / "out")))
     database.create_table("t", rows.where("id < 25"), 1)
     assert run_job(spark, job, state).rows == 25
@@ -126,7 +134,7 @@ def test_failed_connection_is_reported_without_its_password(spark):
     # The password is made up, and no JDBC jar answers to this URL.
     with pytest.raises(ConnectionFailed) as failure:
         read_source(spark, Source("database", conn="jdbc:nothing://db.invalid?password=made-up", object="t"))
-    assert failure.value.fault == "other"
+    assert failure.value.fault == "missing_driver"
     assert "made-up" not in str(failure.value)
 
 
@@ -156,14 +164,102 @@ def test_rows_doubled_by_a_repeated_task_are_staged_again(spark, derby, database
     assert rows_of(database.read("t")) == [(0,), (1,), (2,)]
 
 
-def test_statements_for_postgres(spark):
-    target = Target("postgres", conn="host=db.invalid", table="s.t", mode="upsert", unique_key="id")
+# These servers are made up, and no connection is opened to them.
+SERVERS = {"postgres": "host=db.invalid", "snowflake": "account=made-up"}
+
+
+@pytest.mark.parametrize("kind", SERVERS)
+def test_statements_for_append_and_upsert(spark, kind):
+    target = Target(kind, conn=SERVERS[kind], table="s.t", mode="upsert", unique_key="id")
     plan = merge_layouts(StructType.fromDDL("id int"), StructType.fromDDL('id bigint, `a"b` string'))
+    evolving = ['ALTER TABLE s.t ADD COLUMN "a""b" TEXT', 'ALTER TABLE s.t ALTER COLUMN "id" SET DATA TYPE BIGINT']
+    insert = 'INSERT INTO s.t ("id", "a""b") SELECT "id", "a""b" FROM s.stage'
+    appending = open_target(spark, replace(target, mode="append"))
+    assert appending.statements("s.stage", plan.layout, plan) == [*evolving, insert]
     assert open_target(spark, target).statements("s.stage", plan.layout, plan) == [
-        'ALTER TABLE s.t ADD COLUMN "a""b" TEXT',
-        'ALTER TABLE s.t ALTER COLUMN "id" SET DATA TYPE BIGINT',
-        'DELETE FROM s.t t WHERE EXISTS (SELECT 1 FROM s.stage s WHERE t."id" = s."id")',
-        'INSERT INTO s.t ("id", "a""b") SELECT "id", "a""b" FROM s.stage',
+        *evolving,
+        'DELETE FROM s.t t WHERE EXISTS (SELECT 1 FROM (SELECT k0 FROM (SELECT t."id" AS k0 FROM s.t t JOIN s.stage s '
+        'ON t."id" = s."id") m GROUP BY k0 HAVING COUNT(*) > 1) r WHERE t."id" = r.k0)',
+        'UPDATE s.t t SET "a""b" = s."a""b" FROM s.stage s WHERE t."id" = s."id"',
+        f'{insert} s WHERE NOT EXISTS (SELECT 1 FROM s.t t WHERE t."id" = s."id")',
+    ]
+
+
+@pytest.mark.parametrize(
+    "kind, exists, statements",
+    [
+        ("postgres", False, ["ALTER TABLE s.stage RENAME TO t"]),
+        ("postgres", True, ["DROP TABLE s.t", "ALTER TABLE s.stage RENAME TO t"]),
+        ("snowflake", False, ["ALTER TABLE s.stage RENAME TO s.t"]),
+        ("snowflake", True, ["ALTER TABLE s.t SWAP WITH s.stage"]),
+    ],
+)
+def test_statements_for_create_and_overwrite(spark, monkeypatch, kind, exists, statements):
+    monkeypatch.setattr(JdbcDatabase, "has_table", lambda self, table: exists)
+    store = open_target(spark, Target(kind, conn=SERVERS[kind], table="s.t", mode="overwrite"))
+    layout = StructType.fromDDL("id int")
+    assert store.statements("s.stage", layout, LayoutPlan(None, layout)) == statements
+
+
+@pytest.mark.parametrize(
+    "kind, sql_state, code, fault",
+    [
+        ("postgresql", "28P01", 0, "authentication"),
+        ("postgresql", "08001", 0, "network"),
+        ("postgresql", "3D000", 0, "other"),
+        ("snowflake", "08001", 390100, "authentication"),
+        ("snowflake", "58030", 200015, "network"),
+        ("derby", "08004", 40000, "authentication"),
+    ],
+)
+def test_faults_are_classed_by_each_databases_own_codes(kind, sql_state, code, fault):
+    assert dialect_of(f"jdbc:{kind}:").fault(sql_state, code) == fault
+
+
+def test_upsert_keeps_the_rows_that_refer_to_an_updated_one(spark, derby, database):
+    database.execute(
+        [
+            "CREATE TABLE t (id INT PRIMARY KEY, n INT)",
+            "CREATE TABLE child (id INT REFERENCES t ON DELETE CASCADE)",
+            "INSERT INTO t VALUES (1, 1)",
+            "INSERT INTO child VALUES (1)",
+        ]
+    )
+    target = Target("database", conn=derby, table="t", mode="upsert", unique_key="id")
+    open_target(spark, target).load(local_frame(spark, [(1, 5), (2, 6)], "id int, n int"))
+    assert (rows_of(database.read("t")), rows_of(database.read("child"))) == ([(1, 5), (2, 6)], [(1,)])
+
+
+def test_text_key_too_long_to_compare_is_refused(spark, derby, database):
+    database.execute(["CREATE TABLE t (name CLOB)"])
+    target = Target("database", conn=derby, table="t", mode="upsert", unique_key="name")
+    with pytest.raises(SchemaMismatch, match="cannot compare"):
+        open_target(spark, target).load(spark.sql("SELECT repeat('x', 40000) AS name"))
+
+
+def test_text_watermark_is_applied_in_the_database(spark, derby, database):
+    database.create_table("t", local_frame(spark, [("a",), ("k'",), ("k'\t",), ("\U0001f9ed",)], "name string"), 1)
+    source, watermark = Source("database", conn=derby, object="t", incremental_key="name"), Watermark("string", "k'")
+    assert ("a",) not in rows_of(read_source(spark, source, ReadHints(since=watermark)))
+    assert rows_of(next_batch(spark, source, watermark)) == [("k'\t",), ("\U0001f9ed",)]
+
+
+def test_all_tables_are_extracted_whatever_their_names(spark, derby, database, tmp_path):
+    odd = 's."../odd name"'
+    database.execute(["CREATE TABLE s.t (x INT, y INT)", f"CREATE TABLE {odd} (x INT)", f"INSERT INTO {odd} VALUES 1"])
+    targets, runs = extract_all_tables(spark, "database", derby, str(tmp_path))
+    assert {name: run.rows for name, run in runs.finished.items()} == {"S.T": 0, "S.../odd name": 1}
+    assert open_target(spark, targets["S.T"]).read().columns == ["X", "Y"]
+
+
+def test_connections_of_jobs_are_tried_without_a_table(spark, derby):
+    ends = [("database", "up", "database", "up"), ("database", "gone", "postgres", "unset"), ("csv", "up", None, None)]
+    jobs = local_frame(spark, ends, "source_type string, source_conn string, target_type string, target_conn string")
+    tried = try_job_connections(jobs, {"up": derby, "gone": "jdbc:derby:memory:never_created"})
+    assert rows_of(tried.drop("detail")) == [
+        ("database", "gone", 1, "other"),
+        ("database", "up", 1, "ok"),
+        ("postgres", "unset", 1, "missing_driver"),
     ]
 
 

@@ -11,10 +11,10 @@ import pytest
 
 from tests.support import data_files, rows_of
 from tideload import CommitUnderway, InvalidJob, Job, Source, Target, open_target, read_source
+from tideload.commits import settled
 from tideload.frames import local_frame
 from tideload.plans.repairs import backfill_days, compact, remove_repeats
 from tideload.storage import Location
-from tideload.targets import folder
 
 
 @pytest.fixture
@@ -32,8 +32,7 @@ def load(spark, place):
     return load
 
 
-def test_upsert_rewrites_only_the_files_that_lose_a_row(load, place, monkeypatch):
-    monkeypatch.setattr(folder, "SMALL_TARGET_BYTES", 0)
+def test_upsert_rewrites_only_the_files_that_lose_a_row(load, place):
     load([(1, "a"), (2, "a")])
     untouched = data_files(place)
     load([(3, "a"), (4, "a")])
@@ -43,6 +42,44 @@ def test_upsert_rewrites_only_the_files_that_lose_a_row(load, place, monkeypatch
     assert not touched & data_files(place)
 
 
+def test_upsert_of_new_keys_leaves_all_files_and_notes_in_place(load, place):
+    load([(1, "a")], mode="upsert", unique_key="id")
+    (place / "_notes.txt").write_text("kept by a user")
+    before = data_files(place)
+    load([(2, "b")], mode="upsert", unique_key="id")
+    assert before < data_files(place) and (place / "_notes.txt").exists()
+
+
+def test_neighbouring_keys_lie_in_few_files_of_a_target_that_upserts_built(spark, settings, place):
+    settings("spark.sql.shuffle.partitions", "32")
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    target = Target("parquet", str(place), mode="upsert", unique_key="id")
+
+    def files_rewritten_for(first, count=300):
+        before = data_files(place)
+        open_target(spark, target).load(spark.range(first, first + count).selectExpr("id", f"{first} AS version"))
+        return len(before - data_files(place))
+
+    files_rewritten_for(0, 64_000)
+    assert len(data_files(place)) == 32
+    assert max(map(files_rewritten_for, [63_700, *range(1_000, 2_500, 150), 1_900])) <= 2
+    compact(spark, target)
+    assert (len(data_files(place)), files_rewritten_for(30_000)) in [(32, 1), (32, 2)]
+    assert open_target(spark, target).read().count() == 64_000
+
+
+@pytest.mark.parametrize("kind", ["parquet", "csv"])
+def test_text_in_folder_names_survives_into_the_next_job(spark, load, place, kind):
+    rows = list(enumerate([None, "", " ", "7", "007", "a ", "__EMPTY__", "__HIVE_DEFAULT_PARTITION__"]))
+    assert load(rows, kind=kind, partition_by="day") == rows
+    assert rows_of(read_source(spark, Source(kind, str(place)))) == rows
+
+
+def test_inner_folders_keep_their_types_too(spark, load, place):
+    load([(1, "a", "007")], "id int, day string, code string", partition_by="day,code")
+    assert rows_of(read_source(spark, Source("parquet", str(place / "day=a")))) == [(1, "007")]
+
+
 def test_moved_record_leaves_its_old_folder_and_other_folders_stay(load, place):
     rules = dict(mode="upsert", unique_key="id", partition_by="day")
     load([(1, "mon 1/2%"), (2, "tue"), (3, None)], **rules)
@@ -160,12 +197,20 @@ def test_commit_that_stops_at_any_move_is_undone(spark, load, place, monkeypatch
     assert (1, "c", 0.5) in rows_of(store.read())
 
 
-def test_half_committed_folder_is_not_read(spark, load, place):
-    load([(1, "a")])
+@pytest.mark.parametrize("kind", ["parquet", "csv"])
+def test_half_committed_folder_is_not_read_by_any_path(spark, load, place, kind):
+    load([(1, "a")], kind=kind, partition_by="day")
     (place.parent / "_target.loads" / "_pending.json").write_text('{"outgoing": {}, "incoming": {}}')
-    with pytest.raises(CommitUnderway):
-        read_source(spark, Source("parquet", str(place)))
-    assert load([(2, "b")]) == [(1, "a"), (2, "b")]
+    for path in ("target", "target/day=a", "target/*/part-*", "tar*/day=a"):
+        with pytest.raises(CommitUnderway):
+            read_source(spark, Source(kind, str(place.parent / path)))
+    assert load([(2, "b")], kind=kind, partition_by="day") == [(1, "a"), (2, "b")]
+
+
+def test_commit_during_a_listing_is_noticed(spark, load, place):
+    load([(1, "a")])
+    with pytest.raises(CommitUnderway), settled(Location.of(spark, str(place))):
+        load([(2, "b")])
 
 
 def test_backfill_replaces_just_its_days_even_those_that_are_now_empty(spark, load, place, tmp_path):

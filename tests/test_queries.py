@@ -5,6 +5,7 @@ import pytest
 from tests import odd_tables
 from tests.support import assert_matches_sql, connect_to_tables, in_order, rows_of
 from tideload.queries import (
+    chains,
     copies,
     definitions,
     history,
@@ -58,6 +59,7 @@ EXACT = {
     definitions.job_key_check: definitions.MISSING_KEY_COLUMNS_SQL,
     definitions.job_run_order: definitions.JOB_WAVES_SQL,
     definitions.failed_job_impact: definitions.STALE_JOBS_SQL,
+    chains.chained_jobs_run: chains.REPORT_AFTER_TWO_CALLS_SQL,
     definitions.list_database_tables: definitions.OFFERED_TABLES_SQL,
     definitions.catalog_schema_diff: definitions.SCHEMA_DIFFERENCES_SQL,
     definitions.schema_preflight: definitions.PREDICTED_OUTCOMES_SQL,
@@ -156,3 +158,13 @@ def test_preview_shows_rows_of_the_pending_batch(spark, data_dir):
     shown = rows_of(incremental.preview_rows(spark, data_dir))
     assert len(shown) == min(50, len(batch))
     assert all(shown.count(row) <= batch.count(row) for row in shown)
+
+
+def test_every_connection_of_the_jobs_gets_an_outcome(spark, data_dir):
+    named = connect_to_tables(data_dir).sql(
+        "SELECT kind, conn, count(DISTINCT job_name) FROM (SELECT job_name, "
+        "unnest([source_type, target_type]) AS kind, unnest([source_conn, target_conn]) AS conn FROM load_jobs) "
+        "WHERE kind IN ('postgres', 'snowflake') AND conn <> '' GROUP BY ALL"
+    )
+    expected = in_order((*connection, "missing_driver") for connection in named.fetchall())
+    assert rows_of(definitions.connection_test(spark, data_dir).drop("detail")) == expected

@@ -103,7 +103,7 @@ def test_loading_everything_keeps_the_write_mode(spark, job, arrive, state, opti
 
 
 def test_lookback_catches_late_rows_and_does_not_lower_the_watermark(spark, job, arrive, state):
-    job = with_target(with_source(job, lookback_window="10"), mode="upsert", unique_key="id")
+    job = with_source(with_target(job, mode="upsert", unique_key="id"), lookback_window="10")
     arrive((1, 100))
     run_job(spark, job, state)
     arrive((1, 95), (2, 91), (3, 90))
@@ -147,7 +147,7 @@ def test_mistakes_are_found_before_the_target_is_touched(spark, job, arrive, sta
     with pytest.raises(InvalidJob, match="incremental key 'when'"):
         run_job(spark, with_source(job, incremental_key="when"), state)
     with pytest.raises(InvalidJob, match="does not suit"):
-        run_job(spark, with_source(job, lookback_window="3 days"), state)
+        run_job(spark, with_source(with_target(job, mode="overwrite"), lookback_window="3 days"), state)
     with pytest.raises(InvalidJob, match="state folder"):
         run_job(spark, job)
     assert sorted(path.name for path in tmp_path.iterdir()) == ["source", "state"]
@@ -185,9 +185,30 @@ def test_jobs_that_share_a_state_folder_can_run_at_once(spark, job, arrive, stat
     assert rows_of(saved) == [(f"../job {limit}", str(limit)) for limit in range(6)]
 
 
-@pytest.mark.parametrize(
-    "key_type, watermark, rows", [("bigint", "1", 1), ("bigint", "1?", 2), ("date", "2024-01-01", 2)]
-)
+def test_lookback_with_append_is_refused(job):
+    with pytest.raises(InvalidJob, match="would double"):
+        with_source(job, lookback_window="10")
+
+
+def test_widened_key_keeps_its_watermark_and_an_unrelated_type_is_refused(spark, job, arrive, state):
+    job = with_target(job, schema_evolution="evolve")
+    arrive((1, 10))
+    run_job(spark, job, state)
+    arrive((2, 11))
+    assert run_job(spark, with_source(job, columns=["id", "CAST(at AS DECIMAL(20, 1)) AS at"]), state).rows == 1
+    assert run_job(spark, job, state).rows == 0
+    with pytest.raises(SchemaMismatch, match="saved decimal watermark"):
+        run_job(spark, with_source(job, columns=["id", "CAST(at AS STRING) AS at"]), state)
+
+
+def test_only_a_finite_key_becomes_the_watermark(spark, job, arrive, state):
+    arrive((1, 1.5), (2, float("nan")), (3, float("inf")), layout="id int, at double")
+    assert run_job(spark, job, state).watermark_after == "1.5"
+    arrive((4, 2.5), layout="id int, at double")
+    assert run_job(spark, job, state).rows == 1
+
+
+@pytest.mark.parametrize("key_type, watermark, rows", [("bigint", "1", 1), ("bigint", "1?", 2), ("decimal", "NaN", 2)])
 def test_only_a_readable_last_save_counts_even_from_a_clock_ahead(spark, job, arrive, state, key_type, watermark, rows):
     add_saves(spark, state, (1, "j", "bigint", "5"), (2**62, "j", key_type, watermark))
     arrive((1, 1), (2, 2))

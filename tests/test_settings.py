@@ -7,7 +7,6 @@ import pytest
 
 from tideload import InvalidJob, Job, RunOptions, Source, Target, job_from_settings, load_job, load_jobs
 from tideload.databases.connections import jdbc_settings
-from tideload.functions.faults import fault_of
 from tideload.storage import spark_uri
 
 COPY = {"source": {"type": "parquet", "path": "in"}, "target": {"type": "csv", "path": "out"}}
@@ -187,11 +186,6 @@ def test_unusable_connection_string_is_refused(database_type, conn):
         jdbc_settings(database_type, conn)
 
 
-def test_faults_are_told_apart():
-    messages = ["Password rejected by host", "Connection REFUSED", "too many clients"]
-    assert list(map(fault_of, messages)) == ["authentication", "network", "other"]
-
-
 def test_s3_paths_go_through_the_hadoop_connector():
     assert spark_uri("s3://bucket/s3://odd") == "s3a://bucket/s3://odd"
     assert spark_uri("/plain/path") == "/plain/path"

@@ -1,17 +1,13 @@
-"""File and query sources. The damaged files are made up for the tests."""
+"""Parquet and query sources. The damaged files are made up for the tests."""
 
 from datetime import date, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
-from tests.odd_tables import AWKWARD_TEXTS
 from tests.support import rows_of
-from tideload import SchemaMismatch, Source, SourceMissing, Target, open_target, read_source
-from tideload.frames import local_frame
-from tideload.sources import csv, parquet
+from tideload import Source, SourceMissing, read_source
 
 
 @pytest.mark.parametrize("kind", ["parquet", "csv"])
@@ -27,12 +23,8 @@ def test_column_that_only_one_file_has_is_not_lost(spark, tmp_path):
     assert rows_of(read_source(spark, Source("parquet", str(tmp_path)))) == [(1, None), (2, "x")]
 
 
-@pytest.mark.parametrize("footers_without_tasks", [0, 32])
 @pytest.mark.parametrize("names", [("a 1%", "b"), ("b", "a 1%")])
-def test_mixed_layouts_are_widened_whatever_the_order_of_the_files(
-    spark, tmp_path, monkeypatch, names, footers_without_tasks
-):
-    monkeypatch.setattr(parquet, "FOOTERS_WITHOUT_TASKS", footers_without_tasks)
+def test_mixed_layouts_are_widened_whatever_the_order_of_the_files(spark, tmp_path, names):
     pq.write_table(pa.table({"n": [2**40]}), tmp_path / f"{names[0]}.parquet")
     pq.write_table(pa.table({"note": ["x"], "n": pa.array([1], pa.int32())}), tmp_path / f"{names[1]}.parquet")
     (tmp_path / "notes.txt").write_text("not Parquet")
@@ -61,37 +53,6 @@ def test_days_outside_the_range_are_not_opened(spark, tmp_path):
     assert rows_of(read_source(spark, source)) == [(0, 2023, 12, 31), (1, 2024, 1, 1)]
 
 
-@pytest.mark.parametrize("delimiter", [",", ";", "|", "\t"])
-@pytest.mark.parametrize("has_header", [True, False])
-def test_csv_dialect_and_types_are_found(spark, tmp_path, delimiter, has_header):
-    names = ["id", "day_01", "at", "ok", "share", "note", "unused"]
-    records = [
-        ["1", "2024-01-01", "2024-01-01", "true", "1", '"a,b;c|d\t""e"",,,,,,,"', ""],
-        ["9007199254740993", "", "2024-03-31 02:30:00.000001", "FALSE", "1e-3", '"two\nlines"', ""],
-    ]
-    (tmp_path / "a.csv").write_text("".join(delimiter.join(row) + "\r\n" for row in [names] * has_header + records))
-    rows = read_source(spark, Source("csv", str(tmp_path)))
-    assert rows.columns == (names if has_header else [f"column{place}" for place in range(7)])
-    assert rows_of(rows) == [
-        (1, date(2024, 1, 1), datetime(2024, 1, 1), True, 1.0, 'a,b;c|d\t"e",,,,,,,', None),
-        (9007199254740993, None, datetime(2024, 3, 31, 2, 30, 0, 1), False, 0.001, "two\nlines", None),
-    ]
-
-
-def test_one_odd_value_anywhere_keeps_a_csv_column_as_text(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("id,n\n" + "1,2\n" * 50_000 + "1,n/a\n")
-    rows = read_source(spark, Source("csv", str(tmp_path), multiline=False))
-    assert rows.dtypes == [("id", "bigint"), ("n", "string")]
-
-
-@pytest.mark.parametrize("other_file", ["b,a\n1,2\n", "a,b\n1,2,3\n"])
-def test_csv_that_breaks_the_layout_fails_instead_of_loading_askew(spark, tmp_path, other_file):
-    (tmp_path / "a.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "b.csv").write_text(other_file)
-    with pytest.raises(Exception, match="b.csv"):
-        read_source(spark, Source("csv", str(tmp_path), schema="a int, b int")).collect()
-
-
 def test_query_sees_its_inputs_and_leaves_the_session_alone(spark, tmp_path):
     pq.write_table(pa.table({"n": [1, 2, 3]}), tmp_path / "a.parquet")
     spark.range(99).createOrReplaceTempView("numbers")
@@ -112,40 +73,13 @@ def test_files_that_disagree_on_a_type_are_widened_unasked(spark, tmp_path):
     assert rows_of(read_source(spark, Source("parquet", str(tmp_path)))) == [(1,), (2**40,)]
 
 
-def test_csv_types_lose_nothing_and_dates_may_come_in_any_order(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(
-        "code,price,european,american,at\n"
-        "007,12.0,01.02.2024,02/01/2024,2024-03-31T02:30:00\n"
-        "120,3.0,31.01.2024,01/31/2024,2024/04/01 00:00:00.5\n"
-    )
-    rows = read_source(spark, Source("csv", str(tmp_path)))
-    assert [type_name for _, type_name in rows.dtypes] == ["string", "double", "date", "date", "timestamp_ntz"]
-    assert rows_of(rows) == [
-        ("007", 12.0, date(2024, 2, 1), date(2024, 2, 1), datetime(2024, 3, 31, 2, 30)),
-        ("120", 3.0, date(2024, 1, 31), date(2024, 1, 31), datetime(2024, 4, 1, 0, 0, 0, 500_000)),
-    ]
-
-
-@pytest.fixture
-def every_file_is_large(settings, monkeypatch):
-    monkeypatch.setattr(csv, "MAX_UNSPLIT_BYTES", 0)
-    settings("spark.sql.files.maxPartitionBytes", "4000")
-
-
-@pytest.mark.usefixtures("every_file_is_large")
-@pytest.mark.parametrize("has_line_breaks", [False, True])
-def test_large_csv_file_is_read_by_many_tasks_without_loss(spark, tmp_path, has_line_breaks):
-    texts = [text for text in AWKWARD_TEXTS[:-1] if has_line_breaks or not {"\r", "\n"} & set(text or "")]
-    written = list(enumerate(texts * 60))
-    target = Target("csv", str(tmp_path / "inbound"))
-    open_target(spark, target).load(local_frame(spark, written, "id int, note string").coalesce(1))
-    rows = read_source(spark, Source("csv", target.path))
-    assert rows_of(rows) == written
-    assert rows.select(F.spark_partition_id()).distinct().count() > 1
-
-
-@pytest.mark.usefixtures("every_file_is_large")
-def test_large_csv_file_with_another_header_is_refused(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('note,id\n"two\nlines",1\n')
-    with pytest.raises(SchemaMismatch, match="a.csv"):
-        read_source(spark, Source("csv", str(tmp_path), schema="id int, note string"))
+@pytest.mark.parametrize("files", [2, 40])
+def test_files_of_mixed_time_units_read_alike_in_any_number(spark, tmp_path, files):
+    moment = datetime(2024, 1, 1, 0, 0, 0, 1)
+    for number in range(files):
+        times = pa.array([moment], pa.timestamp("ns" if number % 2 else "us"))
+        (tmp_path / f"part={number}").mkdir()
+        names = ["at", "late"] if number % 2 else ["at"]
+        pq.write_table(pa.table(dict.fromkeys(names, times)), tmp_path / f"part={number}" / "a.parquet")
+    rows = read_source(spark, Source("parquet", str(tmp_path))).select("part", "at", "late")
+    assert rows_of(rows) == [(number, moment, moment if number % 2 else None) for number in range(files)]

@@ -12,7 +12,6 @@ from tests.test_upsert import LAYOUT, merged_row_by_row, random_rows
 from tideload import InvalidJob, SchemaMismatch, Target, TargetMissing, open_target
 from tideload.databases import SESSION_CATALOG
 from tideload.frames import local_frame
-from tideload.targets import folder
 
 FOLDERS, TABLES = ["parquet", "csv"], ["catalog", "jdbc"]
 every_kind = pytest.mark.parametrize("kind", FOLDERS + TABLES)
@@ -68,8 +67,7 @@ def test_empty_overwrite_leaves_a_readable_target(target):
 
 @every_kind
 @pytest.mark.parametrize("keep_newest, null_keys", [(False, "add"), (True, "drop"), (True, "match")])
-def test_upsert_equals_merging_row_by_row(target, monkeypatch, keep_newest, null_keys):
-    monkeypatch.setattr(folder, "SMALL_TARGET_BYTES", 0)
+def test_upsert_equals_merging_row_by_row(target, keep_newest, null_keys):
     stored, batch = random_rows(4, 60), random_rows(5, 40)
     rules = dict(unique_key="a,b", order_by="version,payload", keep_newest=keep_newest, null_keys=null_keys)
     target.load(stored, LAYOUT, mode="overwrite")

@@ -3,6 +3,7 @@
 import logging
 
 from tideload.errors import (
+    Busy,
     CommitUnderway,
     ConnectionFailed,
     InvalidJob,
@@ -12,6 +13,7 @@ from tideload.errors import (
     SourceMissing,
     TargetMissing,
 )
+from tideload.plans.chained import run_jobs
 from tideload.plans.definitions import job_from_settings, load_job, load_jobs
 from tideload.plans.job import Job, RunOptions, Source, Target
 from tideload.plans.runner import RunResult, run_job
@@ -20,6 +22,7 @@ from tideload.sources import read_source
 from tideload.targets import open_target
 
 __all__ = [
+    "Busy",
     "CommitUnderway",
     "ConnectionFailed",
     "InvalidJob",
@@ -41,6 +44,7 @@ __all__ = [
     "open_target",
     "read_source",
     "run_job",
+    "run_jobs",
 ]
 
 logging.getLogger(__name__).addHandler(logging.NullHandler())

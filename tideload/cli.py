@@ -19,10 +19,12 @@ from tideload.errors import InvalidJob, LoadError
 from tideload.operators import catalogs, history, logs
 from tideload.operators.profile import summarize
 from tideload.plans.catch_up import catch_up
-from tideload.plans.definitions import load_job
-from tideload.plans.job import DATABASE_TYPES, Job
+from tideload.plans.chained import ChainResult, run_jobs
+from tideload.plans.connections import extract_all_tables
+from tideload.plans.definitions import filled_in, load_job, load_jobs
+from tideload.plans.job import DATABASE_TYPES, FILE_TYPES, Job
 from tideload.plans.repairs import backfill_days, compact, set_watermark, unreconciled_keys
-from tideload.plans.runner import RunResult, next_batch, pending_batch, run_job
+from tideload.plans.runner import RunResult, pending_batch, run_job
 from tideload.plans.state import RunHistory, WatermarkStore
 from tideload.session import build_session
 from tideload.sources.lines import read_log_lines
@@ -52,6 +54,11 @@ def _run(spark: SparkSession, job: Job, options: argparse.Namespace) -> Iterator
     yield _report(run_job(spark, job, options.state, **dict(options.set)))
 
 
+def _run_all(spark: SparkSession, job: None, options: argparse.Namespace) -> Iterator[dict]:
+    """Run all jobs of a file, each after those that write its source."""
+    yield from _chain_reports(run_jobs(spark, load_jobs(options.definitions).values(), options.state))
+
+
 def _catch_up(spark: SparkSession, job: Job, options: argparse.Namespace) -> Iterator[dict]:
     """Work off an incremental job's backlog in runs of bounded size."""
     yield from map(_report, catch_up(spark, job, options.state, options.rows_per_run, **dict(options.set)))
@@ -80,6 +87,14 @@ def _compact(spark: SparkSession, job: Job, options: argparse.Namespace) -> Iter
     yield {"job": job.name, "rows": open_target(spark, job.target).read().count()}
 
 
+def _replaced(spark: SparkSession, job: Job, options: argparse.Namespace) -> Iterator[dict]:
+    """List the folders of data that loads have replaced, but for the newest few. No load needs them."""
+    if job.target.type not in FILE_TYPES:
+        raise InvalidJob("Only a file target keeps replaced folders")
+    for folder in open_target(spark, job.target).replaced_versions()[options.keep :]:
+        yield {"folder": folder.uri, "bytes": folder.size()}
+
+
 def _reconcile(spark: SparkSession, job: Job, options: argparse.Namespace) -> Iterator[dict]:
     """Count the keys that are missing, extra, repeated or changed in a job's target."""
     yield from _records(unreconciled_keys(spark, job).groupBy("problem").count().orderBy("problem"))
@@ -87,7 +102,7 @@ def _reconcile(spark: SparkSession, job: Job, options: argparse.Namespace) -> It
 
 def _check(spark: SparkSession, job: Job, options: argparse.Namespace) -> Iterator[dict]:
     """Connect to both ends and compare their columns, without writing."""
-    schema = next_batch(spark, job.source, None).schema
+    schema = pending_batch(spark, job, None).schema
     plan = open_target(spark, job.ordered_target).plan(schema, job.options.schema_evolution)
     yield {
         "job": job.name,
@@ -118,6 +133,19 @@ def _tables(spark: SparkSession, job: Job, options: argparse.Namespace) -> Itera
         yield from _records(tables.orderBy("db_name", "list_no"))
 
 
+def _connect(spark: SparkSession, job: None, options: argparse.Namespace) -> Iterator[dict]:
+    """Test a connection and list its tables, before any job names one."""
+    database = connect(spark, options.type, filled_in(options.conn))
+    database.check_connection()
+    yield {"connected": True, "tables": list(map(".".join, database.table_names()))}
+
+
+def _extract_all(spark: SparkSession, job: None, options: argparse.Namespace) -> Iterator[dict]:
+    """Extract each table of a database into a Parquet target of its own."""
+    _, result = extract_all_tables(spark, options.type, filled_in(options.conn), options.folder, options.state)
+    yield from _chain_reports(result)
+
+
 def _watermarks(spark: SparkSession, job: None, options: argparse.Namespace) -> Iterator[dict]:
     """Show the watermark from which each job would resume."""
     yield from _records(WatermarkStore(spark, options.state).current().orderBy("job_name"))
@@ -154,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_run, job=True, overrides=True, state="required")
     add(_catch_up, job=True, overrides=True, state="required").add_argument("--rows-per-run", type=int, required=True)
+    add(_run_all, state="required").add_argument("definitions", help="YAML or JSON file of job definitions")
     follow = add(_follow, job=True)
     follow.add_argument("--checkpoint", required=True, help="folder in which the stream keeps its progress")
     follow.add_argument("--every", help="keep running at this interval, such as '1 minute'")
@@ -162,11 +191,17 @@ def _parser() -> argparse.ArgumentParser:
         backfill.add_argument(end, type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
     add(_set_watermark, job=True, state="required").add_argument("--to", required=True, metavar="VALUE")
     add(_compact, job=True)
+    add(_replaced, job=True).add_argument("--keep", type=int, default=0, help="how many of the newest to leave out")
     add(_reconcile, job=True)
     add(_check, job=True)
     add(_preview, job=True, overrides=True, state="optional")
     add(_profile, job=True, state="optional")
     add(_tables, job=True)
+    extract_all = add(_extract_all, state="optional")
+    for sub in (add(_connect), extract_all):
+        sub.add_argument("type", choices=DATABASE_TYPES)
+        sub.add_argument("conn", help="as in a job; write a password as __ENV:NAME")
+    extract_all.add_argument("folder")
     add(_watermarks, state="required")
     add(_history, state="required").add_argument("--newest", type=int, default=5)
     search = add(_logs)
@@ -204,6 +239,13 @@ def _records(frame: DataFrame) -> Iterator[dict]:
     return (row.asDict(recursive=True) for row in frame.toLocalIterator())
 
 
+def _chain_reports(result: ChainResult) -> Iterator[dict]:
+    yield from map(_report, result.finished.values())
+    yield from ({"job": name, "failed": str(error)} for name, error in result.failed.items())
+    yield from ({"job": name, "skipped": True} for name in result.skipped)
+    result.require_success()
+
+
 def _report(result: RunResult) -> dict:
     return {
         "job": result.job_name,
@@ -211,6 +253,7 @@ def _report(result: RunResult) -> dict:
         "rows_per_s": result.rows_per_s,
         "watermark_before": result.watermark_before,
         "watermark_after": result.watermark_after,
+        "rejected_files": result.rejected_files,
         "timings": asdict(result.timings),
         "preview": None if result.preview is None else [row.asDict(recursive=True) for row in result.preview],
         "profile": None if result.profile is None else list(_records(result.profile)),

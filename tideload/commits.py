@@ -10,21 +10,54 @@ displace are moved out and kept:
     _orders.loads/_commits/ID      the moves of each finished commit
     _orders.loads/_replaced/ID/    what that commit displaced
 
-A commit that stops halfway is undone, at once or by the next run. A folder has one writer at a time.
+A commit that stops halfway is undone, at once or by the next run. Until then the library refuses to read the
+folder, while a reader that knows nothing of this may see part of the batch. Writers take a lease first.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, contextmanager, suppress
+
+from py4j.protocol import Py4JJavaError
 
 from tideload.errors import CommitUnderway
 from tideload.storage import Location
 
 _PARALLEL_MOVES = 16
+_PENDING = "_pending.json"
+
+
+@contextmanager
+def settled(pattern: Location) -> Iterator[None]:
+    """Raise `CommitUnderway` unless every target that the path or pattern reaches into is at rest for the block."""
+    before = _commit_counts(pattern)
+    yield
+    if _commit_counts(pattern) != before:
+        raise CommitUnderway(f"{pattern} was changed while it was being listed; read it again")
+
+
+def _commit_counts(pattern: Location) -> dict[str, int]:
+    homes, counts = [], {}
+    while pattern.name:
+        # A reader need not have the right to look into the folders above its own.
+        with suppress(Py4JJavaError):
+            homes += _home_of(pattern).expanded()
+        pattern = pattern.parent
+    for home in homes:
+        if (home / _PENDING).exists():
+            folder = home.sibling(home.name[1:].removesuffix(".loads"))
+            raise CommitUnderway(f"{folder} is being changed; if that job has died, its next run repairs it")
+        if (home / "_commits").exists():
+            counts[home.uri] = (home / "_commits").file_count()
+    return counts
+
+
+def _home_of(folder: Location) -> Location:
+    return folder.sibling(f"_{folder.name}.loads")
 
 
 class FolderCommits:
@@ -32,8 +65,8 @@ class FolderCommits:
 
     def __init__(self, folder: Location):
         self.folder = folder
-        self._home = folder.sibling(f"_{folder.name}.loads")
-        self._pending = self._home / "_pending.json"
+        self._home = _home_of(folder)
+        self._pending = self._home / _PENDING
 
     def staging(self) -> AbstractContextManager[Location]:
         """A new folder on the same file system, removed with whatever is left in it."""
@@ -43,10 +76,11 @@ class FolderCommits:
         """Whether a commit with this id has finished."""
         return (self._home / "_commits" / commit_id).exists()
 
-    def require_settled(self) -> None:
-        """Raise `CommitUnderway` if a reader could see half a commit."""
-        if self._pending.exists():
-            raise CommitUnderway(f"{self.folder} is being changed; if that job has died, its next run repairs it")
+    def replaced_versions(self) -> list[Location]:
+        """The folders that hold what finished commits have displaced, the newest first."""
+        finished = (self._home / "_commits").modification_times("*")
+        kept = [folder for folder in (self._home / "_replaced").glob("*") if folder.name in finished]
+        return sorted(kept, key=lambda folder: -finished[folder.name])
 
     def replace_folder(self, staged: Location, commit_id: str | None = None) -> None:
         """Put `staged` in the folder's place: two renames, whatever the number of files."""

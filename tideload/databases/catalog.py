@@ -6,10 +6,14 @@ import json
 from collections.abc import Iterable
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from tideload.errors import ConnectionFailed, reason_of
 from tideload.frames import local_frame
 from tideload.functions.columns import quoted
+from tideload.operators.catalogs import SYSTEM_SCHEMAS
 
 CATALOG_COLUMNS = (
     "db_name string, table_schema string, table_name string, ordinal_position int, column_name string, "
@@ -18,18 +22,47 @@ CATALOG_COLUMNS = (
 
 
 class CatalogDatabase:
-    """The tables of one catalog. A table's name of three pieces names a catalog of its own."""
+    """The tables of one catalog. A table's name of three pieces names a catalog of its own.
+
+    Several databases can share a catalog: `CATALOG/PREFIX` consists of the schemas whose names begin with the
+    prefix, and knows them by the rest of their names.
+    """
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
-        self.name = name
+        self.name, _, self._prefix = name.partition("/")
 
     def qualified(self, table: str) -> str:
         """The table's full, quoted name."""
         return _dotted(self._pieces(table))
 
     def check_connection(self) -> None:
-        self._schemas()
+        """Raise `ConnectionFailed` unless the catalog answers."""
+        try:
+            self._schemas()
+        except (Py4JJavaError, PySparkException) as error:
+            raise ConnectionFailed(f"Could not open the catalog {self.name}. {reason_of(error)}", "other") from None
+
+    def table_names(self) -> list[tuple[str, str]]:
+        """Schema and name of each table outside the system schemas, sorted. No table is opened."""
+        return sorted(
+            (schema, table.tableName)
+            for schema in self._schemas()
+            if schema not in SYSTEM_SCHEMAS
+            for table in self.spark.sql(f"SHOW TABLES IN {_dotted([self.name, self._prefix + schema])}").collect()
+            if not table.isTemporary
+        )
+
+    def quoted_name(self, schema: str, table: str) -> str:
+        return _dotted([self.name, self._prefix + schema, table])
+
+    def is_named_unquoted(self, stored_name: str) -> bool:
+        return True
+
+    def schema_folder(self, table: str) -> str | None:
+        """Where the table's schema keeps its tables; None if it does not exist."""
+        schema, catalog = _dotted(self._pieces(table)[:-1]), self.spark.catalog
+        return catalog.getDatabase(schema).locationUri if catalog.databaseExists(schema) else None
 
     def has_table(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(table))
@@ -57,23 +90,22 @@ class CatalogDatabase:
     def catalog_columns(self) -> DataFrame:
         """One row for each column of each table."""
         rows = [
-            (self.name, schema, table.tableName, position, field.name, field.dataType.simpleString())
-            for schema in self._schemas()
-            for table in self.spark.sql(f"SHOW TABLES IN {quoted(self.name)}.{quoted(schema)}").collect()
-            if not table.isTemporary
-            for position, field in enumerate(self.read(f"{schema}.{table.tableName}").schema, start=1)
+            (self.name, schema, table, position, field.name, field.dataType.simpleString())
+            for schema, table in self.table_names()
+            for position, field in enumerate(self.read(f"{schema}.{table}").schema, start=1)
         ]
         return local_frame(self.spark, rows, CATALOG_COLUMNS)
 
     def _schemas(self) -> list[str]:
-        return [row[0] for row in self.spark.sql(f"SHOW NAMESPACES IN {quoted(self.name)}").collect()]
+        found = self.spark.sql(f"SHOW NAMESPACES IN {quoted(self.name)}").collect()
+        return [name.removeprefix(self._prefix) for (name,) in found if name.startswith(self._prefix)]
 
     def _pieces(self, table: str) -> list[str]:
         """The names of a table's catalog, its schema and itself."""
         pieces = table.split(".")
         if len(pieces) == 1:
             pieces.insert(0, self.spark.catalog.currentDatabase())
-        return [self.name, *pieces][-3:]
+        return pieces if len(pieces) == 3 else [self.name, self._prefix + pieces[0], pieces[1]]
 
 
 def _dotted(pieces: Iterable[str]) -> str:

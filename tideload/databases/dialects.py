@@ -1,7 +1,10 @@
-"""The few statements in which databases differ. Table names are validated before they get here."""
+"""The few statements and faults in which databases differ. Table names are validated before they get here."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql.types import DataType, StringType
 
 from tideload.errors import SchemaMismatch
@@ -12,6 +15,9 @@ class Dialect:
 
     jdbc_class: str | None = None
 
+    # The longest text that `comparable` leaves whole, if there is a limit.
+    max_compared_chars: int | None = None
+
     columns_query = """
         SELECT table_catalog, table_schema, table_name, ordinal_position, column_name, data_type
         FROM information_schema.columns
@@ -20,10 +26,21 @@ class Dialect:
     def quote(self, column_name: str) -> str:
         return '"' + column_name.replace('"', '""') + '"'
 
+    def literal(self, text: str) -> str:
+        return "'" + text.replace("'", "''") + "'"
+
     def comparable(self, expression: str, data_type: DataType) -> str:
         """`expression` in a form that the database compares exactly."""
         return expression
 
+    def text_above(self, expression: str, text: str) -> str | None:
+        """A condition that holds at least where `expression` lies above `text` by code point; None if there is none."""
+        return None
+
+    def numbered(self, values: str) -> str:
+        """A query of the values `v` of another query, with their places `n` in ascending order."""
+        return f"SELECT v, ROW_NUMBER() OVER (ORDER BY v) AS n FROM ({values}) unordered"
+
     def rename(self, table: str, new_name: str) -> str:
         return f"ALTER TABLE {table} RENAME TO {new_name.rpartition('.')[2]}"
 
@@ -31,20 +48,50 @@ class Dialect:
         """Statements that put `stage` in the place of `table` when run in one transaction."""
         return [f"DROP TABLE {table}", self.rename(stage, table)]
 
+    def update(self, table: str, stage: str, same_key: str, column_names: Sequence[str]) -> str:
+        """Give the rows `t` of the table these columns of their rows `s` in the stage."""
+        changes = self._changes(column_names)
+        return f"MERGE INTO {table} t USING {stage} s ON {same_key} WHEN MATCHED THEN UPDATE SET {changes}"
+
     def add_column(self, table: str, column_name: str, sql_type: str) -> str:
         return f"ALTER TABLE {table} ADD COLUMN {self.quote(column_name)} {sql_type}"
 
     def widen(self, table: str, column_name: str, sql_type: str) -> str:
         return f"ALTER TABLE {table} ALTER COLUMN {self.quote(column_name)} SET DATA TYPE {sql_type}"
 
+    def fault(self, sql_state: str, vendor_code: int) -> str:
+        """Why a connection was refused. In SQLSTATE, class 28 is authorization and class 08 the connection."""
+        return {"28": "authentication", "08": "network"}.get(sql_state[:2], "other")
+
+    def _changes(self, column_names: Sequence[str]) -> str:
+        return ", ".join(f"{name} = s.{name}" for name in map(self.quote, column_names))
+
+
+class _UpdatingByJoin(Dialect):
+    def update(self, table: str, stage: str, same_key: str, column_names: Sequence[str]) -> str:
+        return f"UPDATE {table} t SET {self._changes(column_names)} FROM {stage} s WHERE {same_key}"
+
 
-class Postgres(Dialect):
+class Postgres(_UpdatingByJoin):
     jdbc_class = "org.postgresql.Driver"
 
+    def text_above(self, expression: str, text: str) -> str | None:
+        return f'CAST({expression} AS TEXT) COLLATE "C" > {self.literal(text)}'
 
-class Snowflake(Dialect):
+    def fault(self, sql_state: str, vendor_code: int) -> str:
+        # The server wanted a password and got none, or the user may not connect to this database.
+        return "authentication" if sql_state in ("08004", "42501") else super().fault(sql_state, vendor_code)
+
+
+class Snowflake(_UpdatingByJoin):
     jdbc_class = "net.snowflake.client.jdbc.SnowflakeDriver"
 
+    def literal(self, text: str) -> str:
+        return super().literal(text.replace("\\", "\\\\"))
+
+    def text_above(self, expression: str, text: str) -> str | None:
+        return f"COLLATE({expression}, 'utf8') > {self.literal(text)}"
+
     def rename(self, table: str, new_name: str) -> str:
         return f"ALTER TABLE {table} RENAME TO {new_name}"
 
@@ -52,8 +99,16 @@ class Snowflake(Dialect):
         # Each DDL statement commits by itself here, so the exchange has to be a single one.
         return [f"ALTER TABLE {table} SWAP WITH {stage}"]
 
+    def fault(self, sql_state: str, vendor_code: int) -> str:
+        # Refused logins come in class 08 here, and only their codes tell them from a communication error.
+        if 390100 <= vendor_code < 390200:
+            return "authentication"
+        return "network" if sql_state == "58030" else super().fault(sql_state, vendor_code)
+
 
 class Derby(Dialect):
+    max_compared_chars = 32671
+
     columns_query = """
         SELECT 'derby' AS db_name, s.schemaname, t.tablename, c.columnnumber, c.columnname,
                CAST(c.columndatatype AS VARCHAR(128)) AS data_type
@@ -66,7 +121,17 @@ class Derby(Dialect):
     def comparable(self, expression: str, data_type: DataType) -> str:
         # Text is stored as CLOB, which cannot be compared, and VARCHAR disregards trailing spaces.
         is_text = isinstance(data_type, StringType)
-        return f"CAST({expression} || '\x01' AS VARCHAR(32672))" if is_text else expression
+        return f"CAST({expression} || '\x01' AS VARCHAR({self.max_compared_chars + 1}))" if is_text else expression
+
+    def text_above(self, expression: str, text: str) -> str | None:
+        # The default collation orders by UTF-16 units and pads with spaces, which agrees on visible ASCII.
+        start = re.match("[!-~]{0,1000}", text).group()
+        collation = "SYSCS_UTIL.SYSCS_GET_DATABASE_PROPERTY('derby.database.collation')"
+        at_least = f"CAST({expression} AS VARCHAR({len(start)})) >= {self.literal(start)}"
+        return f"({at_least} OR {collation} <> 'UCS_BASIC')" if start else None
+
+    def numbered(self, values: str) -> str:
+        return f"SELECT v, ROW_NUMBER() OVER () AS n FROM ({values} ORDER BY v) ordered"
 
     def rename(self, table: str, new_name: str) -> str:
         return f"RENAME TABLE {table} TO {new_name.rpartition('.')[2]}"
@@ -74,6 +139,9 @@ class Derby(Dialect):
     def widen(self, table: str, column_name: str, sql_type: str) -> str:
         raise SchemaMismatch(f"Derby cannot change column {column_name!r} of {table} to {sql_type}")
 
+    def fault(self, sql_state: str, vendor_code: int) -> str:
+        return "authentication" if sql_state == "08004" else super().fault(sql_state, vendor_code)
+
 
 def dialect_of(url: str) -> Dialect:
     return {"postgresql": Postgres, "snowflake": Snowflake, "derby": Derby}.get(url.split(":")[1], Dialect)()

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tideload.databases.catalog import CATALOG_COLUMNS
-from tideload.databases.dialects import dialect_of
+from tideload.databases.dialects import Dialect, dialect_of
 from tideload.errors import ConnectionFailed
-from tideload.functions.faults import fault_of
+from tideload.operators.catalogs import SYSTEM_SCHEMAS
 
 log = logging.getLogger(__name__)
 
@@ -24,13 +26,28 @@ ROWS_PER_TRANSFER = 10_000
 # SQLSTATE codes with which databases report an unknown table or schema.
 _NO_SUCH_TABLE = {"42P01", "3F000", "42S02", "42X05", "42Y07", "02000"}
 
+MISSING_DRIVER = "missing_driver"
 _ADVICE = {
     "authentication": "check the user and the password",
     "network": "check the host, the port and the network",
-    "other": "check the conn setting and that the database's JDBC jar is on the class path",
+    MISSING_DRIVER: "put its JDBC jar on the class path",
+    "other": "check the conn setting",
 }
 
 
+def has_driver(spark: SparkSession, dialect: Dialect, url: str = "") -> bool:
+    """Whether the dialect's JDBC driver can be loaded; if it names none, whether any takes the URL."""
+    try:
+        if dialect.jdbc_class:
+            registry = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry")
+            registry.register(dialect.jdbc_class)
+        else:
+            getattr(spark._jvm, "java.sql.DriverManager").getDriver(url)
+    except Py4JJavaError:
+        return False
+    return True
+
+
 class JdbcDatabase:
     def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str]):
         self.spark = spark
@@ -38,6 +55,11 @@ class JdbcDatabase:
         self._url = url
         self._properties = dict(properties)
 
+    @property
+    def address(self) -> str:
+        """The URL without its parameters, which may hold a password."""
+        return re.split("[?;]", self._url)[0]
+
     def check_connection(self) -> None:
         """Raise `ConnectionFailed` unless the database can be reached."""
         with self._connection():
@@ -71,6 +93,29 @@ class JdbcDatabase:
         found = self.read(f"({self.dialect.columns_query}) catalog_columns").toDF(*layout.names)
         return found.select(*[F.col(field.name).cast(field.dataType) for field in layout])
 
+    def table_names(self) -> list[tuple[str, str]]:
+        """Schema and name of each table outside the system schemas, sorted."""
+        tables = self.catalog_columns().where(~F.col("table_schema").isin(*SYSTEM_SCHEMAS))
+        return sorted(map(tuple, tables.select("table_schema", "table_name").distinct().collect()))
+
+    def quoted_name(self, schema: str, table: str) -> str:
+        return f"{self.dialect.quote(schema)}.{self.dialect.quote(table)}"
+
+    def is_named_unquoted(self, stored_name: str) -> bool:
+        """Whether a name, as the catalog spells it, means the same without quotes."""
+        with self._connection() as connection:
+            return _as_stored(stored_name, connection.getMetaData()) == stored_name
+
+    def primary_key(self, table: str) -> list[str]:
+        """Its columns in order; none for a view or a table without one."""
+        with self._connection() as connection:
+            metadata, columns = connection.getMetaData(), {}
+            catalog, schema, name = [None, None, *_as_stored(table, metadata).split(".")][-3:]
+            found = metadata.getPrimaryKeys(catalog, schema or connection.getSchema(), name)
+            while found.next():
+                columns[found.getInt("KEY_SEQ")] = found.getString("COLUMN_NAME")
+            return [columns[place] for place in sorted(columns)]
+
     def execute(self, statements: Iterable[str]) -> None:
         """Run the statements in one transaction."""
         with self._connection() as connection:
@@ -119,13 +164,20 @@ class JdbcDatabase:
         properties = self._java("java.util.Properties")()
         for key, value in self._properties.items():
             properties.setProperty(key, value)
-        try:
-            if self.dialect.jdbc_class:
-                registry = self._java("org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry")
-                registry.register(self.dialect.jdbc_class)
-            return self._java("java.sql.DriverManager").getConnection(self._url, properties)
-        except Py4JJavaError as error:
-            reason = error.java_exception.toString().replace(self._url, "the given URL")
-        fault = fault_of(reason)
+        fault, reason = MISSING_DRIVER, f"No JDBC driver for {self._url.split(':')[1]} was found"
+        if has_driver(self.spark, self.dialect, self._url):
+            try:
+                return self._java("java.sql.DriverManager").getConnection(self._url, properties)
+            except Py4JJavaError as error:
+                refusal = error.java_exception
+                is_coded = is_instance_of(self.spark.sparkContext._gateway, refusal, "java.sql.SQLException")
+                fault = self.dialect.fault(refusal.getSQLState() or "", refusal.getErrorCode()) if is_coded else "other"
+                reason = refusal.toString().replace(self._url, "the given URL")
         log.error("Connect failed: %s", reason)
         raise ConnectionFailed(f"Could not open the database; {_ADVICE[fault]}. {reason}", fault)
+
+
+def _as_stored(unquoted_name: str, metadata: Any) -> str:
+    if metadata.storesUpperCaseIdentifiers():
+        return unquoted_name.upper()
+    return unquoted_name.lower() if metadata.storesLowerCaseIdentifiers() else unquoted_name

@@ -27,8 +27,12 @@ class CommitUnderway(LoadError):
     """A folder is in the middle of a commit, so reading it could give half a batch."""
 
 
+class Busy(LoadError):
+    """Another run holds the target or the job. Nothing was changed, and the run can be repeated later."""
+
+
 class ConnectionFailed(LoadError):
-    """A database refused the connection; `fault` is authentication, network or other."""
+    """A database could not be opened; `fault` is authentication, network, missing_driver or other."""
 
     def __init__(self, message: str, fault: str):
         super().__init__(message)

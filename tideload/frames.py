@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
 import pyarrow as pa
@@ -14,11 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tideload.storage import checkpoint_dir, escape_glob, new_workspace, shared_folder
+from tideload.storage import Location, checkpoint_dir, escape_glob, new_workspace, shared_folder
 
 # Computes a frame once and gives back the stored rows.
 Keep = Callable[[DataFrame], DataFrame]
 
+_scope: ContextVar[Location | None] = ContextVar("folder of the innermost `scoped_intermediates`", default=None)
+
 
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
     """A few rows of Python values as an Arrow table."""
@@ -44,7 +47,8 @@ def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors, and gives the planner the true size.
     """
-    path = path or new_workspace(frame.sparkSession, "table")
+    scope = _scope.get()
+    path = path or ((scope / uuid.uuid4().hex).uri if scope else new_workspace(frame.sparkSession, "table"))
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(escape_glob(path))
 
@@ -56,8 +60,21 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
         yield lambda frame: materialize(frame, (folder / uuid.uuid4().hex).uri)
 
 
+@contextmanager
+def scoped_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block all that `materialize` and `checkpoint` store in it, however deep the call."""
+    with shared_folder(spark).temporary_folder() as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder. For a small result this is quicker than `materialize`."""
+    if _scope.get():
+        return materialize(frame)
     context = frame.sparkSession.sparkContext
     folder = checkpoint_dir(frame.sparkSession)
     if context.getCheckpointDir() is None:

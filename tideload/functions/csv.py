@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -13,31 +14,57 @@ from tideload.functions.text import spelled
 # The delimiters that are recognised, in the order that settles ties.
 DELIMITERS = {"comma": ",", "semicolon": ";", "pipe": "|", "tab": "\t"}
 
+# The inside of a field in double quotes. Possessive quantifiers keep Java's matcher iterative, whatever the length.
+QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
 
-def _literal(character: str) -> str:
-    return rf"\x{ord(character):02x}"
+
+def _literal(text: str) -> str:
+    return "".join(rf"\x{{{ord(character):x}}}" for character in text)
+
+
+def any_of_pattern(texts: Sequence[str]) -> str:
+    return f"(?:{'|'.join(map(_literal, texts))})"
+
+
+def _up_to_pattern(ends: Sequence[str]) -> str:
+    if all(len(end) == 1 for end in ends):
+        return f"[^{_literal(''.join(ends))}]*+"
+    return rf"(?:(?!{any_of_pattern(ends)})[\s\S])*+"
 
 
 @dataclass(frozen=True)
 class Quoting:
-    """The character that encloses a field, and the one that escapes it inside. The default is RFC 4180."""
+    """The character that encloses a field, and the one that escapes it inside. The default is RFC 4180.
+
+    If `is_lenient`, a quote that does not begin its field is a character like any other, as in `5" disk`.
+    """
 
     quote: str = '"'
     escape: str = '"'
+    is_lenient: bool = False
 
-    def field_pattern(self, delimiter: str) -> str:
-        # Possessive quantifiers keep Java's matcher iterative, so a field may be of any length.
+    def field_pattern(self, *delimiters: str) -> str:
         quote, escape = _literal(self.quote), _literal(self.escape)
         plain = f"[^{quote}{escape}]*+"
         escaped = quote * 2 if self.escape == self.quote else rf"{escape}[\s\S]"
-        return rf"{quote}{plain}(?:{escaped}{plain})*+{quote}|[^{quote}{_literal(delimiter)}\r\n]*+"
+        ends = [*delimiters, "\r", "\n"]
+        bare = f"(?!{quote}){_up_to_pattern(ends)}" if self.is_lenient else _up_to_pattern([*ends, self.quote])
+        return f"{quote}{plain}(?:{escaped}{plain})*+{quote}|{bare}"
 
 
 RFC_4180 = Quoting()
+LENIENT = Quoting(is_lenient=True)
+
+
+def occurrences(text: Column, part: str) -> Column:
+    removed, size = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(part))), len(part.encode())
+    return removed if size == 1 else (removed / size).cast("int")
 
 
-def occurrences(text: Column, character: str) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+def without_quoted_fields(text: Column, delimiters: Sequence[str]) -> Column:
+    """The record with its quoted fields emptied, whichever of the delimiters it has."""
+    quoted = rf'(?:\A|(?<={any_of_pattern(delimiters)}))"{QUOTED_TEXT}"'
+    return F.when(text.contains('"'), F.regexp_replace(text, quoted, "")).otherwise(text)
 
 
 def commonest_delimiter(text: Column) -> Column:
@@ -52,7 +79,7 @@ def split_fields(text: Column, delimiter: str, quoting: Quoting | None = RFC_418
 
     Without `quoting`, quotes are characters like any other.
     """
-    at_every_delimiter = F.split(text, delimiter if delimiter.isalnum() else "\\" + delimiter, -1)
+    at_every_delimiter = F.split(text, "".join(each if each.isalnum() else "\\" + each for each in delimiter), -1)
     if quoting is None:
         return at_every_delimiter
     field, separator = quoting.field_pattern(delimiter), _literal(delimiter)

@@ -1,4 +1,4 @@
-"""Telling from an error message why a database connection failed."""
+"""Telling from a logged message why a database connection failed."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,9 +19,3 @@ def fault_class(message: Column) -> Column:
     return first_that_applies(
         (any_of(lowered.contains(phrase) for phrase in phrases), fault) for fault, phrases in FAULT_PHRASES.items()
     ).otherwise(OTHER_FAULT)
-
-
-def fault_of(message: str) -> str:
-    """The class of a single message."""
-    matching = (fault for fault, phrases in FAULT_PHRASES.items() for phrase in phrases if phrase in message.lower())
-    return next(matching, OTHER_FAULT)

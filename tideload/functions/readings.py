@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tideload.functions import text
 from tideload.functions.columns import first_that_applies
@@ -12,26 +13,39 @@ from tideload.functions.columns import first_that_applies
 _YEAR_FIRST = r"(?!0000)\d\d\d\d[-/.]\d\d[-/.]\d\d"
 _YEAR_LAST = r"\d\d[-/.]\d\d[-/.](?!0000)\d\d\d\d"
 DATE_ORDERS = {"ymd": (_YEAR_FIRST, 1, 6, 9), "dmy": (_YEAR_LAST, 7, 4, 1), "mdy": (_YEAR_LAST, 7, 1, 4)}
-_TIME_OF_DAY = rf"(?:[ T]{text.TIME}{text.FRACTION})?"
+_TIME_OF_DAY = rf"[ T]{text.TIME}{text.FRACTION}"
+_ZONED_TIME = rf"{text.DATE}{_TIME_OF_DAY}(?:Z|[+-]\d\d(?::?\d\d)?)"
+_NOT_FINITE = r"(?i:nan|-?inf(?:inity)?)"
 
-# A whole number of 16 or more digits, such as an id, could lose its last ones as a double.
-_FLOAT_WITHOUT_LOSS = r"(?!-?\d{16,}\z)" + text.FLOAT
+# Any number of so many digits survives as a double.
+_DOUBLE_DIGITS = 15
 
-# The readings that are tried, narrowest first. A column that fits none stays a `string`.
-_DATED_READINGS = [f"{type_name} {order}" for type_name in ("date", "timestamp") for order in DATE_ORDERS]
-READINGS = ("boolean", "bigint", "double", *_DATED_READINGS)
-READING_BITS = {reading: 1 << place for place, reading in enumerate(READINGS)}
+# The readings that are tried, narrowest first, and their types. A column that fits none stays a `string`.
+READING_TYPES = {
+    "boolean": T.BooleanType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "decimal": T.DecimalType(),
+    **{f"date {order}": T.DateType() for order in DATE_ORDERS},
+    **{f"timestamp {order}": T.TimestampNTZType() for order in DATE_ORDERS},
+    "instant": T.TimestampType(),
+}
+READING_BITS = {reading: 1 << place for place, reading in enumerate(READING_TYPES)}
 
 
 def read_as(value: Column, reading: str) -> Column:
-    """The value read in one of the `READINGS`, or null if it does not fit."""
+    """The value in a reading, or null if it does not fit. A decimal stays text, for a cast to the caller's scale."""
     type_name, _, order = reading.partition(" ")
     if type_name == "bigint":
         # Whole numbers that went through a float on their way, as `12.0`, are still whole.
         is_whole = text.spelled(value, text.INTEGER + r"(?:\.0++)?")
         return F.when(is_whole, F.substring_index(value, ".", 1).try_cast("bigint"))
     if type_name == "double":
-        return text.parse(value, type_name, _FLOAT_WITHOUT_LOSS)
+        return text.parse(value, type_name, f"{text.FLOAT}|{_NOT_FINITE}")
+    if type_name == "decimal":
+        return F.when(text.spelled(value, text.DECIMAL), value)
+    if type_name == "instant":
+        return F.coalesce(_zoned(value), read_as(value, "timestamp ymd").cast("timestamp"))
     if not order:
         return text.parse(value, type_name)
     pattern, year, month, day = DATE_ORDERS[order]
@@ -39,7 +53,7 @@ def read_as(value: Column, reading: str) -> Column:
     if type_name == "date":
         return F.when(text.spelled(value, pattern), iso_date.try_cast("date"))
     iso_time = F.concat(iso_date, F.substr(value, F.lit(text.DATE_LENGTH + 1)))
-    return F.when(text.spelled(value, pattern + _TIME_OF_DAY), iso_time.try_cast("timestamp_ntz"))
+    return F.when(text.spelled(value, f"{pattern}(?:{_TIME_OF_DAY})?"), iso_time.try_cast("timestamp_ntz"))
 
 
 def fitting_readings(value: Column) -> Column:
@@ -52,16 +66,41 @@ def fitting_readings(value: Column) -> Column:
         return F.when(fits, READING_BITS[reading]).otherwise(0)
 
     def dated(order: str) -> Column:
-        as_time = f"timestamp {order}"
+        as_time = READING_BITS[f"timestamp {order}"] + READING_BITS["instant"] * (order == "ymd")
         as_date = bit_if(F.octet_length(value) == text.DATE_LENGTH, f"date {order}")
-        return F.when(read_as(value, as_time).isNotNull(), as_date + READING_BITS[as_time]).otherwise(0)
+        return F.when(read_as(value, f"timestamp {order}").isNotNull(), as_date + as_time).otherwise(0)
 
     as_bigint = bit_if(read_as(value, "bigint").isNotNull(), "bigint")
-    as_double = bit_if(text.spelled(value, _FLOAT_WITHOUT_LOSS), "double")
+    as_decimal = bit_if(text.spelled(value, text.DECIMAL), "decimal")
     return first_that_applies(
         [
+            (text.spelled(value, f"{text.FLOAT}|{_NOT_FINITE}"), as_bigint + as_decimal + READING_BITS["double"]),
             (text.is_wordy(value), bit_if(text.is_boolean(value), "boolean")),
-            (text.spelled(value, text.FLOAT), as_bigint + as_double),
+            (_zoned(value).isNotNull(), READING_BITS["instant"]),
             (value.isNotNull(), dated("ymd") + dated("dmy") + dated("mdy")),
         ]
     )
+
+
+def lossy_readings(value: Column) -> Column:
+    """The `READING_BITS` of the readings that, even if they fit, would lose or invent something.
+
+    A code with leading zeros is no number, a long number may lose digits as a double, and a time without a zone is
+    no instant.
+    """
+    bigint, double, decimal, instant = map(READING_BITS.get, ("bigint", "double", "decimal", "instant"))
+    exact = "decimal(38,22)"
+    survives = value.contains(".") & (value.try_cast("double").try_cast(exact) == value.try_cast(exact))
+    is_long = text.spelled(value, rf"-?(?=[\d.]{{{_DOUBLE_DIGITS + 1}}})\d++(?:\.\d++)?")
+    return first_that_applies(
+        [
+            (text.is_wordy(value), 0),
+            (value.rlike(r"\A-?0\d"), bigint | double | decimal | instant),
+            (is_long, F.when(survives & (F.length(value) <= 24), 0).otherwise(double)),
+            (~text.spelled(value, _ZONED_TIME), instant),
+        ]
+    ).otherwise(0)
+
+
+def _zoned(value: Column) -> Column:
+    return text.parse(value, "timestamp", _ZONED_TIME)

@@ -12,21 +12,25 @@ from pyspark.sql import functions as F
 from tideload.frames import materialize, with_computed
 from tideload.functions import csv, text
 from tideload.functions.columns import any_of, first_that_applies
-from tideload.functions.readings import READINGS, fitting_readings, read_as
+from tideload.functions.readings import READING_BITS, fitting_readings, lossy_readings, read_as
 from tideload.operators.joins import join_lookup
 
 # The ways of quoting that are tried, in the order that settles ties.
 QUOTINGS = {"double": csv.RFC_4180, "backslash": csv.Quoting('"', "\\"), "none": None, "single": csv.Quoting("'", "'")}
 
+# A variant holds no decimal of free scale, so numbers that only a decimal keeps intact stay text.
+READINGS = [reading for reading in READING_BITS if reading != "decimal"]
+
 # Any text splits into one column, so such a vote counts for less.
 _ONE_COLUMN_WEIGHT = 1 / 3
 
 
-def guess_layouts(records: DataFrame, min_share: float = 0.9) -> DataFrame:
+def guess_layouts(records: DataFrame, min_share: float = 1.0) -> DataFrame:
     """Per file: `delimiter`, `quoting`, `column_count`, `first_no`, `has_header`, `column_names` and `readings`.
 
     Records before `first_no` are preamble. That record is a header if all its fields are plain text.
-    A column is read in the way that fits most of its values, provided that is at least `min_share` of them.
+    A column is read in the narrowest way that keeps all its values intact. With a `min_share` below 1 it is
+    enough that so many fit, and the records of the others are set aside.
     """
     dialects = materialize(_guess_dialects(records))
     columns = _guess_columns(records, dialects, min_share)
@@ -102,13 +106,18 @@ def _guess_columns(records: DataFrame, dialects: DataFrame, min_share: float) ->
     is_first, value = F.col("record_no") == F.col("first_no"), F.col("value")
     cells = regular.select("file_name", is_first.alias("is_first"), F.posexplode("values").alias("column_no", "value"))
     tallies = cells.groupBy(
-        "file_name", "column_no", F.when(F.col("is_first"), value).alias("top"), fitting_readings(value).alias("fits")
+        "file_name",
+        "column_no",
+        F.when(F.col("is_first"), value).alias("top"),
+        fitting_readings(value).alias("fits"),
+        lossy_readings(value).alias("lossy"),
     ).count()
 
     fits, top = F.col("fits"), F.col("top")
     may_be_heading = top.isNotNull() & (fits == 0)
     voters = F.sum(F.when(fits.isNotNull() & ~may_be_heading, F.col("count")))
-    votes = [F.sum(F.when(F.bit_get(fits, F.lit(place)) == 1, F.col("count"))) for place in range(len(READINGS))]
+    intact = fits.bitwiseAND(F.bitwise_not("lossy"))
+    votes = [F.sum(F.when(intact.bitwiseAND(READING_BITS[reading]) > 0, F.col("count"))) for reading in READINGS]
     enough = F.greatest(*votes, voters * min_share)
     return tallies.groupBy("file_name", "column_no").agg(
         first_that_applies((count >= enough, reading) for count, reading in zip(votes, READINGS))

@@ -90,7 +90,7 @@ def level_counts(lines: DataFrame) -> DataFrame:
 def search(lines: DataFrame, searches: Sequence[Search], newest: int = 100) -> DataFrame:
     """For each search (from 1) and file, the `newest` hits by `recency`, and the `match_count` of all hits.
 
-    One scan serves all searches, and each task passes on only its own newest hits.
+    All searches share two scans: one counts the hits, and in the other each task passes on only its newest.
     """
     line = F.col("line_text")
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from datetime import date, datetime
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tideload.errors import InvalidJob
+from tideload.errors import InvalidJob, SchemaMismatch
 from tideload.functions import text
-from tideload.functions.columns import column, first_that_applies
+from tideload.functions.columns import column, finite, first_that_applies
 from tideload.operators.schema import field_named
 from tideload.operators.sequence import with_running_in_order
 
@@ -22,6 +24,20 @@ _KEY_TYPES = (
     ((T.TimestampNTZType, T.TimestampType), "timestamp"),
     (T.StringType, "string"),
 )
+_PARSERS = {
+    "bigint": int,
+    "decimal": lambda value: int(Decimal(value)),
+    "date": date.fromisoformat,
+    "timestamp": datetime.fromisoformat,
+    "string": str,
+}
+_CONVERSIONS = {
+    ("bigint", "decimal"): str,
+    ("decimal", "bigint"): lambda value: str(math.floor(Decimal(value))),
+    ("date", "timestamp"): lambda value: f"{value} 00:00:00.000000",
+    ("timestamp", "date"): lambda value: value[: text.DATE_LENGTH],
+}
+_FLOATS = (T.FloatType, T.DoubleType)
 
 
 def key_type_of(data_type: T.DataType) -> str:
@@ -45,16 +61,33 @@ class Watermark:
         key_type = key_type_of(data_type)
         return cls(key_type, format(Decimal(value), "f") if key_type == "decimal" else value)
 
-    def fits(self, data_type: T.DataType) -> bool:
-        """Whether it can be compared with a key of this type."""
-        return self.key_type == key_type_of(data_type)
+    @property
+    def is_readable(self) -> bool:
+        """Whether the text is a value of its key type, and a finite one."""
+        try:
+            _PARSERS[self.key_type](self.value)
+        except (KeyError, ValueError, ArithmeticError):
+            return False
+        return True
+
+    def for_key(self, data_type: T.DataType) -> Watermark:
+        """The watermark that lets the same values pass on a key that has since become another number or time."""
+        change = self.key_type, key_type_of(data_type)
+        if change[0] == change[1]:
+            return self
+        if change not in _CONVERSIONS:
+            raise SchemaMismatch(
+                f"The saved {self.key_type} watermark does not suit a key of type {data_type.simpleString()}; "
+                "set a new watermark, or run with full_refresh"
+            )
+        return Watermark(change[1], _CONVERSIONS[change](self.value))
 
 
 def minus_lookback(bound: Column, data_type: T.DataType, lookback: str | None) -> Column:
     """`bound` moved back by a length of time such as `3 days`, or by a number."""
+    key_type, is_length = key_type_of(data_type), " " in str(lookback)
     if lookback is None:
         return bound
-    key_type, is_length = key_type_of(data_type), " " in str(lookback)
     if is_length and key_type in ("date", "timestamp"):
         return bound - F.expr(f"INTERVAL {lookback}")
     if not is_length and key_type in ("bigint", "decimal"):
@@ -65,22 +98,34 @@ def minus_lookback(bound: Column, data_type: T.DataType, lookback: str | None) -
 def above(rows: DataFrame, key: str, watermark: str | None, lookback: str | None = None) -> DataFrame:
     """The rows whose key lies strictly above the watermark; without one, all rows, null keys included.
 
-    The watermark is cast to the key's type, never the reverse, so the filter reaches the scan.
+    The watermark is cast to the key's type, never the reverse, so the filter reaches the scan. NaN and infinite keys
+    count as null.
     """
     data_type = field_named(rows.schema, key, "incremental key").dataType
     bound = minus_lookback(text.from_text(F.lit(watermark), data_type), data_type, lookback)
-    return rows if watermark is None else rows.where(column(key) > bound)
+    if watermark is None:
+        return rows
+    return rows.where((column(key) > bound) & _usable(key, data_type).isNotNull())
+
+
+def _usable(key: str, data_type: T.DataType) -> Column:
+    return finite(column(key)) if isinstance(data_type, _FLOATS) else column(key)
+
+
+def at_least(rows: DataFrame, key: str, least: str) -> DataFrame:
+    return rows.where(column(key) >= text.from_text(F.lit(least), field_named(rows.schema, key).dataType))
 
 
 def not_above(rows: DataFrame, key: str, limit: str) -> DataFrame:
     """The rows whose key is null or at most `limit`."""
     data_type = field_named(rows.schema, key, "incremental key").dataType
-    return rows.where(column(key).isNull() | (column(key) <= text.from_text(F.lit(str(limit)), data_type)))
+    return rows.where(_usable(key, data_type).isNull() | (column(key) <= text.from_text(F.lit(str(limit)), data_type)))
 
 
 def greatest_as_text(schema: T.StructType, key: str) -> Column:
-    """The aggregate that gives a batch's next watermark; null if it has no key value."""
-    return text.as_text(F.max(column(key)), field_named(schema, key, "incremental key").dataType)
+    """The aggregate that gives a batch's next watermark; null if it has no finite key value."""
+    data_type = field_named(schema, key, "incremental key").dataType
+    return text.as_text(F.max(_usable(key, data_type)), data_type)
 
 
 def readable_watermark(key_type: Column, value: Column) -> Column:

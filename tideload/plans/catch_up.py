@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideload.errors import InvalidJob
-from tideload.frames import materialize
+from tideload.frames import materialize, scoped_intermediates
 from tideload.functions.columns import column
 from tideload.functions.text import as_text
 from tideload.operators.sequence import with_running_in_order
@@ -32,8 +32,10 @@ def catch_up(spark: SparkSession, job: Job, state_dir: str, rows_per_run: int, *
     if rows_per_run < 1:
         raise InvalidJob("rows_per_run must be at least 1")
 
-    backlog = pending_batch(spark, job, state_dir, **overrides)
-    for up_to in _chunk_ends(backlog.select(column(source.incremental_key).alias("key")), rows_per_run):
+    with scoped_intermediates(spark):
+        backlog = pending_batch(spark, job, state_dir, **overrides)
+        chunk_ends = list(_chunk_ends(backlog.select(column(source.incremental_key).alias("key")), rows_per_run))
+    for up_to in chunk_ends:
         yield run_job(spark, job, state_dir, **{**overrides, "up_to": up_to})
     yield run_job(spark, job, state_dir, **overrides)
 

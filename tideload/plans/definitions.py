@@ -34,7 +34,7 @@ _ALIAS = ("name",)
 def job_from_settings(name: str, settings: Mapping[str, Any]) -> Job:
     """Build a job from nested mappings, filling in `__ENV:NAME` and `SECRET:NAME` from the environment."""
     try:
-        return _job(name, _filled(settings))
+        return _job(name, filled_in(settings))
     except InvalidJob as error:
         raise InvalidJob(f"Job {name!r}: {error}") from None
 
@@ -91,14 +91,16 @@ def _refuse_plain_passwords(definitions: Mapping[str, Any]) -> None:
             raise InvalidJob(f"Job {name!r} holds a password in plain text; write __ENV:NAME or SECRET:NAME")
 
 
-def _filled(value: Any) -> Any:
+def filled_in(value: Any) -> Any:
+    """A setting, or a mapping of settings, with its placeholders replaced from the environment."""
+
     def variable(placeholder: re.Match) -> str:
         if not os.environ.get(placeholder[1]):
             raise InvalidJob(f"Environment variable {placeholder[1]} is not set")
         return os.environ[placeholder[1]]
 
     if isinstance(value, Mapping):
-        return {key: _filled(inner) for key, inner in value.items()}
+        return {key: filled_in(inner) for key, inner in value.items()}
     return _PLACEHOLDER.sub(variable, value) if isinstance(value, str) else value
 
 

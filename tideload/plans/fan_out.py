@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from tideload.errors import InvalidJob
-from tideload.frames import materialize
+from tideload.frames import materialize, scratch_tables
 from tideload.functions.columns import column
 from tideload.functions.text import as_text, from_text
 from tideload.operators.joins import join_lookup
 from tideload.operators.schema import field_named
-from tideload.operators.watermarks import key_type_of, minus_lookback
-from tideload.plans.job import Job
+from tideload.operators.watermarks import above, key_type_of, minus_lookback
+from tideload.plans.job import Job, Source
 from tideload.plans.state import WatermarkStore
 from tideload.sources import read_source
 from tideload.targets import open_target
@@ -30,32 +30,46 @@ def run_per_owner(spark: SparkSession, job: Job, state_dir: str, owner_column: s
     """
     if not job.source.incremental_key:
         raise InvalidJob("Running per owner needs an incremental_key")
-    rows = read_source(spark, job.source)
-    key = field_named(rows.schema, job.source.incremental_key, "incremental key")
-    if isinstance(key.dataType, (FloatType, DoubleType)):
-        raise InvalidJob("Running per owner needs an exact key type, not a float")
-    owner = column(field_named(rows.schema, owner_column, "owner column").name).cast("string")
-
     store, state = open_target(spark, job.ordered_target), WatermarkStore(spark, state_dir)
-    store.repair()
-    state.recover(job.name, store.has_commit)
+    with state.exclusive(job.name, job.target.wait_s), store.exclusive():
+        state.recover(job.name, store.has_commit)
+        owned = _with_owners(read_source(spark, job.source), owner_column)
+        key = field_named(owned.schema, job.source.incremental_key, "incremental key")
+        if isinstance(key.dataType, (FloatType, DoubleType)):
+            raise InvalidJob("Running per owner needs an exact key type, not a float")
+        before, greatest, commit_id = F.col("_saved"), F.col("greatest"), uuid.uuid4().hex
+        is_new = before.isNull() | (column(key.name) > minus_lookback(before, key.dataType, job.source.lookback_window))
+
+        with scratch_tables(spark) as keep:
+            owned = owned if job.source.type == "parquet" else keep(owned)
+            ledger = materialize(
+                _with_saved_watermarks(owned, state, key)
+                .groupBy("_job", "_saved")
+                .agg(F.count_if(is_new).alias("rows_loaded"), F.max(F.when(is_new, column(key.name))).alias("greatest"))
+            )
+            saves = ledger.where(greatest.isNotNull()).select(
+                F.col("_job").alias("job_name"),
+                F.lit(key_type_of(key.dataType)).alias("key_type"),
+                as_text(greatest, key.dataType).alias("watermark"),
+            )
+            pending = state.prepare_many(job.name, saves, commit_id)
+            loading = ledger.where(F.col("rows_loaded") > 0).select("_job", "_saved", F.lit(True).alias("_loads"))
+            marked = join_lookup(_above_least(owned, loading, job.source, key), loading, ["_job"], [key.name])
+            store.load(marked.where(F.col("_loads") & is_new).drop(*loading.columns), commit_id)
+            state.confirm(pending)
+    after = F.coalesce(greatest, before).alias("watermark_after")
+    return ledger.select(F.col("_job").alias("job_name"), before.alias("watermark_before"), "rows_loaded", after)
+
+
+def _with_owners(rows: DataFrame, owner_column: str) -> DataFrame:
+    owner = column(field_named(rows.schema, owner_column, "owner column").name).cast("string")
+    return rows.withColumn("_job", owner).where(F.col("_job").isNotNull())
 
-    owned = rows.withColumn("_job", owner).where(F.col("_job").isNotNull())
-    marked = _with_saved_watermarks(owned if job.source.type == "parquet" else materialize(owned), state, key)
-    before = F.col("_saved")
-    is_new = before.isNull() | (column(key.name) > minus_lookback(before, key.dataType, job.source.lookback_window))
-    ledger = materialize(
-        marked.groupBy(F.col("_job").alias("job_name"), before.alias("watermark_before")).agg(
-            F.count_if(is_new).alias("rows_loaded"), F.max(F.when(is_new, column(key.name))).alias("greatest")
-        )
-    )
 
-    greatest, commit_id = F.col("greatest"), uuid.uuid4().hex
-    as_saves = {"key_type": F.lit(key_type_of(key.dataType)), "watermark": as_text(greatest, key.dataType)}
-    pending = state.prepare_many(job.name, ledger.where(greatest.isNotNull()).withColumns(as_saves), commit_id)
-    store.load(marked.where(is_new).select(*map(column, rows.columns)), commit_id)
-    state.confirm(pending)
-    return ledger.withColumn("watermark_after", F.coalesce(greatest, "watermark_before")).drop("greatest")
+def _above_least(owned: DataFrame, loading: DataFrame, source: Source, key: StructField) -> DataFrame:
+    """Bound the scan of whole rows by the least watermark, unless an owner with new rows has none."""
+    least = F.when(F.count("_saved") == F.count("*"), as_text(F.min("_saved"), key.dataType))
+    return above(owned, key.name, loading.agg(least).first()[0], source.lookback_window)
 
 
 def _with_saved_watermarks(owned: DataFrame, state: WatermarkStore, key: StructField) -> DataFrame:

@@ -18,6 +18,7 @@ WRITE_MODES = ("overwrite", "append", "upsert")
 SCHEMA_POLICIES = ("ignore", "fail", "evolve")
 CODECS = ("zstd", "snappy", "gzip", "none")
 NULL_KEY_RULES = ("add", "drop", "match")
+BAD_FILE_RULES = ("fail", "skip")
 MIN_PREVIEW_ROWS, MAX_PREVIEW_ROWS = 1, 100_000
 NAME_CHARACTERS = "A-Za-z0-9_"
 
@@ -94,8 +95,11 @@ class Source:
         mixed_layouts: The Parquet files are known to disagree on a column's type, which spares finding that out.
         days: The first and last day to read from `year=/month=/day=` folders.
         delimiter, header: The CSV dialect, where it should not be guessed.
-        multiline: Whether CSV fields hold line breaks, where that should not be found out from large files.
-        split_by: The integer column by which a database read is divided; for a table it is found.
+        multiline: Whether quoted CSV fields may hold line breaks.
+        strict_quotes: A quote inside an unquoted CSV field is a fault, as in RFC 4180, and not a character.
+        bad_files: Whether a CSV file with a faulty record makes the run `fail`, or is left out whole (`skip`).
+        split_by: The column by which a database read is divided; by default the table's primary key. Its value
+            must not change while a row exists, or the row could be read twice or not at all.
         connections: The most connections that the read opens at a time.
     """
 
@@ -114,12 +118,15 @@ class Source:
     days: Sequence[date | str] = ()
     delimiter: str | None = None
     header: bool | None = None
-    multiline: bool | None = None
+    multiline: bool = True
+    strict_quotes: bool = False
+    bad_files: str = "fail"
     split_by: str | None = None
     connections: int = 16
 
     def __post_init__(self) -> None:
         _require_choice("source type", self.type, (*FILE_TYPES, *DATABASE_TYPES, "query"))
+        _require_choice("bad_files", self.bad_files, BAD_FILE_RULES)
         if self.type in FILE_TYPES:
             _require_path(self.path, f"{self.type} source")
             _require(not self.query, "To query files, name them as inputs of a source of type query")
@@ -175,6 +182,7 @@ class Target:
         calendar_column: A date or time after which rows go into `year=YYYY/month=MM/day=DD` folders.
         replace_where: A SQL condition that confines an overwrite to the rows that meet it.
         connections: The most connections that a database write opens at a time.
+        wait_s: How long to wait for another run that holds the target or the job, before failing with `Busy`.
     """
 
     type: str
@@ -193,6 +201,7 @@ class Target:
     calendar_column: str | None = None
     replace_where: str | None = None
     connections: int = 16
+    wait_s: float = 0.0
 
     def __post_init__(self) -> None:
         _require_choice("target type", self.type, (*FILE_TYPES, *DATABASE_TYPES))
@@ -286,6 +295,10 @@ class Job:
 
     def __post_init__(self) -> None:
         _require(self.name, "A job needs a name")
+        _require(
+            self.source.lookback_window is None or self.target.mode != "append",
+            "A lookback_window reads rows again, which mode append would double; use mode upsert",
+        )
 
     @property
     def ordered_target(self) -> Target:

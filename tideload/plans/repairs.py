@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
 
@@ -44,12 +45,13 @@ def set_watermark(spark: SparkSession, job: Job, state_dir: str, value: str) ->
     # Instants are given in UTC, as they are saved.
     data_type = TimestampNTZType() if isinstance(key.dataType, TimestampType) else key.dataType
     spelled_out = spark.range(1).select(as_text(F.lit(value).try_cast(data_type), data_type)).first()[0]
-    if spelled_out is None:
+    watermark = None if spelled_out is None else Watermark.of(spelled_out, key.dataType)
+    if watermark is None or not watermark.is_readable:
         raise InvalidJob(f"{value!r} is no value of {key.name!r}, which has type {key.dataType.simpleString()}")
     state, store = WatermarkStore(spark, state_dir), open_target(spark, job.target)
-    state.recover(job.name, store.has_commit)
-    watermark = Watermark.of(spelled_out, key.dataType)
-    state.confirm(state.prepare(state.last_save(job.name), watermark))
+    with state.exclusive(job.name, job.target.wait_s):
+        state.recover(job.name, store.has_commit)
+        state.confirm(state.prepare(state.last_save(job.name), watermark))
     return watermark
 
 
@@ -73,21 +75,22 @@ def remove_repeats(
     spark: SparkSession, target: Target, keys: Sequence[str], keep_greatest: Sequence[str | Column] = ()
 ) -> int:
     """Load a target onto itself with one row per key, and return the number of rows removed."""
-    store, stored = _onto_itself(spark, target)
-    rows_before = stored.count()
-    store.load(latest_by_key(stored, keys, keep_greatest))
-    removed = rows_before - store.read().count()
+    with _onto_itself(spark, target) as (store, stored):
+        rows_before = stored.count()
+        store.load(latest_by_key(stored, keys, keep_greatest))
+        removed = rows_before - store.read().count()
     log.info("Removed %s repeated rows from %s", f"{removed:,}", target.label)
     return removed
 
 
 def compact(spark: SparkSession, target: Target) -> None:
-    """Rewrite a target that many small loads have left in many small files. Its rows stay as they are."""
-    store, stored = _onto_itself(spark, target)
-    store.load(stored if target.folder_columns else stored.hint("rebalance"))
+    """Rewrite a target that many small loads have left in many small files; in key order, if it has a `unique_key`."""
+    with _onto_itself(spark, target) as (store, stored):
+        store.load(stored if target.folder_columns or target.keys else stored.hint("rebalance"))
 
 
-def _onto_itself(spark: SparkSession, target: Target) -> tuple[TargetStore, DataFrame]:
+@contextmanager
+def _onto_itself(spark: SparkSession, target: Target) -> Iterator[tuple[TargetStore, DataFrame]]:
     store = open_target(spark, replace(target, mode="overwrite", replace_where=None))
-    store.repair()
-    return store, store.read().drop(*CALENDAR_FOLDERS) if target.calendar_column else store.read()
+    with store.exclusive():
+        yield store, store.read().drop(*CALENDAR_FOLDERS) if target.calendar_column else store.read()

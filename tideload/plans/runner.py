@@ -7,14 +7,15 @@ import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tideload.errors import InvalidJob, LoadError, RunFailed, reason_of
-from tideload.frames import local_frame, materialize
+from tideload.frames import local_frame, materialize, scoped_intermediates
+from tideload.leases import Verify
 from tideload.operators import watermarks
 from tideload.operators.history import FAILED, SUCCESS
 from tideload.operators.profile import summarize
@@ -23,7 +24,7 @@ from tideload.operators.watermarks import Watermark
 from tideload.plans.job import Job, RunOptions, Source, require_preview_size
 from tideload.plans.state import LastSave, PendingSave, RunHistory, WatermarkStore
 from tideload.sources import read_source
-from tideload.storage import shared_folder
+from tideload.sources.hints import ReadHints
 from tideload.targets import Commit, open_target
 
 log = logging.getLogger(__name__)
@@ -47,7 +48,10 @@ class Timings:
 
 @dataclass
 class RunResult:
-    """What a run reports. `rows`, `preview` and `profile` describe its batch and are None if switched off."""
+    """What a run reports. `rows`, `preview` and `profile` describe its batch and are None if switched off.
+
+    `rejected_files` gives the fault of each CSV file that was left out.
+    """
 
     job_name: str
     rows: int | None = None
@@ -55,6 +59,7 @@ class RunResult:
     profile: DataFrame | None = None
     watermark_before: str | None = None
     watermark_after: str | None = None
+    rejected_files: dict[str, str] = field(default_factory=dict)
     timings: Timings = field(default_factory=Timings)
 
     @property
@@ -74,6 +79,7 @@ def run_job(
 
     The data is committed first and the watermark second. If a run dies between the two, no row is lost
     or doubled: the next run repeats an upsert or an overwrite, and takes up the watermark of an append.
+    Runs of one job, and runs into one target, take turns: one that comes too early waits or fails with `Busy`.
 
     Args:
         state_dir: The folder for watermarks and run history; required for incremental jobs.
@@ -109,16 +115,19 @@ def run_job(
     return result
 
 
-def next_batch(spark: SparkSession, source: Source, watermark: Watermark | None, up_to: str | None = None) -> DataFrame:
+def next_batch(
+    spark: SparkSession,
+    source: Source,
+    watermark: Watermark | None,
+    up_to: str | None = None,
+    hints: ReadHints = ReadHints(),
+) -> DataFrame:
     """The rows that a run resuming from `watermark` would load."""
-    rows, key = read_source(spark, source, watermark), source.incremental_key
+    rows, key = read_source(spark, source, replace(hints, since=watermark, up_to=up_to)), source.incremental_key
     if not key:
         return rows
-    key_type = watermarks.key_type_of(field_named(rows.schema, key, "incremental key").dataType)
-    if watermark and watermark.key_type != key_type:
-        log.warning("The saved %s watermark does not suit the %s key and counts as none", watermark.key_type, key_type)
-        watermark = None
-    rows = watermarks.above(rows, key, watermark.value if watermark else None, source.lookback_window)
+    data_type = field_named(rows.schema, key, "incremental key").dataType
+    rows = watermarks.above(rows, key, watermark and watermark.for_key(data_type).value, source.lookback_window)
     return rows if up_to is None else watermarks.not_above(rows, key, up_to)
 
 
@@ -127,7 +136,14 @@ def pending_batch(spark: SparkSession, job: Job, state_dir: str | None, **overri
     options = job.options.overridden(overrides)
     resumes = state_dir is not None and not options.loads_everything
     watermark = WatermarkStore(spark, state_dir).last_save(job.name).watermark if resumes else None
-    return next_batch(spark, job.source, watermark, options.up_to)
+    return next_batch(spark, job.source, watermark, options.up_to, _stored_types(spark, job))
+
+
+def _stored_types(spark: SparkSession, job: Job) -> ReadHints:
+    """CSV files that load as they are, into a target that keeps its rows, are read in that target's types."""
+    if job.source.type != "csv" or job.source.columns or job.target.replaces_everything:
+        return ReadHints()
+    return ReadHints(stored=open_target(spark, job.target).layout(), keep_types=job.target.keep_types)
 
 
 def preview_batch(spark: SparkSession, source: Source, watermark: Watermark | None, rows: int = 50) -> DataFrame:
@@ -158,25 +174,30 @@ class _Run:
         self._state = WatermarkStore(spark, state_dir) if self._key else None
         self._last_save = LastSave(job.name)
         self._next_save: PendingSave | None = None
+        self._leases: list[Verify] = []
 
     def execute(self) -> None:
-        with self._stage("check"):
-            batch, plan = self._check()
-            one_pass = self._store.writes_in_one_pass
-        with ExitStack() as cleanup:
+        with ExitStack() as held:
+            if self._key:
+                self._leases.append(held.enter_context(self._state.exclusive(self._job.name, self._job.target.wait_s)))
+            self._leases.append(held.enter_context(self._store.exclusive()))
+            if self._job.source.type != "parquet":
+                held.enter_context(scoped_intermediates(self._spark))
+
+            with self._stage("check"):
+                batch, plan = self._check()
+                one_pass = self._store.writes_in_one_pass
             if self._must_pin(one_pass):
                 with self._stage("extract"):
-                    copy = cleanup.enter_context(shared_folder(self._spark).temporary_folder())
-                    batch = materialize(batch, copy.uri)
+                    batch = materialize(batch)
             self._describe(batch)
             self._write(batch, plan, one_pass)
-        if self._next_save:
-            with self._stage("state"):
-                self._state.confirm(self._next_save)
+            if self._next_save:
+                with self._stage("state"):
+                    self._state.confirm(self._next_save)
 
     def _check(self) -> tuple[DataFrame, LayoutPlan]:
         """Settle what the last run left open, choose the batch, and see that the target can take it."""
-        self._store.repair()
         if self._key:
             self._state.recover(self._job.name, self._store.has_commit)
             self._last_save = self._state.last_save(self._job.name)
@@ -186,7 +207,8 @@ class _Run:
             saved = None
             if self._job.target.mode == "append":
                 log.warning("The watermark is ignored in append mode, so rows that were loaded before are doubled")
-        batch = next_batch(self._spark, self._job.source, saved, self._options.up_to)
+        hints = replace(_stored_types(self._spark, self._job), on_bad_file=self._result.rejected_files.__setitem__)
+        batch = next_batch(self._spark, self._job.source, saved, self._options.up_to, hints)
         plan = self._store.plan(batch.schema, self._options.schema_evolution)
         return self._store.accepted(batch), plan
 
@@ -212,6 +234,8 @@ class _Run:
 
         def take_figures() -> None:
             figures = read_figures()
+            for verify_lease in self._leases:
+                verify_lease()
             self._result.rows = figures.get("rows")
             if figures.get("greatest") is not None:
                 watermark = Watermark.of(figures["greatest"], field_named(batch.schema, self._key).dataType)

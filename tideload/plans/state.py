@@ -12,6 +12,7 @@ import logging
 import time
 import uuid
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import Any
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tideload.frames import arrow_table, local_frame, parquet_bytes
+from tideload.leases import Verify, lease
 from tideload.operators.watermarks import Watermark, current_watermarks, readable_watermark
 from tideload.storage import Location, escape_glob
 
@@ -109,16 +111,21 @@ class WatermarkStore:
         """The watermark from which each job would resume."""
         return current_watermarks(self.saves())
 
+    def exclusive(self, job_name: str, wait_s: float = 0.0) -> AbstractContextManager[Verify]:
+        """Hold a job's watermark against its other runs, from reading it until the next one is saved."""
+        return lease(self._folder_of(job_name) / "run", f"Job {job_name!r}", wait_s)
+
     def last_save(self, job_name: str) -> LastSave:
         """The save from which one job resumes."""
         saves = filter(None, [self._last_own_save(job_name), self._last_bulk_save(job_name)])
         last = max(saves, key=lambda save: save["save_no"], default=None)
         if last is None:
             return LastSave(job_name)
-        if last["watermark"] is None:
+        watermark = None if last["watermark"] is None else Watermark(last["key_type"], last["watermark"])
+        if watermark is None or not watermark.is_readable:
             log.warning("The saved watermark of %s is unreadable and counts as none", job_name)
             return LastSave(job_name, last["save_no"])
-        return LastSave(job_name, last["save_no"], Watermark(last["key_type"], last["watermark"]))
+        return LastSave(job_name, last["save_no"], watermark)
 
     def prepare(self, last: LastSave, watermark: Watermark, commit_id: str | None = None) -> PendingSave:
         """Write the save that follows `last`, to be confirmed once the batch has been committed."""

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tideload.operators import catalogs, job_checks, lineage
+from tideload.plans.connections import try_job_connections
 from tideload.queries.service import table
 
 DEFINITION_PROBLEMS_SQL = """
@@ -206,3 +209,8 @@ PREDICTED_OUTCOMES_SQL = f"""
 def schema_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each table-to-table job would proceed, create its target, evolve it or abort."""
     return catalogs.preflight(table(spark, data_dir, "load_jobs"), table(spark, data_dir, "catalog_columns"))
+
+
+def connection_test(spark: SparkSession, data_dir: str, connections: Mapping[str, str] | None = None) -> DataFrame:
+    """Try each database that a job names, and class its fault. `connections` gives the conn setting for each name."""
+    return try_job_connections(table(spark, data_dir, "load_jobs"), connections or {})

@@ -6,22 +6,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tideload.errors import SourceMissing
-from tideload.operators.watermarks import Watermark
 from tideload.plans.job import Source
 from tideload.sources.csv import read_csv
 from tideload.sources.database import read_database
+from tideload.sources.hints import ReadHints
 from tideload.sources.parquet import read_parquet
 from tideload.sources.query import run_query
 
 
-def read_source(spark: SparkSession, source: Source, since: Watermark | None = None) -> DataFrame:
-    """The source's rows, after its `columns` and `where` settings.
-
-    `since` filters nothing; it lets a database read balance its connections over the rows that the
-    caller is going to keep.
-    """
+def read_source(spark: SparkSession, source: Source, hints: ReadHints = ReadHints()) -> DataFrame:
+    """The source's rows, after its `columns` and `where` settings."""
     try:
-        rows = _read(spark, source, since)
+        rows = _read(spark, source, hints)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise SourceMissing(f"No {source.type} files at {source.path}") from None
@@ -36,11 +32,11 @@ def shaped(rows: DataFrame, source: Source) -> DataFrame:
     return rows.where(source.where) if source.where else rows
 
 
-def _read(spark: SparkSession, source: Source, since: Watermark | None) -> DataFrame:
+def _read(spark: SparkSession, source: Source, hints: ReadHints) -> DataFrame:
     if source.type == "parquet":
-        return read_parquet(spark, source)
+        return read_parquet(spark, source, hints)
     if source.type == "csv":
-        return read_csv(spark, source)
+        return read_csv(spark, source, hints)
     if source.type == "query":
         return run_query(spark, source.query, {name: read_source(spark, each) for name, each in source.inputs.items()})
-    return read_database(spark, source, since)
+    return read_database(spark, source, hints.since)

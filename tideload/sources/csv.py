@@ -1,118 +1,79 @@
-"""CSV files that share one dialect and one layout. For a mixed folder see `operators.csv_records`."""
+"""CSV files as one table. To load the good records of damaged files as well, see `plans.csv_intake`."""
 
 from __future__ import annotations
 
 import logging
-import uuid
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tideload.commits import FolderCommits
+from tideload.commits import settled
 from tideload.errors import SchemaMismatch, SourceMissing
+from tideload.folders import Description
+from tideload.frames import local_frame
 from tideload.functions import csv
-from tideload.functions.columns import column
-from tideload.functions.readings import READING_BITS, fitting_readings, read_as
+from tideload.operators.csv_tables import CsvRules, CsvTable
 from tideload.plans.job import Source
+from tideload.sources.hints import ReadHints
 from tideload.sources.lines import read_csv_records
 from tideload.storage import Location, spark_uri
 
 log = logging.getLogger(__name__)
 
-# A larger file is not left to one task, as Spark would leave it if its fields may hold line breaks.
-MAX_UNSPLIT_BYTES = 256 << 20
 
+def read_csv(spark: SparkSession, source: Source, hints: ReadHints = ReadHints()) -> DataFrame:
+    """Whatever the source leaves open is found from all records: each file's delimiter and header, and the types.
 
-def rfc_reader(spark: SparkSession, delimiter: str = ",", header: bool = True) -> DataFrameReader:
-    """A reader for RFC 4180 that fails on a bad record or on a header that differs from the layout."""
-    return spark.read.format("csv").options(multiLine=True, **_rfc_options(delimiter, header))
-
-
-def read_csv(spark: SparkSession, source: Source) -> DataFrame:
-    """Whatever the source leaves open is found from the files: delimiter, header and types."""
+    There is one grammar for files of any size. A record ends at LF, CRLF or CR outside quotes, nothing is trimmed,
+    an empty line is no record, and an empty field is null unless it is quoted.
+    """
     path = spark_uri(source.path)
-    FolderCommits(Location.of(spark, path)).require_settled()
-    delimiter, header = source.delimiter, source.header
-    if delimiter is None or header is None:
-        delimiter, header = _guess_dialect(spark, path, delimiter, header)
-    layout = source.schema or rfc_reader(spark, delimiter, header).load(path).schema
-    rows = _read_rows(spark, path, layout, _rfc_options(delimiter, header), source.multiline)
-    if source.schema:
-        return rows
-    return infer_types(rows if header else rows.toDF(*[name.replace("_c", "column", 1) for name in rows.columns]))
-
-
-def infer_types(rows: DataFrame) -> DataFrame:
-    """Give each text column the narrowest type that every one of its values fits, in one pass over all rows."""
-    names = [name for name, type_name in rows.dtypes if type_name == "string"]
-    cells = rows.select(F.posexplode(F.array(*map(column, names))).alias("place", "value"))
-    value, typed = F.col("value"), {}
-    usable = F.bit_and(fitting_readings(value)).bitwiseAND(F.bitwise_not(F.bit_or(_lossy_readings(value))))
-    for place, bits in cells.groupBy("place").agg(usable).collect():
-        if bits:
-            narrowest = next(reading for reading, bit in READING_BITS.items() if bits & bit)
-            typed[names[place]] = read_as(column(names[place]), narrowest)
-    return rows.withColumns(typed)
+    declared = StructType.fromDDL(source.schema) if source.schema else None
+    delimiters = (source.delimiter,) if source.delimiter else tuple(csv.DELIMITERS.values())
+    with settled(root := Location.of(spark, path)):
+        folders = _folder_values(spark, path, Description.around(root), declared)
+        records = read_csv_records(spark, path, delimiters=delimiters, multiline=source.multiline)
+
+    known = declared or hints.stored or StructType()
+    in_files = StructType([field for field in known if field.name not in folders.schema["folders"].dataType.names])
+    rules = CsvRules(delimiters, source.header, source.strict_quotes, in_files, bool(declared), hints.keep_types)
+    table = CsvTable(_cut_at_returns(records, delimiters), rules)
+    for uri, fault in table.bad_files.toLocalIterator():
+        name = Location.decoded(uri)
+        if source.bad_files == "fail":
+            raise SchemaMismatch(f"{name} cannot be loaded: {fault}")
+        log.warning("Rejected %s: %s", name, fault)
+        hints.on_bad_file(name, fault)
+    if table.layout:
+        return table.rows(folders)
+    if not known:
+        raise SourceMissing(f"No csv records at {path}")
+    return local_frame(spark, [], known)
 
 
-def _rfc_options(delimiter: str, header: bool) -> dict[str, str]:
-    return {
-        "sep": delimiter,
-        "header": str(header).lower(),
-        "escape": '"',
-        "mode": "FAILFAST",
-        "enforceSchema": "false",
-        # Unquoted empty fields are null whatever this is; left empty, it would turn "" into null as well.
-        "nullValue": uuid.uuid4().hex,
-    }
+def _cut_at_returns(records: DataFrame, delimiters: tuple[str, ...]) -> DataFrame:
+    """The records without byte-order marks and empty ones, where a carriage return outside quotes ends one too."""
+    text = F.ltrim(F.col("raw_text"), F.when(F.col("record_no") == 1, "\ufeff").otherwise(""))
+    field, between = csv.LENIENT.field_pattern(*delimiters), csv.any_of_pattern(delimiters)
+    cut = F.regexp_extract_all(text, F.lit(rf"(?:(?:{field}){between})*+(?:{field})?[^\r]*+"), 0)
+    parts = F.posexplode(F.when(text.contains("\r"), cut).otherwise(F.array(text))).alias("part", "raw_text")
+    return (
+        records.select("file_name", "record_no", parts)
+        .where(F.col("raw_text") != "")
+        .select("file_name", (F.shiftleft("record_no", 30) + F.col("part")).alias("record_no"), "raw_text")
+    )
 
 
-def _read_rows(
-    spark: SparkSession, path: str, layout: StructType | str, options: dict[str, str], multiline: bool | None
+def _folder_values(
+    spark: SparkSession, path: str, described: Description | None, declared: StructType | None
 ) -> DataFrame:
-    """With `multiline` left open, large files are split: by Spark if no field holds a line break, else by records."""
-    reader = spark.read.format("csv").options(**options).schema(layout)
-    if multiline is not None:
-        return reader.load(path, multiLine=multiline)
-    if spark.read.format("binaryFile").load(path).where(F.col("length") > MAX_UNSPLIT_BYTES).isEmpty():
-        return reader.load(path, multiLine=True)
-    lines = spark.read.text(path)
-    if lines.where(csv.occurrences(F.col("value"), '"') % 2 == 1).isEmpty():
-        return reader.load(path, multiLine=False)
-    if lines.columns == ["value"] and options["sep"] in csv.DELIMITERS.values():
-        return _read_by_records(spark, path, reader.load(path).schema, options)
-    log.warning("Each file at %s is read by one task, as it has folder columns or an unusual delimiter", path)
-    return reader.load(path, multiLine=True)
-
-
-def _read_by_records(spark: SparkSession, path: str, layout: StructType, options: dict[str, str]) -> DataFrame:
-    records = read_csv_records(spark, path).where(F.col("raw_text") != "")
-    if options["header"] == "true":
-        is_header = F.col("record_no") == 1
-        names = F.transform(csv.split_fields(F.lower("raw_text"), options["sep"]), lambda name: csv.field_value(name))
-        differing = records.where(is_header & ~names.eqNullSafe(F.lit([name.lower() for name in layout.names]))).first()
-        if differing:
-            raise SchemaMismatch(f"The header of {differing.file_name} differs from {layout.names}")
-        records = records.where(~is_header)
-    return records.select(F.inline(F.array(F.from_csv("raw_text", layout.toDDL(), options))))
-
-
-def _lossy_readings(value: Column) -> Column:
-    """The readings that the value rules out: a code with leading zeros stays text, and `12.0` a float."""
-    bigint, double = READING_BITS["bigint"], READING_BITS["double"]
-    has_leading_zero = value.startswith("0") & value.substr(2, 1).between("0", "9")
-    return F.when(has_leading_zero, bigint | double).when(value.contains("."), bigint).otherwise(0)
-
-
-def _guess_dialect(spark: SparkSession, path: str, delimiter: str | None, header: bool | None) -> tuple[str, bool]:
-    """From the first line of one file. It is a header unless a field reads as a number, date or boolean."""
-    line = F.col("value")
-    first_lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value != ''")
-    name = csv.commonest_delimiter(F.regexp_replace(line, '"[^"]*"', ""))
-    fields = csv.split_fields(line, delimiter) if delimiter else csv.split_record(line, F.col("name"))
-    has_values = F.exists(fields, lambda field: F.zeroifnull(fitting_readings(F.btrim(field, F.lit('"')))) > 0)
-    found = first_lines.withColumn("name", name).select("name", has_values.alias("has_values")).first()
-    if found is None:
-        raise SourceMissing(f"No csv records at {path}")
-    return delimiter or csv.DELIMITERS[found.name], not found.has_values if header is None else header
+    """Per `file_name`, the values that its `column=value` `folders` give it. No file is opened."""
+    listing = spark.read.format("binaryFile").load(path)
+    names = listing.columns[4:]
+    if names and (typed := described.layout if described else declared):
+        known = {field.name: field for field in typed if field.name in names}
+        layout = [known.get(field.name, field) for field in listing.schema]
+        listing = spark.read.format("binaryFile").schema(StructType(layout)).load(path)
+        listing = described.decoded(listing) if described else listing
+    return listing.select(F.col("_metadata.file_path").alias("file_name"), F.struct(*names).alias("folders"))

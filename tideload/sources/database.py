@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tideload.databases import CatalogDatabase, JdbcDatabase, connect
-from tideload.errors import InvalidJob, SourceMissing
+from tideload.errors import SourceMissing
 from tideload.operators.schema import field_named
 from tideload.operators.watermarks import Watermark, greatest_as_text, not_above
 from tideload.plans.job import Source
@@ -41,13 +41,14 @@ def _read_over_jdbc(database: JdbcDatabase, source: Source, since: Watermark | N
     relation = as_subquery(source.query) if source.query else source.object
     schema = database.read(relation).schema
     key = field_named(schema, source.incremental_key, "incremental key") if source.incremental_key else None
-    options = {}
+    newer, options = _newer_than(database, key, since), {}
     if key and isinstance(key.dataType, T.StringType):
-        # Watermarks order text by code point, which the database's collation need not do.
+        # Watermarks order text by code point. Spark's own pushdown would compare in the column's collation.
+        relation = f"(SELECT * FROM {relation} WHERE {newer}) newer_rows"
         key, options = None, {"pushDownPredicate": "false"}
 
-    candidates = [database.dialect.quote(field.name) for field in _split_candidates(source, schema)]
-    predicates = _even_ranges(database, relation, candidates, source.connections, _newer_than(database, key, since))
+    candidates = _split_candidates(database, source, schema)
+    predicates = _even_ranges(database, relation, candidates, source.connections, newer)
     rows = database.read(relation, predicates, **options)
     if not (key and predicates):
         return rows
@@ -57,27 +58,25 @@ def _read_over_jdbc(database: JdbcDatabase, source: Source, since: Watermark | N
     return rows if moment is None else not_above(rows, key.name, moment)
 
 
-def _split_candidates(source: Source, schema: T.StructType) -> list[T.StructField]:
-    """The columns by which the read may be divided. A query, which each connection would run anew, has to name one."""
-
-    def is_whole(field: T.StructField) -> bool:
-        return isinstance(field.dataType, T.IntegralType) or getattr(field.dataType, "scale", None) == 0
-
+def _split_candidates(database: JdbcDatabase, source: Source, schema: T.StructType) -> list[T.StructField]:
+    """The columns by which the read may be divided: only such as keep a row in its range while others change it."""
     if source.connections == 1:
         return []
-    if not source.split_by:
-        return [] if source.query else list(filter(is_whole, schema))
-    field = field_named(schema, source.split_by, "split_by column")
-    if not is_whole(field):
-        raise InvalidJob(f"split_by needs an integer column, and {field.name!r} is none")
-    return [field]
+    names = [source.split_by] if source.split_by else [] if source.query else database.primary_key(source.object)
+    return [field_named(schema, name, "split_by column") for name in names]
 
 
 def _newer_than(database: JdbcDatabase, key: T.StructField | None, since: Watermark | None) -> str:
-    if not (key and since and since.fits(key.dataType)):
+    if not (key and since):
         return "1 = 1"
-    literal = since.value if isinstance(key.dataType, T.NumericType) else f"'{since.value}'"
-    return f"{database.dialect.quote(key.name)} > {literal}"
+    name, value = database.dialect.quote(key.name), since.for_key(key.dataType).value
+    if isinstance(key.dataType, T.StringType):
+        return database.dialect.text_above(name, value) or "1 = 1"
+    return f"{name} > {_literal(database, value, key.dataType)}"
+
+
+def _literal(database: JdbcDatabase, value: str, data_type: T.DataType) -> str:
+    return value if isinstance(data_type, T.NumericType) else database.dialect.literal(value)
 
 
 class _Cell(NamedTuple):
@@ -93,23 +92,29 @@ class _Split(NamedTuple):
 
     largest: int
     name: str
-    bounds: list[int]
+    bounds: list[str]
 
 
-def _even_ranges(database: JdbcDatabase, relation: str, names: list[str], most: int, condition: str) -> list[str]:
+def _even_ranges(
+    database: JdbcDatabase, relation: str, fields: list[T.StructField], most: int, condition: str
+) -> list[str]:
     """At most `most` conditions of which every row meets exactly one; none if one connection is enough.
 
     They are ranges of the first column that divides the rows evenly, or else of the one that does it best.
     """
-    if not names:
+    if not fields:
         return []
     rows = int(database.fetch(f"SELECT COUNT(*) FROM {relation} WHERE {condition}")[0][0])
     ranges = min(most, math.ceil(rows / MIN_ROWS_PER_CONNECTION))
     if ranges <= 1:
         return []
     share, splits = rows / ranges, []
-    for name in names:
-        splits.append(_split(name, _cells(database, relation, name, condition, share / 4), rows, share))
+    for field in fields:
+        name = database.dialect.quote(field.name)
+        if isinstance(field.dataType, T.IntegralType) or getattr(field.dataType, "scale", None) == 0:
+            splits.append(_split(name, _cells(database, relation, name, condition, share / 4), rows, share))
+        else:
+            splits.append(_split_by_rank(database, relation, field, condition, rows, math.ceil(share)))
         if splits[-1].largest <= 1.5 * share:
             break
     _, name, bounds = min(splits)
@@ -119,6 +124,20 @@ def _even_ranges(database: JdbcDatabase, relation: str, names: list[str], most:
     return [f"{name} < {bounds[0]} OR {name} IS NULL", *between, f"{name} >= {bounds[-1]}"]
 
 
+def _split_by_rank(
+    database: JdbcDatabase, relation: str, field: T.StructField, condition: str, rows: int, share: int
+) -> _Split:
+    """Text and times cannot be counted in cells, so the database sorts them and names every `share`-th."""
+    name = database.dialect.comparable(database.dialect.quote(field.name), field.dataType)
+    numbered = database.dialect.numbered(f"SELECT {name} AS v FROM {relation} WHERE {condition} AND {name} IS NOT NULL")
+    found = database.fetch(
+        f"SELECT v, MIN(n) FROM ({numbered}) ranked WHERE MOD(n - 1, {share}) = 0 GROUP BY v ORDER BY 2"
+    )
+    places = [0, *(int(place) for _, place in found[1:]), rows]
+    largest = max(high - low for low, high in zip(places, places[1:]))
+    return _Split(largest, name, [_literal(database, value, field.dataType) for value, _ in found[1:]])
+
+
 def _cells(database: JdbcDatabase, relation: str, name: str, condition: str, max_rows: float) -> list[_Cell]:
     """A column's values in ascending cells, each of at most `max_rows` rows or of a single value.
 
@@ -149,7 +168,7 @@ def _split(name: str, cells: list[_Cell], rows: int, share: float) -> _Split:
     bounds, sizes = [], [rows - sum(cell.rows for cell in cells)]
     for cell in cells:
         if sum(sizes) >= share * len(sizes):
-            bounds.append(cell.low)
+            bounds.append(str(cell.low))
             sizes.append(0)
         sizes[-1] += cell.rows
     return _Split(max(sizes), name, bounds)

@@ -7,16 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tideload.frames import materialize
-from tideload.functions.csv import DELIMITERS, occurrences
+from tideload.frames import materialize, with_computed
+from tideload.functions.csv import DELIMITERS, LENIENT, QUOTED_TEXT, any_of_pattern, occurrences
+from tideload.functions.text import spelled
 from tideload.operators.joins import join_lookup
 from tideload.operators.sequence import with_running
 from tideload.storage import spark_uri
 
-_DELIMITER = "[" + "".join(DELIMITERS.values()) + "]"
-_QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
-_ENDS_INSIDE_FIELD = rf'(?:\A|{_DELIMITER})"{_QUOTED_TEXT}\z'
-_STARTS_INSIDE_FIELD = rf'\A{_QUOTED_TEXT}"(?:{_DELIMITER}|\r?\z)'
+# Two quotes further apart than this do not enclose a field. Their lines stay as they are, and count as misquoted.
+MAX_RECORD_LINES = 1 << 20
 
 
 def read_log_lines(spark: SparkSession, *paths: str) -> DataFrame:
@@ -26,20 +25,26 @@ def read_log_lines(spark: SparkSession, *paths: str) -> DataFrame:
     )
 
 
-def read_csv_records(spark: SparkSession, *paths: str) -> DataFrame:
+def read_csv_records(
+    spark: SparkSession, *paths: str, delimiters: Sequence[str] = tuple(DELIMITERS.values()), multiline: bool = True
+) -> DataFrame:
     """`file_name`, `record_no` (that of its first line) and `raw_text` of every record of the files at `paths`.
 
-    Lines are joined where a quoted field holds line breaks. A quote that is never properly closed
+    If `multiline`, lines are joined where a quoted field holds line breaks. A quote that is never properly closed
     spoils only its own line, not the rest of the file.
     """
     lines = _numbered_lines(spark, paths)
-    members = _spans(lines).select("file", "record_no", F.explode(F.sequence("record_no", "line_no")).alias("line_no"))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
-    joined = lines.join(members, ["file", "line_no"]).groupBy("file", "record_no")
-    single = lines.join(members, ["file", "line_no"], "anti").withColumnRenamed("line_no", "record_no")
-    return single.unionByName(joined.agg(F.array_join(in_order["text"], "\n").alias("text"))).select(
-        F.col("file").alias("file_name"), "record_no", F.regexp_replace("text", r"\r\z", "").alias("raw_text")
-    )
+    records = lines.withColumnRenamed("line_no", "record_no")
+    if multiline and not (turns := materialize(_turning_lines(lines, delimiters))).isEmpty():
+        member = F.explode(F.sequence("record_no", "line_no")).alias("line_no")
+        members = materialize(_spans(turns).select("file", "record_no", member))
+        in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
+        joined = lines.join(members, ["file", "line_no"]).groupBy("file", "record_no")
+        single = lines.join(members, ["file", "line_no"], "anti").withColumnRenamed("line_no", "record_no")
+        records = single.unionByName(joined.agg(F.array_join(in_order["text"], "\n").alias("text")))
+    text = F.col("text")
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.select(F.col("file").alias("file_name"), "record_no", without_return.alias("raw_text"))
 
 
 def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -59,26 +64,42 @@ def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return shifted.select("file", (F.col("row_id") + F.col("shift")).alias("line_no"), "text")
 
 
-def _spans(lines: DataFrame) -> DataFrame:
-    """The records that run from line `record_no` to a later line `line_no`.
+def _turning_lines(lines: DataFrame, delimiters: Sequence[str]) -> DataFrame:
+    """The lines that may begin, end or break a record of several lines.
 
-    Only a line with an odd number of quotes can begin or end one. Most such lines show which they do.
-    One that could do either does the opposite of the one before, so those are counted, and their parity
-    since the last clear line decides.
+    Read from outside quotes, a line `opens` if it ends inside them. Read from inside, it `closes` if it ends
+    outside, and `continues` if it ends inside. If it does neither, its quoting is broken.
     """
-    text, line_no, opens, closes = map(F.col, ("text", "line_no", "opens", "closes"))
-    odd = lines.where(occurrences(text, '"') % 2 == 1).select(
-        "file",
-        "line_no",
-        text.rlike(_ENDS_INSIDE_FIELD).alias("opens"),
-        text.rlike(_STARTS_INSIDE_FIELD).alias("closes"),
+    text, field = F.col("text"), LENIENT.field_pattern(*delimiters)
+    between = any_of_pattern([*delimiters, "\r"])
+    fields, left_open = f"(?:(?:{field}){between})*+", f'"{QUOTED_TEXT}'
+    marked = with_computed(
+        lines.where(text.contains('"')),
+        opens=spelled(text, fields + left_open),
+        closes=spelled(text, f'{QUOTED_TEXT}"(?:{between}{fields}(?:{field}))?'),
+        continues=spelled(text, f'{QUOTED_TEXT}(?:"{between}{fields}{left_open})?'),
     )
-    counted = materialize(with_running(odd, "file", "line_no", F.sum, (opens & closes).cast("bigint"), "unclear"))
+    is_stray = (occurrences(text, '"') % 2 == 1) & ~F.col("continues")
+    return marked.where(F.col("opens") | F.col("closes") | is_stray).drop("text")
+
+
+def _spans(turns: DataFrame) -> DataFrame:
+    """The records that run from line `record_no` to a later line `line_no`.
+
+    Most turning lines show whether a field is open after them. One that both opens and closes does the opposite of
+    the one before, so those are counted, and their parity since the last clear line decides.
+    """
+    line_no, opens, closes = map(F.col, ("line_no", "opens", "closes"))
+    counted = materialize(with_running(turns, "file", "line_no", F.sum, (opens & closes).cast("bigint"), "unclear"))
     last_clear = F.when(~(opens & closes), F.struct(line_no, (opens.cast("int") + F.col("unclear")).alias("parity")))
     anchored = with_running(counted, "file", "line_no", F.max, last_clear, "last_clear")
-    judged = anchored.withColumn("is_open", (F.zeroifnull("last_clear.parity") + F.col("unclear")) % 2 == 1)
-    numbered = materialize(with_running(judged, "file", "line_no", F.sum, F.lit(1), "odd_no"))
-
-    next_odd_no = (F.col("odd_no") + 1).alias("odd_no")
-    first_lines = numbered.where("is_open").select("file", next_odd_no, line_no.alias("record_no"))
-    return first_lines.join(numbered.where(closes), ["file", "odd_no"]).select("file", "record_no", "line_no")
+    is_open = (F.zeroifnull("last_clear.parity") + F.col("unclear")) % 2 == 1
+
+    # A stretch begins after each line that leaves no field open, and at each that could not lie inside one.
+    judged = materialize(anchored.withColumns({"ends": ~is_open, "begins": ~(closes | F.col("continues"))}))
+    breaks = F.col("ends").cast("bigint") + F.col("begins").cast("bigint")
+    numbered = with_running(judged, "file", "line_no", F.sum, breaks, "breaks")
+    stretches = numbered.groupBy("file", F.col("breaks") - F.col("ends").cast("bigint")).agg(
+        F.min(line_no).alias("record_no"), F.max(F.when(F.col("ends"), line_no)).alias("line_no")
+    )
+    return stretches.where((line_no - F.col("record_no")).between(1, MAX_RECORD_LINES))

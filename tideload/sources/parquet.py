@@ -4,65 +4,90 @@ from __future__ import annotations
 
 import io
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import partial, reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
-from pyarrow.fs import FileSystem
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampNTZType, TimestampType
 
-from tideload.commits import FolderCommits
+from tideload.commits import settled
 from tideload.errors import SourceMissing
+from tideload.folders import Description
+from tideload.frames import union_all
 from tideload.functions.columns import column
 from tideload.functions.text import time_at
-from tideload.operators.schema import merge_layouts
+from tideload.operators.schema import conform, fields_by_name, merge_layouts
 from tideload.plans.job import CALENDAR_FOLDERS, Source
+from tideload.sources.hints import ReadHints
+from tideload.sources.time_ranges import MICROSECONDS, MILLISECONDS, NANOSECONDS, TimeRange
 from tideload.storage import Location, escape_glob, spark_uri
 
 log = logging.getLogger(__name__)
 
-# So few footers are read sooner than Python workers are started.
-FOOTERS_WITHOUT_TASKS = 32
+_PARALLEL_FOOTERS = 32
+_FILE_COLUMNS = ("path", "modificationTime", "length", "content")
 
 
-def read_parquet(spark: SparkSession, source: Source) -> DataFrame:
-    """Columns match by name across the files, so one that only some files have is not lost."""
-    root = Location.of(spark, source.path)
-    FolderCommits(root).require_settled()
-    read = partial(read_files, spark, schema=source.schema, mixed_layouts=source.mixed_layouts)
-    if not source.days:
-        return read([spark_uri(source.path)])
-    folders = [escape_glob(folder.uri) for folder in day_folders(root, *source.day_range)]
-    if folders:
-        return read(folders, basePath=root.uri)
-    no_rows = read([escape_glob(root.uri)], mergeSchema="false").limit(0)
-    return no_rows.withColumns(dict.fromkeys(CALENDAR_FOLDERS, F.lit(None).cast("int")))
+def read_parquet(spark: SparkSession, source: Source, hints: ReadHints = ReadHints()) -> DataFrame:
+    """Columns match by name across the files, so one that only some files have is not lost.
+
+    The target of another job is read in the layout that it notes, and its calendar folders by the hints' range.
+    """
+    root, times = Location.of(spark, source.path), TimeRange.wanted_of(source, hints)
+    with settled(root):
+        described = None if source.schema or source.mixed_layouts else Description.around(root)
+        schema = described.layout if described else source.schema
+        skipping = {"times": times, "folders": _calendar_filter(described, times)}
+        read = partial(read_files, spark, schema=schema, mixed_layouts=source.mixed_layouts, **skipping)
+        if not source.days:
+            rows = read([spark_uri(source.path)])
+        elif days := day_folders(root, *source.day_range):
+            rows = read([escape_glob(day.uri) for day in days], basePath=root.uri)
+        else:
+            no_rows = read([escape_glob(root.uri)], times=None, mergeSchema="false").limit(0)
+            rows = no_rows.withColumns(dict.fromkeys(CALENDAR_FOLDERS, F.lit(None).cast("int")))
+    return conform(described.decoded(rows), described.layout) if described else rows
 
 
 def read_files(
-    spark: SparkSession, paths: Sequence[str], schema: str | None = None, mixed_layouts: bool = False, **options: str
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: StructType | str | None = None,
+    mixed_layouts: bool = False,
+    times: TimeRange | None = None,
+    folders: Column | None = None,
+    **options: str,
 ) -> DataFrame:
-    """The files as one table, in the given `schema` or in one that holds them all. `options` go to Spark's reader."""
+    """The files as one table, in the given `schema` or in one that holds them all. `options` go to Spark's reader.
+
+    Rows outside `times` may be left out, unread. `folders` is a condition on folder columns that all others meet.
+    """
     options = {"mergeSchema": "true", **options}
     reader = spark.read.options(**options)
-    if schema:
-        return reader.schema(schema).parquet(*paths)
-    try:
-        return (reader.schema(common_layout(spark, paths)) if mixed_layouts else reader).parquet(*paths)
-    except (Py4JJavaError, PySparkException) as error:
-        if "TIMESTAMP(NANOS" in str(error):
-            log.info("The files hold times in nanoseconds; reading them again with those cut to microseconds")
-            return _read_nanosecond_times(spark, paths, options)
-        if "CANNOT_MERGE_SCHEMAS" in str(error):
-            log.info("The files disagree on a type; reading them again with the wider one")
-            return reader.schema(common_layout(spark, paths)).parquet(*paths)
-        raise
+    if schema or not mixed_layouts:
+        try:
+            rows = (reader.schema(schema) if schema else reader).parquet(*paths)
+        except (Py4JJavaError, PySparkException) as error:
+            if not any(cause in str(error) for cause in ("TIMESTAMP(NANOS", "CANNOT_MERGE_SCHEMAS")):
+                raise
+            log.info("The files disagree on a type or hold nanoseconds; reading them again layout by layout")
+        else:
+            files = _Files(spark, paths, options, rows.schema)
+            return files.within(times, folders) if files.can_skip_by(times) else rows
+
+    groups = _by_layout(_Files(spark, paths, options, StructType()))
+    layout = reduce(lambda merged, group: merge_layouts(merged, group.layout).layout, groups, StructType())
+    parts = (group.within(times, folders) if group.can_skip_by(times) else group.rows() for group in groups)
+    return union_all(conform(part, layout) for part in parts)
 
 
 def day_folders(root: Location, first: date, last: date) -> list[Location]:
@@ -80,66 +105,116 @@ def day_folders(root: Location, first: date, last: date) -> list[Location]:
     return [folder for _, folder in found]
 
 
-def common_layout(spark: SparkSession, paths: Sequence[str]) -> StructType:
-    """A layout in which all the files can be read, each column with the widest type that it has.
-
-    Spark's `mergeSchema` gives up when a column is 32-bit here and 64-bit there. Instead the files are
-    grouped by what their footers say, and Spark describes one file of each group. Narrower layouts come
-    first, so the order of the columns does not depend on the files' names.
-    """
-    files = spark.read.format("binaryFile").load(list(paths))
-    uris = files.select(F.col("_metadata.file_path").alias("uri"))
-    few = [row.uri for row in uris.take(FOOTERS_WITHOUT_TASKS + 1)]
-    if not few:
-        raise SourceMissing(f"No parquet files at {', '.join(paths)}")
-    if len(few) <= FOOTERS_WITHOUT_TASKS:
-        examples = {repr(list(_footer_schema(spark, uri))): uri for uri in few}.values()
-    else:
-        examples = _one_file_per_layout(uris)
-    layouts = [spark.read.parquet(escape_glob(Location.decoded(uri))).schema for uri in examples]
-    layouts.sort(key=lambda layout: (len(layout), layout.names))
-    return reduce(lambda merged, layout: merge_layouts(merged, layout).layout, layouts)
-
-
-def _one_file_per_layout(uris: DataFrame) -> list[str]:
-    # Defined in here, the function travels to the executors by value; they need not have this package.
-    def with_layout(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def layout(uri: str) -> str:
-            file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-            return repr(list(pq.read_schema(path, filesystem=file_system)))
-
-        for batch in batches:
-            yield batch.append_column("layout", pa.array(map(layout, batch["uri"].to_pylist()), pa.string()))
-
-    examples = uris.mapInArrow(with_layout, "uri string, layout string").groupBy("layout").agg(F.min("uri"))
-    return [uri for _, uri in examples.collect()]
-
-
-def _footer_schema(spark: SparkSession, encoded_uri: str) -> pa.Schema:
-    file = Location.of(spark, Location.decoded(encoded_uri))
-    footer_end = file.size() - 8
-    footer_length = int.from_bytes(file.read_bytes(footer_end)[:4], "little")
-    return pq.read_schema(io.BytesIO(file.read_bytes(max(0, footer_end - footer_length))))
-
-
-def _read_nanosecond_times(spark: SparkSession, paths: Sequence[str], options: Mapping[str, str]) -> DataFrame:
-    """Read files with times in nanoseconds, as pandas writes them, cutting those to Spark's microseconds.
-
-    Spark reads such times only as plain integers. The setting that lets it find that layout is made in
-    a session of its own, so the caller's stays as it is.
+def _calendar_filter(described: Description | None, times: TimeRange | None) -> Column | None:
+    """The day of an instant depends on the writer's zone, so only dates and zoneless times choose folders."""
+    if not (described and times and times.column.lower() == (described.calendar_column or "").lower()):
+        return None
+    if fields_by_name(described.layout)[times.column.lower()].dataType not in (DateType(), TimestampNTZType()):
+        return None
+    return times.holds(F.make_date(*CALENDAR_FOLDERS), DateType())
+
+
+@dataclass(frozen=True)
+class _Files:
+    """Files that one scan can read. Their `nanosecond_times` are read as integers and cut to microseconds."""
+
+    spark: SparkSession
+    paths: Sequence[str]
+    options: Mapping[str, str]
+    layout: StructType
+    nanosecond_times: frozenset[str] = frozenset()
+
+    def rows(self) -> DataFrame:
+        as_integers = {name: StructField(name, LongType()) for name in self.nanosecond_times}
+        stored = StructType([as_integers.get(field.name, field) for field in self.layout])
+        rows = self.spark.read.options(**self.options).schema(stored).parquet(*self.paths)
+        return rows.withColumns({name: _from_nanoseconds(self.layout[name]) for name in self.nanosecond_times})
+
+    def only(self, uris: Sequence[str]) -> _Files:
+        """Some of the files, with the folder columns that they have among all."""
+        depth = Location.of(self.spark, self.paths[0]).uri.count("/") + 1
+        roots = {"/".join(uri.split("/")[:depth]) for uri in uris}
+        base = {"basePath": min(roots)} if len(roots) == 1 and roots.isdisjoint(uris) else {}
+        return replace(self, paths=list(map(escape_glob, uris)), options={**base, **self.options})
+
+    def can_skip_by(self, times: TimeRange | None) -> bool:
+        field = times and fields_by_name(self.layout).get(times.column.lower())
+        return bool(field) and field.dataType == TimestampNTZType() and "." not in field.name
+
+    def within(self, times: TimeRange, folders: Column | None) -> DataFrame:
+        """The rows in a range of times.
+
+        Any filter that Spark pushes down later takes the place of the range's. So a scan of the time column
+        alone, which skips by the footers in its tasks, first finds the files that have such rows.
+        """
+        field = fields_by_name(self.layout)[times.column.lower()]
+        units = [NANOSECONDS] if field.name in self.nanosecond_times else [MILLISECONDS, MICROSECONDS]
+        skipping = replace(self, options={**self.options, **times.reader_options(self.spark, field.name, units)})
+        wanted = times.holds(column(field.name), field.dataType) & F.lit(True if folders is None else folders)
+        try:
+            found = skipping.rows().where(wanted).select("_metadata.file_path").distinct().collect()
+        except (Py4JJavaError, PySparkException) as error:
+            if "FilterPredicate column" not in str(error):
+                raise
+            log.info("Some files do not store %s in 64 bits, so none is skipped", field.name)
+            return self.rows()
+        if not found:
+            return self.rows().limit(0)
+        return skipping.only([Location.decoded(uri) for (uri,) in found]).rows().where(wanted)
+
+
+def _by_layout(files: _Files) -> list[_Files]:
+    """The files in groups whose footers say the same, narrower layouts first, whatever the files' names.
+
+    Spark's `mergeSchema` gives up when a column is 32-bit here and 64-bit there. The footers are read through
+    Hadoop, with the session's credentials, and Spark describes one file of each group.
     """
+    spark = files.spark
+    listing = spark.read.options(**files.options).format("binaryFile").load(list(files.paths))
+    listed = {Location.decoded(uri): size for uri, size in listing.select("_metadata.file_path", "length").collect()}
+    if not listed:
+        raise SourceMissing(f"No parquet files at {', '.join(files.paths)}")
+    at, uris_by_footer = Location.of(spark, min(listed)).at, defaultdict(list)
+
+    def columns_of(uri: str) -> str:
+        return repr(_footer(at(uri), listed[uri]).schema).partition("\n")[2]
+
+    with ThreadPoolExecutor(_PARALLEL_FOOTERS) as pool:
+        for uri, columns in zip(listed, pool.map(columns_of, listed)):
+            uris_by_footer[columns].append(uri)
+
+    lenient, groups = _reading_nanoseconds_as_integers(spark), []
+    for uris in uris_by_footer.values():
+        stated = _footer(at(uris[0]), listed[uris[0]]).schema.to_arrow_schema()
+        seen = lenient.read.parquet(escape_glob(uris[0])).schema
+        times = {
+            each.name: TimestampType() if each.type.tz else TimestampNTZType()
+            for each in stated
+            if pa.types.is_timestamp(each.type) and seen[each.name].dataType == LongType()
+        }
+        fields = {each.name: StructField(each.name, times.get(each.name, each.dataType)) for each in seen}
+        fields |= {each.name: each for each in listing.schema if each.name not in (*_FILE_COLUMNS, *fields)}
+        group = files if len(uris) == len(listed) else files.only(uris)
+        groups.append(replace(group, layout=StructType(list(fields.values())), nanosecond_times=frozenset(times)))
+    return sorted(groups, key=lambda group: (len(group.layout), group.layout.names))
+
+
+def _footer(file: Location, size: int) -> pq.FileMetaData:
+    length = int.from_bytes(file.read_bytes(size - 8)[:4], "little")
+    return pq.read_metadata(io.BytesIO(file.read_bytes(max(0, size - 8 - length))))
+
+
+def _reading_nanoseconds_as_integers(spark: SparkSession) -> SparkSession:
+    """Spark finds the layout of such files only with a setting. It is made in a new session, not in the caller's."""
     lenient = spark.newSession()
     for name, value in spark.conf.getAll.items():
         if name.startswith(("fs.", "spark.sql.parquet.")):
             lenient.conf.set(name, value)
     lenient.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    found = lenient.read.options(**options).parquet(*paths)
-    rows = spark.read.options(**options).schema(found.schema).parquet(*paths)
-    times = [field for field in _footer_schema(spark, found.inputFiles()[0]) if pa.types.is_timestamp(field.type)]
+    return lenient
 
-    def converted(field: pa.Field) -> Column:
-        nanoseconds = column(field.name)
-        microseconds = F.call_function("div", nanoseconds - F.pmod(nanoseconds, 1000), F.lit(1000))
-        return F.timestamp_micros(microseconds) if field.type.tz else time_at(microseconds)
 
-    return rows.withColumns({field.name: converted(field) for field in times if field.type.unit == "ns"})
+def _from_nanoseconds(field: StructField) -> Column:
+    nanoseconds = column(field.name)
+    microseconds = F.call_function("div", nanoseconds - F.pmod(nanoseconds, 1000), F.lit(1000))
+    return F.timestamp_micros(microseconds) if field.dataType == TimestampType() else time_at(microseconds)

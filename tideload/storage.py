@@ -58,8 +58,13 @@ class Location:
     def name(self) -> str:
         return self.uri.rpartition("/")[2]
 
+    @property
+    def parent(self) -> Location:
+        above = self.uri.rpartition("/")[0]
+        return self.at(f"{above}/" if re.fullmatch(r"[^/]*(//[^/]*)?", above) else above)
+
     def sibling(self, name: str) -> Location:
-        return self.at(f"{self.uri.rpartition('/')[0]}/{name}")
+        return self.parent / name
 
     @property
     def _path(self) -> Any:
@@ -75,6 +80,17 @@ class Location:
         """Bytes in this file, or in everything under this folder."""
         return self._file_system.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        return self._file_system.getContentSummary(self._path).getFileCount()
+
+    def expanded(self) -> list[Location]:
+        """What this location matches if it is taken as a pattern."""
+        return [self.at(status.getPath().toString()) for status in self._file_system.globStatus(self._path) or []]
+
+    def modification_times(self, pattern: str) -> dict[str, float]:
+        """By name, when each match of `pattern` under this folder was written, in seconds."""
+        return {status.getPath().getName(): status.getModificationTime() / 1000 for status in self._matches(pattern)}
+
     def glob(self, pattern: str) -> list[Location]:
         """What matches `pattern` under this folder, in name order."""
         return [self.at(status.getPath().toString()) for status in self._matches(pattern)]
@@ -116,6 +132,10 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def touch(self) -> None:
+        """Create this file empty, or write it again."""
+        self._file_system.create(self._path, True).close()
+
     def move_to(self, destination: Location) -> None:
         """Rename. The destination must be free, since Hadoop would nest a folder inside an existing one."""
         if destination.exists():
@@ -126,13 +146,23 @@ class Location:
 
     @contextmanager
     def temporary_folder(self) -> Iterator[Location]:
-        """A new folder under this one, removed afterwards. Nothing else is ever deleted by the library."""
+        """A new folder under this one, removed afterwards. The library deletes only what it has made this way."""
         folder = self / uuid.uuid4().hex
         try:
             yield folder
         finally:
             self._file_system.delete(folder._path, True)
 
+    @contextmanager
+    def temporary_file(self, prefix: str) -> Iterator[Location]:
+        """A new, empty file under this folder, removed afterwards."""
+        file = self / f"{prefix}{uuid.uuid4().hex}"
+        try:
+            file.touch()
+            yield file
+        finally:
+            self._file_system.delete(file._path, False)
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`. A local session without one is given one."""

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tideload.errors import LoadError
+from tideload.frames import scoped_intermediates
 from tideload.storage import Location, spark_uri
 
 
@@ -61,7 +62,8 @@ def write_batches(
     def write_batch(batch: DataFrame, batch_no: int) -> None:
         stream_id = json.loads((checkpoint / "metadata").read_bytes())["id"]
         try:
-            write(batch, f"{stream_id}-{batch_no}")
+            with scoped_intermediates(stream.sparkSession):
+                write(batch, f"{stream_id}-{batch_no}")
         except LoadError as error:
             refusals.append(error)
             raise

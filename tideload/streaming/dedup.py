@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tideload.functions.columns import column
-from tideload.functions.text import as_text, from_text
+from tideload.functions.text import as_text
 from tideload.operators.audits import watermarks_by_delivery
 from tideload.operators.joins import join_lookup
 from tideload.operators.upsert import latest_by_key, match_keys
-from tideload.operators.watermarks import minus_lookback
+from tideload.operators.watermarks import Watermark, minus_lookback
 from tideload.plans.job import Target
 from tideload.streaming.batches import Progress, write_batches
 from tideload.targets import open_target
@@ -53,11 +53,13 @@ def load_deduplicated(
 
     def new_changes(rows: DataFrame) -> DataFrame:
         firsts = latest_by_key(rows, identity, [-F.col(rule.delivery)], null_keys="match")
-        changes.repair()
         if changes.layout() is None:
             return firsts
-        oldest = from_text(F.lit(rows.agg(as_text(F.min(time), time_type)).first()[0]), time_type)
-        return match_keys(firsts, changes.read().where(time >= oldest).select(*identity), "anti", null_keys="match")
+        oldest = rows.agg(as_text(F.min(time), time_type)).first()[0]
+        if oldest is None:
+            return firsts
+        recent = changes.read_from(rule.time, Watermark.of(oldest, time_type))
+        return match_keys(firsts, recent.select(*identity), "anti", null_keys="match")
 
     def write(batch: DataFrame, commit_id: str) -> None:
         newest_times.load(batch.groupBy(rule.delivery).agg(F.max(time).alias(rule.time)), commit_id)
@@ -66,6 +68,7 @@ def load_deduplicated(
         limit = minus_lookback(F.col("_watermark"), time_type, rule.lookback)
         in_time = time.isNotNull() & (limit.isNull() | (time > limit))
         late_rows.load(met.where(~in_time).select(*columns), commit_id)
-        changes.load(new_changes(met.where(in_time).select(*columns)), commit_id)
+        with changes.exclusive():
+            changes.load(new_changes(met.where(in_time).select(*columns)), commit_id)
 
     return write_batches(stream, progress, write)

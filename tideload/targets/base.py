@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tideload.errors import SchemaMismatch, TargetMissing
+from tideload.leases import Verify, lease
 from tideload.operators import schema as layouts
 from tideload.operators.schema import LayoutPlan
 from tideload.operators.upsert import latest_by_key
+from tideload.operators.watermarks import Watermark, at_least
 from tideload.plans.job import Target
+from tideload.storage import Location
 
 
 @dataclass(frozen=True)
@@ -38,6 +42,7 @@ class TargetStore(ABC):
     def __init__(self, spark: SparkSession, target: Target):
         self.spark = spark
         self.target = target
+        self._verify_lease: Verify | None = None
 
     @abstractmethod
     def layout(self) -> StructType | None:
@@ -49,16 +54,43 @@ class TargetStore(ABC):
 
     @abstractmethod
     def write(self, batch: DataFrame, plan: LayoutPlan, commit: Commit) -> None:
-        """Apply an `accepted` batch, all or nothing. Unless `writes_in_one_pass`, it must read alike each time."""
+        """Apply an `accepted` batch, all or nothing, in the same `exclusive` block in which the plan was made.
+
+        Unless `writes_in_one_pass`, the batch must read alike each time.
+        """
 
     @abstractmethod
     def has_commit(self, commit_id: str) -> bool:
         """Whether a write with this id has been applied."""
 
     @abstractmethod
-    def repair(self) -> None:
+    def _undo_unfinished(self) -> None:
         """Undo what a writer left half done when it died."""
 
+    @abstractmethod
+    def _leased_place(self) -> Location | None:
+        """What stands for the target in its lease; None if it keeps writers apart by itself."""
+
+    @contextmanager
+    def exclusive(self) -> Iterator[Verify]:
+        """Hold the repaired target against all other writers, or raise `Busy`. Blocks may be nested."""
+        if self._verify_lease:
+            yield self._verify_lease
+            return
+        place, target = self._leased_place(), self.target
+        with lease(place, f"Target {target.label}", target.wait_s) if place else nullcontext(lambda: None) as verify:
+            self._undo_unfinished()
+            self._verify_lease = verify
+            try:
+                yield verify
+            finally:
+                self._verify_lease = None
+
+    def repair(self) -> None:
+        """Undo what a dead writer has left half done. The commit of a live one is never touched."""
+        with self.exclusive():
+            pass
+
     @property
     def writes_in_one_pass(self) -> bool:
         """Whether each row of a batch is read once, by the task that writes it."""
@@ -81,16 +113,20 @@ class TargetStore(ABC):
         layouts.enforce_policy(plan, policy or target.schema_evolution, target.label)
         return plan
 
+    def read_from(self, name: str, least: Watermark) -> DataFrame:
+        """The stored rows whose column `name` is at least `least`."""
+        return at_least(self.read(), name, least.value)
+
     def accepted(self, batch: DataFrame) -> DataFrame:
         """The part of a batch that the target takes."""
         return batch
 
     def load(self, batch: DataFrame, commit_id: str | None = None) -> None:
         """Check and write a batch. One that comes again under the same `commit_id` changes nothing."""
-        self.repair()
-        if commit_id is None or not self.has_commit(commit_id):
-            plan = self.plan(batch.schema)
-            self.write(self.accepted(batch), plan, Commit(commit_id))
+        with self.exclusive() as verify_lease:
+            if commit_id is None or not self.has_commit(commit_id):
+                plan = self.plan(batch.schema)
+                self.write(self.accepted(batch), plan, Commit(commit_id, verify_lease))
 
     def _require_usable_columns(self, schema: StructType) -> None:
         target = self.target

@@ -8,7 +8,8 @@ from collections.abc import Mapping
 from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tideload.databases import CatalogDatabase
@@ -26,6 +27,17 @@ log = logging.getLogger(__name__)
 _NEW, _REPLACED = "__new_", "__replaced_"
 
 
+class _TableFolder(ParquetFolder):
+    """The files of a table, whose own lease covers them."""
+
+    def _leased_place(self) -> Location | None:
+        return None
+
+    def _folder_name(self, text: Column) -> Column:
+        refusal = F.raise_error("A catalog table would read empty text in a partition column as null")
+        return F.when(text == "", refusal).otherwise(text)
+
+
 class CatalogTable(TargetStore):
     """Writes change the table's folder as they would a Parquet target.
 
@@ -52,7 +64,12 @@ class CatalogTable(TargetStore):
         files = self._files(self._details())
         return files.has_commit(commit_id) or _built_by(files.folder, commit_id).exists()
 
-    def repair(self) -> None:
+    def _leased_place(self) -> Location | None:
+        schema_folder = self._database.schema_folder(self.target.table)
+        name = self.target.table.rpartition(".")[2].lower()
+        return Location.of(self.spark, schema_folder) / name if schema_folder else None
+
+    def _undo_unfinished(self) -> None:
         if self._exists():
             self._files(self._details()).repair()
             return
@@ -64,7 +81,9 @@ class CatalogTable(TargetStore):
 
     @property
     def writes_in_one_pass(self) -> bool:
-        return self.target.replaces_everything or self._files(self._details()).writes_in_one_pass
+        if self.target.replaces_everything:
+            return not self.target.keys
+        return self._files(self._details()).writes_in_one_pass
 
     def write(self, batch: DataFrame, plan: LayoutPlan, commit: Commit) -> None:
         files = self._files(self._details()) if self._exists() else None
@@ -94,7 +113,7 @@ class CatalogTable(TargetStore):
         if details.get("provider", "").lower() != "parquet" or "num_buckets" in details:
             raise InvalidJob(f"Table {self.target.table} must be a Parquet table without buckets")
         place = {"path": details["location"], "partition_by": details.get("partition_columns")}
-        return ParquetFolder(self.spark, replace(self.target, type="parquet", conn=None, table=None, **place))
+        return _TableFolder(self.spark, replace(self.target, type="parquet", conn=None, table=None, **place))
 
     def _needs_new_table(self, files: ParquetFolder, plan: LayoutPlan) -> bool:
         if plan.stored is not None:
@@ -118,7 +137,7 @@ class CatalogTable(TargetStore):
         try:
             database.rename(successor, table)
         except Exception:
-            self.repair()
+            self._undo_unfinished()
             raise
 
     def _all_rows(self, rows: DataFrame, plan: LayoutPlan) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 from tideload.functions.columns import column
 from tideload.operators.schema import LayoutPlan
 from tideload.plans.job import Source
-from tideload.sources.csv import read_csv, rfc_reader
+from tideload.sources.csv import read_csv
 from tideload.storage import escape_glob
 from tideload.targets.folder import FolderTarget
 
@@ -24,13 +25,15 @@ _LOSSLESS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
+_AS_WRITTEN = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
 
 
 class CsvFolder(FolderTarget):
     """Null is an unquoted empty field and empty text a quoted one. Any change of layout rewrites all files."""
 
     def _reader(self) -> DataFrameReader:
-        return rfc_reader(self.spark)
+        # Unquoted empty fields are null whatever `nullValue` is; left empty, it would turn "" into null as well.
+        return self.spark.read.format("csv").options(nullValue=uuid.uuid4().hex, **_AS_WRITTEN)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         folders = {name.lower() for name in self.target.folder_columns}
@@ -43,7 +46,7 @@ class CsvFolder(FolderTarget):
     def _read_foreign(self, layout: StructType | None = None) -> DataFrame:
         return read_csv(self.spark, Source("csv", escape_glob(self.folder.uri), schema=layout and layout.toDDL()))
 
-    def _scan(self, layout: StructType, files: Sequence[str] = ()) -> DataFrame:
+    def _scan(self, layout: StructType, files: Collection[str] = ()) -> DataFrame:
         return super()._scan(layout, files) if self._is_described() else self._read_foreign(layout)
 
     def _files_stay_valid(self, plan: LayoutPlan) -> bool:

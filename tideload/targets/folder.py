@@ -2,41 +2,36 @@
 
 from __future__ import annotations
 
-import json
+import math
 from abc import abstractmethod
-from collections.abc import Sequence
-from typing import Any, NamedTuple
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tideload.commits import FolderCommits
+from tideload.commits import FolderCommits, settled
 from tideload.errors import InvalidJob, TargetMissing
+from tideload.folders import DESCRIPTION_FILE, Description, as_folder_name
+from tideload.frames import materialize
 from tideload.functions.columns import column
-from tideload.operators.schema import LayoutPlan, conform, field_named
+from tideload.operators.schema import LayoutPlan, conform, field_named, is_orderable
 from tideload.operators.upsert import winning_rows
 from tideload.plans.job import CALENDAR_FOLDERS, Target
 from tideload.storage import Location, escape_glob
 from tideload.targets.base import Commit, TargetStore
 from tideload.targets.displacement import ByCondition, ByKey, Displacement
 
-LAYOUT_FILE = "_layout.json"
-
-# Up to this size, rewriting a whole target costs less than finding the files that an upsert touches.
-SMALL_TARGET_BYTES = 128 << 20
-
-
-class _Description(NamedTuple):
-    layout: StructType
-    folder_columns: list[str]
+# An upsert merges its batch and the files that it touches into files of about this size.
+FILE_BYTES = 128 << 20
 
 
 class FolderTarget(TargetStore):
     """An append adds files. An upsert or a partial overwrite also rewrites the files that lose a row.
 
-    The batch is written first. An upsert then takes the keys from those new files, so the source is
-    reduced only once, and the size of the keys is known before they are joined to the stored rows.
+    An upsert stores its reduced batch first, so the source is reduced only once and the size of the keys is known
+    before they are joined. It writes files that each hold a sorted range of keys, so that a later batch of
+    neighbouring keys touches few of them.
     """
 
     def __init__(self, spark: SparkSession, target: Target):
@@ -65,11 +60,15 @@ class FolderTarget(TargetStore):
         return None if stored is None else stored.layout
 
     def read(self) -> DataFrame:
-        self._commits.require_settled()
-        layout = self.layout()
-        if layout is None:
-            raise TargetMissing(f"Target {self.target.label} does not exist")
-        return conform(self._scan(layout), layout)
+        with settled(self.folder.at(escape_glob(self.folder.uri))):
+            layout = self.layout()
+            if layout is None:
+                raise TargetMissing(f"Target {self.target.label} does not exist")
+            return conform(self._scan(layout), layout)
+
+    def replaced_versions(self) -> list[Location]:
+        """The folders of files that overwrites and upserts have displaced, the newest first. No load reads them."""
+        return self._commits.replaced_versions()
 
     def data_files(self) -> DataFrame:
         """The `path` and `length` of each data file. None is opened."""
@@ -78,9 +77,20 @@ class FolderTarget(TargetStore):
     def has_commit(self, commit_id: str) -> bool:
         return self._commits.has(commit_id)
 
-    def repair(self) -> None:
+    def _undo_unfinished(self) -> None:
         self._commits.undo_unfinished()
 
+    def _leased_place(self) -> Location | None:
+        return self.folder
+
+    @property
+    def writes_in_one_pass(self) -> bool:
+        return super().writes_in_one_pass and not self._is_clustered
+
+    @property
+    def _is_clustered(self) -> bool:
+        return bool(self.target.keys) and self.target.mode != "append"
+
     def plan(self, schema: StructType, policy: str | None = None) -> LayoutPlan:
         if self.target.calendar_column:
             field_named(schema, self.target.calendar_column, "calendar column")
@@ -98,56 +108,55 @@ class FolderTarget(TargetStore):
         return self._with_calendar(batch).where(self.target.replace_where).select(*map(column, batch.columns))
 
     def write(self, batch: DataFrame, plan: LayoutPlan, commit: Commit) -> None:
-        rows = conform(self._with_calendar(batch), plan.layout)
+        rows, target = conform(self._with_calendar(batch), plan.layout), self.target
         with self._commits.staging() as work:
-            staged = work / "rows"
-            written, displacement = self._stage_batch(rows, plan, staged)
-            if self._is_replaced_whole(plan, displacement):
-                self._replace_folder(plan, staged, written, displacement, commit)
+            if plan.stored is not None and target.mode == "upsert":
+                rows, displacement = self._winners(rows, plan, work / "batch")
+                size = (work / "batch").size()
             else:
-                self._exchange_files(plan, staged, written, displacement, commit)
-
-    def _stage_batch(self, rows: DataFrame, plan: LayoutPlan, staged: Location) -> tuple[int, Displacement | None]:
-        """Stage the rows that the target gains. Returns their number, and what they displace, if anything."""
-        target = self.target
-        if plan.stored is None or target.mode != "upsert":
-            written = self._stage(self._reduced(rows), staged)["rows"]
-            return written, ByCondition(target.replace_where) if target.replace_where else None
+                rows, size = self._reduced(rows), None
+                displacement = ByCondition(target.replace_where) if target.replace_where else None
+            if plan.stored is None or not self._files_stay_valid(plan) or self.folder.is_file():
+                self._replace_folder(rows, displacement, plan, work / "rows", commit)
+            else:
+                self._exchange_files(rows, size, displacement, plan, work / "rows", commit)
 
+    def _winners(self, rows: DataFrame, plan: LayoutPlan, place: Location) -> tuple[DataFrame, Displacement | None]:
+        """The rows that an upsert brings, stored at `place`, and what they displace."""
+        target, measured = self.target, Observation()
         if target.keep_newest:
             rows = winning_rows(self._stored_rows(plan), rows, target.keys, target.version_columns, target.null_keys)
         else:
             rows = self._reduced(rows)
-        measured = self._stage(rows, staged, ByKey.figures([field_named(plan.layout, key) for key in target.keys]))
-        if not measured["rows"]:
-            return 0, None
-        keys = self._reader().schema(plan.layout).load(escape_glob(staged.uri)).select(*map(column, target.keys))
-        return measured["rows"], ByKey(keys, measured, target.null_keys)
-
-    def _is_replaced_whole(self, plan: LayoutPlan, displacement: Displacement | None) -> bool:
-        if plan.stored is None or not self._files_stay_valid(plan) or self.folder.is_file():
-            return True
-        is_flat_upsert = isinstance(displacement, ByKey) and not self.target.folder_columns
-        return is_flat_upsert and self.folder.size() <= SMALL_TARGET_BYTES
+        figures = ByKey.figures([field_named(plan.layout, key) for key in target.keys])
+        rows = materialize(rows.observe(measured, F.count("*").alias("rows"), *figures), place.uri)
+        keys = rows.select(*map(column, target.keys))
+        return rows, ByKey(keys, measured.get, target.null_keys) if measured.get["rows"] else None
 
     def _replace_folder(
-        self, plan: LayoutPlan, staged: Location, written: int, displacement: Displacement | None, commit: Commit
+        self, rows: DataFrame, displacement: Displacement | None, plan: LayoutPlan, staged: Location, commit: Commit
     ) -> None:
         if plan.stored is not None:
             stored = self._stored_rows(plan)
-            written += self._stage(displacement.staying(stored) if displacement else stored, staged)["rows"]
-        self._describe(staged, plan.layout, files_tell=written > 0)
+            rows = rows.unionByName(displacement.staying(stored) if displacement else stored)
+        self._describe(staged, plan.layout, files_tell=self._stage(rows, staged) > 0)
         commit.when_staged()
         self._commits.replace_folder(staged, commit.id)
 
     def _exchange_files(
-        self, plan: LayoutPlan, staged: Location, written: int, displacement: Displacement | None, commit: Commit
+        self,
+        rows: DataFrame,
+        size: int | None,
+        displacement: Displacement | None,
+        plan: LayoutPlan,
+        staged: Location,
+        commit: Commit,
     ) -> None:
-        outgoing = self._files_that_lose_rows(plan.layout, displacement) if displacement else []
-        if outgoing:
-            stored = conform(self._scan(plan.layout, outgoing), plan.layout)
-            written += self._stage(displacement.staying(stored), staged)["rows"]
-        incoming = list(staged.data_files()) if written else []
+        touched = self._files_that_lose_rows(plan.layout, displacement) if displacement else {}
+        if touched:
+            rows = rows.unionByName(displacement.staying(conform(self._scan(plan.layout, touched), plan.layout)))
+        written = self._stage(rows, staged, size and size + sum(touched.values()))
+        incoming, outgoing = list(staged.data_files()) if written else [], list(touched)
         if plan.added or (outgoing and not written):
             descriptions = self._describe(staged, plan.layout, files_tell=False)
             incoming += descriptions
@@ -156,36 +165,48 @@ class FolderTarget(TargetStore):
         if incoming or outgoing:
             self._commits.exchange_files(staged, incoming, outgoing, commit.id)
 
-    def _stage(self, rows: DataFrame, staged: Location, figures: Sequence[Column] = ()) -> dict[str, Any]:
-        """Write the rows where no reader looks. Returns their number as `rows`, and the other `figures`."""
+    def _stage(self, rows: DataFrame, staged: Location, size: int | None = None) -> int:
+        """Write the rows, which take about `size` bytes as files, where no reader looks. Returns their number."""
         folders = [field_named(rows.schema, name).name for name in self.target.folder_columns]
-        if folders:
-            # Unlike a repartition, a rebalance splits a huge folder over tasks and packs small ones together.
-            rows = rows.hint("rebalance", *map(column, folders))
         measured = Observation()
-        rows = rows.observe(measured, F.count("*").alias("rows"), *figures)
+        rows = self._arranged(rows, folders, size).observe(measured, F.count("*").alias("rows"))
+        names = {name: self._folder_name(column(name)) for name in self._description(rows.schema).text_folders}
         if self.target.calendar_column:
             widths = zip(CALENDAR_FOLDERS, (4, 2, 2))
-            rows = rows.withColumns({name: F.lpad(F.col(name).cast("string"), width, "0") for name, width in widths})
-        self._writer(rows).mode("append").partitionBy(*folders).save(staged.uri)
-        return measured.get
+            names |= {name: F.lpad(F.col(name).cast("string"), width, "0") for name, width in widths}
+        self._writer(rows.withColumns(names) if names else rows).partitionBy(*folders).save(staged.uri)
+        return measured.get["rows"]
+
+    def _arranged(self, rows: DataFrame, folders: list[str], size: int | None) -> DataFrame:
+        if not self._is_clustered:
+            # Unlike a repartition, a rebalance splits a huge folder over tasks and packs small ones together.
+            return rows.hint("rebalance", *map(column, folders)) if folders else rows
+        order = list(map(column, [*folders, *self.target.keys]))
+        if size and size <= FILE_BYTES:
+            return rows.coalesce(1).sortWithinPartitions(*order)
+        # The hash spreads a null or often repeated key over several ranges.
+        spread = F.xxhash64(*(column(field.name) for field in rows.schema if is_orderable(field.dataType)))
+        file_count = [math.ceil(size / FILE_BYTES)] if size else []
+        return rows.repartitionByRange(*file_count, *order, spread).sortWithinPartitions(*order)
+
+    def _folder_name(self, text: Column) -> Column:
+        return as_folder_name(text)
 
     def _stored_rows(self, plan: LayoutPlan) -> DataFrame:
         return conform(self._scan(plan.stored), plan.layout)
 
-    def _scan(self, layout: StructType, files: Sequence[str] = ()) -> DataFrame:
+    def _scan(self, layout: StructType, files: Collection[str] = ()) -> DataFrame:
         reader = self._reader().schema(layout)
-        if not files:
-            return reader.load(escape_glob(self.folder.uri))
         paths = [escape_glob((self.folder / name).uri) for name in files]
-        return reader.option("basePath", self.folder.uri).load(paths)
+        rows = reader.load(paths, basePath=self.folder.uri) if files else reader.load(escape_glob(self.folder.uri))
+        return self._description(layout).decoded(rows)
 
-    def _files_that_lose_rows(self, layout: StructType, displacement: Displacement) -> list[str]:
-        """Their paths within the folder; no more names than the scan has had to list anyway."""
-        located = self._scan(layout).select("*", F.col("_metadata.file_path").alias("_file"))
-        found = displacement.leaving(located).select("_file").distinct().collect()
+    def _files_that_lose_rows(self, layout: StructType, displacement: Displacement) -> dict[str, int]:
+        """Their paths within the folder, and their sizes; no more names than the scan has had to list anyway."""
+        located = self._scan(layout).select("*", F.struct("_metadata.file_path", "_metadata.file_size").alias("_file"))
+        found = displacement.leaving(located).select("_file.*").distinct().collect()
         depth = len(self.target.folder_columns) + 1
-        return ["/".join(Location.decoded(path).split("/")[-depth:]) for (path,) in found]
+        return {"/".join(Location.decoded(path).split("/")[-depth:]): size for path, size in found}
 
     def _with_calendar(self, batch: DataFrame) -> DataFrame:
         if not self.target.calendar_column:
@@ -193,21 +214,22 @@ class FolderTarget(TargetStore):
         day = column(self.target.calendar_column).cast("date")
         return batch.withColumns(dict(zip(CALENDAR_FOLDERS, (F.year(day), F.month(day), F.dayofmonth(day)))))
 
+    def _description(self, layout: StructType) -> Description:
+        return Description(layout, self.target.folder_columns, self.target.calendar_column)
+
     def _describe(self, staged: Location, layout: StructType, files_tell: bool) -> list[str]:
         """Note the layout beside the data and name the notes. `files_tell` if any one data file shows it."""
-        description = {"layout": layout.jsonValue(), "folders": self.target.folder_columns}
-        (staged / LAYOUT_FILE).write_bytes(json.dumps(description).encode())
-        return [LAYOUT_FILE]
+        self._description(layout).write_to(staged)
+        return [DESCRIPTION_FILE]
 
     def _is_described(self) -> bool:
-        return (self.folder / LAYOUT_FILE).exists()
+        return (self.folder / DESCRIPTION_FILE).exists()
 
-    def _stored_description(self) -> _Description | None:
-        if self._is_described():
-            description = json.loads((self.folder / LAYOUT_FILE).read_bytes())
-            return _Description(StructType.fromJson(description["layout"]), description["folders"])
+    def _stored_description(self) -> Description | None:
+        if described := Description.of(self.folder):
+            return described
         example = next(self.folder.data_files(), None) if self.folder.exists() else None
         if example is None:
             return None
-        folder_columns = [folder.partition("=")[0] for folder in example.split("/")[:-1]]
-        return _Description(self._read_foreign().schema, folder_columns)
+        folder_columns = tuple(folder.partition("=")[0] for folder in example.split("/")[:-1])
+        return Description(self._read_foreign().schema, folder_columns)

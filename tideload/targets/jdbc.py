@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tideload.databases import JdbcDatabase
-from tideload.errors import RunFailed
+from tideload.errors import RunFailed, SchemaMismatch
+from tideload.functions.columns import column
 from tideload.operators.schema import LayoutPlan, conform, field_named, fields_by_name
 from tideload.plans.job import Target
+from tideload.storage import Location, shared_folder
 from tideload.targets.base import Commit, TargetStore
 
 log = logging.getLogger(__name__)
@@ -41,9 +45,16 @@ class JdbcTable(TargetStore):
         query = f"SELECT 1 FROM {self._commits} WHERE commit_id = {self._commit_literal(commit_id)}"
         return self._database.has_table(self._commits) and bool(self._database.fetch(query))
 
-    def repair(self) -> None:
+    def _undo_unfinished(self) -> None:
         """The database itself rolls back the transaction of a writer that died."""
 
+    def _leased_place(self) -> Location | None:
+        """Its transactions keep appends apart. Two upserts could both insert a key that no constraint guards."""
+        if self.target.mode == "append":
+            return None
+        name = hashlib.sha256(f"{self._database.address} {self.target.table.lower()}".encode()).hexdigest()[:32]
+        return shared_folder(self.spark) / "leases" / name
+
     @property
     def writes_in_one_pass(self) -> bool:
         # The staged rows are counted beforehand, and Spark's connector reports no observed metrics.
@@ -60,6 +71,7 @@ class JdbcTable(TargetStore):
                 self._database.execute([f"CREATE TABLE {self._commits} (commit_id VARCHAR(500) NOT NULL PRIMARY KEY)"])
             statements.append(f"INSERT INTO {self._commits} VALUES ({self._commit_literal(commit.id)})")
         try:
+            self._require_comparable(rows)
             self._fill(stage, self._reduced(rows))
             commit.when_staged()
             self._database.execute(statements)
@@ -72,13 +84,22 @@ class JdbcTable(TargetStore):
         if plan.stored is None:
             return dialect.replace(table, stage) if self._database.has_table(table) else [dialect.rename(stage, table)]
         names = ", ".join(map(dialect.quote, staged.names))
+        insert = f"INSERT INTO {table} ({names}) SELECT {names} FROM {stage}"
         return [
             *(dialect.add_column(table, field.name, sql_type(field.dataType)) for field in plan.added),
             *(dialect.widen(table, field.name, sql_type(field.dataType)) for field in plan.widened),
-            *(self._deletes(stage, staged) if self.target.mode == "upsert" else ()),
-            f"INSERT INTO {table} ({names}) SELECT {names} FROM {stage}",
+            *(self._upsert(stage, staged, insert) if self.target.mode == "upsert" else [insert]),
         ]
 
+    def _require_comparable(self, rows: DataFrame) -> None:
+        target, limit = self.target, self._dialect.max_compared_chars
+        if target.mode != "upsert" or limit is None:
+            return
+        for name in (*target.keys, *(target.version_columns if target.keep_newest else ())):
+            is_text = field_named(rows.schema, name).dataType == StringType()
+            if is_text and not rows.where(F.octet_length(F.encode(column(name), "UTF-16BE")) > 2 * limit).isEmpty():
+                raise SchemaMismatch(f"The database cannot compare values of {name!r} beyond {limit} characters")
+
     def _fill(self, stage: str, rows: DataFrame) -> None:
         """Each task commits by itself, so one that is run again after its commit stages its rows twice."""
         sent = rows.count()
@@ -95,37 +116,48 @@ class JdbcTable(TargetStore):
         if self._database.has_table(stage):
             self._database.execute([f"DROP TABLE {stage}"])
 
-    def _deletes(self, stage: str, staged: StructType) -> Iterator[str]:
-        """Delete and insert, unlike MERGE or ON CONFLICT, need no unique constraint and mend repeated keys."""
-        table = self.target.table
-        same_key = " AND ".join(self._equal(field_named(staged, key)) for key in self.target.keys)
+    def _upsert(self, stage: str, staged: StructType, insert: str) -> Iterator[str]:
+        """Matched rows are updated in place, so rows that refer to them stay. No unique constraint is needed.
+
+        Only a key that is stored more than once, and so cannot be referred to, is deleted and inserted anew.
+        """
+        table, keys = self.target.table, [field_named(staged, key) for key in self.target.keys]
+        same_key = " AND ".join(self._equal(*self._both(key)) for key in keys)
         if self.target.keep_newest and self.target.version_columns:
             is_newer = self._stored_is_newer([field_named(staged, name) for name in self.target.version_columns])
             yield f"DELETE FROM {stage} s WHERE EXISTS (SELECT 1 FROM {table} t WHERE {same_key} AND ({is_newer}))"
-        yield f"DELETE FROM {table} t WHERE EXISTS (SELECT 1 FROM {stage} s WHERE {same_key})"
+
+        stored = {f"k{place}": self._both(key)[0] for place, key in enumerate(keys)}
+        named, listed = ", ".join(f"{value} AS {name}" for name, value in stored.items()), ", ".join(stored)
+        matched = f"SELECT {named} FROM {table} t JOIN {stage} s ON {same_key}"
+        repeated = f"SELECT {listed} FROM ({matched}) m GROUP BY {listed} HAVING COUNT(*) > 1"
+        is_repeated = " AND ".join(self._equal(value, f"r.{name}") for name, value in stored.items())
+        yield f"DELETE FROM {table} t WHERE EXISTS (SELECT 1 FROM ({repeated}) r WHERE {is_repeated})"
+        if changing := [field.name for field in staged if field not in keys]:
+            yield self._dialect.update(table, stage, same_key, changing)
+        yield f"{insert} s WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {same_key})"
 
     def _both(self, field: StructField) -> list[str]:
         """The column in the target `t` and in the stage `s`."""
         return [self._dialect.comparable(f"{side}.{self._dialect.quote(field.name)}", field.dataType) for side in "ts"]
 
-    def _equal(self, field: StructField) -> str:
-        stored, staged = self._both(field)
-        return self._alike(field) if self.target.null_keys == "match" else f"{stored} = {staged}"
-
-    def _alike(self, field: StructField) -> str:
-        stored, staged = self._both(field)
-        return f"({stored} = {staged} OR {stored} IS NULL AND {staged} IS NULL)"
+    def _equal(self, one: str, other: str) -> str:
+        return _alike(one, other) if self.target.null_keys == "match" else f"{one} = {other}"
 
     def _stored_is_newer(self, order: list[StructField]) -> str:
         stored, staged = self._both(order[0])
         greater = f"{stored} > {staged} OR {stored} IS NOT NULL AND {staged} IS NULL"
         if len(order) == 1:
             return greater
-        return f"{greater} OR {self._alike(order[0])} AND ({self._stored_is_newer(order[1:])})"
+        return f"{greater} OR {_alike(stored, staged)} AND ({self._stored_is_newer(order[1:])})"
 
     def _beside(self, name: str) -> str:
         """A table name in the target's schema."""
         return ".".join([*self.target.table.split(".")[:-1], name])
 
     def _commit_literal(self, commit_id: str) -> str:
-        return "'" + f"{self.target.table} {commit_id}".replace("'", "''") + "'"
+        return self._dialect.literal(f"{self.target.table} {commit_id}")
+
+
+def _alike(one: str, other: str) -> str:
+    return f"({one} = {other} OR {one} IS NULL AND {other} IS NULL)"

@@ -7,6 +7,10 @@ from pyspark.sql.types import StructType
 
 from tideload.frames import arrow_table, parquet_bytes
 from tideload.operators.schema import LayoutPlan
+from tideload.operators.watermarks import Watermark, at_least
+from tideload.plans.job import Source
+from tideload.sources.hints import ReadHints
+from tideload.sources.parquet import read_parquet
 from tideload.storage import Location, escape_glob
 from tideload.targets.folder import FolderTarget
 
@@ -20,6 +24,10 @@ class ParquetFolder(FolderTarget):
 
     holds_nested_columns = True
 
+    def read_from(self, name: str, least: Watermark) -> DataFrame:
+        source = Source("parquet", escape_glob(self.folder.uri), incremental_key=name)
+        return at_least(read_parquet(self.spark, source, ReadHints(since=least)), name, least.value)
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet")
 
