@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tideload.frames import Keep, local_frame, materialize, scratch_tables
 from tideload.llm.arrays import GOLDEN, flat_bytes, hash_ranges, index_in, owners, ranges, run_bounds
 from tideload.llm.batches import Columns, annotate, flat_map, flat_map_groups
-from tideload.llm.lookups import comparable_texts, in_company, join_to_documents, joined
+from tideload.llm.lookups import comparable_texts, in_company, join_to_documents, likely_matches, with_group_size
 from tideload.llm.suffixes import SuffixArray, longest_previous_factors
 
 # A bucket is split if it has more variants than an average task. That limit is held within this range.
@@ -64,9 +64,9 @@ def find_repeated_spans(docs: DataFrame, min_length: int = 400, keep_first: bool
         raise ValueError("min_length must be at least 32")
     with scratch_tables(docs.sparkSession) as keep:
         texts = comparable_texts(docs, keep)
-        pieces, variants = _pieces_with_company(texts, min_length, keep)
+        later_copies, variants = _pieces_with_company(texts, min_length, keep)
         in_first_copies = flat_map_groups(
-            _with_content(variants, texts, keep),
+            _with_content(variants, texts),
             "bucket",
             ["doc_id", "start"],
             partial(_matched_spans, length=min_length, keep_first=keep_first),
@@ -74,20 +74,20 @@ def find_repeated_spans(docs: DataFrame, min_length: int = 400, keep_first: bool
             payload="content",
             portion=_PORTION_BYTES,
         )
-        return materialize(_merged(in_first_copies.unionByName(_later_copies(pieces, variants))))
+        return materialize(_merged(in_first_copies.unionByName(later_copies)))
 
 
 def _pieces_with_company(texts: DataFrame, length: int, keep: Keep) -> tuple[DataFrame, DataFrame]:
-    """The pieces that are not alone in their bucket; and each variant's first piece and number of `copies`."""
+    """Of the pieces that are not alone in their bucket, the later copies; and the first ones, with their `copies`."""
     spark = texts.sparkSession
 
     def cut(*splits: np.ndarray) -> tuple[DataFrame, DataFrame]:
         schema = "bucket bigint, digest bigint, doc_id bigint, start int, end int, anchor int"
         found = keep(flat_map(texts, partial(_cut, length=length, splits=splits), schema, portion=_PORTION_BYTES))
-        found = keep(in_company(found, ["bucket"]).drop("group_size"))
-        first = F.min(F.struct("doc_id", "start", "end", "anchor")).alias("first")
-        distinct = found.groupBy("bucket", "digest").agg(F.count("*").alias("copies"), first)
-        return found, keep(distinct.select("bucket", "digest", "copies", "first.*"))
+        found, place = keep(in_company(found, ["bucket"]).drop("group_size")), F.struct("doc_id", "start")
+        found = with_group_size(found, ["bucket", "digest"], first=F.min(place)).withColumnRenamed("group_size", "copies")
+        found = keep(found.withColumn("is_first", place == F.col("first")).drop("digest", "first"))
+        return found.where(~F.col("is_first")).select("doc_id", "start", "end"), found.where("is_first")
 
     (pieces, variants), splits = cut(), []
     limit = int(np.clip(variants.count() / int(spark.conf.get("spark.sql.shuffle.partitions")), *BUCKET_VARIANTS))
@@ -171,12 +171,13 @@ def _anchored(text: np.ndarray, bounds: np.ndarray, length: int, choices: int) -
     return _Pieces(first, last, (least[first] & place_bits).astype(np.int64))
 
 
-def _with_content(variants: DataFrame, texts: DataFrame, keep: Keep) -> DataFrame:
+def _with_content(variants: DataFrame, texts: DataFrame) -> DataFrame:
     """The variants with their bytes. A text is joined once, however many variants it holds."""
     fields = F.struct("bucket", "copies", "start", "end", "anchor")
-    by_text = keep(variants.groupBy("doc_id").agg(F.collect_list(fields).alias("variants")))
+    by_text = variants.groupBy("doc_id").agg(F.collect_list(fields).alias("variants"))
+    joined = likely_matches(texts, variants).join(by_text.hint("merge"), "doc_id")
     schema = "doc_id bigint, bucket bigint, copies bigint, start int, anchor int, content binary"
-    return flat_map(join_to_documents(texts, by_text, "inner"), _excerpts, schema)
+    return flat_map(joined, _excerpts, schema)
 
 
 def _excerpts(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -217,14 +218,6 @@ def _sortable_windows(pieces: _Pieces, length: int) -> Iterator[np.ndarray]:
     return (parts.where(cell == number).windows() for number in np.unique(cell))
 
 
-def _later_copies(pieces: DataFrame, variants: DataFrame) -> DataFrame:
-    """The pieces that an identical, earlier one stood for in the suffix array. All their windows match that one's."""
-    keys = ["bucket", "digest"]
-    firsts = variants.where(F.col("copies") > 1).select(*keys, F.struct("doc_id", "start").alias("first"))
-    copies = joined(pieces, firsts, keys)
-    return copies.where(F.struct("doc_id", "start") != F.col("first")).select("doc_id", "start", "end")
-
-
 def _merged(spans: DataFrame) -> DataFrame:
     """One row per document, with spans that touch or overlap joined."""
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
