@@ -61,11 +61,11 @@ def test_spans_equal_brute_force(spark, length, keep_first):
     assert_like_brute_force(spark, texts, length, keep_first)
 
 
-@pytest.mark.parametrize("splits_per_pass, keep_first", [(1000, False), (3, True)])
-def test_crowded_buckets_are_split_without_changing_the_result(spark, monkeypatch, splits_per_pass, keep_first):
-    monkeypatch.setattr(repeated_spans, "BUCKET_VARIANTS", (12, 12))
-    monkeypatch.setattr(repeated_spans, "SPLITS_PER_PASS", splits_per_pass)
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_crowded_buckets_are_split_without_changing_the_result(spark, monkeypatch, keep_first):
+    monkeypatch.setattr(repeated_spans, "BUCKET_VARIANTS", (6, 6))
     texts = [prose(30, seed % 37) + prose(40, 99) + prose(30, 100 + seed % 41) for seed in range(60)]
+    texts += [edited(prose(80, 98), 2, seed % 50) for seed in range(60)] + ["ab" * size for size in range(60, 80)]
     assert_like_brute_force(spark, texts, 100, keep_first)
 
 

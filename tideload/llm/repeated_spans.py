@@ -6,40 +6,47 @@ bytes, called their window, have to meet, so suffixes are dealt into buckets by
 1. Every window picks an anchor, the place in it with the least hash. Equal windows pick the same one.
    Neighbouring windows with one anchor form a piece, whose bucket is the hash of the bytes that follow the anchor.
 2. A piece that is alone in its bucket has no repeat. Identical pieces travel once, as a variant with a count.
-3. A bucket with too many variants is split: its pieces are cut narrower, so that their windows have more bytes
-   in common to hash. A piece of one window is hashed whole, so splitting always ends.
-4. Tasks build suffix arrays over whole buckets. A window has an earlier copy exactly if its longest previous
+3. Tasks build suffix arrays over whole buckets. A window has an earlier copy exactly if its longest previous
    factor reaches `min_length`.
+4. A crowded bucket is sorted in slices. Only the windows that are the first of their kind in a slice go on to another
+   round, cut into narrower pieces, which have more bytes in common to hash and so fall into smaller buckets.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideload.frames import Keep, local_frame, materialize, scratch_tables
-from tideload.llm.arrays import GOLDEN, flat_bytes, hash_ranges, index_in, owners, ranges, run_bounds
+from tideload.frames import Keep, materialize, scratch_tables, union_all
+from tideload.llm.arrays import GOLDEN, flat_bytes, hash_ranges, owners, ranges, run_bounds
 from tideload.llm.batches import Columns, annotate, flat_map, flat_map_groups
-from tideload.llm.lookups import comparable_texts, in_company, join_to_documents, likely_matches, with_group_size
+from tideload.llm.lookups import (
+    comparable_texts,
+    in_company,
+    join_to_documents,
+    joined,
+    likely_matches,
+    with_group_size,
+)
 from tideload.llm.suffixes import SuffixArray, longest_previous_factors
 
-# A bucket is split if it has more variants than an average task. That limit is held within this range.
+# A bucket is crowded if it has more variants than an average task. That limit is held within this range.
 BUCKET_VARIANTS = (256, 16_384)
 
-# One pass splits at most so many buckets, whose numbers go to every task; further passes take the rest.
-SPLITS_PER_PASS = 500_000
-
 # Sizes that keep a task's arrays near the processor's cache: of text cut at once, and of windows sorted at once.
 _PORTION_BYTES = 1 << 18
 _SORT_BYTES = 1 << 24
 
+_SPAN = ("doc_id", "start", "end")
+
 
 def remove_repeated_spans(docs: DataFrame, min_length: int = 400, keep_first: bool = True) -> DataFrame:
     """Add the `spans` that `find_repeated_spans` finds, and what is left without them.
@@ -64,45 +71,37 @@ def find_repeated_spans(docs: DataFrame, min_length: int = 400, keep_first: bool
         raise ValueError("min_length must be at least 32")
     with scratch_tables(docs.sparkSession) as keep:
         texts = comparable_texts(docs, keep)
-        later_copies, variants = _pieces_with_company(texts, min_length, keep)
-        in_first_copies = flat_map_groups(
-            _with_content(variants, texts),
-            "bucket",
-            ["doc_id", "start"],
-            partial(_matched_spans, length=min_length, keep_first=keep_first),
-            "doc_id bigint, start bigint, end bigint",
-            payload="content",
-            portion=_PORTION_BYTES,
-        )
-        return materialize(_merged(in_first_copies.unionByName(later_copies)))
-
-
-def _pieces_with_company(texts: DataFrame, length: int, keep: Keep) -> tuple[DataFrame, DataFrame]:
-    """Of the pieces that are not alone in their bucket, the later copies; and the first ones, with their `copies`."""
-    spark = texts.sparkSession
-
-    def cut(*splits: np.ndarray) -> tuple[DataFrame, DataFrame]:
-        schema = "bucket bigint, digest bigint, doc_id bigint, start int, end int, anchor int"
-        found = keep(flat_map(texts, partial(_cut, length=length, splits=splits), schema, portion=_PORTION_BYTES))
-        found, place = keep(in_company(found, ["bucket"]).drop("group_size")), F.struct("doc_id", "start")
-        found = with_group_size(found, ["bucket", "digest"], first=F.min(place)).withColumnRenamed("group_size", "copies")
-        found = keep(found.withColumn("is_first", place == F.col("first")).drop("digest", "first"))
-        return found.where(~F.col("is_first")).select("doc_id", "start", "end"), found.where("is_first")
-
-    (pieces, variants), splits = cut(), []
-    limit = int(np.clip(variants.count() / int(spark.conf.get("spark.sql.shuffle.partitions")), *BUCKET_VARIANTS))
-    while crowded := _crowded_buckets(variants, limit):
-        splits.append(np.sort([row.bucket for row in crowded]))
-        narrower_pieces, narrower_variants = cut(*splits)
-        replaced = F.broadcast(local_frame(spark, crowded, "bucket bigint"))
-        pieces = pieces.unionByName(narrower_pieces)
-        variants = variants.join(replaced, "bucket", "left_anti").unionByName(narrower_variants)
-    return pieces, variants
-
-
-def _crowded_buckets(variants: DataFrame, limit: int) -> list[Row]:
-    sizes = variants.groupBy("bucket").count().where(F.col("count") > limit)
-    return sizes.orderBy(F.desc("count")).select("bucket").take(SPLITS_PER_PASS)
+        pieces = _pieces_with_company(texts, min_length, keep)
+        in_variants = _matches(pieces.where("is_first"), texts, min_length, keep_first, keep)
+        # Every window of a later copy matches that of the variant which stands for it in the suffix arrays.
+        in_later_copies = pieces.where(~F.col("is_first")).select(*_SPAN)
+        return materialize(_merged(union_all([*in_variants, in_later_copies])))
+
+
+def _pieces_with_company(texts: DataFrame, length: int, keep: Keep) -> DataFrame:
+    """The pieces that are not alone in their bucket, each with its identical `copies` and whether it `is_first`."""
+    schema = "bucket bigint, digest bigint, doc_id bigint, start int, end int, anchor int"
+    pieces = keep(flat_map(texts, partial(_cut, length=length), schema, portion=_PORTION_BYTES))
+    pieces, place = keep(in_company(pieces, ["bucket"]).drop("group_size")), F.struct("doc_id", "start")
+    pieces = with_group_size(pieces, ["bucket", "digest"], first=F.min(place)).withColumnRenamed("group_size", "copies")
+    return keep(pieces.withColumn("is_first", place == F.col("first")).drop("digest", "first"))
+
+
+def _matches(variants: DataFrame, texts: DataFrame, length: int, keep_first: bool, keep: Keep) -> Iterator[DataFrame]:
+    """The spans that each round of suffix arrays finds, until no bucket is crowded."""
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit, filled = int(np.clip(variants.count() / tasks, *BUCKET_VARIANTS)), _with_content(variants, texts)
+    schema = "doc_id bigint, start int, end int, bucket bigint, anchor int, content binary"
+    for width in itertools.chain([math.isqrt(length)], itertools.repeat(1)):
+        crowded = variants.groupBy("bucket").agg(F.ceil(F.count("*") / limit).alias("slices")).where("slices > 1")
+        sliced = joined(filled, keep(crowded), ["bucket"], "left").fillna(1, "slices")
+        sliced = sliced.withColumn("slice", F.xxhash64("bucket", F.pmod(F.xxhash64("doc_id", "start"), "slices")))
+        compute = partial(_sort_and_match, length=length, keep_first=keep_first, width=width)
+        found = keep(flat_map_groups(sliced, "slice", [], compute, schema, "content", _PORTION_BYTES))
+        yield found.where(F.col("bucket").isNull()).select(*_SPAN)
+        variants = filled = found.where(F.col("bucket").isNotNull()).withColumn("copies", F.lit(1))
+        if not variants.count():
+            return
 
 
 class _Pieces(NamedTuple):
@@ -118,38 +117,30 @@ class _Pieces(NamedTuple):
     def windows(self) -> np.ndarray:
         return ranges(self.first, self.last - self.first + 1)
 
-    def narrowed(self, width: int) -> tuple[_Pieces, np.ndarray, np.ndarray]:
-        """Cut into cells at every multiple of `width` before the anchor: the parts, their pieces and their cells.
+    def marked(self, marks: np.ndarray) -> _Pieces:
+        """The runs of windows at whose starts a mark is set."""
+        first, end = np.flatnonzero(np.diff(marks, prepend=False)).reshape(-1, 2).T
+        return _Pieces(first, end - 1, self.anchor[np.searchsorted(self.first, first, "right") - 1])
+
+    def narrowed(self, width: int) -> tuple[_Pieces, np.ndarray]:
+        """Cut into cells at every multiple of `width` before the anchor: the parts, and the numbers of their cells.
 
         Equal windows begin equally far before their anchors, so they fall into cells of the same number.
         """
         nearest = (self.anchor - self.last) // width
         counts = (self.anchor - self.first) // width - nearest + 1
-        piece, cell = owners(counts), ranges(nearest, counts)
-        first, last, anchor = self.where(piece)
+        (first, last, anchor), cell = self.where(owners(counts)), ranges(nearest, counts)
         latest = anchor - cell * width
-        return _Pieces(np.maximum(first, latest - width + 1), np.minimum(last, latest), anchor), piece, cell
+        return _Pieces(np.maximum(first, latest - width + 1), np.minimum(last, latest), anchor), cell
 
 
-def _cut(batch: pa.RecordBatch, length: int, splits: Sequence[np.ndarray]) -> Iterator[Columns]:
-    """All pieces of the texts; or, given the buckets that each pass has split, the parts that the last one makes."""
+def _cut(batch: pa.RecordBatch, length: int) -> Iterator[Columns]:
     text, bounds = flat_bytes(batch["text"])
-    choices = length - length // 4 + 1
-    pieces = _anchored(text, bounds, length, choices)
-    is_new = np.full(len(pieces.first), not splits)
-    for width in (choices, math.isqrt(choices), 1):
-        parts, piece, cell = pieces.narrowed(width)
-        common_start = parts.anchor - cell * width
-        buckets = hash_ranges(text, common_start, common_start + length - width + 1)
-
-        first, last, anchor = parts.where(is_new[piece])
-        doc = np.searchsorted(bounds, first, "right") - 1
-        places = (place - bounds[doc] for place in (first, last + length, anchor))
-        yield buckets[is_new[piece]], hash_ranges(text, first, last + length), batch["doc_id"].to_numpy()[doc], *places
-        if not splits:
-            return
-        is_split = np.logical_or.reduce([index_in(split, buckets) >= 0 for split in splits])
-        pieces, is_new = parts.where(is_split), index_in(splits[-1], buckets[is_split]) >= 0
+    hashed = length // 4
+    first, last, anchor = _anchored(text, bounds, length, length - hashed + 1)
+    row = np.searchsorted(bounds, first, "right") - 1
+    bucket, digest = hash_ranges(text, anchor, anchor + hashed), hash_ranges(text, first, last + length)
+    yield bucket, digest, batch["doc_id"].take(row), *(place - bounds[row] for place in (first, last + length, anchor))
 
 
 def _anchored(text: np.ndarray, bounds: np.ndarray, length: int, choices: int) -> _Pieces:
@@ -175,46 +166,59 @@ def _with_content(variants: DataFrame, texts: DataFrame) -> DataFrame:
     """The variants with their bytes. A text is joined once, however many variants it holds."""
     fields = F.struct("bucket", "copies", "start", "end", "anchor")
     by_text = variants.groupBy("doc_id").agg(F.collect_list(fields).alias("variants"))
-    joined = likely_matches(texts, variants).join(by_text.hint("merge"), "doc_id")
+    holders = likely_matches(texts, variants).join(by_text.hint("merge"), "doc_id")
     schema = "doc_id bigint, bucket bigint, copies bigint, start int, anchor int, content binary"
-    return flat_map(joined, _excerpts, schema)
+    return flat_map(holders, _filled, schema)
 
 
-def _excerpts(batch: pa.RecordBatch) -> Iterator[Columns]:
-    texts = batch["text"].cast(pa.binary()).to_pylist()
-    doc = owners(batch["variants"].value_lengths().to_numpy())
-    bucket, copies, start, end, anchor = batch["variants"].flatten().flatten()
-    places = zip(doc.tolist(), start.to_numpy().tolist(), end.to_numpy().tolist())
-    yield batch["doc_id"].take(doc), bucket, copies, start, anchor, [texts[row][low:high] for row, low, high in places]
+def _filled(batch: pa.RecordBatch) -> Iterator[Columns]:
+    text, bounds = flat_bytes(batch["text"])
+    row = owners(batch["variants"].value_lengths().to_numpy())
+    bucket, copies, start, end, anchor = (field.to_numpy() for field in batch["variants"].flatten().flatten())
+    content = _excerpts(text, bounds[row] + start, bounds[row] + end)
+    yield batch["doc_id"].take(row), bucket, copies, start, anchor, content
+
 
+def _excerpts(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    whole = text.tobytes()
+    return [whole[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
-def _matched_spans(batch: pa.RecordBatch, length: int, keep_first: bool) -> Iterator[Columns]:
-    """The runs of repeated windows in the variants of some buckets, each bucket being in corpus order."""
+
+def _sort_and_match(batch: pa.RecordBatch, length: int, keep_first: bool, width: int) -> Iterator[Columns]:
+    """The spans of repeated windows in some variants; and, with a bucket, the pieces for the next round."""
+    batch = batch.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     text, bounds = flat_bytes(batch["content"])
-    doc_id, start, anchor, copies = (batch[name].to_numpy() for name in ("doc_id", "start", "anchor", "copies"))
-    pieces = _Pieces(bounds[:-1], bounds[1:] - length, bounds[:-1] + anchor - start)
+    shift = batch["start"].to_numpy() - bounds[:-1]
+    pieces = _Pieces(bounds[:-1], bounds[1:] - length, batch["anchor"].to_numpy() - shift)
+
+    def in_documents(runs: _Pieces) -> Columns:
+        row = np.searchsorted(bounds, runs.first, "right") - 1
+        places = runs.first, runs.last + length, runs.anchor
+        return batch["doc_id"].take(row), *(place + shift[row] for place in places)
 
-    repeated = np.zeros(len(text), bool)
+    has_earlier, has_later, is_crowded = np.zeros((3, len(text)), bool)
     for windows in _sortable_windows(pieces, length):
         index = SuffixArray(text, windows, length)
         common = index.common_prefixes()
-        longest = longest_previous_factors(index.positions, common)
+        has_earlier[index.positions] = longest_previous_factors(index.positions, common) >= length
         if not keep_first:
-            longest = np.maximum(longest, longest_previous_factors(-index.positions, common))
-        repeated[index.positions[longest >= length]] = True
-    if not keep_first:
-        repeated[pieces.where(copies > 1).windows()] = True
+            has_later[index.positions] = longest_previous_factors(-index.positions, common) >= length
+    has_later[pieces.where(batch["copies"].to_numpy() > 1).windows()] = True
+    *spans, _ = in_documents(pieces.marked(has_earlier if keep_first else has_earlier | has_later))
+    yield *spans, *[pa.nulls(len(spans[0]))] * 3
 
-    run_first, run_end = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-    row = np.searchsorted(bounds, run_first, "right") - 1
-    shift = start[row] - bounds[row]
-    yield doc_id[row], run_first + shift, run_end - 1 + length + shift
+    is_crowded[pieces.where(batch["slices"].to_numpy() > 1).windows()] = True
+    parts, cell = pieces.marked(is_crowded & ~has_earlier).narrowed(width)
+    common_start = parts.anchor - cell * width
+    buckets = hash_ranges(text, common_start, common_start + length - width + 1)
+    *spans, anchor = in_documents(parts)
+    yield *spans, buckets, anchor, _excerpts(text, parts.first, parts.last + length)
 
 
 def _sortable_windows(pieces: _Pieces, length: int) -> Iterator[np.ndarray]:
     """The starts of all windows, in sets small enough to sort, such that equal windows are in one set."""
     set_count = math.ceil((pieces.last - pieces.first + 1).sum() * length / _SORT_BYTES)
-    parts, _, cell = pieces.narrowed(math.ceil(length / set_count))
+    parts, cell = pieces.narrowed(math.ceil(length / set_count))
     return (parts.where(cell == number).windows() for number in np.unique(cell))
 
 
