@@ -26,9 +26,7 @@ def test_weights_repeat_in_code_point_order_across_partitions(docs, settings):
     assert dict(repeating_weights(docs, [5, 2, 1]).collect()) == dict(zip(COUNTS, [5, 2, 1] * 2))
 
 
-@pytest.mark.parametrize("blocks_per_log", [2, 4096])
-def test_sources_fill_their_targets_in_key_order(docs, monkeypatch, blocks_per_log):
-    monkeypatch.setattr(mixing, "BLOCKS_PER_LOG", blocks_per_log)
+def test_sources_fill_their_targets_in_key_order(docs):
     keys = dict(mixing._with_keys(docs, None, 0).select("row.doc_id", "key").collect())
     mix, by_source = mix_sources(docs, repeating_weights(docs, [5, 2, 1])), defaultdict(list)
     for row in sorted(mix.collect(), key=lambda row: keys[row.doc_id]):

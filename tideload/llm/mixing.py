@@ -8,6 +8,7 @@ documents themselves are never shuffled.
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Sequence
 
@@ -27,8 +28,8 @@ from tideload.operators.joins import join_lookup
 # The weight of a document whose quality is null, not finite or less than this: it comes last.
 MIN_QUALITY = 1e-9
 
-# Keys are summed in blocks of so many to each factor of e. None holds over a ten-thousandth of a source, on average.
-BLOCKS_PER_LOG = 4096
+# The logarithms of nearly all keys lie within a range of this width.
+_LOG_KEY_SPREAD = 8
 
 RESULT_COLUMNS = ("size", "source_size", "target", "taken", "copies")
 
@@ -141,9 +142,10 @@ def _cutoffs(keys: DataFrame, sources: DataFrame) -> DataFrame:
     """Each source's greatest key to take: that of the last document whose middle lies within the `rest`.
 
     Sizes are prefix-summed in key order on two levels, so that no source comes together in a task: over the totals
-    of blocks of keys, and then over the documents of the one block in which the rest runs out.
+    of blocks of keys, and then over the documents of the one block in which the rest runs out. Either level has
+    about the square root of the number of documents as rows per source.
     """
-    blocked = keys.withColumn("block", F.floor(F.log("key") * BLOCKS_PER_LOG))
+    blocked = keys.withColumn("block", F.floor(F.log("key") * (math.isqrt(keys.count()) // _LOG_KEY_SPREAD + 1)))
     blocks = blocked.groupBy("origin", "block").agg(F.sum("size").alias("size"), F.max("key").alias("key"))
     blocks = _with_size_before(blocks).join(sources.select("origin", "rest"), "origin")
     left = F.col("rest") - F.col("before")
