@@ -17,6 +17,10 @@ from tideload.llm.arrays import bounds_of, portions, run_bounds
 
 PORTION_BYTES = 1 << 21
 
+# Spark's own limit lets a batch of texts grow to 64 MB, which both the JVM and Python then hold several times over,
+# outside the heap. This one applies to sessions that have not set any.
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
+
 # The columns of a result, as numpy arrays, Arrow arrays or lists, in the order of its schema.
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -32,12 +36,16 @@ def annotate(
 
     The lengths of the first input's values add up to at most `portion` per call. No other column leaves the JVM.
     """
+    _bound_batches(rows)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
     def computed(*arrays: pa.Array) -> pa.Array:
         parts = (compute(*(array[part] for array in arrays)) for part in portions(_lengths(arrays[0]), portion))
-        return pa.concat_arrays([_batch(columns, layout).to_struct_array() for columns in parts])
+        results = pa.concat_arrays([_batch(columns, layout).to_struct_array() for columns in parts])
+        # Workers outlive their tasks, and would keep the most that they have ever needed.
+        pa.default_memory_pool().release_unused()
+        return results
 
     result = F.arrow_udf(computed, fields)(*map(column, inputs))
     others = [column(name) for name in rows.columns if name.lower() not in fields.names]
@@ -53,6 +61,7 @@ def flat_map(
     portion: int = PORTION_BYTES,
 ) -> DataFrame:
     """The rows that `compute` yields for batches whose `payload` column has at most `portion` bytes."""
+    _bound_batches(rows)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,6 +85,7 @@ def flat_map_groups(
 
     Unlike `applyInArrow`, this passes thousands of small groups per call.
     """
+    _bound_batches(rows)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,6 +98,12 @@ def flat_map_groups(
     return rows.repartition(group).sortWithinPartitions(group, *order).mapInArrow(mapped, schema)
 
 
+def _bound_batches(rows: DataFrame) -> None:
+    settings = rows.sparkSession.conf
+    if settings.get(_ARROW_BATCH_SETTING, None) is None:
+        settings.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
+
 def _with_whole_groups(batches: Iterator[pa.RecordBatch], group: str) -> Iterator[pa.RecordBatch]:
     unfinished = []
     for batch in filter(len, batches):
