@@ -125,14 +125,17 @@ def _initial_model(words: Words, labels: np.ndarray, random: np.random.Generator
     hardly ever hit on the few words that matter.
     """
     slots, slot_of_part = np.unique(_slots_of(words), return_inverse=True)
-    text, word = np.divmod(_distinct(owners(words.counts) << 32 | words.ids), 1 << 32)
-    text, slot = np.divmod(_distinct(text[:, None] << 32 | slot_of_part[word]), 1 << 32)
-    text, slot = text[slots[slot] != 0], slot[slots[slot] != 0]
-    uses = np.bincount(slot, minlength=len(slots))
+    uses, in_positives = np.zeros(len(slots), np.int64), []
+    for is_positive, (start, stop) in zip(labels, pairwise(words.bounds)):
+        used = _distinct(slot_of_part[words.ids[start:stop]])
+        used = used[slots[used] != 0]
+        uses[used] += 1
+        if is_positive:
+            in_positives.append(used)
     stored = np.sort(np.argsort(-uses, kind="stable")[: min(EMBEDDING_ROWS, np.count_nonzero(uses > 1))])
 
     embeddings = random.normal(0, 0.03, (len(stored) + 1, DIMENSIONS)).astype(np.float32)
-    embeddings[:-1, 0], embeddings[-1] = _blame(text, slot, labels, uses)[stored], 0
+    embeddings[:-1, 0], embeddings[-1] = _blame(in_positives, uses)[stored], 0
     filters = random.normal(0, 0.3, (_REACH, len(WIDTHS) * FILTERS_PER_WIDTH, DIMENSIONS)) * _within_width()
     weights = random.normal(0, 0.3, filters.shape[1])
     filters[0, 0], weights[0] = 4 * np.eye(DIMENSIONS)[0], 4
@@ -140,12 +143,14 @@ def _initial_model(words: Words, labels: np.ndarray, random: np.random.Generator
     return TextCnn(slots[stored], embeddings, *(values.astype(np.float32) for values in dense))
 
 
-def _blame(text: np.ndarray, slot: np.ndarray, labels: np.ndarray, uses: np.ndarray) -> np.ndarray:
+def _blame(in_positives: list[np.ndarray], uses: np.ndarray) -> np.ndarray:
     """For each slot, the chance that it alone makes a text positive: a noisy-or model fitted by EM.
 
     A text that one word explains casts no blame on its other words, however often it was copied.
     """
-    text, slot = text[labels[text]], slot[labels[text]]
+    if not in_positives:
+        return np.zeros(len(uses))
+    text, slot = owners([len(used) for used in in_positives]), np.concatenate(in_positives)
     blame = np.full(len(uses), _UNEXPLAINED_CHANCE)
     for _ in range(30):
         chance = -np.expm1(np.bincount(text, np.log1p(-blame[slot])) - _UNEXPLAINED_CHANCE)
