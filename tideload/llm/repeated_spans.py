@@ -9,7 +9,7 @@ bytes, called their window, have to meet, so suffixes are dealt into buckets by
 3. Tasks build suffix arrays over whole buckets. A window has an earlier copy exactly if its longest previous
    factor reaches `min_length`.
 4. A crowded bucket is sorted in slices. Only the windows that are the first of their kind in a slice go on to another
-   round, cut into narrower pieces, which have more bytes in common to hash and so fall into smaller buckets.
+   pass, cut into narrower pieces, which have more bytes in common to hash and so fall into smaller buckets.
 """
 
 from __future__ import annotations
@@ -88,7 +88,7 @@ def _pieces_with_company(texts: DataFrame, length: int, keep: Keep) -> DataFrame
 
 
 def _matches(variants: DataFrame, texts: DataFrame, length: int, keep_first: bool, keep: Keep) -> Iterator[DataFrame]:
-    """The spans that each round of suffix arrays finds, until no bucket is crowded."""
+    """The spans that each pass of suffix arrays finds, until no bucket is crowded."""
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     limit, filled = int(np.clip(variants.count() / tasks, *BUCKET_VARIANTS)), _with_content(variants, texts)
     schema = "doc_id bigint, start int, end int, bucket bigint, anchor int, content binary"
@@ -185,7 +185,7 @@ def _excerpts(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[by
 
 
 def _sort_and_match(batch: pa.RecordBatch, length: int, keep_first: bool, width: int) -> Iterator[Columns]:
-    """The spans of repeated windows in some variants; and, with a bucket, the pieces for the next round."""
+    """The spans of repeated windows in some variants; and, with a bucket, the pieces for the next pass."""
     batch = batch.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     text, bounds = flat_bytes(batch["content"])
     shift = batch["start"].to_numpy() - bounds[:-1]
