@@ -18,6 +18,9 @@ class Dialect:
     # The longest text that `comparable` leaves whole, if there is a limit.
     max_compared_chars: int | None = None
 
+    # Whether a grouped subquery is worked out once and joined, or anew for every row.
+    joins_subqueries = True
+
     columns_query = """
         SELECT table_catalog, table_schema, table_name, ordinal_position, column_name, data_type
         FROM information_schema.columns
@@ -108,6 +111,7 @@ class Snowflake(_UpdatingByJoin):
 
 class Derby(Dialect):
     max_compared_chars = 32671
+    joins_subqueries = False
 
     columns_query = """
         SELECT 'derby' AS db_name, s.schemaname, t.tablename, c.columnnumber, c.columnname,

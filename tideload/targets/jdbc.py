@@ -126,20 +126,29 @@ class JdbcTable(TargetStore):
         if self.target.keep_newest and self.target.version_columns:
             is_newer = self._stored_is_newer([field_named(staged, name) for name in self.target.version_columns])
             yield f"DELETE FROM {stage} s WHERE EXISTS (SELECT 1 FROM {table} t WHERE {same_key} AND ({is_newer}))"
+        yield f"DELETE FROM {table} t WHERE {self._is_repeated(stage, keys, same_key)}"
+        if changing := [field.name for field in staged if field not in keys]:
+            yield self._dialect.update(table, stage, same_key, changing)
+        yield f"{insert} s WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {same_key})"
 
+    def _is_repeated(self, stage: str, keys: list[StructField], same_key: str) -> str:
+        """Whether the key of the stored row `t` is in the stage, and stored more than once."""
+        table = self.target.table
+        if not self._dialect.joins_subqueries:
+            same_as_other = " AND ".join(self._equal(*self._both(key, "to")) for key in keys)
+            copies = f"SELECT COUNT(*) FROM {table} o WHERE {same_as_other}"
+            return f"CASE WHEN EXISTS (SELECT 1 FROM {stage} s WHERE {same_key}) THEN ({copies}) ELSE 0 END > 1"
         stored = {f"k{place}": self._both(key)[0] for place, key in enumerate(keys)}
         named, listed = ", ".join(f"{value} AS {name}" for name, value in stored.items()), ", ".join(stored)
         matched = f"SELECT {named} FROM {table} t JOIN {stage} s ON {same_key}"
         repeated = f"SELECT {listed} FROM ({matched}) m GROUP BY {listed} HAVING COUNT(*) > 1"
-        is_repeated = " AND ".join(self._equal(value, f"r.{name}") for name, value in stored.items())
-        yield f"DELETE FROM {table} t WHERE EXISTS (SELECT 1 FROM ({repeated}) r WHERE {is_repeated})"
-        if changing := [field.name for field in staged if field not in keys]:
-            yield self._dialect.update(table, stage, same_key, changing)
-        yield f"{insert} s WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {same_key})"
+        is_listed = " AND ".join(self._equal(value, f"r.{name}") for name, value in stored.items())
+        return f"EXISTS (SELECT 1 FROM ({repeated}) r WHERE {is_listed})"
 
-    def _both(self, field: StructField) -> list[str]:
-        """The column in the target `t` and in the stage `s`."""
-        return [self._dialect.comparable(f"{side}.{self._dialect.quote(field.name)}", field.dataType) for side in "ts"]
+    def _both(self, field: StructField, aliases: str = "ts") -> list[str]:
+        """The column under two aliases; by default in the target `t` and in the stage `s`."""
+        name = self._dialect.quote(field.name)
+        return [self._dialect.comparable(f"{alias}.{name}", field.dataType) for alias in aliases]
 
     def _equal(self, one: str, other: str) -> str:
         return _alike(one, other) if self.target.null_keys == "match" else f"{one} = {other}"
