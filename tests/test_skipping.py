@@ -84,3 +84,10 @@ def test_declared_time_over_files_of_dates_is_still_read(spark, tmp_path):
     pq.write_table(pa.table({"at": [(START + timedelta(1)).date()]}), tmp_path / "a.parquet")
     source = Source("parquet", str(tmp_path), incremental_key="at", schema="at timestamp_ntz")
     assert rows_of(next_batch(spark, source, time_of(0))) == [(START + timedelta(1),)]
+
+
+def test_row_groups_of_a_single_file_are_skipped(spark, tmp_path, rows_scanned):
+    pq.write_table(pa.table({"at": [START + row * STEP for row in range(ROWS)]}), tmp_path / "a", row_group_size=2000)
+    source = Source("parquet", str(tmp_path), incremental_key="at")
+    assert len(next_batch(spark, source, time_of(ROWS - 101)).collect()) == 100
+    assert rows_scanned() == 2000

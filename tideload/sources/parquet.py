@@ -25,7 +25,7 @@ from tideload.folders import Description
 from tideload.frames import union_all
 from tideload.functions.columns import column
 from tideload.functions.text import time_at
-from tideload.operators.schema import conform, fields_by_name, merge_layouts
+from tideload.operators.schema import conform, field_named, fields_by_name, merge_layouts
 from tideload.plans.job import CALENDAR_FOLDERS, Source
 from tideload.sources.hints import ReadHints
 from tideload.sources.time_ranges import MICROSECONDS, MILLISECONDS, NANOSECONDS, TimeRange
@@ -82,7 +82,10 @@ def read_files(
             log.info("The files disagree on a type or hold nanoseconds; reading them again layout by layout")
         else:
             files = _Files(spark, paths, options, rows.schema)
-            return files.within(times, folders) if files.can_skip_by(times) else rows
+            if not files.can_skip_by(times):
+                return rows
+            is_one_known_file = not schema and len(rows._jdf.inputFiles()) == 1
+            return files.skipping(times).rows() if is_one_known_file else files.within(times, folders)
 
     groups = _by_layout(_Files(spark, paths, options, StructType()))
     layout = reduce(lambda merged, group: merge_layouts(merged, group.layout).layout, groups, StructType())
@@ -109,7 +112,7 @@ def _calendar_filter(described: Description | None, times: TimeRange | None) ->
     """The day of an instant depends on the writer's zone, so only dates and zoneless times choose folders."""
     if not (described and times and times.column.lower() == (described.calendar_column or "").lower()):
         return None
-    if fields_by_name(described.layout)[times.column.lower()].dataType not in (DateType(), TimestampNTZType()):
+    if field_named(described.layout, times.column).dataType not in (DateType(), TimestampNTZType()):
         return None
     return times.holds(F.make_date(*CALENDAR_FOLDERS), DateType())
 
@@ -141,15 +144,19 @@ class _Files:
         field = times and fields_by_name(self.layout).get(times.column.lower())
         return bool(field) and field.dataType == TimestampNTZType() and "." not in field.name
 
+    def skipping(self, times: TimeRange) -> _Files:
+        """The same files, read without the row groups and pages that lie outside the range."""
+        name = field_named(self.layout, times.column).name
+        units = [NANOSECONDS] if name in self.nanosecond_times else [MILLISECONDS, MICROSECONDS]
+        return replace(self, options={**self.options, **times.reader_options(self.spark, name, units)})
+
     def within(self, times: TimeRange, folders: Column | None) -> DataFrame:
         """The rows in a range of times.
 
         Any filter that Spark pushes down later takes the place of the range's. So a scan of the time column
         alone, which skips by the footers in its tasks, first finds the files that have such rows.
         """
-        field = fields_by_name(self.layout)[times.column.lower()]
-        units = [NANOSECONDS] if field.name in self.nanosecond_times else [MILLISECONDS, MICROSECONDS]
-        skipping = replace(self, options={**self.options, **times.reader_options(self.spark, field.name, units)})
+        field, skipping = field_named(self.layout, times.column), self.skipping(times)
         wanted = times.holds(column(field.name), field.dataType) & F.lit(True if folders is None else folders)
         try:
             found = skipping.rows().where(wanted).select("_metadata.file_path").distinct().collect()
