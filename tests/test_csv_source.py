@@ -153,3 +153,17 @@ def test_job_takes_the_stored_types_skips_bad_files_and_cleans_up(spark, inbound
     assert {Path(name).name for name in run_job(spark, job, state).rejected_files} == set(bad)
     assert rows_of(open_target(spark, target).read()) == [(1, "7", date(2024, 2, 1))]
     assert not list((tmp_path / "shared").glob("*/*"))
+
+
+def test_headers_alone_do_not_settle_the_types_of_a_new_target(spark, inbound, tmp_path, state):
+    job = Job("j", inbound({"a": "id,note\n"}, incremental_key="id"), Target("parquet", str(tmp_path / "out")))
+    assert run_job(spark, job, state).rows == 0
+    inbound({"b": "id,note\n9,x\n10,y\n"})
+    assert run_job(spark, job, state).watermark_after == "10"
+
+
+def test_declared_types_take_spellings_that_a_guess_leaves_as_text(spark, inbound):
+    files = {"a": "n,share,at,huge\n+5,.5,2024-01-01T10:00,1e400\n"}
+    assert rows_of(read_source(spark, inbound(files))) == [("+5", 0.5, datetime(2024, 1, 1, 10), "1e400")]
+    declared = inbound(files, schema="n smallint, share decimal(2,1), at timestamp_ntz, huge string")
+    assert rows_of(read_source(spark, declared)) == [(5, Decimal("0.5"), datetime(2024, 1, 1, 10), "1e400")]

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tideload.functions import text
-from tideload.functions.columns import first_that_applies
+from tideload.functions.columns import finite, first_that_applies
 
 # The orders in which dates are written: the pattern of each, and where its year, month and day begin.
 _YEAR_FIRST = r"(?!0000)\d\d\d\d[-/.]\d\d[-/.]\d\d"
 _YEAR_LAST = r"\d\d[-/.]\d\d[-/.](?!0000)\d\d\d\d"
 DATE_ORDERS = {"ymd": (_YEAR_FIRST, 1, 6, 9), "dmy": (_YEAR_LAST, 7, 4, 1), "mdy": (_YEAR_LAST, 7, 1, 4)}
-_TIME_OF_DAY = rf"[ T]{text.TIME}{text.FRACTION}"
+_TIME_OF_DAY = rf"[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d{text.FRACTION})?"
 _ZONED_TIME = rf"{text.DATE}{_TIME_OF_DAY}(?:Z|[+-]\d\d(?::?\d\d)?)"
-_NOT_FINITE = r"(?i:nan|-?inf(?:inity)?)"
+_DECIMAL = r"[+-]?(?:\d++(?:\.\d++)?|\.\d++)"
+_FLOAT = _DECIMAL + r"(?:[eE][+-]?\d++)?|(?i:nan|-?inf(?:inity)?)"
 
 # Any number of so many digits survives as a double.
 _DOUBLE_DIGITS = 15
@@ -38,12 +39,12 @@ def read_as(value: Column, reading: str) -> Column:
     type_name, _, order = reading.partition(" ")
     if type_name == "bigint":
         # Whole numbers that went through a float on their way, as `12.0`, are still whole.
-        is_whole = text.spelled(value, text.INTEGER + r"(?:\.0++)?")
+        is_whole = text.spelled(value, r"[+-]?\d++(?:\.0++)?")
         return F.when(is_whole, F.substring_index(value, ".", 1).try_cast("bigint"))
     if type_name == "double":
-        return text.parse(value, type_name, f"{text.FLOAT}|{_NOT_FINITE}")
+        return text.parse(value, type_name, _FLOAT)
     if type_name == "decimal":
-        return F.when(text.spelled(value, text.DECIMAL), value)
+        return F.when(text.spelled(value, _DECIMAL), value)
     if type_name == "instant":
         return F.coalesce(_zoned(value), read_as(value, "timestamp ymd").cast("timestamp"))
     if not order:
@@ -71,10 +72,10 @@ def fitting_readings(value: Column) -> Column:
         return F.when(read_as(value, f"timestamp {order}").isNotNull(), as_date + as_time).otherwise(0)
 
     as_bigint = bit_if(read_as(value, "bigint").isNotNull(), "bigint")
-    as_decimal = bit_if(text.spelled(value, text.DECIMAL), "decimal")
+    as_decimal = bit_if(text.spelled(value, _DECIMAL), "decimal")
     return first_that_applies(
         [
-            (text.spelled(value, f"{text.FLOAT}|{_NOT_FINITE}"), as_bigint + as_decimal + READING_BITS["double"]),
+            (text.spelled(value, _FLOAT), as_bigint + as_decimal + READING_BITS["double"]),
             (text.is_wordy(value), bit_if(text.is_boolean(value), "boolean")),
             (_zoned(value).isNotNull(), READING_BITS["instant"]),
             (value.isNotNull(), dated("ymd") + dated("dmy") + dated("mdy")),
@@ -85,8 +86,8 @@ def fitting_readings(value: Column) -> Column:
 def lossy_readings(value: Column) -> Column:
     """The `READING_BITS` of the readings that, even if they fit, would lose or invent something.
 
-    A code with leading zeros is no number, a long number may lose digits as a double, and a time without a zone is
-    no instant.
+    A code with leading zeros or a plus is no number, a long or huge number may not survive as a double, and a time
+    without a zone is no instant.
     """
     bigint, double, decimal, instant = map(READING_BITS.get, ("bigint", "double", "decimal", "instant"))
     exact = "decimal(38,22)"
@@ -94,9 +95,10 @@ def lossy_readings(value: Column) -> Column:
     is_long = text.spelled(value, rf"-?(?=[\d.]{{{_DOUBLE_DIGITS + 1}}})\d++(?:\.\d++)?")
     return first_that_applies(
         [
+            (value.rlike(r"\A(?:\+|-?0\d)"), bigint | double | decimal | instant),
             (text.is_wordy(value), 0),
-            (value.rlike(r"\A-?0\d"), bigint | double | decimal | instant),
             (is_long, F.when(survives & (F.length(value) <= 24), 0).otherwise(double)),
+            (value.rlike(r"[eE]\+?\d{3,}\z") & finite(value.try_cast("double")).isNull(), double),
             (~text.spelled(value, _ZONED_TIME), instant),
         ]
     ).otherwise(0)

@@ -76,7 +76,7 @@ class CsvTable:
     def __init__(self, records: DataFrame, rules: CsvRules):
         self._records, self._rules = records, rules
         self._shapes = materialize(_shapes(records, rules.delimiters))
-        columns = _with_common_name(materialize(_named(_surveyed(self._fields(self._shapes)), rules)))
+        columns = _with_common_name(materialize(_named(_measured(self._fields(self._shapes)), rules)))
 
         self.layout, self._readings, misfits = T.StructType(), [], []
         for name, tally in _tallies(columns, rules).items():
@@ -159,16 +159,16 @@ def _shapes(records: DataFrame, delimiters: Sequence[str]) -> DataFrame:
 
 def _figures_of(value: Column) -> dict[str, Column]:
     """The `_Figures` of one value; for null, those that rule out nothing."""
-    is_number, whole = ~text.is_wordy(value), F.substring_index(value, ".", 1)
+    is_number, whole = ~text.is_wordy(value) | value.startswith("+"), F.substring_index(value, ".", 1)
     fraction = F.substr(value, F.length(whole) + 2)
-    integer = F.when(is_number & text.spelled(whole, text.INTEGER), whole.try_cast("bigint"))
+    integer = F.when(is_number & text.spelled(whole, r"[+-]?\d++"), whole.try_cast("bigint"))
     sizes = ((integer.between(-(2 ** (bits - 1)), 2 ** (bits - 1) - 1), bits) for bits in _INTEGER_BITS.values())
     # Written with a point, a whole number is meant as a measure.
     as_measure = F.when(value.contains("."), READING_BITS["bigint"]).otherwise(0)
     return {
         "fits": F.coalesce(fitting_readings(value), F.lit(-1)),
         "lossy": lossy_readings(value).bitwiseOR(as_measure),
-        "digits": F.when(is_number, F.least(F.length(F.ltrim(whole, F.lit("-0"))), F.lit(99))).otherwise(0),
+        "digits": F.when(is_number, F.least(F.length(F.ltrim(whole, F.lit("+-0"))), F.lit(99))).otherwise(0),
         "scale": F.when(is_number, F.least(F.length(F.rtrim(fraction, F.lit("0"))), F.lit(99))).otherwise(0),
         "integer_bits": first_that_applies(sizes).otherwise(0),
     }
@@ -180,7 +180,7 @@ def _combined_figures() -> list[Column]:
     ]
 
 
-def _surveyed(split: DataFrame) -> DataFrame:
+def _measured(split: DataFrame) -> DataFrame:
     """Per file and `place`, the figures of its field in the first record, the `top`, and apart those of all others.
 
     Records that do not have the file's width give a row without a place, which tells their `fault`.
@@ -222,11 +222,11 @@ def _has_header(rules: CsvRules) -> Column:
     )
 
 
-def _named(survey: DataFrame, rules: CsvRules) -> DataFrame:
+def _named(measured: DataFrame, rules: CsvRules) -> DataFrame:
     """One row per file and place: the column's `name`, in lower case as `key`, its figures, and the file's `fault`."""
     file, one_column = Window.partitionBy("file_name"), Window.partitionBy("file_name", "place")
     top, place, has_header = F.col("top"), F.col("place"), F.col("has_header")
-    judged = survey.withColumn("fits_below", F.max(F.when(~F.col("is_top"), F.col("fits"))).over(one_column))
+    judged = measured.withColumn("fits_below", F.max(F.when(~F.col("is_top"), F.col("fits"))).over(one_column))
     judged = judged.withColumns({"has_header": _has_header(rules), "fault": F.min("fault").over(file)})
 
     is_heading = F.col("is_top") & has_header

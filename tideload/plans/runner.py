@@ -191,6 +191,9 @@ class _Run:
                 with self._stage("extract"):
                     batch = materialize(batch)
             self._describe(batch)
+            if self._would_fix_unknown_types(batch, plan):
+                self._result.rows = 0 if self._options.compute_counts else None
+                return
             self._write(batch, plan, one_pass)
             if self._next_save:
                 with self._stage("state"):
@@ -212,6 +215,11 @@ class _Run:
         plan = self._store.plan(batch.schema, self._options.schema_evolution)
         return self._store.accepted(batch), plan
 
+    def _would_fix_unknown_types(self, batch: DataFrame, plan: LayoutPlan) -> bool:
+        """CSV headers alone tell no types, so they do not create a target to which later runs have to conform."""
+        source, is_created = self._job.source, plan.stored is None and not self._job.target.replaces_everything
+        return source.type == "csv" and not source.schema and is_created and batch.isEmpty()
+
     def _must_pin(self, one_pass: bool) -> bool:
         """Whether to copy the batch first, as it is needed twice and may change or be costly to get again."""
         source, options = self._job.source, self._options
