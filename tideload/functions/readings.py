@@ -92,14 +92,17 @@ def lossy_readings(value: Column) -> Column:
     bigint, double, decimal, instant = map(READING_BITS.get, ("bigint", "double", "decimal", "instant"))
     exact = "decimal(38,22)"
     survives = value.contains(".") & (value.try_cast("double").try_cast(exact) == value.try_cast(exact))
-    is_long = text.spelled(value, rf"-?(?=[\d.]{{{_DOUBLE_DIGITS + 1}}})\d++(?:\.\d++)?")
+    # A look at the length or at one character spares most values the patterns.
+    is_long = (F.octet_length(value) > _DOUBLE_DIGITS) & text.spelled(value, _DECIMAL)
+    is_code = (value < "1") & value.rlike(r"\A(?:\+|-?0\d)")
+    may_overflow = (value.contains("e") | value.contains("E")) & value.rlike(r"[eE]\+?\d{3,}\z")
     return first_that_applies(
         [
-            (value.rlike(r"\A(?:\+|-?0\d)"), bigint | double | decimal | instant),
+            (is_code, bigint | double | decimal | instant),
             (text.is_wordy(value), 0),
             (is_long, F.when(survives & (F.length(value) <= 24), 0).otherwise(double)),
-            (value.rlike(r"[eE]\+?\d{3,}\z") & finite(value.try_cast("double")).isNull(), double),
-            (~text.spelled(value, _ZONED_TIME), instant),
+            (may_overflow & finite(value.try_cast("double")).isNull(), double),
+            (~(value.contains(":") & text.spelled(value, _ZONED_TIME)), instant),
         ]
     ).otherwise(0)
 

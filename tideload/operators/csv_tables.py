@@ -161,7 +161,7 @@ def _figures_of(value: Column) -> dict[str, Column]:
     """The `_Figures` of one value; for null, those that rule out nothing."""
     is_number, whole = ~text.is_wordy(value) | value.startswith("+"), F.substring_index(value, ".", 1)
     fraction = F.substr(value, F.length(whole) + 2)
-    integer = F.when(is_number & text.spelled(whole, r"[+-]?\d++"), whole.try_cast("bigint"))
+    is_integer, integer = is_number & text.spelled(whole, r"[+-]?\d++"), whole.try_cast("bigint")
     sizes = ((integer.between(-(2 ** (bits - 1)), 2 ** (bits - 1) - 1), bits) for bits in _INTEGER_BITS.values())
     # Written with a point, a whole number is meant as a measure.
     as_measure = F.when(value.contains("."), READING_BITS["bigint"]).otherwise(0)
@@ -170,7 +170,7 @@ def _figures_of(value: Column) -> dict[str, Column]:
         "lossy": lossy_readings(value).bitwiseOR(as_measure),
         "digits": F.when(is_number, F.least(F.length(F.ltrim(whole, F.lit("+-0"))), F.lit(99))).otherwise(0),
         "scale": F.when(is_number, F.least(F.length(F.rtrim(fraction, F.lit("0"))), F.lit(99))).otherwise(0),
-        "integer_bits": first_that_applies(sizes).otherwise(0),
+        "integer_bits": first_that_applies([(~is_integer, 0), *sizes]).otherwise(0),
     }
 
 
