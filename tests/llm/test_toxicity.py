@@ -1,12 +1,14 @@
 """The classifier on made-up texts, in which the invented word `grumpf` and the phrase `go away` are offensive."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.support import DOCUMENTS, by_id, prose
 from tideload.frames import local_frame
-from tideload.llm.text_cnn import train_text_cnn
+from tideload.llm.text_cnn import DIMENSIONS, PASSAGE_WORDS, WIDTHS, train_text_cnn
 from tideload.llm.toxicity import ToxicityModel, score_toxicity
 from tideload.llm.training import best_thresholds
 
@@ -40,6 +42,34 @@ def test_wider_filters_learn_a_phrase_whose_words_are_harmless():
     assert np.mean((network.scores(texts[1000:]) >= 0.5) == labels[1000:]) >= 0.95
 
 
+def test_steady_abuse_is_told_from_one_stray_word_if_the_labels_do_so():
+    labels = np.arange(300) % 3 == 0
+    texts = [
+        " ".join(with_words("grumpf" * (bad or part == seed % 12), 30, seed * 6 + part) for part in range(6))
+        for seed, bad in enumerate(labels.tolist())
+    ]
+    network = train_text_cnn(pa.array(texts[:200]), labels[:200])
+    assert np.mean((network.scores(pa.array(texts[200:])) >= 0.5) == labels[200:]) >= 0.95
+
+
+def test_gradients_equal_the_slopes_of_the_loss(network):
+    random, bounds, labels = np.random.default_rng(1), np.array([0, 1, 4]), np.array([True, False])
+    values = {name: getattr(network, name).astype(float) / 8 for name in ("filters", "filter_bias", "weights", "bias")}
+    vectors = random.normal(size=(bounds[-1] * PASSAGE_WORDS + max(WIDTHS) - 1, DIMENSIONS))
+
+    def loss(vectors, **dense):
+        model = replace(network, **dense)
+        scores = model._output(model._pooled(model._responses(vectors).max(axis=2), bounds))
+        return -np.log(np.where(labels, scores, 1 - scores)).mean()
+
+    by_dense, by_vectors = replace(network, **values).gradients(vectors, bounds, labels)
+    values["vectors"] = vectors
+    for name, gradient in {**by_dense, "vectors": by_vectors}.items():
+        step = random.normal(0, 1e-7, gradient.shape) * (values[name] != 0)
+        rise = loss(**values | {name: values[name] + step}) - loss(**values | {name: values[name] - step})
+        assert rise / 2 == pytest.approx((gradient * step).sum(), rel=1e-3)
+
+
 def test_each_language_gets_the_threshold_that_its_labels_ask_for(spark):
     rows = [("shy", 0.3005, True), ("shy", 0.1, False), ("bold", 0.9, True), ("bold", 0.7005, False)] * 20
     rows += [("rare", 0.2, True), ("rare", 0.1, False), ("clean", 0.9, False)]

@@ -1,8 +1,8 @@
 """A convolutional text classifier (Kim, 2014) with hashed word embeddings, in numpy.
 
 A word's embedding is the sum of the rows that it and its beginnings hash to, so inflected forms share what is learnt.
-Filters of several widths slide over the embeddings, each keeps its greatest response in the text, and a logistic
-layer weighs those.
+Filters of several widths slide over the embeddings, and each keeps its greatest response in every passage. A logistic
+layer weighs the greatest of those and their mean, which tells one stray word in a long text from steady abuse.
 """
 
 from __future__ import annotations
@@ -27,14 +27,18 @@ DIMENSIONS = 12
 
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
+PASSAGE_WORDS = 64
 
 _REACH = max(WIDTHS)
-_WORDS_AT_ONCE = 1 << 13
+_PASSAGES_AT_ONCE = 128
 _BATCH_TEXTS = 32
 _DENSE_RATE, _EMBEDDING_RATE = 0.02, 0.3
 
-# A text may be positive for none of its words, and a word may seem to explain a few texts by accident.
-_UNEXPLAINED_CHANCE, _COINCIDENCES = 1e-3, 2.5
+# A text may be positive for none of its words, and a word may seem to explain one text by accident.
+_UNEXPLAINED_CHANCE, _COINCIDENCES = 1e-3, 1.0
+
+# What the maximum and the mean of the filter for suspect words count for when training begins.
+_SUSPICION_WEIGHTS = (1.5, 6.0)
 
 
 @dataclass(frozen=True)
@@ -56,42 +60,61 @@ class TextCnn:
         words = _words_of(texts)
         vectors = self.embeddings[_rows_of(self.slots, words)].sum(axis=1)
         sequence, bounds = _sequence_of(words)
-        greatest = np.full((len(self.weights), len(texts)), -np.inf, np.float32)
-        for start in range(0, bounds[-1], _WORDS_AT_ONCE):
-            stop = min(start + _WORDS_AT_ONCE, bounds[-1])
-            responses = self._responses(vectors.take(sequence[start : stop + _REACH - 1], axis=0))
-            met = slice(np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds, stop))
-            pooled = np.maximum.reduceat(responses, np.maximum(bounds[met] - start, 0), axis=1)
-            greatest[:, met] = np.maximum(greatest[:, met], pooled)
-        return self._output(greatest)[1]
+        greatest = np.empty((len(self.filter_bias), bounds[-1]), np.float32)
+        for start in range(0, bounds[-1], _PASSAGES_AT_ONCE):
+            stop = start + _PASSAGES_AT_ONCE
+            part = sequence[start * PASSAGE_WORDS : stop * PASSAGE_WORDS + _REACH - 1]
+            greatest[:, start:stop] = self._responses(vectors.take(part, axis=0)).max(axis=2)
+        return self._output(self._pooled(greatest, bounds))
 
     def _responses(self, vectors: np.ndarray) -> np.ndarray:
-        """Filters by windows."""
+        """Filters by passages by windows."""
         windows = len(vectors) - _REACH + 1
-        return sum(self.filters[offset] @ vectors[offset : offset + windows].T for offset in range(_REACH))
+        responses = sum(self.filters[offset] @ vectors[offset : offset + windows].T for offset in range(_REACH))
+        return responses.reshape(len(responses), -1, PASSAGE_WORDS)
+
+    def _active(self, greatest: np.ndarray) -> np.ndarray:
+        return np.maximum(greatest + self.filter_bias[:, None], 0)
+
+    def _pooled(self, greatest: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Features by texts: each filter's maximum over the text's passages, and then each filter's mean."""
+        active, starts = self._active(greatest), bounds[:-1]
+        mean = np.add.reduceat(active, starts, axis=1) / np.diff(bounds).astype(active.dtype)
+        return np.vstack([np.maximum.reduceat(active, starts, axis=1), mean])
 
-    def _output(self, greatest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        features = np.maximum(greatest + self.filter_bias[:, None], 0)
-        logits = (self.weights @ features + self.bias).astype(np.float64)
-        return features, 0.5 + 0.5 * np.tanh(logits / 2)
+    def _output(self, features: np.ndarray) -> np.ndarray:
+        return 0.5 + 0.5 * np.tanh((self.weights @ features + self.bias).astype(np.float64) / 2)
 
     def gradients(
         self, vectors: np.ndarray, bounds: np.ndarray, labels: np.ndarray
-    ) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
-        """Of the mean log loss of some texts: by the dense parameters, and by the `vectors` at some places."""
-        responses = self._responses(vectors)
-        peaks = np.column_stack([start + responses[:, start:stop].argmax(axis=1) for start, stop in pairwise(bounds)])
-        features, probabilities = self._output(np.take_along_axis(responses, peaks, axis=1))
-        by_logit = ((probabilities - labels) / len(labels)).astype(np.float32)
-        by_peak = np.outer(self.weights, by_logit) * (features > 0)
-        places = peaks + np.arange(_REACH)[:, None, None]
+    ) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """Of the mean log loss of some texts: by the dense parameters, and by each of the `vectors`."""
+        responses, passages = self._responses(vectors), np.diff(bounds)
+        peaks, text = responses.argmax(axis=2, keepdims=True), owners(passages)
+        greatest = np.take_along_axis(responses, peaks, axis=2)[..., 0]
+        active, features = self._active(greatest), self._pooled(greatest, bounds)
+        by_logit = ((self._output(features) - labels) / len(labels)).astype(vectors.dtype)
+
+        by_maximum, by_mean = np.split(np.outer(self.weights, by_logit), 2)
+        is_top = active == features[: len(active), text]
+        ties = np.add.reduceat(is_top, bounds[:-1], axis=1)
+        by_peak = (is_top * (by_maximum / ties)[:, text] + (by_mean / passages)[:, text]) * (active > 0)
+        by_response = np.zeros_like(responses)
+        np.put_along_axis(by_response, peaks, by_peak[..., None], axis=2)
+        by_response = by_response.reshape(len(active), -1)
+
+        by_filters, by_vectors = np.empty_like(self.filters), np.zeros_like(vectors)
+        for offset in range(_REACH):
+            seen = slice(offset, offset + by_response.shape[1])
+            by_filters[offset] = by_response @ vectors[seen]
+            by_vectors[seen] += by_response.T @ self.filters[offset]
         dense = {
-            "filters": np.einsum("ft,kftd->kfd", by_peak, vectors[places]) * _within_width(),
-            "filter_bias": by_peak.sum(axis=1),
+            "filters": by_filters * _within_width(),
+            "filter_bias": by_response.sum(axis=1),
             "weights": features @ by_logit,
             "bias": by_logit.sum(keepdims=True),
         }
-        return dense, places, np.einsum("ft,kfd->kftd", by_peak, self.filters)
+        return dense, by_vectors
 
 
 def train_text_cnn(texts: pa.Array, labels: np.ndarray, steps: int = 400, seed: int = 0) -> TextCnn:
@@ -108,12 +131,16 @@ def train_text_cnn(texts: pa.Array, labels: np.ndarray, steps: int = 400, seed:
     for _ in range(steps):
         batch = random.integers(len(labels), size=_BATCH_TEXTS)
         lengths = np.diff(bounds)[batch]
-        batch_rows = rows[np.append(sequence[ranges(bounds[batch], lengths)], sequence[: _REACH - 1])]
+        places = ranges(bounds[batch] * PASSAGE_WORDS, lengths * PASSAGE_WORDS)
+        batch_rows = rows[np.append(sequence[places], sequence[: _REACH - 1])]
         vectors = sum(model.embeddings.take(part, axis=0) for part in batch_rows.T)
-        by_dense, places, by_vector = model.gradients(vectors, bounds_of(lengths), labels[batch])
+        by_dense, by_vectors = model.gradients(vectors, bounds_of(lengths), labels[batch])
         optimizer.step(by_dense)
         # Plain descent lets a rare word move only as far as its few texts justify; Adam would let it memorise them.
-        np.subtract.at(model.embeddings, batch_rows[places], _EMBEDDING_RATE * by_vector[..., None, :])
+        moved = by_vectors.any(axis=1)
+        moved_rows = batch_rows[moved].ravel()
+        for dimension, step in zip(model.embeddings.T, _EMBEDDING_RATE * by_vectors[moved].T):
+            np.subtract.at(dimension, moved_rows, step.repeat(rows.shape[1]))
         model.embeddings[-1] = 0
     return model
 
@@ -121,8 +148,8 @@ def train_text_cnn(texts: pa.Array, labels: np.ndarray, steps: int = 400, seed:
 def _initial_model(words: Words, labels: np.ndarray, random: np.random.Generator) -> TextCnn:
     """Small random weights, but for a first dimension that already tells suspect words and a filter that reads it.
 
-    Max pooling learns only from the one window that responds most. In a long text, a random filter would
-    hardly ever hit on the few words that matter.
+    Max pooling learns only from the window that responds most, and a random filter would hardly ever hit on the
+    few words that matter.
     """
     slots, slot_of_part = np.unique(_slots_of(words), return_inverse=True)
     uses, in_positives = np.zeros(len(slots), np.int64), []
@@ -137,9 +164,9 @@ def _initial_model(words: Words, labels: np.ndarray, random: np.random.Generator
     embeddings = random.normal(0, 0.03, (len(stored) + 1, DIMENSIONS)).astype(np.float32)
     embeddings[:-1, 0], embeddings[-1] = _blame(in_positives, uses)[stored], 0
     filters = random.normal(0, 0.3, (_REACH, len(WIDTHS) * FILTERS_PER_WIDTH, DIMENSIONS)) * _within_width()
-    weights = random.normal(0, 0.3, filters.shape[1])
-    filters[0, 0], weights[0] = 4 * np.eye(DIMENSIONS)[0], 4
-    dense = (filters, np.zeros(len(weights)), weights, np.array([-4.0]))
+    weights = random.normal(0, 0.3, (2, filters.shape[1]))
+    filters[0, 0], weights[:, 0] = 4 * np.eye(DIMENSIONS)[0], _SUSPICION_WEIGHTS
+    dense = (filters, np.zeros(filters.shape[1]), weights.ravel(), np.array([-4.0]))
     return TextCnn(slots[stored], embeddings, *(values.astype(np.float32) for values in dense))
 
 
@@ -180,10 +207,11 @@ def _rows_of(slots: np.ndarray, words: Words) -> np.ndarray:
 
 
 def _sequence_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """All words with padding around each text, and the bounds of the starts of each text's windows."""
-    padding = len(words.vocabulary)
-    sequence, starts = words.spaced(np.arange(padding), _REACH - 1, padding)
-    return sequence, np.append(starts, len(sequence)) - (_REACH - 1)
+    """All words, each text padded on both sides to whole passages; and the bounds of the texts, in passages."""
+    bounds = bounds_of(-(-(words.counts + _REACH - 1) // PASSAGE_WORDS))
+    sequence = np.full(bounds[-1] * PASSAGE_WORDS + _REACH - 1, len(words.vocabulary), np.int32)
+    sequence[ranges(bounds[:-1] * PASSAGE_WORDS + _REACH - 1, words.counts)] = words.ids
+    return sequence, bounds
 
 
 def _within_width() -> np.ndarray:
