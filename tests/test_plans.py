@@ -81,3 +81,7 @@ def test_log_search_cuts_its_hits_before_the_shuffle(spark, small_dir):
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert checkpoint_dir(spark).removeprefix("file:") in new_workspace(spark, "table")
+
+
+def test_runs_are_put_together_without_another_look_at_the_log_text(spark, small_dir):
+    assert not any("line_text" in scan for scan in columns_read(plan_of(logs.log_run_timings(spark, small_dir))))

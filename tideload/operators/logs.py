@@ -153,9 +153,11 @@ def _outline(lines: DataFrame) -> DataFrame:
 
 def run_timings(lines: DataFrame) -> DataFrame:
     """One row per run: its job, `outcome`, `row_count` and seconds per stage. Of each, the first message counts."""
-    event = F.col("event")
-    start = F.when(F.col("job_name").isNotNull(), F.struct(F.col("line_no").alias("start_line"), "job_name"))
-    events = with_running(_run_events(lines), "log_file", "line_no", F.max, start, "run")
+    event, is_start = F.col("event"), F.col("job_name").isNotNull()
+    start = F.when(is_start, F.struct(F.col("line_no").alias("start_line"), "job_name"))
+    # A running maximum passes over its rows twice, so the text is parsed beforehand and only its events are stored.
+    parsed = materialize(_run_events(lines)).where(is_start | event.isNotNull())
+    events = with_running(parsed, "log_file", "line_no", F.max, start, "run")
 
     def first(value: Column, *kinds: str) -> Column:
         return F.min_by(value, F.when(event.isin(*kinds), F.col("line_no")))
