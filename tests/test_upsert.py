@@ -7,7 +7,7 @@ import pytest
 from tests.support import in_order, rows_of
 from tideload import InvalidJob
 from tideload.frames import local_frame
-from tideload.operators.upsert import latest_by_key, merge
+from tideload.operators.upsert import latest_by_key, merge, winning_rows
 
 LAYOUT = "a string, b int, version int, payload string"
 
@@ -58,3 +58,17 @@ def test_rows_may_hold_maps_odd_names_or_nothing_but_the_key(spark):
 def test_unknown_key_column_is_refused(spark):
     with pytest.raises(InvalidJob, match="key column 'nope'"):
         latest_by_key(spark.range(1), ["nope"])
+
+
+def rows_shuffled(plan) -> int:
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(rows_shuffled(plan.children().apply(place)) for place in range(plan.children().size()))
+
+
+def test_often_stored_key_is_reduced_before_it_meets_the_batch(spark, settings, no_broadcast):
+    settings("spark.sql.adaptive.enabled", "false")
+    stored = spark.range(0, 90_000, 1, 4).selectExpr("nullif(id % 3, 0) AS key", "id AS version")
+    batch = local_frame(spark, [(1, 5), (2, 90_000)], "key bigint, version bigint")
+    winners = winning_rows(stored, batch, ["key"], ["version"])
+    assert rows_of(winners) == [(2, 90_000)]
+    assert 0 < rows_shuffled(winners._jdf.queryExecution().executedPlan()) < 100

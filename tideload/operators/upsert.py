@@ -35,10 +35,12 @@ def winning_rows(
 ) -> DataFrame:
     """The `latest_by_key` of the batch, less those for which a stored row is newer.
 
-    Of the stored rows only keys and versions are read, and only those that the batch challenges are sorted.
+    Of the stored rows only keys and versions are read. A key that is stored many times shrinks to its newest version
+    in each task, before any shuffle.
     """
     versions = stored.select(*map(column, dict.fromkeys([*keys, *order_by])), F.lit(False).alias("_is_new"))
-    rivals = match_keys(versions, _distinct_keys(batch, keys), "semi", null_keys)
+    newest = latest_by_key(versions, keys, order_by, "match" if null_keys == "match" else "drop")
+    rivals = match_keys(newest, _distinct_keys(batch, keys), "semi", null_keys)
     contest = batch.withColumn("_is_new", F.lit(True)).unionByName(rivals, allowMissingColumns=True)
     return latest_by_key(contest, keys, [*order_by, "_is_new"], null_keys).where("_is_new").drop("_is_new")
 
