@@ -156,6 +156,11 @@ def _history(spark: SparkSession, job: None, options: argparse.Namespace) -> Ite
     yield from _records(history.recent_runs(RunHistory(spark, options.state).runs(), options.newest))
 
 
+def _compact_history(spark: SparkSession, job: None, options: argparse.Namespace) -> Iterator[dict]:
+    """Gather the runs of past days in few files, and list the folders that are then no longer read."""
+    yield from ({"folder": folder.uri} for folder in RunHistory(spark, options.state).compact())
+
+
 def _logs(spark: SparkSession, job: None, options: argparse.Namespace) -> Iterator[dict]:
     """Search log files by level and text, newest lines first."""
     hits = logs.search(read_log_lines(spark, options.path), [logs.Search(options.level, options.term)], options.newest)
@@ -204,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     extract_all.add_argument("folder")
     add(_watermarks, state="required")
     add(_history, state="required").add_argument("--newest", type=int, default=5)
+    add(_compact_history, state="required")
     search = add(_logs)
     search.add_argument("path", help="log file, folder or pattern")
     search.add_argument("--level", default=logs.ALL_LEVELS)

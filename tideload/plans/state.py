@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from typing import Any
 
 import pyarrow as pa
@@ -47,6 +47,8 @@ RUNS = (
     .add("status", T.StringType())
 )
 
+_DAY = "????-??-??"
+
 
 def _utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
@@ -57,10 +59,11 @@ def _next_save_no(last: int | None) -> int:
     return max(time.time_ns() // 1000, (last or 0) + 1)
 
 
-def _read(spark: SparkSession, schema: T.StructType, folder: Location) -> DataFrame:
-    if not folder.exists():
+def _read(spark: SparkSession, schema: T.StructType, *folders: Location) -> DataFrame:
+    paths = [escape_glob(folder.uri) for folder in folders if folder.exists()]
+    if not paths:
         return local_frame(spark, [], schema)
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(escape_glob(folder.uri))
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
 
 def _write_saves(saves: DataFrame, folder: Location) -> None:
@@ -186,18 +189,42 @@ class WatermarkStore:
 
 
 class RunHistory:
-    """One row for each run that has ended, well or not. Times are UTC."""
+    """One row for each run that has ended, well or not. Times are UTC.
+
+    Each run adds a file to its day's folder. `compact` gathers past days in an archive, named after the last of them.
+    """
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self._spark = spark
         self._root = Location.of(spark, state_dir) / "history"
+        self._archives = self._root / "_archives"
 
     def runs(self) -> DataFrame:
         """All runs of all jobs."""
-        return _read(self._spark, RUNS, self._root)
+        return _read(self._spark, RUNS, *self._parts())
+
+    def compact(self) -> list[Location]:
+        """Archive the days before yesterday, all or nothing. Returns the folders that `runs` no longer reads.
+
+        Yesterday stays open for runs whose clock lags, so jobs may go on meanwhile. Nothing is removed.
+        """
+        yesterday = f"{_utc_now() - timedelta(days=1):%Y-%m-%d}"
+        with lease(self._archives / "compaction", "The run history", 0.0):
+            closed = [part for part in self._parts() if part.name < yesterday]
+            if closed and closed[-1].parent != self._archives:
+                with self._root.sibling("_staging").temporary_folder() as staged:
+                    _read(self._spark, RUNS, *closed).orderBy("finished_at").write.parquet(staged.uri)
+                    staged.move_to(self._archives / closed[-1].name)
+            present, needed = [*self._archives.glob(_DAY), *self._root.glob(_DAY)], set(self._parts())
+        return [folder for folder in present if folder not in needed]
 
     def record(self, job_name: str, row_count: int | None, duration_s: float, status: str) -> None:
         """Add a run that ends now."""
         now = _utc_now()
         file = self._root / f"{now:%Y-%m-%d}" / f"{uuid.uuid4().hex}.parquet"
         file.write_bytes(parquet_bytes(arrow_table([(now, job_name, row_count, duration_s, status)], RUNS)))
+
+    def _parts(self) -> list[Location]:
+        """The newest archive and the folders of the days after it, in order of time."""
+        archive, days = self._archives.last(_DAY), self._root.glob(_DAY)
+        return [archive, *(day for day in days if day.name > archive.name)] if archive else days
