@@ -7,9 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import rows_of
-from tideload import Source, Target, open_target
+from tideload import Job, Source, Target, WatermarkStore, open_target
+from tideload.frames import local_frame
 from tideload.operators.watermarks import Watermark
+from tideload.plans.fan_out import run_per_owner
 from tideload.plans.runner import next_batch
+from tideload.plans.state import SAVES
+from tideload.targets.base import TargetStore
 
 ROWS, START, STEP = 100_000, datetime(2024, 1, 1), timedelta(seconds=40)
 
@@ -91,3 +95,33 @@ def test_row_groups_of_a_single_file_are_skipped(spark, tmp_path, rows_scanned):
     source = Source("parquet", str(tmp_path), incremental_key="at")
     assert len(next_batch(spark, source, time_of(ROWS - 101)).collect()) == 100
     assert rows_scanned() == 2000
+
+
+def test_load_per_owner_skips_older_files_and_leaves_arrivals_to_the_next_run(spark, tmp_path, state, monkeypatch):
+    def arrive(row):
+        pq.write_table(pa.table({"owner": ["a", "b"], "at": [START + row * STEP] * 2}), tmp_path / "in" / f"{row}")
+
+    def prepare_as_a_file_arrives(*arguments):
+        arrive(10)
+        return real_prepare(*arguments)
+
+    def load(store, rows, *arguments):
+        opened.extend(int(uri.rpartition("/")[2]) for uri in rows.inputFiles() if "/in/" in uri)
+        return real_load(store, rows, *arguments)
+
+    (tmp_path / "in").mkdir()
+    for row in range(10):
+        arrive(row)
+    saves = [(row, owner, "timestamp", time_of(row).value, START) for owner, row in (("a", 7), ("b", 8))]
+    WatermarkStore(spark, state).add_saves(local_frame(spark, saves, SAVES))
+    source = Source("parquet", str(tmp_path / "in"), incremental_key="at")
+    job = Job("owners", source, Target("parquet", str(tmp_path / "out")))
+    opened, real_prepare, real_load = [], WatermarkStore.prepare_many, TargetStore.load
+    with monkeypatch.context() as patch:
+        patch.setattr(WatermarkStore, "prepare_many", prepare_as_a_file_arrives)
+        patch.setattr(TargetStore, "load", load)
+        run_per_owner(spark, job, state, "owner")
+    assert sorted(opened) == [7, 8, 9, 10]
+    run_per_owner(spark, job, state, "owner")
+    expected = [(owner, START + row * STEP) for owner, first in (("a", 8), ("b", 9)) for row in range(first, 11)]
+    assert rows_of(open_target(spark, job.target).read()) == expected

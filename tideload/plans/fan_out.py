@@ -14,8 +14,9 @@ from tideload.functions.columns import column
 from tideload.functions.text import as_text, from_text
 from tideload.operators.joins import join_lookup
 from tideload.operators.schema import field_named
-from tideload.operators.watermarks import above, key_type_of, minus_lookback
+from tideload.operators.watermarks import Watermark, above, key_type_of, minus_lookback
 from tideload.plans.job import Job, Source
+from tideload.plans.runner import next_batch
 from tideload.plans.state import WatermarkStore
 from tideload.sources import read_source
 from tideload.targets import open_target
@@ -53,9 +54,14 @@ def run_per_owner(spark: SparkSession, job: Job, state_dir: str, owner_column: s
                 as_text(greatest, key.dataType).alias("watermark"),
             )
             pending = state.prepare_many(job.name, saves, commit_id)
-            loading = ledger.where(F.col("rows_loaded") > 0).select("_job", "_saved", F.lit(True).alias("_loads"))
-            marked = join_lookup(_above_least(owned, loading, job.source, key), loading, ["_job"], [key.name])
-            store.load(marked.where(F.col("_loads") & is_new).drop(*loading.columns), commit_id)
+            loading = ledger.where(F.col("rows_loaded") > 0).select(
+                "_job", "_saved", greatest.alias("_next"), F.lit(True).alias("_loads")
+            )
+            recent = _above_least(owned, loading, job.source, key, owner_column)
+            marked = join_lookup(recent, loading, ["_job"], [key.name])
+            # A row above the next watermark has arrived since the count; loaded now, it would come twice.
+            is_covered = column(key.name).isNull() | (column(key.name) <= F.col("_next"))
+            store.load(marked.where(F.col("_loads") & is_new & is_covered).drop(*loading.columns), commit_id)
             state.confirm(pending)
     after = F.coalesce(greatest, before).alias("watermark_after")
     return ledger.select(F.col("_job").alias("job_name"), before.alias("watermark_before"), "rows_loaded", after)
@@ -66,10 +72,15 @@ def _with_owners(rows: DataFrame, owner_column: str) -> DataFrame:
     return rows.withColumn("_job", owner).where(F.col("_job").isNotNull())
 
 
-def _above_least(owned: DataFrame, loading: DataFrame, source: Source, key: StructField) -> DataFrame:
-    """Bound the scan of whole rows by the least watermark, unless an owner with new rows has none."""
-    least = F.when(F.count("_saved") == F.count("*"), as_text(F.min("_saved"), key.dataType))
-    return above(owned, key.name, loading.agg(least).first()[0], source.lookback_window)
+def _above_least(owned: DataFrame, loading: DataFrame, source: Source, key: StructField, owner: str) -> DataFrame:
+    """Bound the scan of whole rows by the least watermark, unless an owner with new rows has none.
+
+    Parquet is opened anew, since only its reader can skip by a time without a zone.
+    """
+    least = loading.agg(F.when(F.count("_saved") == F.count("*"), as_text(F.min("_saved"), key.dataType))).first()[0]
+    if least is None or source.type != "parquet":
+        return above(owned, key.name, least, source.lookback_window)
+    return _with_owners(next_batch(owned.sparkSession, source, Watermark.of(least, key.dataType)), owner)
 
 
 def _with_saved_watermarks(owned: DataFrame, state: WatermarkStore, key: StructField) -> DataFrame:
