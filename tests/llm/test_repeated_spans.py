@@ -1,6 +1,7 @@
 """Suffix arrays and span removal against brute force."""
 
 import random
+import re
 from collections import Counter
 from os.path import commonprefix
 
@@ -10,6 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import by_id, corpus, edited, prose
+from tests.support import plan_of
 from tideload.llm import repeated_spans
 from tideload.llm.repeated_spans import remove_repeated_spans
 from tideload.llm.suffixes import SuffixArray, longest_previous_factors
@@ -73,3 +75,11 @@ def test_a_cut_character_leaves_valid_text(spark):
     passage = prose(100, 1)
     rows = by_id(remove_repeated_spans(corpus(spark, [f"{passage}é one", f"{passage}è two"])))
     assert [row.remaining_text for row in rows] == [f"{passage}é one", "� two"]
+
+
+def test_spans_are_cut_out_without_copying_the_texts_to_python(spark):
+    passage = prose(100, 1)
+    texts = [None, "", passage, "".join(f"{chr(0x400 + number)}{passage}" for number in range(60)) + "я end"]
+    cut = remove_repeated_spans(corpus(spark, texts), keep_first=False)
+    assert [bytes(row.remaining_bytes) for row in by_id(cut)] == [left for left, _ in brute_force(texts, 400, False)]
+    assert not re.search("EvalPython|InArrow|InPandas", plan_of(cut))

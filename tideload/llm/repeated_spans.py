@@ -22,12 +22,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideload.frames import Keep, materialize, scratch_tables, union_all
+from tideload.frames import Keep, materialize, scratch_tables, union_all, with_computed
 from tideload.llm.arrays import GOLDEN, flat_bytes, hash_ranges, owners, ranges, run_bounds
-from tideload.llm.batches import Columns, annotate, flat_map, flat_map_groups
+from tideload.llm.batches import Columns, flat_map, flat_map_groups
 from tideload.llm.lookups import (
     comparable_texts,
     in_company,
@@ -55,9 +55,10 @@ def remove_repeated_spans(docs: DataFrame, min_length: int = 400, keep_first: bo
     leaves empty ones. A text shorter than `min_length`, and a row with a null or ambiguous id, loses nothing.
     Repeated rows are one document, and no copies of each other.
     """
-    marked = join_to_documents(docs.drop("remaining_text"), find_repeated_spans(docs, min_length, keep_first), "left")
+    spans = find_repeated_spans(docs, min_length, keep_first)
+    marked = join_to_documents(docs.drop("remaining_bytes", "remaining_text"), spans, "left")
     marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
-    cut = annotate(marked, _without_spans, "remaining_bytes binary", ["text", "spans"])
+    cut = with_computed(marked, remaining_bytes=_without_spans(F.col("text"), F.col("spans")))
     return cut.withColumn("remaining_text", F.make_valid_utf8(F.col("remaining_bytes").cast("string")))
 
 
@@ -232,9 +233,17 @@ def _merged(spans: DataFrame) -> DataFrame:
     return runs.groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
-def _without_spans(texts: pa.Array, spans: pa.Array) -> Columns:
-    remainders = []
-    for text, removed in zip(texts.cast(pa.binary()).fill_null(b"").to_pylist(), spans.to_pylist()):
-        cuts = [0, *(place for span in removed for place in (span["start"], span["end"])), len(text)]
-        remainders.append(b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2])))
-    return [remainders]
+def _without_spans(text: Column, spans: Column) -> Column:
+    """The bytes around sorted spans. They are cut row by row in the JVM, so no batch of texts is copied to Python."""
+    starts = F.concat(F.array(F.lit(0)), spans["end"])
+
+    def remainder(data: Column) -> Column:
+        def gap(start: Column, number: Column) -> Column:
+            end = F.coalesce(F.get(spans, number)["start"], F.length(data))
+            return F.substring(data, start + 1, end - start).cast("string")
+
+        # Only strings can be joined in one step. The casts change no byte, even of a cut character.
+        return F.concat_ws("", F.transform(starts, gap)).cast("binary")
+
+    # As the argument of a function, the text is turned into bytes once, and not once for every gap.
+    return F.transform(F.array(F.coalesce(text, F.lit("")).cast("binary")), remainder)[0]
