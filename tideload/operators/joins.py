@@ -32,7 +32,7 @@ def total_bytes(fields: Iterable[T.StructField]) -> Column:
     fields = list(fields)
     varying = [column(field.name).cast("string") for field in fields if not isinstance(field.dataType, _FIXED_WIDTH)]
     fixed_bytes = F.lit(_WORD_BYTES * (len(fields) + 1))
-    return F.zeroifnull(F.sum(sum((F.zeroifnull(F.octet_length(value)) for value in varying), fixed_bytes)))
+    return F.zeroifnull(F.sum(fixed_bytes + F.octet_length(F.concat_ws("", *varying))))
 
 
 def measured(frame: DataFrame) -> tuple[DataFrame, int]:

@@ -15,6 +15,7 @@ from tideload.errors import InvalidJob, TargetMissing
 from tideload.folders import DESCRIPTION_FILE, Description, as_folder_name
 from tideload.frames import materialize
 from tideload.functions.columns import column
+from tideload.operators.joins import total_bytes
 from tideload.operators.schema import LayoutPlan, conform, field_named, is_orderable
 from tideload.operators.upsert import winning_rows
 from tideload.plans.job import CALENDAR_FOLDERS, Target
@@ -22,8 +23,9 @@ from tideload.storage import Location, escape_glob
 from tideload.targets.base import Commit, TargetStore
 from tideload.targets.displacement import ByCondition, ByKey, Displacement
 
-# An upsert merges its batch and the files that it touches into files of about this size.
-FILE_BYTES = 128 << 20
+# An upsert shares its batch and the files that it touches among the session's shuffle partitions. A task's share is
+# held within this range, as rows in memory: the size of compressed files says little about that.
+TASK_BYTES = (32 << 20, 256 << 20)
 
 
 class FolderTarget(TargetStore):
@@ -111,8 +113,7 @@ class FolderTarget(TargetStore):
         rows, target = conform(self._with_calendar(batch), plan.layout), self.target
         with self._commits.staging() as work:
             if plan.stored is not None and target.mode == "upsert":
-                rows, displacement = self._winners(rows, plan, work / "batch")
-                size = (work / "batch").size()
+                rows, size, displacement = self._winners(rows, plan, work / "batch")
             else:
                 rows, size = self._reduced(rows), None
                 displacement = ByCondition(target.replace_where) if target.replace_where else None
@@ -121,17 +122,19 @@ class FolderTarget(TargetStore):
             else:
                 self._exchange_files(rows, size, displacement, plan, work / "rows", commit)
 
-    def _winners(self, rows: DataFrame, plan: LayoutPlan, place: Location) -> tuple[DataFrame, Displacement | None]:
-        """The rows that an upsert brings, stored at `place`, and what they displace."""
+    def _winners(
+        self, rows: DataFrame, plan: LayoutPlan, place: Location
+    ) -> tuple[DataFrame, int, Displacement | None]:
+        """The rows that an upsert brings, stored at `place`, their `total_bytes`, and what they displace."""
         target, measured = self.target, Observation()
         if target.keep_newest:
             rows = winning_rows(self._stored_rows(plan), rows, target.keys, target.version_columns, target.null_keys)
         else:
             rows = self._reduced(rows)
         figures = ByKey.figures([field_named(plan.layout, key) for key in target.keys])
-        rows = materialize(rows.observe(measured, F.count("*").alias("rows"), *figures), place.uri)
-        keys = rows.select(*map(column, target.keys))
-        return rows, ByKey(keys, measured.get, target.null_keys) if measured.get["rows"] else None
+        rows = materialize(rows.observe(measured, total_bytes(plan.layout).alias("bytes"), *figures), place.uri)
+        keys, size = rows.select(*map(column, target.keys)), measured.get["bytes"]
+        return rows, size, ByKey(keys, measured.get, target.null_keys) if size else None
 
     def _replace_folder(
         self, rows: DataFrame, displacement: Displacement | None, plan: LayoutPlan, staged: Location, commit: Commit
@@ -152,10 +155,13 @@ class FolderTarget(TargetStore):
         staged: Location,
         commit: Commit,
     ) -> None:
-        touched = self._files_that_lose_rows(plan.layout, displacement) if displacement else {}
+        touched = self._files_that_lose_rows(plan.layout, displacement) if displacement else []
         if touched:
-            rows = rows.unionByName(displacement.staying(conform(self._scan(plan.layout, touched), plan.layout)))
-        written = self._stage(rows, staged, size and size + sum(touched.values()))
+            stored = conform(self._scan(plan.layout, touched), plan.layout)
+            rows = rows.unionByName(displacement.staying(stored))
+            if size is not None:
+                size += stored.agg(total_bytes(plan.layout)).first()[0]
+        written = self._stage(rows, staged, size)
         incoming, outgoing = list(staged.data_files()) if written else [], list(touched)
         if plan.added or (outgoing and not written):
             descriptions = self._describe(staged, plan.layout, files_tell=False)
@@ -166,7 +172,7 @@ class FolderTarget(TargetStore):
             self._commits.exchange_files(staged, incoming, outgoing, commit.id)
 
     def _stage(self, rows: DataFrame, staged: Location, size: int | None = None) -> int:
-        """Write the rows, which take about `size` bytes as files, where no reader looks. Returns their number."""
+        """Write the rows, which take up to `size` bytes in memory, where no reader looks. Returns their number."""
         folders = [field_named(rows.schema, name).name for name in self.target.folder_columns]
         measured = Observation()
         rows = self._arranged(rows, folders, size).observe(measured, F.count("*").alias("rows"))
@@ -182,12 +188,17 @@ class FolderTarget(TargetStore):
             # Unlike a repartition, a rebalance splits a huge folder over tasks and packs small ones together.
             return rows.hint("rebalance", *map(column, folders)) if folders else rows
         order = list(map(column, [*folders, *self.target.keys]))
-        if size and size <= FILE_BYTES:
+        if size is not None and self._task_count(size) == 1:
             return rows.coalesce(1).sortWithinPartitions(*order)
         # The hash spreads a null or often repeated key over several ranges.
         spread = F.xxhash64(*(column(field.name) for field in rows.schema if is_orderable(field.dataType)))
-        file_count = [math.ceil(size / FILE_BYTES)] if size else []
-        return rows.repartitionByRange(*file_count, *order, spread).sortWithinPartitions(*order)
+        task_count = [self._task_count(size)] if size else []
+        return rows.repartitionByRange(*task_count, *order, spread).sortWithinPartitions(*order)
+
+    def _task_count(self, size: int) -> int:
+        least, most = TASK_BYTES
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return max(1, min(partitions, math.ceil(size / least)), math.ceil(size / most))
 
     def _folder_name(self, text: Column) -> Column:
         return as_folder_name(text)
@@ -201,12 +212,12 @@ class FolderTarget(TargetStore):
         rows = reader.load(paths, basePath=self.folder.uri) if files else reader.load(escape_glob(self.folder.uri))
         return self._description(layout).decoded(rows)
 
-    def _files_that_lose_rows(self, layout: StructType, displacement: Displacement) -> dict[str, int]:
-        """Their paths within the folder, and their sizes; no more names than the scan has had to list anyway."""
-        located = self._scan(layout).select("*", F.struct("_metadata.file_path", "_metadata.file_size").alias("_file"))
-        found = displacement.leaving(located).select("_file.*").distinct().collect()
+    def _files_that_lose_rows(self, layout: StructType, displacement: Displacement) -> list[str]:
+        """Their paths within the folder; no more names than the scan has had to list anyway."""
+        located = self._scan(layout).select("*", F.col("_metadata.file_path").alias("_file"))
+        found = displacement.leaving(located).select("_file").distinct().collect()
         depth = len(self.target.folder_columns) + 1
-        return {"/".join(Location.decoded(path).split("/")[-depth:]): size for path, size in found}
+        return ["/".join(Location.decoded(path).split("/")[-depth:]) for (path,) in found]
 
     def _with_calendar(self, batch: DataFrame) -> DataFrame:
         if not self.target.calendar_column:
