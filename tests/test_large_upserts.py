@@ -39,3 +39,12 @@ def test_few_shuffle_partitions_do_not_make_a_task_larger(spark, settings, monke
     store = open_target(spark, Target("parquet", str(tmp_path / "notes"), mode="upsert", unique_key="id"))
     store.load(updates(spark))
     assert_updated_by_several_tasks(store.read())
+
+
+def test_no_task_rewrites_a_whole_target_that_gains_columns(spark, tmp_path):
+    bulky(spark).write.parquet(str(tmp_path / "notes"))
+    target = Target("parquet", str(tmp_path / "notes"), mode="upsert", unique_key="id", schema_evolution="evolve")
+    store = open_target(spark, target)
+    store.load(updates(spark).selectExpr("*", "array('a', null) AS tags", "named_struct('ports', 2) AS device"))
+    assert_updated_by_several_tasks(store.read())
+    assert rows_of(store.read().groupBy("tags", "device").count()) == [(None, None, 2700), (("a", None), (2,), 300)]
