@@ -4,6 +4,7 @@ from collections import Counter
 
 from tests.support import rows_of
 from tideload import Target, open_target
+from tideload.databases import SESSION_CATALOG
 
 ROWS = 3000
 
@@ -48,3 +49,11 @@ def test_no_task_rewrites_a_whole_target_that_gains_columns(spark, tmp_path):
     store.load(updates(spark).selectExpr("*", "array('a', null) AS tags", "named_struct('ports', 2) AS device"))
     assert_updated_by_several_tasks(store.read())
     assert rows_of(store.read().groupBy("tags", "device").count()) == [(None, None, 2700), (("a", None), (2,), 300)]
+
+
+def test_no_task_rewrites_a_whole_catalog_table(spark):
+    place = dict(conn=SESSION_CATALOG, table="default.bulky_notes")
+    open_target(spark, Target("database", mode="overwrite", **place)).load(bulky(spark))
+    store = open_target(spark, Target("database", mode="upsert", unique_key="id", **place))
+    store.load(updates(spark))
+    assert_updated_by_several_tasks(store.read())
