@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import by_id
+from tests.llm.support import by_id, corpus, prose
 from tests.llm.test_repeated_spans import brute_force
 from tests.support import assert_matches_sql
 from tideload.llm import queries
@@ -33,6 +33,15 @@ def test_removed_bytes_equal_brute_force(spark, small_dir):
     assert found == [(len(remaining), len(runs)) for remaining, runs in brute_force(texts, 400, keep_first=False)]
 
 
+def test_passage_of_over_50_words_is_reported_though_too_short_to_be_removed(spark, tmp_path):
+    over_50, just_50 = (" ".join(f"{mark}{n}" for n in range(count)) for mark, count in (("a", 51), ("b", 50)))
+    passages = [over_50, over_50, just_50, just_50, ""]
+    texts = [f"{prose(80, n)}{n} {passage} {n}{prose(80, n + 10)}" for n, passage in enumerate(passages)]
+    corpus(spark, [*texts, None]).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = by_id(queries.repeated_spans(spark, str(tmp_path)))
+    assert [(row.n_removed, row.n_passages, row.n_passage_words) for row in rows] == [(0, 1, 51)] * 2 + [(0, 0, 0)] * 4
+
+
 def test_toxicity_on_held_out_documents(spark, medium_dir):
     toxic = column_by_id(medium_dir, "labels", "toxic")
     scored = queries.toxicity_scores(spark, medium_dir).collect()

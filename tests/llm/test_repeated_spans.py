@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tests.llm.support import by_id, corpus, edited, prose
 from tests.support import plan_of
 from tideload.llm import repeated_spans
-from tideload.llm.repeated_spans import remove_repeated_spans
+from tideload.llm.repeated_spans import find_repeated_passages, remove_repeated_spans
 from tideload.llm.suffixes import SuffixArray, longest_previous_factors
 
 
@@ -39,6 +39,21 @@ def assert_like_brute_force(spark, texts, length, keep_first):
     assert found == brute_force(texts, length, keep_first)
 
 
+def assert_passages_like_brute_force(spark, texts, length, keep_first):
+    worded = [(text or "").encode().split() for text in texts]
+    windows = [list(zip(*(words[offset:] for offset in range(length)))) for words in worded]
+    totals, seen, expected = Counter(window for in_text in windows for window in in_text), set(), []
+    for doc_id, in_text in enumerate(windows):
+        repeated = np.zeros(len(in_text) + length, bool)
+        for start, window in enumerate(in_text):
+            repeated[start : start + length] |= window in seen if keep_first else totals[window] > 1
+            seen.add(window)
+        if repeated.any():
+            expected.append((doc_id, np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).tolist()))
+    rows = by_id(find_repeated_passages(corpus(spark, texts), length, keep_first))
+    assert [(row.doc_id, [list(passage) for passage in row.passages]) for row in rows] == expected
+
+
 @given(st.lists(st.sampled_from(b"\x00ab\xff"), min_size=8, max_size=60).map(bytes), st.integers(1, 8))
 def test_longest_previous_factors(text, depth):
     index = SuffixArray(np.frombuffer(text, np.uint8), np.arange(len(text) - depth + 1)[::-1], depth)
@@ -71,6 +86,30 @@ def test_crowded_buckets_are_split_without_changing_the_result(spark, monkeypatc
     assert_like_brute_force(spark, texts, 100, keep_first)
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_passages_equal_brute_force(spark, keep_first):
+    exact, too_short, base = prose(51, 1), prose(50, 2), prose(900, 3)
+    texts = [
+        *(None, "", " \n", "short", base, base, edited(base, 12, 4), f"{prose(60, 5)} and {prose(60, 5)}"),
+        *(exact, f"1 {exact} 2", exact.replace(" ", " \n\t"), exact.upper(), f"3 {too_short} 4", f"5 {too_short} 6"),
+        *("a " * 52, "b " * 51, "ü 😀 " * 300, "c" * 900),
+        *(prose(30, 7), prose(30, 8), f"{prose(30, 7)} {prose(30, 8)}", f"{prose(60_000, 9)} {exact}"),
+    ]
+    assert_passages_like_brute_force(spark, texts, 51, keep_first)
+
+
+def test_crowded_buckets_are_split_without_changing_the_passages(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "BUCKET_VARIANTS", (6, 6))
+    texts = [f"{prose(30, seed % 37)} {prose(40, 99)} {prose(30, 100 + seed % 41)}" for seed in range(60)]
+    texts += [edited(prose(160, 98), 2, seed % 50) for seed in range(60)] + ["a b " * size for size in range(20, 40)]
+    assert_passages_like_brute_force(spark, texts, 51, keep_first=False)
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", " "]])
+def test_corpus_without_words_has_no_passages(spark, texts):
+    assert find_repeated_passages(corpus(spark, texts)).collect() == []
+
+
 def test_a_cut_character_leaves_valid_text(spark):
     passage = prose(100, 1)
     rows = by_id(remove_repeated_spans(corpus(spark, [f"{passage}é one", f"{passage}è two"])))

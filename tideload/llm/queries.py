@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from tideload.frames import local_frame
 from tideload.llm.exact_dedup import find_exact_duplicates, normalized
 from tideload.llm.licenses import build_license_index, scan_licenses
+from tideload.llm.lookups import joined
 from tideload.llm.mixing import mix_sources, repeating_weights
 from tideload.llm.near_dedup import Similarity, find_near_duplicates
 from tideload.llm.personal_data import find_personal_data, fit_tagger
 from tideload.llm.personal_patterns import KINDS, Span
 from tideload.llm.pieces import PieceModel, encode_pieces, load_piece_model
 from tideload.llm.quality import fit_quality, judge_quality
-from tideload.llm.repeated_spans import remove_repeated_spans
+from tideload.llm.repeated_spans import find_repeated_passages, remove_repeated_spans
 from tideload.llm.toxicity import fit_toxicity, score_toxicity
 from tideload.llm.url_filter import filter_urls
 from tideload.queries.service import table
@@ -69,16 +70,24 @@ WINDOW copies AS (PARTITION BY normal)
 
 
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when every copy of any repeated 400 bytes is removed, and the digest of the rest."""
-    cut = remove_repeated_spans(table(spark, data_dir, "documents"), min_length=400, keep_first=False)
+    """What each document loses when every copy of any repeated 400 bytes is removed, and the digest of the rest.
+
+    Repeated passages of over 50 words are counted beside that, since those of under 400 bytes stay in the text.
+    """
+    docs = table(spark, data_dir, "documents")
+    cut = remove_repeated_spans(docs, min_length=400, keep_first=False)
     size = F.zeroifnull(F.octet_length("text")).cast("bigint")
-    return cut.select(
+    losses = cut.select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.octet_length("remaining_bytes")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("remaining_bytes", 256).alias("kept_sha256"),
     )
+    words = F.aggregate("passages", F.lit(0).cast("bigint"), lambda total, run: total + run["end"] - run["start"])
+    counts = {"n_passages": F.size("passages").cast("bigint"), "n_passage_words": words}
+    passages = find_repeated_passages(docs, min_words=51, keep_first=False).withColumns(counts).drop("passages")
+    return joined(losses, passages, how="left").fillna(0, list(counts))
 
 
 def piece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

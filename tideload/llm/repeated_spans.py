@@ -10,13 +10,15 @@ bytes, called their window, have to meet, so suffixes are dealt into buckets by
    factor reaches `min_length`.
 4. A crowded bucket is sorted in slices. Only the windows that are the first of their kind in a slice go on to another
    pass, cut into narrower pieces, which have more bytes in common to hash and so fall into smaller buckets.
+
+The same steps find repeated passages of so many words, with a 64-bit hash of each word in the place of each byte.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -37,6 +39,7 @@ from tideload.llm.lookups import (
     with_group_size,
 )
 from tideload.llm.suffixes import SuffixArray, longest_previous_factors
+from tideload.llm.words import split_words
 
 # A bucket is crowded if it has more variants than an average task. That limit is held within this range.
 BUCKET_VARIANTS = (256, 16_384)
@@ -70,34 +73,66 @@ def find_repeated_spans(docs: DataFrame, min_length: int = 400, keep_first: bool
     """
     if min_length < 32:
         raise ValueError("min_length must be at least 32")
+    return _repeats(docs, _BYTE, min_length, keep_first)
+
+
+def find_repeated_passages(docs: DataFrame, min_words: int = 51, keep_first: bool = True) -> DataFrame:
+    """`doc_id` and `passages` of the documents with repeats: maximal runs of words, from 0 and `end` exclusive.
+
+    As `find_repeated_spans`, but for `min_words` words in a row, however few bytes they take and whatever white
+    space stands between them.
+    """
+    if min_words < 32:
+        raise ValueError("min_words must be at least 32")
+    return _repeats(docs, _WORD, min_words, keep_first).withColumnRenamed("spans", "passages")
+
+
+class _Unit(NamedTuple):
+    """What lengths and places count: how texts become a flat array of them with its bounds, and that array's type."""
+
+    flatten: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+    dtype: type
+
+
+def _flat_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words = split_words(texts)
+    return words.vocabulary_hashes()[words.ids], words.bounds
+
+
+_BYTE, _WORD = _Unit(flat_bytes, np.uint8), _Unit(_flat_words, np.uint64)
+
+
+def _repeats(docs: DataFrame, unit: _Unit, length: int, keep_first: bool) -> DataFrame:
     with scratch_tables(docs.sparkSession) as keep:
         texts = comparable_texts(docs, keep)
-        pieces = _pieces_with_company(texts, min_length, keep)
-        in_variants = _matches(pieces.where("is_first"), texts, min_length, keep_first, keep)
+        pieces = _pieces_with_company(texts, unit, length, keep)
+        in_variants = _matches(pieces.where("is_first"), texts, unit, length, keep_first, keep)
         # Every window of a later copy matches that of the variant which stands for it in the suffix arrays.
         in_later_copies = pieces.where(~F.col("is_first")).select(*_SPAN)
         return materialize(_merged(union_all([*in_variants, in_later_copies])))
 
 
-def _pieces_with_company(texts: DataFrame, length: int, keep: Keep) -> DataFrame:
+def _pieces_with_company(texts: DataFrame, unit: _Unit, length: int, keep: Keep) -> DataFrame:
     """The pieces that are not alone in their bucket, each with its identical `copies` and whether it `is_first`."""
     schema = "bucket bigint, digest bigint, doc_id bigint, start int, end int, anchor int"
-    pieces = keep(flat_map(texts, partial(_cut, length=length), schema, portion=_PORTION_BYTES))
+    pieces = keep(flat_map(texts, partial(_cut, unit=unit, length=length), schema, portion=_PORTION_BYTES))
     pieces, place = keep(in_company(pieces, ["bucket"]).drop("group_size")), F.struct("doc_id", "start")
     pieces = with_group_size(pieces, ["bucket", "digest"], first=F.min(place)).withColumnRenamed("group_size", "copies")
     return keep(pieces.withColumn("is_first", place == F.col("first")).drop("digest", "first"))
 
 
-def _matches(variants: DataFrame, texts: DataFrame, length: int, keep_first: bool, keep: Keep) -> Iterator[DataFrame]:
+def _matches(
+    variants: DataFrame, texts: DataFrame, unit: _Unit, length: int, keep_first: bool, keep: Keep
+) -> Iterator[DataFrame]:
     """The spans that each pass of suffix arrays finds, until no bucket is crowded."""
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    limit, filled = int(np.clip(variants.count() / tasks, *BUCKET_VARIANTS)), _with_content(variants, texts)
+    limit, filled = int(np.clip(variants.count() / tasks, *BUCKET_VARIANTS)), _with_content(variants, texts, unit)
     schema = "doc_id bigint, start int, end int, bucket bigint, anchor int, content binary"
     for width in itertools.chain([math.isqrt(length)], itertools.repeat(1)):
         crowded = variants.groupBy("bucket").agg(F.ceil(F.count("*") / limit).alias("slices")).where("slices > 1")
         sliced = joined(filled, keep(crowded), ["bucket"], "left").fillna(1, "slices")
         sliced = sliced.withColumn("slice", F.xxhash64("bucket", F.pmod(F.xxhash64("doc_id", "start"), "slices")))
-        compute = partial(_sort_and_match, length=length, keep_first=keep_first, width=width)
+        compute = partial(_sort_and_match, unit=unit, length=length, keep_first=keep_first, width=width)
         found = keep(flat_map_groups(sliced, "slice", [], compute, schema, "content", _PORTION_BYTES))
         yield found.where(F.col("bucket").isNull()).select(*_SPAN)
         variants = filled = found.where(F.col("bucket").isNotNull()).withColumn("copies", F.lit(1))
@@ -135,8 +170,8 @@ class _Pieces(NamedTuple):
         return _Pieces(np.maximum(first, latest - width + 1), np.minimum(last, latest), anchor), cell
 
 
-def _cut(batch: pa.RecordBatch, length: int) -> Iterator[Columns]:
-    text, bounds = flat_bytes(batch["text"])
+def _cut(batch: pa.RecordBatch, unit: _Unit, length: int) -> Iterator[Columns]:
+    text, bounds = unit.flatten(batch["text"])
     hashed = length // 4
     first, last, anchor = _anchored(text, bounds, length, length - hashed + 1)
     row = np.searchsorted(bounds, first, "right") - 1
@@ -149,7 +184,7 @@ def _anchored(text: np.ndarray, bounds: np.ndarray, length: int, choices: int) -
     if len(text) < length:
         return _Pieces(*np.empty((3, 0), np.int64))
     place_bits = np.uint64(0xFFFFFFFF)
-    grams = np.ndarray(len(text) - 7, "<u8", text, strides=1)
+    grams = np.ndarray(len(text) - 7 // text.itemsize, "<u8", text, strides=text.itemsize)
     least = (grams * GOLDEN & ~place_bits) | np.arange(len(grams), dtype=np.uint64)
     covered = 1
     while covered < choices:
@@ -163,17 +198,17 @@ def _anchored(text: np.ndarray, bounds: np.ndarray, length: int, choices: int) -
     return _Pieces(first, last, (least[first] & place_bits).astype(np.int64))
 
 
-def _with_content(variants: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_content(variants: DataFrame, texts: DataFrame, unit: _Unit) -> DataFrame:
     """The variants with their bytes. A text is joined once, however many variants it holds."""
     fields = F.struct("bucket", "copies", "start", "end", "anchor")
     by_text = variants.groupBy("doc_id").agg(F.collect_list(fields).alias("variants"))
     holders = likely_matches(texts, variants).join(by_text.hint("merge"), "doc_id")
     schema = "doc_id bigint, bucket bigint, copies bigint, start int, anchor int, content binary"
-    return flat_map(holders, _filled, schema)
+    return flat_map(holders, partial(_filled, unit=unit), schema)
 
 
-def _filled(batch: pa.RecordBatch) -> Iterator[Columns]:
-    text, bounds = flat_bytes(batch["text"])
+def _filled(batch: pa.RecordBatch, unit: _Unit) -> Iterator[Columns]:
+    text, bounds = unit.flatten(batch["text"])
     row = owners(batch["variants"].value_lengths().to_numpy())
     bucket, copies, start, end, anchor = (field.to_numpy() for field in batch["variants"].flatten().flatten())
     content = _excerpts(text, bounds[row] + start, bounds[row] + end)
@@ -181,14 +216,16 @@ def _filled(batch: pa.RecordBatch) -> Iterator[Columns]:
 
 
 def _excerpts(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-    whole = text.tobytes()
-    return [whole[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+    whole, size = text.tobytes(), text.itemsize
+    return [whole[start:end] for start, end in zip((starts * size).tolist(), (ends * size).tolist())]
 
 
-def _sort_and_match(batch: pa.RecordBatch, length: int, keep_first: bool, width: int) -> Iterator[Columns]:
+def _sort_and_match(batch: pa.RecordBatch, unit: _Unit, length: int, keep_first: bool, width: int) -> Iterator[Columns]:
     """The spans of repeated windows in some variants; and, with a bucket, the pieces for the next pass."""
     batch = batch.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    text, bounds = flat_bytes(batch["content"])
+    content, bounds = flat_bytes(batch["content"])
+    text = content.view(unit.dtype)
+    bounds, depth = bounds // text.itemsize, length * text.itemsize
     shift = batch["start"].to_numpy() - bounds[:-1]
     pieces = _Pieces(bounds[:-1], bounds[1:] - length, batch["anchor"].to_numpy() - shift)
 
@@ -198,12 +235,12 @@ def _sort_and_match(batch: pa.RecordBatch, length: int, keep_first: bool, width:
         return batch["doc_id"].take(row), *(place + shift[row] for place in places)
 
     has_earlier, has_later, is_crowded = np.zeros((3, len(text)), bool)
-    for windows in _sortable_windows(pieces, length):
-        index = SuffixArray(text, windows, length)
-        common = index.common_prefixes()
-        has_earlier[index.positions] = longest_previous_factors(index.positions, common) >= length
+    for windows in _sortable_windows(pieces, length, depth):
+        index = SuffixArray(content, windows * text.itemsize, depth)
+        positions, common = index.positions // text.itemsize, index.common_prefixes()
+        has_earlier[positions] = longest_previous_factors(positions, common) >= depth
         if not keep_first:
-            has_later[index.positions] = longest_previous_factors(-index.positions, common) >= length
+            has_later[positions] = longest_previous_factors(-positions, common) >= depth
     has_later[pieces.where(batch["copies"].to_numpy() > 1).windows()] = True
     *spans, _ = in_documents(pieces.marked(has_earlier if keep_first else has_earlier | has_later))
     yield *spans, *[pa.nulls(len(spans[0]))] * 3
@@ -216,9 +253,9 @@ def _sort_and_match(batch: pa.RecordBatch, length: int, keep_first: bool, width:
     yield *spans, buckets, anchor, _excerpts(text, parts.first, parts.last + length)
 
 
-def _sortable_windows(pieces: _Pieces, length: int) -> Iterator[np.ndarray]:
+def _sortable_windows(pieces: _Pieces, length: int, window_bytes: int) -> Iterator[np.ndarray]:
     """The starts of all windows, in sets small enough to sort, such that equal windows are in one set."""
-    set_count = math.ceil((pieces.last - pieces.first + 1).sum() * length / _SORT_BYTES)
+    set_count = math.ceil((pieces.last - pieces.first + 1).sum() * window_bytes / _SORT_BYTES)
     parts, cell = pieces.narrowed(math.ceil(length / set_count))
     return (parts.where(cell == number).windows() for number in np.unique(cell))
 
