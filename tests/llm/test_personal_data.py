@@ -12,8 +12,8 @@ import pytest
 from tests.llm.support import by_id, corpus, prose
 from tideload.frames import local_frame
 from tideload.llm.lstm_crf import LstmCrf
-from tideload.llm.personal_data import find_personal_data, fit_tagger, mask_personal_data
-from tideload.llm.personal_patterns import PATTERNS, pattern_spans
+from tideload.llm.personal_data import _combined, find_personal_data, fit_tagger, mask_personal_data
+from tideload.llm.personal_patterns import PATTERNS, Span, pattern_spans
 from tideload.llm.span_tagger import CORE, tag_spans
 
 PLAIN_PATTERNS = {
@@ -90,6 +90,23 @@ def test_tagger_adds_what_patterns_miss_and_leaves_other_numbers_alone(spark, ta
     assert [row.masked_text for row in rows] == [*masked.values(), *clean]
 
 
+@pytest.mark.parametrize(
+    "kind, text, values",
+    [
+        ("email", "or bo.12[at]mail.example.com", ["bo.12[at]mail.example.com"]),
+        ("email", "ann@example.org or bo at example dot com now", ["ann@example.org", "bo at example dot com"]),
+        ("email", "me at ann[at]example.org, bo @ example.com!", ["ann[at]example.org", "bo @ example.com"]),
+        ("card", "4111111111111111 4012888888881881", ["4111111111111111", "4012888888881881"]),
+        ("phone", "call (415) 555 0132 or", ["(415) 555 0132"]),
+        ("phone", "12 345 678 901 234 567 890", []),
+        ("card", "9999 4111 1111 1111 1111", []),
+    ],
+)
+def test_tagged_span_that_takes_in_its_neighbours_is_cut_to_its_values(kind, text, values):
+    spans = _combined(text, pattern_spans(text), [Span(kind, 0, len(text))])
+    assert [text[start:end] for _, start, end in spans] == values
+
+
 def test_tagger_learns_from_given_spans_and_ignores_unusable_ones(spark):
     spans = [("phone", 4, 16), None, ("name", 0, 3), ("phone", 5, 9999), (None, 1, 2)]
     rows = [(seed, f"tel 030/1234/{100 + seed} {prose(40, seed)}", spans) for seed in range(20)]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tideload.llm.arrays import count_within, flat_bytes, is_one_of
 from tideload.llm.batches import Columns, annotate
 from tideload.llm.lstm_crf import LstmCrf
-from tideload.llm.personal_patterns import KINDS, Span, is_plausible, pattern_spans
+from tideload.llm.personal_patterns import KINDS, Span, pattern_spans, plausible_parts
 from tideload.llm.span_tagger import tag_spans, train_tagger
 from tideload.llm.training import sample_rows, within_bytes
 
@@ -40,8 +40,9 @@ def find_personal_data(docs: DataFrame, tagger: LstmCrf) -> DataFrame:
     """Add `base_spans`, which the patterns find, and `spans`, which are those and the tagger's.
 
     Spans count code points, and are sorted by kind (email, ip, card, phone) and start. The tagger reads every
-    character. Its span is added if it overlaps no base span and passes its kind's check, such as Luhn's. A null or
-    empty text has no spans. Each row is searched by itself.
+    character. Its span is added if it overlaps no base span and passes its kind's check, such as Luhn's. One that
+    takes in neighbouring words is first cut to the values in it. A null or empty text has no spans. Each row is
+    searched by itself.
     """
     return annotate(docs, partial(_spans, tagger=tagger), f"base_spans {_SPANS}, spans {_SPANS}")
 
@@ -69,8 +70,8 @@ def _spans(batch: pa.Array, tagger: LstmCrf) -> Columns:
 
 def _combined(text: str, base: list[Span], tagged: list[Span]) -> list[Span]:
     starts, ends = sorted(span.start for span in base), sorted(span.end for span in base)
-    clear = (span for span in tagged if bisect.bisect_left(starts, span.end) == bisect.bisect_right(ends, span.start))
-    added = [span for span in clear if is_plausible(text, span)]
+    parts = (part for span in tagged for part in plausible_parts(text, span))
+    added = [span for span in parts if bisect.bisect_left(starts, span.end) == bisect.bisect_right(ends, span.start)]
     return sorted(base + added, key=lambda span: (KINDS.index(span.kind), span.start))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import regex
@@ -21,6 +22,12 @@ _SPELT_DOT = regex.compile(r" ?[\[(](?:dot|\.)[\])] ?| dot ", regex.IGNORECASE)
 _GROUPED_DIGITS = regex.compile(r"\+[0-9]+|[+(]?[0-9]+(?:[ ()./-]{1,2}[0-9]+){2,}")
 _DATE = regex.compile(r"[0-9]{4}-[01][0-9]-[0-3][0-9]\b|[0-3]?[0-9][./][0-3]?[0-9][./][0-9]{4}\b")
 
+# Groups of digits are one word, so that no value is cut out of a longer number. One as long as a card stands alone.
+_WORD = regex.compile(r"(?:\S|(?<=[0-9)])(?<![0-9]{13}) (?=[0-9(])(?![0-9]{13}))+")
+
+# Values within a longer span have at most so many words: an address with "at" and five times "dot" spelt out.
+_VALUE_WORDS = 13
+
 
 class Span(NamedTuple):
     """In code points, `end` exclusive."""
@@ -54,6 +61,20 @@ def is_plausible(text: str, span: Span) -> bool:
     return bool(well_formed) and _passes_check(kind, value)
 
 
+def plausible_parts(text: str, span: Span) -> Iterator[Span]:
+    """The span if it is plausible. Otherwise, from the left, the longest runs of its words that are."""
+    if is_plausible(text, span):
+        yield span
+        return
+    words, done = list(_WORD.finditer(text, span.start, span.end)), span.start
+    ends = [word.start() + len(word.group().rstrip(".,;:!?")) for word in words]
+    for first, word in enumerate(words):
+        runs = (Span(span.kind, word.start(), end) for end in reversed(ends[first : first + _VALUE_WORDS]))
+        if word.start() >= done and (part := next((run for run in runs if is_plausible(text, run)), None)):
+            yield part
+            done = part.end
+
+
 def _passes_check(kind: str, value: str) -> bool:
     if kind == "email":
         return True
