@@ -2,17 +2,20 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import by_id, corpus, edited, prose
 from tests.support import plan_of
-from tideload.llm import repeated_spans
+from tideload import frames
+from tideload.llm import lookups, repeated_spans
 from tideload.llm.repeated_spans import find_repeated_passages, remove_repeated_spans
 from tideload.llm.suffixes import SuffixArray, longest_previous_factors
 
@@ -122,3 +125,39 @@ def test_spans_are_cut_out_without_copying_the_texts_to_python(spark):
     cut = remove_repeated_spans(corpus(spark, texts), keep_first=False)
     assert [bytes(row.remaining_bytes) for row in by_id(cut)] == [left for left, _ in brute_force(texts, 400, False)]
     assert not re.search("EvalPython|InArrow|InPandas", plan_of(cut))
+
+
+def test_small_tables_are_not_stored_in_a_file_for_each_task(spark, monkeypatch):
+    materialize, file_counts = frames.materialize, []
+
+    def counting(frame, path):
+        stored = materialize(frame, path)
+        file_counts.append(len(stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(frames, "materialize", counting)
+    texts = [prose(100, seed % 40) for seed in range(64)]
+    rows = by_id(remove_repeated_spans(corpus(spark, texts).repartition(16)))
+    assert [bytes(row.remaining_bytes) for row in rows] == [left for left, _ in brute_force(texts, 400, True)]
+    assert set(file_counts) == {1}
+
+
+def test_a_task_holds_one_copy_of_the_windows_that_it_sorts():
+    piece = {"start": 0, "anchor": 300, "copies": 1, "slices": 1}
+    rows = [{**piece, "doc_id": seed, "content": prose(200, seed % 200).encode()[:700]} for seed in range(300)]
+    batch = pa.RecordBatch.from_pylist(rows)
+    tracemalloc.start()
+    try:
+        (doc_ids, *_), _ = repeated_spans._sort_and_match(batch, repeated_spans._BYTE, 400, True, 20)
+        peak = tracemalloc.get_traced_memory()[1] - tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert doc_ids.to_pylist() == list(range(200, 300))
+    assert peak < 1.5 * repeated_spans._SORT_BYTES
+
+
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_copies_are_found_in_large_and_small_buckets(spark, keep_first):
+    passage = prose(150, 1)
+    texts = [passage] * (lookups.LARGE_GROUP_ROWS + 1) + [edited(passage, 2, seed % 30) for seed in range(40)]
+    assert_like_brute_force(spark, [*texts, prose(150, 2), prose(150, 2), prose(150, 3)], 400, keep_first)

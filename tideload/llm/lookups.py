@@ -66,15 +66,20 @@ def likely_matches(docs: DataFrame, lookup: DataFrame) -> DataFrame:
     return _split_by_filter(docs, lookup)[0]
 
 
+def large_groups(rows: DataFrame, keys: Sequence[str], **figures: Column) -> DataFrame:
+    """The keys, `group_size` and further aggregates of the groups that are too large to gather, for a broadcast."""
+    figures = {"group_size": F.count("*"), **figures}
+    groups = rows.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
+    large = groups.where(F.col("group_size") > LARGE_GROUP_ROWS).orderBy(F.desc("group_size")).limit(MAX_LARGE_GROUPS)
+    return F.broadcast(rows.sparkSession.createDataFrame(large.toArrow(), large.schema))
+
+
 def with_group_size(rows: DataFrame, keys: Sequence[str], **figures: Column) -> DataFrame:
     """Add to a stored table the `group_size` of each row's keys, which are never null, and further aggregates.
 
     Small groups are shuffled into windows. Large ones are aggregated where their rows lie, and those stay there.
     """
-    figures = {"group_size": F.count("*"), **figures}
-    groups = rows.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
-    large = groups.where(F.col("group_size") > LARGE_GROUP_ROWS).orderBy(F.desc("group_size")).limit(MAX_LARGE_GROUPS)
-    large = F.broadcast(rows.sparkSession.createDataFrame(large.toArrow(), large.schema))
+    large, figures = large_groups(rows, keys, **figures), {"group_size": F.count("*"), **figures}
     windows = {name: figure.over(Window.partitionBy(*keys)) for name, figure in figures.items()}
     return rows.join(large, list(keys), "left_anti").withColumns(windows).unionByName(rows.join(large, list(keys)))
 

@@ -24,17 +24,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideload.frames import Keep, materialize, scratch_tables, union_all, with_computed
+from tideload.frames import Keep, cached, materialize, scratch_tables, union_all, with_computed
 from tideload.llm.arrays import GOLDEN, flat_bytes, hash_ranges, owners, ranges, run_bounds
 from tideload.llm.batches import Columns, flat_map, flat_map_groups
 from tideload.llm.lookups import (
     comparable_texts,
-    in_company,
     join_to_documents,
     joined,
+    large_groups,
     likely_matches,
     with_group_size,
 )
@@ -115,10 +116,28 @@ def _repeats(docs: DataFrame, unit: _Unit, length: int, keep_first: bool) -> Dat
 def _pieces_with_company(texts: DataFrame, unit: _Unit, length: int, keep: Keep) -> DataFrame:
     """The pieces that are not alone in their bucket, each with its identical `copies` and whether it `is_first`."""
     schema = "bucket bigint, digest bigint, doc_id bigint, start int, end int, anchor int"
-    pieces = keep(flat_map(texts, partial(_cut, unit=unit, length=length), schema, portion=_PORTION_BYTES))
-    pieces, place = keep(in_company(pieces, ["bucket"]).drop("group_size")), F.struct("doc_id", "start")
-    pieces = with_group_size(pieces, ["bucket", "digest"], first=F.min(place)).withColumnRenamed("group_size", "copies")
-    return keep(pieces.withColumn("is_first", place == F.col("first")).drop("digest", "first"))
+    pieces = flat_map(texts, partial(_cut, unit=unit, length=length), schema, portion=_PORTION_BYTES)
+    variant, place = ["bucket", "digest"], F.struct("doc_id", "start")
+    with cached(pieces, StorageLevel.DISK_ONLY):
+        large = large_groups(pieces, ["bucket"])
+        in_large = with_group_size(pieces.join(large, "bucket", "left_semi"), variant, first=F.min(place))
+
+        # The shuffle that gathers a small bucket gathers the copies of its pieces too.
+        bucket, copies = Window.partitionBy("bucket"), Window.partitionBy(*variant)
+        in_small = pieces.join(large, "bucket", "left_anti").withColumn("group_size", F.count("*").over(bucket))
+        figures = {"group_size": F.count("*").over(copies), "first": F.min(place).over(copies)}
+        counted = in_small.where(F.col("group_size") > 1).withColumns(figures).unionByName(in_large)
+        counted = counted.withColumn("is_first", place == F.col("first")).withColumnRenamed("group_size", "copies")
+        return _in_few_files(counted.drop("digest", "first"), keep)
+
+
+def _in_few_files(rows: DataFrame, keep: Keep) -> DataFrame:
+    """Store `rows` in as many files as their size calls for, and not in one for each task that makes some.
+
+    Without Hadoop's native library, an executor starts several processes for each local file that it writes. Each
+    shows all of the executor's memory while it starts, which a watch on the process tree then counts twice.
+    """
+    return keep(rows.repartition("doc_id"))
 
 
 def _matches(
@@ -133,7 +152,7 @@ def _matches(
         sliced = joined(filled, keep(crowded), ["bucket"], "left").fillna(1, "slices")
         sliced = sliced.withColumn("slice", F.xxhash64("bucket", F.pmod(F.xxhash64("doc_id", "start"), "slices")))
         compute = partial(_sort_and_match, unit=unit, length=length, keep_first=keep_first, width=width)
-        found = keep(flat_map_groups(sliced, "slice", [], compute, schema, "content", _PORTION_BYTES))
+        found = _in_few_files(flat_map_groups(sliced, "slice", [], compute, schema, "content", _PORTION_BYTES), keep)
         yield found.where(F.col("bucket").isNull()).select(*_SPAN)
         variants = filled = found.where(F.col("bucket").isNotNull()).withColumn("copies", F.lit(1))
         if not variants.count():
@@ -236,8 +255,7 @@ def _sort_and_match(batch: pa.RecordBatch, unit: _Unit, length: int, keep_first:
 
     has_earlier, has_later, is_crowded = np.zeros((3, len(text)), bool)
     for windows in _sortable_windows(pieces, length, depth):
-        index = SuffixArray(content, windows * text.itemsize, depth)
-        positions, common = index.positions // text.itemsize, index.common_prefixes()
+        positions, common = _in_suffix_order(text, windows, depth)
         has_earlier[positions] = longest_previous_factors(positions, common) >= depth
         if not keep_first:
             has_later[positions] = longest_previous_factors(-positions, common) >= depth
@@ -253,6 +271,12 @@ def _sort_and_match(batch: pa.RecordBatch, unit: _Unit, length: int, keep_first:
     yield *spans, buckets, anchor, _excerpts(text, parts.first, parts.last + length)
 
 
+def _in_suffix_order(text: np.ndarray, windows: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted windows and their common prefixes. The copy of their bytes is freed before the next set is sorted."""
+    index = SuffixArray(text.view(np.uint8), windows * text.itemsize, depth)
+    return index.positions // text.itemsize, index.common_prefixes()
+
+
 def _sortable_windows(pieces: _Pieces, length: int, window_bytes: int) -> Iterator[np.ndarray]:
     """The starts of all windows, in sets small enough to sort, such that equal windows are in one set."""
     set_count = math.ceil((pieces.last - pieces.first + 1).sum() * window_bytes / _SORT_BYTES)
@@ -272,7 +296,7 @@ def _merged(spans: DataFrame) -> DataFrame:
 
 def _without_spans(text: Column, spans: Column) -> Column:
     """The bytes around sorted spans. They are cut row by row in the JVM, so no batch of texts is copied to Python."""
-    starts = F.concat(F.array(F.lit(0)), spans["end"])
+    whole, starts = F.coalesce(text, F.lit("")).cast("binary"), F.concat(F.array(F.lit(0)), spans["end"])
 
     def remainder(data: Column) -> Column:
         def gap(start: Column, number: Column) -> Column:
@@ -283,4 +307,4 @@ def _without_spans(text: Column, spans: Column) -> Column:
         return F.concat_ws("", F.transform(starts, gap)).cast("binary")
 
     # As the argument of a function, the text is turned into bytes once, and not once for every gap.
-    return F.transform(F.array(F.coalesce(text, F.lit("")).cast("binary")), remainder)[0]
+    return F.when(F.size(spans) == 0, whole).otherwise(F.transform(F.array(whole), remainder)[0])

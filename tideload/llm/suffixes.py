@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+_COMPARED_BYTES = 1 << 18
+
 
 class SuffixArray:
     """The suffixes of `text` that begin at `starts`, sorted by their first `depth` bytes.
@@ -13,9 +15,10 @@ class SuffixArray:
     """
 
     def __init__(self, text: np.ndarray, starts: np.ndarray, depth: int):
-        heads = sliding_window_view(text, depth)[starts].view(f"S{depth}").ravel()
-        order = np.argsort(heads, kind="stable")
-        self.depth, self.positions, self._heads = depth, starts[order], heads[order]
+        heads = sliding_window_view(text, depth).view(f"S{depth}")[:, 0]
+        # Copied out, the heads take `depth` bytes each, so the unsorted ones go before the sorted ones are made.
+        self.depth, self.positions = depth, starts[np.argsort(heads[starts], kind="stable")]
+        self._heads = heads[self.positions]
 
     def between(self, lowest: np.ndarray, highest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """By binary search, the first rank and the number of the suffixes within each pair of inclusive limits."""
@@ -25,9 +28,13 @@ class SuffixArray:
     def common_prefixes(self) -> np.ndarray:
         """How many bytes each suffix shares with the one ranked before it, up to the depth."""
         heads = self._heads.view(np.uint8).reshape(-1, self.depth)
-        differs = np.ones((len(heads), self.depth + 1), bool)
-        np.not_equal(heads[1:], heads[:-1], out=differs[1:, :-1])
-        return differs.argmax(axis=1)
+        shared, step = np.zeros(len(heads), np.int64), max(1, _COMPARED_BYTES // self.depth)
+        for start in range(1, len(heads), step):
+            block = heads[start - 1 : start + step]
+            differs = np.ones((len(block) - 1, self.depth + 1), bool)
+            np.not_equal(block[1:], block[:-1], out=differs[:, :-1])
+            shared[start : start + step] = differs.argmax(axis=1)
+        return shared
 
 
 def longest_previous_factors(positions: np.ndarray, common_prefixes: np.ndarray) -> np.ndarray:
