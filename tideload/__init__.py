@@ -19,6 +19,7 @@ from tideload.plans.job import Job, RunOptions, Source, Target
 from tideload.plans.runner import RunResult, run_job
 from tideload.plans.state import RunHistory, WatermarkStore
 from tideload.sources import read_source
+from tideload.sources.shared import shared_reader
 from tideload.targets import open_target
 
 __all__ = [
@@ -45,6 +46,7 @@ __all__ = [
     "read_source",
     "run_job",
     "run_jobs",
+    "shared_reader",
 ]
 
 logging.getLogger(__name__).addHandler(logging.NullHandler())

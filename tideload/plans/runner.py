Parse the CSV source of source_target_matrix once

Symptom: source_target_matrix read 44 times its table to fill and measure nine targets, and one run was stopped at the application's 1,500 MB memory limit.
Evidence: each of the three jobs with the CSV source numbered its lines, joined its records and found its dialect and types anew; those three jobs read 8.2 M of the 13.3 M rows.
Fix: jobs that are given one shared_reader parse a CSV source once and load its stored typed rows, which are removed at the end of the block; each job still runs, counts and commits by itself.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 981 -> 601 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 3.34 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 3259 -> 1443 s, shuffle 0.07 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 34.16 -> 20.13 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 1 GB of input CPU 977 -> 567 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 3.34 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -25,6 +25,7 @@ from tideload.plans.job import Job, RunOptions, Source, require_preview_size
 from tideload.plans.state import LastSave, PendingSave, RunHistory, WatermarkStore
 from tideload.sources import read_source
 from tideload.sources.hints import ReadHints
+from tideload.sources.shared import SourceReader
 from tideload.targets import Commit, open_target
 
 log = logging.getLogger(__name__)
@@ -73,6 +74,7 @@ def run_job(
     state_dir: str | None = None,
     *,
     progress: StageListener | None = None,
+    reader: SourceReader = read_source,
     **overrides: Any,
 ) -> RunResult:
     """Run a job once. Runs share nothing but the target and `state_dir`, so a scheduler can just call this.
@@ -84,6 +86,7 @@ def run_job(
     Args:
         state_dir: The folder for watermarks and run history; required for incremental jobs.
         progress: Called with the name of each stage (see `Timings`) as it begins.
+        reader: Reads the source. Jobs that are given the same `shared_reader` parse a CSV source only once.
         overrides: `RunOptions` for this run, which win over the job's.
 
     Raises:
@@ -98,7 +101,7 @@ def run_job(
     result, status, started = RunResult(job.name), FAILED, time.perf_counter()
     log.info("Run started: %s", job.name)
     try:
-        _Run(spark, job, options, state_dir, progress, result).execute()
+        _Run(spark, job, options, state_dir, progress, reader, result).execute()
         status = SUCCESS
     except Exception as error:
         reason = reason_of(error)
@@ -121,9 +124,10 @@ def next_batch(
     watermark: Watermark | None,
     up_to: str | None = None,
     hints: ReadHints = ReadHints(),
+    reader: SourceReader = read_source,
 ) -> DataFrame:
     """The rows that a run resuming from `watermark` would load."""
-    rows, key = read_source(spark, source, replace(hints, since=watermark, up_to=up_to)), source.incremental_key
+    rows, key = reader(spark, source, replace(hints, since=watermark, up_to=up_to)), source.incremental_key
     if not key:
         return rows
     data_type = field_named(rows.schema, key, "incremental key").dataType
@@ -162,12 +166,14 @@ class _Run:
         options: RunOptions,
         state_dir: str | None,
         progress: StageListener | None,
+        reader: SourceReader,
         result: RunResult,
     ):
         self._spark = spark
         self._job = job
         self._options = options
         self._progress = progress
+        self._reader = reader
         self._result = result
         self._key = job.source.incremental_key
         self._store = open_target(spark, job.ordered_target)
@@ -211,7 +217,7 @@ class _Run:
             if self._job.target.mode == "append":
                 log.warning("The watermark is ignored in append mode, so rows that were loaded before are doubled")
         hints = replace(_stored_types(self._spark, self._job), on_bad_file=self._result.rejected_files.__setitem__)
-        batch = next_batch(self._spark, self._job.source, saved, self._options.up_to, hints)
+        batch = next_batch(self._spark, self._job.source, saved, self._options.up_to, hints, self._reader)
         plan = self._store.plan(batch.schema, self._options.schema_evolution)
         return self._store.accepted(batch), plan
 

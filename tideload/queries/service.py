@@ -71,8 +71,8 @@ class Workspace:
         """The rows that a target holds now."""
         return open_target(self.spark, target).read()
 
-    def load(self, job: Job, deliveries: Sequence[int | None] = (None,)) -> DataFrame:
+    def load(self, job: Job, deliveries: Sequence[int | None] = (None,), **overrides: Any) -> DataFrame:
         """Run the job once for each of the deliveries and return its target."""
         for delivery in deliveries:
-            self.run(job, delivery)
+            self.run(job, delivery, **overrides)
         return self.read(job.target)
