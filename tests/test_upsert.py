@@ -1,10 +1,11 @@
 """Merging a batch into stored rows, against doing so row by row."""
 
 import random
+import re
 
 import pytest
 
-from tests.support import in_order, rows_of
+from tests.support import in_order, plan_of, rows_of
 from tideload import InvalidJob
 from tideload.frames import local_frame
 from tideload.operators.upsert import latest_by_key, merge, winning_rows
@@ -72,3 +73,40 @@ def test_often_stored_key_is_reduced_before_it_meets_the_batch(spark, settings,
     winners = winning_rows(stored, batch, ["key"], ["version"])
     assert rows_of(winners) == [(2, 90_000)]
     assert 0 < rows_shuffled(winners._jdf.queryExecution().executedPlan()) < 100
+
+
+def test_large_batch_meets_the_stored_versions_after_one_shuffle_of_each(spark, tmp_path, no_broadcast):
+    for seed, name in enumerate(("stored", "batch")):
+        local_frame(spark, random_rows(seed, 50), LAYOUT).write.parquet(str(tmp_path / name))
+    stored, batch = (spark.read.parquet(str(tmp_path / name)) for name in ("stored", "batch"))
+    plan = plan_of(winning_rows(stored, batch, ["a", "b"], ["version"]))
+    assert len(re.findall(r"\d\) Exchange", plan)) == 2
+    assert sorted("payload" in scan for scan in re.findall("ReadSchema: .*", plan)) == [False, True, True]
+
+
+def test_small_batch_shuffles_only_the_stored_versions_of_its_keys(spark, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    stored = spark.range(0, 90_000, 1, 4).selectExpr("id AS key", "id AS version")
+    batch = local_frame(spark, [(7, 6), (8, 9)], "key bigint, version bigint")
+    winners = winning_rows(stored, batch, ["key"], ["version"])
+    assert rows_of(winners) == [(8, 9)]
+    assert 0 < rows_shuffled(winners._jdf.queryExecution().executedPlan()) < 100
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+@pytest.mark.parametrize(
+    "null_keys, keyless", [("add", [(None, 1, "twice")] * 2), ("drop", []), ("match", [(None, 1, "twice")])]
+)
+def test_batch_wins_ties_and_null_versions_are_oldest(spark, settings, threshold, null_keys, keyless):
+    settings("spark.sql.autoBroadcastJoinThreshold", threshold)
+    stored = [(1, 1, "z"), (2, None, "z"), (3, None, "z"), (4, 1, "z"), (5, 1, "z"), (5, 3, "z"), (None, 1, "z")]
+    winning, losing = [(1, 1, "a"), (2, None, "a"), (3, 1, None), (6, None, "a")], [(4, None, "a"), (5, 2, "a")]
+    batch = [*winning, *losing, (None, 1, "twice")] * 2
+
+    def winners(stored, batch, order_by):
+        frames = [local_frame(spark, rows, "key int, `v.1` int, payload string") for rows in (stored, batch)]
+        return rows_of(winning_rows(*frames, ["KEY"], order_by, null_keys))
+
+    assert winners(stored, batch, ["v.1"]) == in_order(winning + keyless)
+    assert winners([], batch, ["v.1"]) == winners(stored, batch, []) == in_order(winning + losing + keyless)
+    assert winners(stored, [], ["v.1"]) == []

@@ -53,6 +53,12 @@ def with_join_strategy(frame: DataFrame, size: int) -> DataFrame:
     return frame.hint("shuffle_hash" if per_task <= HASH_TABLE_BYTES else "merge")
 
 
+def would_be_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark, going by its own estimate, would broadcast `frame` in a join. No row is read."""
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= _broadcast_limit(frame.sparkSession)
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Left-join `lookup`, which has one row per key, without ever sending a whole key to one task.
 

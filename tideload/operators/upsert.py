@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType
 
 from tideload.frames import union_all
 from tideload.functions.columns import all_of, column, is_complete, quoted
+from tideload.operators.joins import would_be_broadcast
 from tideload.operators.schema import field_named, is_orderable
 
 
@@ -35,20 +36,26 @@ def winning_rows(
 ) -> DataFrame:
     """The `latest_by_key` of the batch, less those for which a stored row is newer.
 
-    Of the stored rows only keys and versions are read. A key that is stored many times shrinks to its newest version
-    in each task, before any shuffle.
+    Of the stored rows only keys and versions are read, once. Both sides shrink to one version per key in each task,
+    and are then compared in the partitions to which that reduction has brought them.
     """
-    versions = stored.select(*map(column, dict.fromkeys([*keys, *order_by])), F.lit(False).alias("_is_new"))
-    newest = latest_by_key(versions, keys, order_by, "match" if null_keys == "match" else "drop")
-    rivals = match_keys(newest, _distinct_keys(batch, keys), "semi", null_keys)
-    contest = batch.withColumn("_is_new", F.lit(True)).unionByName(rivals, allowMissingColumns=True)
-    return latest_by_key(contest, keys, [*order_by, "_is_new"], null_keys).where("_is_new").drop("_is_new")
+    rule = "match" if null_keys == "match" else "drop"
+    versions = stored.select(*map(column, dict.fromkeys([*keys, *order_by])))
+    rivals, batch_keys = latest_by_key(versions, keys, order_by, rule), _distinct_keys(batch, keys)
+    # Broadcast keys thin out the stored rows before their shuffle. Shuffled ones would come too late for that.
+    if would_be_broadcast(batch_keys):
+        rivals = match_keys(rivals, batch_keys, "semi", null_keys)
+
+    mine, theirs = (F.struct(*_columns_of(side, order_by)) for side in ("rows", "rivals"))
+    is_outdated = _same_key("rows", "rivals", keys, null_keys) & (mine < theirs)
+    newest = latest_by_key(batch, keys, order_by, rule)
+    winners = newest.alias("rows").join(rivals.hint("merge").alias("rivals"), is_outdated, "anti")
+    return winners.unionByName(batch.where(~is_complete(keys))) if null_keys == "add" else winners
 
 
 def match_keys(rows: DataFrame, key_values: DataFrame, how: str, null_keys: str = "add") -> DataFrame:
     """The rows whose key is (`semi`) or is not (`anti`) among `key_values`."""
-    pairs = [(F.col(f"rows.{quoted(key)}"), F.col(f"wanted.{quoted(key)}")) for key in key_values.columns]
-    same = all_of(mine.eqNullSafe(theirs) if null_keys == "match" else mine == theirs for mine, theirs in pairs)
+    same = _same_key("rows", "wanted", key_values.columns, null_keys)
     return rows.alias("rows").join(key_values.alias("wanted"), same, how)
 
 
@@ -148,5 +155,14 @@ def _numbers_first(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     return sorted(keys, key=lambda key: isinstance(field_named(rows.schema, key).dataType, StringType))
 
 
+def _columns_of(side: str, names: Sequence[str]) -> list[Column]:
+    return [F.col(f"{side}.{quoted(name)}") for name in names]
+
+
+def _same_key(left: str, right: str, keys: Sequence[str], null_keys: str) -> Column:
+    pairs = zip(_columns_of(left, keys), _columns_of(right, keys))
+    return all_of(mine.eqNullSafe(theirs) if null_keys == "match" else mine == theirs for mine, theirs in pairs)
+
+
 def _distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(*map(column, keys)).distinct()
