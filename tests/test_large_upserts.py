@@ -2,9 +2,12 @@
 
 from collections import Counter
 
-from tests.support import rows_of
+import pytest
+
+from tests.support import in_order, plan_of, rows_of
 from tideload import Target, open_target
 from tideload.databases import SESSION_CATALOG
+from tideload.frames import local_frame
 
 ROWS = 3000
 
@@ -57,3 +60,20 @@ def test_no_task_rewrites_a_whole_catalog_table(spark):
     store = open_target(spark, Target("database", mode="upsert", unique_key="id", **place))
     store.load(updates(spark))
     assert_updated_by_several_tasks(store.read())
+
+
+@pytest.mark.parametrize("null_keys, keyless", [("add", ["old", "new"]), ("drop", ["old"]), ("match", ["new"])])
+def test_shuffled_join_is_not_run_by_the_one_writer(spark, no_broadcast, monkeypatch, tmp_path, null_keys, keyless):
+    def notes(note, *keys):
+        return local_frame(spark, [(key, note) for key in keys], "id int, note string")
+
+    notes("old", None, 1, 1, 2, 2).coalesce(1).write.parquet(str(tmp_path / "notes"))
+    target = Target("parquet", str(tmp_path / "notes"), mode="upsert", unique_key="id", null_keys=null_keys)
+    store, plans = open_target(spark, target), []
+    writer = store._writer
+    monkeypatch.setattr(store, "_writer", lambda rows: plans.append(plan_of(rows)) or writer(rows))
+    store.load(notes("new", None, 1, 3))
+
+    expected = [(1, "new"), (2, "old"), (2, "old"), (3, "new"), *((None, note) for note in keyless)]
+    assert rows_of(store.read()) == in_order(expected)
+    assert "ShuffledHashJoin LeftAnti" in plans[0] and "SinglePartition, REPARTITION" in plans[0]

@@ -53,10 +53,15 @@ def with_join_strategy(frame: DataFrame, size: int) -> DataFrame:
     return frame.hint("shuffle_hash" if per_task <= HASH_TABLE_BYTES else "merge")
 
 
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether `size` bytes lie within the session's broadcast threshold."""
+    return size <= _broadcast_limit(spark)
+
+
 def would_be_broadcast(frame: DataFrame) -> bool:
     """Whether Spark, going by its own estimate, would broadcast `frame` in a join. No row is read."""
     estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= _broadcast_limit(frame.sparkSession)
+    return fits_broadcast(frame.sparkSession, int(str(estimate)))
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField
 
 from tideload.functions.columns import all_of, column
-from tideload.operators.joins import total_bytes, with_join_strategy
+from tideload.operators.joins import fits_broadcast, total_bytes, with_join_strategy
 from tideload.operators.upsert import match_keys
 
 
@@ -20,8 +20,8 @@ class Displacement(Protocol):
     def leaving(self, stored: DataFrame) -> DataFrame:
         """The rows that the batch replaces."""
 
-    def staying(self, stored: DataFrame) -> DataFrame:
-        """All other rows."""
+    def staying(self, stored: DataFrame, in_one_task: bool = False) -> DataFrame:
+        """All other rows. `in_one_task` if the caller will coalesce them into a single partition."""
 
 
 class ByCondition:
@@ -33,7 +33,7 @@ class ByCondition:
     def leaving(self, stored: DataFrame) -> DataFrame:
         return stored.where(self._condition)
 
-    def staying(self, stored: DataFrame) -> DataFrame:
+    def staying(self, stored: DataFrame, in_one_task: bool = False) -> DataFrame:
         return stored.where(~self._condition.eqNullSafe(True))
 
 
@@ -42,6 +42,7 @@ class ByKey:
 
     def __init__(self, keys: DataFrame, measured: Mapping[str, Any], null_keys: str):
         self._keys = with_join_strategy(keys, measured["key_bytes"])
+        self._is_broadcast = fits_broadcast(keys.sparkSession, measured["key_bytes"])
         self._null_keys = null_keys
         self._spans = [
             column(name).between(measured[f"least_{place}"], measured[f"greatest_{place}"])
@@ -64,5 +65,7 @@ class ByKey:
         # The extremes reach the scan, so a batch of recent ids skips the row groups of all older ones.
         return match_keys(stored.where(all_of(self._spans)), self._keys, "semi", self._null_keys)
 
-    def staying(self, stored: DataFrame) -> DataFrame:
-        return match_keys(stored, self._keys, "anti", self._null_keys)
+    def staying(self, stored: DataFrame, in_one_task: bool = False) -> DataFrame:
+        rows = match_keys(stored, self._keys, "anti", self._null_keys)
+        # A task that coalesces a shuffled join keeps the hash tables of all its partitions until it ends.
+        return rows.repartition(1) if in_one_task and not self._is_broadcast else rows

@@ -158,9 +158,9 @@ class FolderTarget(TargetStore):
         touched = self._files_that_lose_rows(plan.layout, displacement) if displacement else []
         if touched:
             stored = conform(self._scan(plan.layout, touched), plan.layout)
-            rows = rows.unionByName(displacement.staying(stored))
             if size is not None:
                 size += stored.agg(total_bytes(plan.layout)).first()[0]
+            rows = rows.unionByName(displacement.staying(stored, self._fits_one_task(size)))
         written = self._stage(rows, staged, size)
         incoming, outgoing = list(staged.data_files()) if written else [], list(touched)
         if plan.added or (outgoing and not written):
@@ -188,13 +188,16 @@ class FolderTarget(TargetStore):
             # Unlike a repartition, a rebalance splits a huge folder over tasks and packs small ones together.
             return rows.hint("rebalance", *map(column, folders)) if folders else rows
         order = list(map(column, [*folders, *self.target.keys]))
-        if size is not None and self._task_count(size) == 1:
+        if self._fits_one_task(size):
             return rows.coalesce(1).sortWithinPartitions(*order)
         # The hash spreads a null or often repeated key over several ranges.
         spread = F.xxhash64(*(column(field.name) for field in rows.schema if is_orderable(field.dataType)))
         task_count = [self._task_count(size)] if size else []
         return rows.repartitionByRange(*task_count, *order, spread).sortWithinPartitions(*order)
 
+    def _fits_one_task(self, size: int | None) -> bool:
+        return size is not None and self._task_count(size) == 1
+
     def _task_count(self, size: int) -> int:
         least, most = TASK_BYTES
         partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
