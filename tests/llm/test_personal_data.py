@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -54,6 +55,23 @@ def test_decoding_finds_the_best_of_all_paths(tiny):
     assert network.decode(symbols).T.tolist() == paths[path_scores(network, symbols, paths).argmax(axis=0)].tolist()
 
 
+def test_tagging_gives_the_scores_of_training_without_keeping_its_states():
+    network = LstmCrf.untrained(symbols=20, tags=9, hidden=10, dimensions=6)
+    symbols = np.random.default_rng(3).integers(20, size=(400, 64))
+    tracemalloc.start()
+    emissions, (_, peak) = network.emissions(symbols), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(emissions, network._read_out(network._run(symbols)))
+    assert peak < 1.5 * emissions.nbytes
+
+
+def test_null_empty_and_repeated_texts_are_each_tagged_by_themselves(spark, tagger):
+    call = "call (415) 555-0132 now"
+    docs = local_frame(spark, [(1, None), (2, ""), (3, call), (3, call), (4, " ")], "doc_id int, text string")
+    found = find_personal_data(docs.coalesce(1), tagger).orderBy("doc_id").collect()
+    assert [list(map(tuple, row.spans)) for row in found] == [[], [], [("phone", 5, 19)], [("phone", 5, 19)], []]
+
+
 def test_gradients_equal_finite_differences(tiny):
     network, symbols, paths = tiny
 

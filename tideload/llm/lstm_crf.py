@@ -72,8 +72,19 @@ class LstmCrf:
         return tags
 
     def emissions(self, symbols: np.ndarray) -> np.ndarray:
-        """Steps by tags by windows."""
-        return self._read_out(self._run(symbols))
+        """Steps by tags by windows. Unlike training, this keeps only the current step's state, which stays in cache."""
+        (steps, windows), (_, tags, hidden) = symbols.shape, self.readout.shape
+        emissions, by_symbol = np.zeros((steps, tags, windows), self.recurrent.dtype), self.embeddings.T.copy()
+        for recurrent, readout, direction in zip(self.recurrent, self.readout, (1, -1)):
+            gates, inputs, cell = (np.zeros((rows, windows), recurrent.dtype) for rows in (*recurrent.shape, hidden))
+            output = inputs[:hidden]
+            for current, emission in zip(symbols[::direction], emissions[::direction]):
+                inputs[hidden:] = by_symbol.take(current, axis=1)
+                np.matmul(recurrent, inputs, out=gates)
+                _advance(gates, cell, output)
+                emission += readout @ output
+        emissions += self.tag_bias
+        return emissions
 
     def gradients(self, symbols: np.ndarray, tags: np.ndarray) -> dict[str, np.ndarray]:
         """Of the negative log-likelihood of the tags, as a mean over the windows."""
@@ -120,15 +131,11 @@ class LstmCrf:
             inputs[step, 0, hidden:] = inputs[steps - 1 - step, 1, hidden:] = by_symbol.take(symbols[step], axis=1)
 
         cell, gates = np.zeros_like(inputs[0, :, :hidden]), np.empty((2, 4 * hidden, windows), inputs.dtype)
-        switches, (admit, retain, emit, candidate) = gates[:, : 3 * hidden], np.split(gates, 4, axis=1)
         for step in range(steps):
             np.matmul(self.recurrent, inputs[step], out=gates)
-            switches.clip(0, 1, out=switches)
-            candidate.clip(-1, 1, out=candidate)
-            cell = (retain * cell + admit * candidate).clip(-_CELL_LIMIT, _CELL_LIMIT)
-            np.multiply(emit, cell, out=inputs[step + 1, :, :hidden])
+            _advance(gates.swapaxes(0, 1), cell.swapaxes(0, 1), inputs[step + 1, :, :hidden].swapaxes(0, 1))
             if trace is not None:
-                trace.append((gates.copy(), cell))
+                trace.append((gates.copy(), cell.copy()))
         return inputs
 
     def _read_out(self, inputs: np.ndarray) -> np.ndarray:
@@ -139,6 +146,18 @@ class LstmCrf:
         return emissions
 
 
+def _advance(gates: np.ndarray, cell: np.ndarray, output: np.ndarray) -> None:
+    """One step of the cells, in place: clip the `gates`, update `cell` and fill `output`. Units are the first axis."""
+    gates = gates.reshape(4, *cell.shape)
+    switches, (admit, retain, emit, candidate) = gates[:3], gates
+    switches.clip(0.0, 1.0, out=switches)
+    candidate.clip(-1.0, 1.0, out=candidate)
+    cell *= retain
+    cell += np.multiply(admit, candidate, out=output)
+    cell.clip(-_CELL_LIMIT, _CELL_LIMIT, out=cell)
+    np.multiply(emit, cell, out=output)
+
+
 def _crf_gradients(emissions: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Expected less observed counts of tags and of transitions, by the scaled forward-backward algorithm."""
     odds = np.exp(emissions - emissions.max(axis=1, keepdims=True), dtype=np.float64)

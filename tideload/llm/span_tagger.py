@@ -31,7 +31,7 @@ _SYMBOLS = np.array(
     np.uint8,
 )
 
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE = 1024
 _TRAINING_WINDOW, _TRAINING_BATCH = 72, 48
 
 # Numbers that are no personal data, with 9 for any digit: dates, times, versions, amounts and codes.
