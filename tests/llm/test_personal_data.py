@@ -12,6 +12,7 @@ import pytest
 
 from tests.llm.support import by_id, corpus, prose
 from tideload.frames import local_frame
+from tideload.llm import lstm_crf
 from tideload.llm.lstm_crf import LstmCrf
 from tideload.llm.personal_data import _combined, find_personal_data, fit_tagger, mask_personal_data
 from tideload.llm.personal_patterns import PATTERNS, Span, pattern_spans
@@ -55,6 +56,27 @@ def test_decoding_finds_the_best_of_all_paths(tiny):
     assert network.decode(symbols).T.tolist() == paths[path_scores(network, symbols, paths).argmax(axis=0)].tolist()
 
 
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("spread, overflows", [(1, False), (3, False), (100, True)])
+def test_no_window_with_a_span_is_spared_viterbi(spread, overflows):
+    chance = np.random.default_rng(4)
+    scores = spread * chance.normal(np.linspace(-6, 1, 3000), 1, (60, 5, 3000)).astype(np.float32)
+    transitions = spread * chance.normal(-0.5, 1, (5, 5)).astype(np.float32)
+    scores[:, lstm_crf.OUTSIDE] = transitions[lstm_crf.OUTSIDE, lstm_crf.OUTSIDE] = 0
+    spared = ~lstm_crf._may_hold_span(scores, transitions)
+    has_span = lstm_crf._viterbi(scores, transitions).any(axis=0)
+    assert has_span.any() and not (spared & has_span).any()
+    assert spared.any() != overflows
+
+
+def test_plain_prose_is_spared_viterbi(tagger, monkeypatch):
+    decoded, viterbi = [], lstm_crf._viterbi
+    monkeypatch.setattr(lstm_crf, "_viterbi", lambda best, moves: decoded.append(best.shape[2]) or viterbi(best, moves))
+    text = f"call 415-555-0199 {prose(5000, 1)}"
+    assert ("phone", 5, 17) in tag_spans(tagger, [text])[0]
+    assert 0 < sum(decoded) < len(text) / CORE / 2
+
+
 def test_tagging_gives_the_scores_of_training_without_keeping_its_states():
     network = LstmCrf.untrained(symbols=20, tags=9, hidden=10, dimensions=6)
     symbols = np.random.default_rng(3).integers(20, size=(400, 64))

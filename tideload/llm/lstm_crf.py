@@ -19,6 +19,10 @@ OUTSIDE = 0
 # Cells are clipped, so that they behave in long windows as in the short ones of training.
 _CELL_LIMIT = 2
 
+# A path weighs `exp(_SHARPNESS * score)` in the test for spans, so that many poor paths add up to little. Scores below
+# the floor are raised to it, which keeps the weights from underflowing and can only send more windows to Viterbi.
+_SHARPNESS, _SCORE_FLOOR = 3, -7
+
 
 @dataclass(frozen=True)
 class LstmCrf:
@@ -55,20 +59,13 @@ class LstmCrf:
             optimizer.step({name: gradient / max(norm, 1) for name, gradient in gradients.items()})
 
     def decode(self, symbols: np.ndarray) -> np.ndarray:
-        """The best tags of each window, by Viterbi. Only windows that beat staying outside are traced back."""
-        best = self.emissions(symbols)
-        best -= best[:, OUTSIDE, None].copy()
+        """The best tags of each window, by Viterbi. A window in which no path can beat staying outside needs none."""
+        scores = self.emissions(symbols)
+        scores -= scores[:, OUTSIDE, None].copy()
         transitions = self.transitions - self.transitions[OUTSIDE, OUTSIDE]
-        moves = np.repeat(transitions[..., None], symbols.shape[1], axis=2)
-        best[0] += moves[OUTSIDE]
-        for step in range(1, len(best)):
-            best[step] += (best[step - 1][:, None] + moves).max(axis=0)
-
-        tags, tagged = np.full(symbols.shape, OUTSIDE, np.uint8), np.flatnonzero(best[-1].max(axis=0) > 0)
-        best, onward = best[..., tagged], 0
-        for step in reversed(range(len(best) if len(tagged) else 0)):
-            tags[step, tagged] = chosen = (best[step] + onward).argmax(axis=0)
-            onward = transitions[:, chosen]
+        tags, chosen = np.full(symbols.shape, OUTSIDE, np.uint8), np.flatnonzero(_may_hold_span(scores, transitions))
+        if len(chosen):
+            tags[:, chosen] = _viterbi(scores.take(chosen, axis=2), transitions)
         return tags
 
     def emissions(self, symbols: np.ndarray) -> np.ndarray:
@@ -158,6 +155,38 @@ def _advance(gates: np.ndarray, cell: np.ndarray, output: np.ndarray) -> None:
     np.multiply(emit, cell, out=output)
 
 
+def _may_hold_span(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """False for the windows whose best path is sure to stay outside. Both arguments are relative to staying outside.
+
+    The forward algorithm adds up the weights of all paths with one matrix product per step. Staying outside weighs 1,
+    so if the sum is well below 2, no other path weighs as much. A sum that overflows is infinite, and counts as large.
+    """
+    weights = np.zeros_like(scores[0])
+    weights[OUTSIDE] = 1
+    with np.errstate(over="ignore", invalid="ignore"):
+        moves = np.exp(_SHARPNESS * np.maximum(transitions.T, _SCORE_FLOOR))
+        for score in scores:
+            odds = score.clip(_SCORE_FLOOR, np.inf)
+            odds *= _SHARPNESS
+            weights = moves @ weights
+            weights *= np.exp(odds, out=odds)
+        return ~(weights.sum(axis=0) < 1.5)
+
+
+def _viterbi(best: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The best tags for scores relative to staying outside, which are overwritten. A tie stays outside."""
+    moves = np.repeat(transitions[..., None], best.shape[2], axis=2)
+    best[0] += moves[OUTSIDE]
+    for step in range(1, len(best)):
+        best[step] += (best[step - 1][:, None] + moves).max(axis=0)
+
+    tags, onward = np.empty_like(best[:, OUTSIDE], np.uint8), 0
+    for step in reversed(range(len(best))):
+        tags[step] = chosen = (best[step] + onward).argmax(axis=0)
+        onward = transitions[:, chosen]
+    return np.where(best[-1].max(axis=0) > 0, tags, OUTSIDE)
+
+
 def _crf_gradients(emissions: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Expected less observed counts of tags and of transitions, by the scaled forward-backward algorithm."""
     odds = np.exp(emissions - emissions.max(axis=1, keepdims=True), dtype=np.float64)
